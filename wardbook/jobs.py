@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import visits
+from wardbook.plans import inpatient, visits
 from wardbook.sources.model import Model
 
 # Standard report parameters: a three-year reporting period, one report month
@@ -98,3 +98,59 @@ def approx_distinct_patients_by_month(spark: SparkSession, location: str) -> Dat
 
 
 APPROX_DISTINCT_PATIENTS_BY_MONTH_SQL = visits.APPROX_DISTINCT_PATIENTS_BY_MONTH_SQL
+
+
+# --- inpatient --------------------------------------------------------------
+
+INPATIENT_PARAMS = {**PERIOD, "as_of": AS_OF + " 00:00:00", "as_of_date": AS_OF}
+
+
+def daily_census(spark: SparkSession, location: str) -> DataFrame:
+    return inpatient.daily_census(_model(spark, location), REPORT_START, REPORT_END)
+
+
+DAILY_CENSUS_SQL = inpatient.DAILY_CENSUS_SQL.format(**PERIOD)
+
+
+def discharge_timing(spark: SparkSession, location: str) -> DataFrame:
+    return inpatient.discharge_timing(_model(spark, location), REPORT_START, REPORT_END, cutoff="11:00:00")
+
+
+DISCHARGE_TIMING_SQL = inpatient.DISCHARGE_TIMING_SQL.format(**PERIOD)
+
+
+def length_of_stay(spark: SparkSession, location: str) -> DataFrame:
+    return inpatient.length_of_stay(_model(spark, location), REPORT_START, REPORT_END, as_of=AS_OF + " 00:00:00")
+
+
+LENGTH_OF_STAY_SQL = inpatient.LENGTH_OF_STAY_SQL.format(**INPATIENT_PARAMS)
+
+
+def bed_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    return inpatient.bed_occupancy(_model(spark, location), REPORT_START, REPORT_END, as_of=AS_OF + " 00:00:00")
+
+
+BED_OCCUPANCY_SQL = inpatient.BED_OCCUPANCY_SQL.format(**INPATIENT_PARAMS, days=1095)
+
+
+def bed_occupancy_series(spark: SparkSession, location: str) -> DataFrame:
+    return inpatient.bed_occupancy_series(_model(spark, location), "2022-01-01", "2024-12-01", as_of=AS_OF)
+
+
+BED_OCCUPANCY_SERIES_SQL = inpatient.BED_OCCUPANCY_SERIES_SQL.format(
+    first="2022-01-01", last_excl="2025-01-01", as_of=AS_OF + " 00:00:00"
+)
+
+
+def active_inpatients_per_day(spark: SparkSession, location: str) -> DataFrame:
+    return inpatient.active_inpatients_per_day(_model(spark, location), REPORT_START, REPORT_END, as_of=AS_OF)
+
+
+ACTIVE_INPATIENTS_PER_DAY_SQL = inpatient.ACTIVE_INPATIENTS_PER_DAY_SQL.format(**INPATIENT_PARAMS)
+
+
+def ipd_patient_list(spark: SparkSession, location: str) -> DataFrame:
+    return inpatient.ipd_patient_list(_model(spark, location), REPORT_START, REPORT_END)
+
+
+IPD_PATIENT_LIST_SQL = inpatient.IPD_PATIENT_LIST_SQL.format(**PERIOD)
