@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import inpatient, visits
+from wardbook.plans import inpatient, morbidity, visits
 from wardbook.sources.model import Model
 
 # Standard report parameters: a three-year reporting period, one report month
@@ -154,3 +154,103 @@ def ipd_patient_list(spark: SparkSession, location: str) -> DataFrame:
 
 
 IPD_PATIENT_LIST_SQL = inpatient.IPD_PATIENT_LIST_SQL.format(**PERIOD)
+
+
+# --- morbidity --------------------------------------------------------------
+
+_VISIT_FILTER_ALL = {"visit_filter": ""}
+_VISIT_FILTER_OPD = {"visit_filter": "AND lower(trim(v.visit_type)) = 'opd'"}
+
+# Diagnoses listed in the under-five register: respiratory and stomach
+# conditions, road traffic accidents, and names the dictionary may lack.
+UNDER_FIVE_DIAGNOSES = (
+    "A00 Acute inflammation of respiratory tract",
+    "A01 Chronic inflammation of respiratory tract",
+    "A02 Infection of respiratory tract",
+    "A03 Obstruction of respiratory tract",
+    "A04 Injury of respiratory tract",
+    "A05 Ulcer of respiratory tract",
+    "A06 Lesion of respiratory tract",
+    "A07 Insufficiency of respiratory tract",
+    "A08 Disorder of respiratory tract",
+    "A09 Fever of respiratory tract",
+    "A10 Pain of respiratory tract",
+    "A11 Swelling of respiratory tract",
+    "B00 Acute inflammation of stomach",
+    "B01 Chronic inflammation of stomach",
+    "B02 Infection of stomach",
+    "B03 Obstruction of stomach",
+    "B04 Injury of stomach",
+    "B05 Ulcer of stomach",
+    "B06 Lesion of stomach",
+    "B07 Insufficiency of stomach",
+    "B08 Disorder of stomach",
+    "B09 Fever of stomach",
+    "B10 Pain of stomach",
+    "B11 Swelling of stomach",
+    "Road Traffic Accident",
+    "Measles",
+)
+
+
+def confirmed_diagnoses(spark: SparkSession, location: str) -> DataFrame:
+    return morbidity.confirmed_diagnoses(_model(spark, location))
+
+
+CONFIRMED_DIAGNOSES_SQL = morbidity.CONFIRMED_DIAGNOSES_SQL
+
+
+def diagnosis_list(spark: SparkSession, location: str) -> DataFrame:
+    return morbidity.diagnosis_list(_model(spark, location))
+
+
+DIAGNOSIS_LIST_SQL = morbidity.DIAGNOSIS_LIST_SQL
+
+
+def diagnosis_counts(spark: SparkSession, location: str) -> DataFrame:
+    return morbidity.diagnosis_counts(_model(spark, location), REPORT_START, REPORT_END, visit_types=())
+
+
+DIAGNOSIS_COUNTS_SQL = morbidity.DIAGNOSIS_COUNTS_SQL.format(**PERIOD, **_VISIT_FILTER_ALL)
+
+
+def morbidity_deaths(spark: SparkSession, location: str) -> DataFrame:
+    return morbidity.morbidity_deaths(_model(spark, location), REPORT_START, REPORT_END, visit_type="OPD")
+
+
+MORBIDITY_DEATHS_SQL = morbidity.MORBIDITY_DEATHS_SQL.format(**PERIOD, **_VISIT_FILTER_OPD)
+
+
+def morbidity_referrals(spark: SparkSession, location: str) -> DataFrame:
+    return morbidity.morbidity_referrals(_model(spark, location), REPORT_START, REPORT_END, visit_type="OPD")
+
+
+MORBIDITY_REFERRALS_SQL = morbidity.MORBIDITY_REFERRALS_SQL.format(**PERIOD, **_VISIT_FILTER_OPD)
+
+
+def under_five_morbidity(spark: SparkSession, location: str) -> DataFrame:
+    return morbidity.under_five_morbidity(_model(spark, location), REPORT_MONTH, UNDER_FIVE_DIAGNOSES)
+
+
+UNDER_FIVE_MORBIDITY_SQL = morbidity.under_five_sql(REPORT_MONTH, UNDER_FIVE_DIAGNOSES)
+
+
+def deliveries_by_age(spark: SparkSession, location: str) -> DataFrame:
+    return morbidity.deliveries_by_age(_model(spark, location), REPORT_START, REPORT_END)
+
+
+DELIVERIES_BY_AGE_SQL = morbidity.DELIVERIES_BY_AGE_SQL.format(**PERIOD)
+
+
+def child_welfare_tally(spark: SparkSession, location: str) -> DataFrame:
+    return morbidity.child_welfare_tally(_model(spark, location), REPORT_START, REPORT_END)
+
+
+CHILD_WELFARE_TALLY_SQL = morbidity.coded_tally_sql(morbidity.CHILD_WELFARE_PAIRS).format(**PERIOD)
+
+
+def injury_tally(spark: SparkSession, location: str) -> DataFrame:
+    return morbidity.injury_tally(_model(spark, location), REPORT_START, REPORT_END)
+
+
+INJURY_TALLY_SQL = morbidity.coded_tally_sql(morbidity.INJURY_PAIRS).format(**PERIOD)
