@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import inpatient, morbidity, visits
+from wardbook.plans import inpatient, morbidity, orders, visits
 from wardbook.sources.model import Model
 
 # Standard report parameters: a three-year reporting period, one report month
@@ -254,3 +254,103 @@ def injury_tally(spark: SparkSession, location: str) -> DataFrame:
 
 
 INJURY_TALLY_SQL = morbidity.coded_tally_sql(morbidity.INJURY_PAIRS).format(**PERIOD)
+
+
+# --- orders and medication --------------------------------------------------
+
+FULFILLMENT_ORDER_TYPES = ("Lab Order", "Radiology Order", "USG Order")
+
+
+def active_orders(spark: SparkSession, location: str) -> DataFrame:
+    return orders.active_order_list(_model(spark, location), "Radiology Order", new_only=True)
+
+
+ACTIVE_ORDERS_SQL = orders.ACTIVE_ORDERS_SQL
+
+
+def daily_order_patients(spark: SparkSession, location: str) -> DataFrame:
+    return orders.daily_order_patients(_model(spark, location), REPORT_START, REPORT_END, "Radiology Order")
+
+
+DAILY_ORDER_PATIENTS_SQL = orders.DAILY_ORDER_PATIENTS_SQL.format(**PERIOD)
+
+
+def xray_orders_by_part(spark: SparkSession, location: str) -> DataFrame:
+    return orders.xray_orders_by_part(_model(spark, location), REPORT_START, REPORT_END)
+
+
+XRAY_ORDERS_BY_PART_SQL = orders.XRAY_ORDERS_BY_PART_SQL.format(**PERIOD)
+
+
+def xray_film_usage(spark: SparkSession, location: str) -> DataFrame:
+    return orders.xray_film_usage(_model(spark, location), REPORT_START, REPORT_END)
+
+
+XRAY_FILM_USAGE_SQL = orders.XRAY_FILM_USAGE_SQL.format(**PERIOD)
+
+
+def ultrasound_cases(spark: SparkSession, location: str) -> DataFrame:
+    return orders.ultrasound_cases(_model(spark, location), REPORT_START, REPORT_END)
+
+
+ULTRASOUND_CASES_SQL = orders.ULTRASOUND_CASES_SQL.format(**PERIOD)
+
+
+def drug_order_list(spark: SparkSession, location: str) -> DataFrame:
+    return orders.drug_order_list(_model(spark, location), REPORT_START, REPORT_END)
+
+
+DRUG_ORDER_LIST_SQL = orders.DRUG_ORDER_LIST_SQL.format(**PERIOD)
+
+
+def order_fulfillment(spark: SparkSession, location: str) -> DataFrame:
+    return orders.order_fulfillment(_model(spark, location), REPORT_START, REPORT_END, FULFILLMENT_ORDER_TYPES)
+
+
+ORDER_FULFILLMENT_SQL = orders.ORDER_FULFILLMENT_SQL.format(
+    **PERIOD, types=", ".join(f"'{t.lower()}'" for t in FULFILLMENT_ORDER_TYPES)
+)
+
+
+def active_drugs_on_date(spark: SparkSession, location: str) -> DataFrame:
+    return orders.active_drugs_on_date(_model(spark, location), "2024-06-30")
+
+
+ACTIVE_DRUGS_ON_DATE_SQL = orders.ACTIVE_DRUGS_ON_DATE_SQL.format(as_of="2024-06-30")
+
+
+def chronic_treatment_chart(spark: SparkSession, location: str) -> DataFrame:
+    return orders.chronic_treatment_chart(_model(spark, location))
+
+
+CHRONIC_TREATMENT_CHART_SQL = orders.CHRONIC_TREATMENT_CHART_SQL
+
+
+def merge_continuous_regimens(spark: SparkSession, location: str) -> DataFrame:
+    return orders.merge_continuous_regimens(_model(spark, location))
+
+
+MERGE_CONTINUOUS_REGIMENS_SQL = orders.MERGE_CONTINUOUS_REGIMENS_SQL
+
+
+def fill_drug_defaults(spark: SparkSession, location: str) -> DataFrame:
+    return orders.fill_drug_defaults(_model(spark, location))
+
+
+FILL_DRUG_DEFAULTS_SQL = orders.fill_drug_defaults_sql()
+
+
+def treatment_chart(spark: SparkSession, location: str) -> DataFrame:
+    return orders.treatment_chart(_model(spark, location), as_of=AS_OF)
+
+
+TREATMENT_CHART_SQL = orders.TREATMENT_CHART_SQL.format(
+    as_of=AS_OF, weekday_freqs=", ".join(f"'{f}'" for f in orders.WEEKDAY_FREQUENCIES)
+)
+
+
+def flatten_visit_orders(spark: SparkSession, location: str) -> DataFrame:
+    return orders.flatten_visit_orders(_model(spark, location))
+
+
+FLATTEN_VISIT_ORDERS_SQL = orders.FLATTEN_VISIT_ORDERS_SQL
