@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import inpatient, morbidity, orders, visits
+from wardbook.plans import inpatient, lab, morbidity, orders, patients, programs, visits
 from wardbook.sources.model import Model
 
 # Standard report parameters: a three-year reporting period, one report month
@@ -354,3 +354,135 @@ def flatten_visit_orders(spark: SparkSession, location: str) -> DataFrame:
 
 
 FLATTEN_VISIT_ORDERS_SQL = orders.FLATTEN_VISIT_ORDERS_SQL
+
+
+# --- laboratory -------------------------------------------------------------
+
+
+def lab_test_counts(spark: SparkSession, location: str) -> DataFrame:
+    return lab.lab_test_counts(_model(spark, location), REPORT_START, REPORT_END)
+
+
+LAB_TEST_COUNTS_SQL = lab.LAB_TEST_COUNTS_SQL.format(**PERIOD)
+
+
+def patients_with_lab_results(spark: SparkSession, location: str) -> DataFrame:
+    return lab.patients_with_lab_results(_model(spark, location), REPORT_START, REPORT_END, outcome="abnormal")
+
+
+PATIENTS_WITH_LAB_RESULTS_SQL = lab.PATIENTS_WITH_LAB_RESULTS_SQL.format(**PERIOD)
+
+
+def lab_order_results(spark: SparkSession, location: str) -> DataFrame:
+    return lab.lab_order_results(_model(spark, location), REPORT_START, REPORT_END, referred_only=False)
+
+
+LAB_ORDER_RESULTS_SQL = lab.LAB_ORDER_RESULTS_SQL.format(**PERIOD)
+
+
+def lab_history(spark: SparkSession, location: str) -> DataFrame:
+    return lab.lab_history(_model(spark, location), n=1)
+
+
+LAB_HISTORY_SQL = lab.LAB_HISTORY_SQL.format(n=1)
+
+
+# --- programmes -------------------------------------------------------------
+
+PROGRAM = "Diabetes"
+PROGRAM_PARAMS = {**PERIOD, "program": PROGRAM}
+LATEST_VALUE_PROGRAM = "Hypertension"
+LATEST_VALUE_CONCEPTS = ("Systolic blood pressure", "Diastolic blood pressure", "Weight")
+
+
+def program_state_counts(spark: SparkSession, location: str) -> DataFrame:
+    return programs.program_state_counts(_model(spark, location), REPORT_START, REPORT_END, PROGRAM)
+
+
+PROGRAM_STATE_COUNTS_SQL = programs.PROGRAM_STATE_COUNTS_SQL.format(**PROGRAM_PARAMS)
+
+
+def program_current_state(spark: SparkSession, location: str) -> DataFrame:
+    return programs.program_current_state(_model(spark, location), REPORT_START, REPORT_END, PROGRAM)
+
+
+PROGRAM_CURRENT_STATE_SQL = programs.PROGRAM_CURRENT_STATE_SQL.format(**PROGRAM_PARAMS)
+
+
+def program_state_transitions(spark: SparkSession, location: str) -> DataFrame:
+    return programs.program_state_transitions(_model(spark, location), REPORT_START, REPORT_END, PROGRAM)
+
+
+PROGRAM_STATE_TRANSITIONS_SQL = programs.PROGRAM_STATE_TRANSITIONS_SQL.format(**PROGRAM_PARAMS)
+
+
+def program_enrolments(spark: SparkSession, location: str) -> DataFrame:
+    return programs.program_enrolments(_model(spark, location), REPORT_START, REPORT_END, programs=(), all_states=False)
+
+
+PROGRAM_ENROLMENTS_SQL = programs.PROGRAM_ENROLMENTS_SQL.format(**PERIOD)
+
+
+def enrolled_latest_values(spark: SparkSession, location: str) -> DataFrame:
+    return programs.enrolled_latest_values(
+        _model(spark, location), LATEST_VALUE_PROGRAM, LATEST_VALUE_CONCEPTS, within_enrolment=False
+    )
+
+
+ENROLLED_LATEST_VALUES_SQL = programs.ENROLLED_LATEST_VALUES_SQL.format(
+    program=LATEST_VALUE_PROGRAM, listed_rows=", ".join(f"('{c}')" for c in LATEST_VALUE_CONCEPTS)
+)
+
+
+def audit_program_attributes(spark: SparkSession, location: str) -> DataFrame:
+    return programs.audit_program_attributes(_model(spark, location), required=("Registration number",), excluded=())
+
+
+AUDIT_PROGRAM_ATTRIBUTES_SQL = programs.AUDIT_PROGRAM_ATTRIBUTES_SQL
+
+
+# --- patients and dictionary ------------------------------------------------
+
+DATE_VALUE_CONCEPTS = ("Date of surgery", "Delivery date and time")
+EXPANDED_SET = "Radiology"
+
+
+def patient_dimension(spark: SparkSession, location: str) -> DataFrame:
+    return patients.patient_dimension(_model(spark, location), as_of=AS_OF)
+
+
+PATIENT_DIMENSION_SQL = patients.PATIENT_DIMENSION_SQL.format(as_of=AS_OF)
+
+
+def concept_dimension(spark: SparkSession, location: str) -> DataFrame:
+    return patients.concept_dimension(_model(spark, location))
+
+
+CONCEPT_DIMENSION_SQL = patients.CONCEPT_DIMENSION_SQL
+
+
+def expand_concept_set(spark: SparkSession, location: str) -> DataFrame:
+    return patients.expand_concept_set(_model(spark, location), EXPANDED_SET)
+
+
+EXPAND_CONCEPT_SET_SQL = patients.EXPAND_CONCEPT_SET_SQL.format(set_name=EXPANDED_SET)
+
+
+def registered_patients(spark: SparkSession, location: str) -> DataFrame:
+    return patients.registered_patients(_model(spark, location), REPORT_START, REPORT_END)
+
+
+REGISTERED_PATIENTS_SQL = patients.REGISTERED_PATIENTS_SQL.format(**PERIOD)
+
+
+def date_value_patients(spark: SparkSession, location: str) -> DataFrame:
+    return patients.date_value_patients(_model(spark, location), REPORT_START, REPORT_END, DATE_VALUE_CONCEPTS)
+
+
+DATE_VALUE_PATIENTS_SQL = patients.DATE_VALUE_PATIENTS_SQL.format(
+    **PERIOD, concept_keys=", ".join(f"'{c.lower()}'" for c in DATE_VALUE_CONCEPTS)
+)
+
+
+def duplicate_patient_groups(spark: SparkSession, location: str) -> DataFrame:
+    return patients.duplicate_patient_groups(_model(spark, location))
