@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import inpatient, lab, morbidity, orders, patients, programs, visits
+from wardbook.plans import inpatient, lab, morbidity, observations, orders, patients, programs, visits
 from wardbook.sources.model import Model
 
 # Standard report parameters: a three-year reporting period, one report month
@@ -486,3 +486,140 @@ DATE_VALUE_PATIENTS_SQL = patients.DATE_VALUE_PATIENTS_SQL.format(
 
 def duplicate_patient_groups(spark: SparkSession, location: str) -> DataFrame:
     return patients.duplicate_patient_groups(_model(spark, location))
+
+
+# --- observations -------------------------------------------------------------
+
+LINE_LIST_CONCEPTS = ("Pulse", "Posture", "Consultation Note", "Vaccination date")
+COUNTED_CONCEPTS = ("Weight category", "Breastfeeding", "Pulse")
+HISTOGRAM_CONCEPTS = ("Pulse", "Systolic blood pressure")
+COUNTED_CLASSES = ("Question", "ConvSet")
+FREQUENCY_CONCEPTS = ("Posture", "Weight category", "Temperature", "Vaccination date", "Referral reason")
+WIDE_CONCEPTS = ("Pulse", "Systolic blood pressure", "Diastolic blood pressure", "Posture", "Temperature")
+CHART_CONCEPTS = ("Weight", "Height", "Pulse")
+TREND_CONCEPTS = ("Weight", "Pulse")
+CHART_VISITS = 3
+
+
+def _obs_params(concepts):
+    return {**PERIOD, "listed_rows": observations.listed_rows(concepts)}
+
+
+def observation_line_list(spark: SparkSession, location: str) -> DataFrame:
+    return observations.observation_line_list(_model(spark, location), REPORT_START, REPORT_END, LINE_LIST_CONCEPTS)
+
+
+OBSERVATION_LINE_LIST_SQL = observations.OBSERVATION_LINE_LIST_SQL.format(**_obs_params(LINE_LIST_CONCEPTS))
+
+
+def obs_counts_by_age_gender(spark: SparkSession, location: str) -> DataFrame:
+    return observations.obs_counts_by_age_gender(_model(spark, location), REPORT_START, REPORT_END, COUNTED_CONCEPTS)
+
+
+OBS_COUNTS_BY_AGE_GENDER_SQL = observations.OBS_COUNTS_BY_AGE_GENDER_SQL.format(
+    **_obs_params(COUNTED_CONCEPTS), age_band=observations.age_band_sql()
+)
+
+
+def numeric_value_histogram(spark: SparkSession, location: str) -> DataFrame:
+    return observations.numeric_value_histogram(_model(spark, location), REPORT_START, REPORT_END, HISTOGRAM_CONCEPTS)
+
+
+NUMERIC_VALUE_HISTOGRAM_SQL = observations.NUMERIC_VALUE_HISTOGRAM_SQL.format(
+    **_obs_params(HISTOGRAM_CONCEPTS), age_band=observations.age_band_sql(), value_band=observations.value_band_sql()
+)
+
+
+def obs_count_by_class(spark: SparkSession, location: str) -> DataFrame:
+    return observations.obs_count_by_class(_model(spark, location), REPORT_START, REPORT_END, COUNTED_CLASSES)
+
+
+OBS_COUNT_BY_CLASS_SQL = observations.OBS_COUNT_BY_CLASS_SQL.format(
+    **_obs_params(("x",)), classes=", ".join(f"'{c.lower()}'" for c in COUNTED_CLASSES)
+)
+
+
+def obs_value_frequency(spark: SparkSession, location: str) -> DataFrame:
+    return observations.obs_value_frequency(_model(spark, location), REPORT_START, REPORT_END, FREQUENCY_CONCEPTS)
+
+
+OBS_VALUE_FREQUENCY_SQL = observations.OBS_VALUE_FREQUENCY_SQL.format(**_obs_params(FREQUENCY_CONCEPTS))
+
+
+def encounter_obs_wide(spark: SparkSession, location: str) -> DataFrame:
+    return observations.encounter_obs_wide(_model(spark, location), WIDE_CONCEPTS)
+
+
+ENCOUNTER_OBS_WIDE_SQL = observations.ENCOUNTER_OBS_WIDE_SQL.format(**_obs_params(WIDE_CONCEPTS))
+
+
+def notes_mentioning_phrases(spark: SparkSession, location: str) -> DataFrame:
+    return observations.notes_mentioning_phrases(_model(spark, location), REPORT_START, REPORT_END)
+
+
+NOTES_MENTIONING_PHRASES_SQL = observations.NOTES_MENTIONING_PHRASES_SQL.format(**_obs_params(("x",)))
+
+
+def numeric_obs_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return observations.numeric_obs_quantiles(_model(spark, location))
+
+
+NUMERIC_OBS_QUANTILES_SQL = observations.NUMERIC_OBS_QUANTILES_SQL.format(**_obs_params(("x",)))
+
+
+def obs_root_groups(spark: SparkSession, location: str) -> DataFrame:
+    return observations.obs_root_groups(_model(spark, location))
+
+
+OBS_ROOT_GROUPS_SQL = observations.OBS_ROOT_GROUPS_SQL
+
+
+def latest_disposition(spark: SparkSession, location: str) -> DataFrame:
+    return observations.latest_disposition(_model(spark, location))
+
+
+LATEST_DISPOSITION_SQL = observations.LATEST_DISPOSITION_SQL.format(**_obs_params(("x",)))
+
+
+def latest_vaccinations(spark: SparkSession, location: str) -> DataFrame:
+    return observations.latest_vaccinations(_model(spark, location))
+
+
+LATEST_VACCINATIONS_SQL = observations.LATEST_VACCINATIONS_SQL.format(**_obs_params(("x",)))
+
+
+def vaccination_history(spark: SparkSession, location: str) -> DataFrame:
+    return observations.vaccination_history(_model(spark, location))
+
+
+VACCINATION_HISTORY_SQL = observations.VACCINATION_HISTORY_SQL.format(**_obs_params(("x",)))
+
+
+def audit_posture_recording(spark: SparkSession, location: str) -> DataFrame:
+    return observations.audit_posture_recording(_model(spark, location))
+
+
+AUDIT_POSTURE_RECORDING_SQL = observations.AUDIT_POSTURE_RECORDING_SQL.format(**_obs_params(("x",)))
+
+
+def latest_obs_per_patient(spark: SparkSession, location: str) -> DataFrame:
+    return observations.latest_obs_per_patient(_model(spark, location), CHART_CONCEPTS, "latest", CHART_VISITS)
+
+
+LATEST_OBS_PER_PATIENT_SQL = observations.LATEST_OBS_PER_PATIENT_SQL.format(
+    **_obs_params(CHART_CONCEPTS), n_visits=CHART_VISITS
+)
+
+
+def obs_trend(spark: SparkSession, location: str) -> DataFrame:
+    return observations.obs_trend(_model(spark, location), TREND_CONCEPTS, None)
+
+
+OBS_TREND_SQL = observations.OBS_TREND_SQL.format(**_obs_params(TREND_CONCEPTS))
+
+
+def order_history(spark: SparkSession, location: str) -> DataFrame:
+    return observations.order_history(_model(spark, location), "Lab Order", CHART_VISITS)
+
+
+ORDER_HISTORY_SQL = observations.ORDER_HISTORY_SQL.format(order_type="lab order", n_visits=CHART_VISITS)

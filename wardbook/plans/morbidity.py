@@ -312,8 +312,8 @@ o AS (SELECT DISTINCT o.obs_id, o.value_coded, extract(day FROM o.obs_datetime)
       WHERE NOT o.voided AND o.obs_datetime >= TIMESTAMP '{first}' AND o.obs_datetime < TIMESTAMP '{next_first}'
         AND o.concept_id IN (SELECT concept_id FROM ckeys WHERE k = 'coded diagnosis')
         AND p.birthdate IS NOT NULL
-        AND ((year(DATE '{first}') * 10000 + month(DATE '{first}') * 100 + day(DATE '{first}'))
-             - (year(p.birthdate) * 10000 + month(p.birthdate) * 100 + day(p.birthdate))) // 10000 < 5),
+        AND floor(((year(DATE '{first}') * 10000 + month(DATE '{first}') * 100 + day(DATE '{first}'))
+             - (year(p.birthdate) * 10000 + month(p.birthdate) * 100 + day(p.birthdate))) / 10000) < 5),
 r AS (SELECT f.position, f.diagnosis, {day_cols}, count(o.obs_id) AS total
       FROM (SELECT DISTINCT position, diagnosis FROM found) f
       LEFT JOIN found f2 ON f2.position = f.position

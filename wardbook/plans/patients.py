@@ -70,8 +70,8 @@ SELECT person_id, """
     + """ AS full_name, upper(gender) AS gender, trim(hn) AS hospital_number,
   list_filter(addresses, lambda a: NOT coalesce(a.voided, false))[1].city_village AS city,
   d.full_name AS residency,
-  CAST(((year(DATE '{as_of}') * 10000 + month(DATE '{as_of}') * 100 + day(DATE '{as_of}'))
-        - (year(birthdate) * 10000 + month(birthdate) * 100 + day(birthdate))) // 10000 AS INTEGER) AS age_years
+  CAST(floor(((year(DATE '{as_of}') * 10000 + month(DATE '{as_of}') * 100 + day(DATE '{as_of}'))
+        - (year(birthdate) * 10000 + month(birthdate) * 100 + day(birthdate))) / 10000) AS INTEGER) AS age_years
 FROM pp LEFT JOIN cdim d ON d.concept_id = TRY_CAST(trim(list_filter(attributes,
   lambda a: a.attribute_type = 'Residency category' AND NOT coalesce(a.voided, false))[1].value) AS BIGINT)
 WHERE NOT voided
