@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import inpatient, lab, morbidity, observations, orders, patients, programs, visits
+from wardbook.plans import billing, inpatient, lab, morbidity, observations, orders, patients, programs, visits
 from wardbook.sources.model import Model
 
 # Standard report parameters: a three-year reporting period, one report month
@@ -623,3 +623,41 @@ def order_history(spark: SparkSession, location: str) -> DataFrame:
 
 
 ORDER_HISTORY_SQL = observations.ORDER_HISTORY_SQL.format(order_type="lab order", n_visits=CHART_VISITS)
+
+
+# --- billing ------------------------------------------------------------------
+
+
+def read_erp_documents(spark: SparkSession, location: str) -> DataFrame:
+    return billing.read_erp_documents(_model(spark, location))
+
+
+READ_ERP_DOCUMENTS_SQL = billing.READ_ERP_DOCUMENTS_SQL
+
+
+def tag_order_lines(spark: SparkSession, location: str) -> DataFrame:
+    return billing.tag_order_lines(_model(spark, location))
+
+
+TAG_ORDER_LINES_SQL = billing.TAG_ORDER_LINES_SQL
+
+
+def tag_invoice_lines(spark: SparkSession, location: str) -> DataFrame:
+    return billing.tag_invoice_lines(_model(spark, location), AS_OF)
+
+
+TAG_INVOICE_LINES_SQL = billing.TAG_INVOICE_LINES_SQL.format(as_of=AS_OF)
+
+
+def approve_billing_lines(spark: SparkSession, location: str) -> DataFrame:
+    return billing.approve_billing_lines(_model(spark, location), AS_OF)
+
+
+APPROVE_BILLING_LINES_SQL = billing.APPROVE_BILLING_LINES_SQL.format(as_of=AS_OF)
+
+
+def billing_status_by_visit(spark: SparkSession, location: str) -> DataFrame:
+    return billing.billing_status_by_visit(_model(spark, location), AS_OF)
+
+
+BILLING_STATUS_BY_VISIT_SQL = billing.BILLING_STATUS_BY_VISIT_SQL.format(as_of=AS_OF)
