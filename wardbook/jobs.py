@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import billing, inpatient, lab, morbidity, observations, orders, patients, programs, visits
+from wardbook.plans import billing, curation, inpatient, lab, morbidity, observations, orders, patients, programs, visits
 from wardbook.sources.model import Model
+from wardbook.streaming import feeds
 
 # Standard report parameters: a three-year reporting period, one report month
 # and the date that stands for "now" in open intervals.
@@ -661,3 +662,43 @@ def billing_status_by_visit(spark: SparkSession, location: str) -> DataFrame:
 
 
 BILLING_STATUS_BY_VISIT_SQL = billing.BILLING_STATUS_BY_VISIT_SQL.format(as_of=AS_OF)
+
+
+# --- curation and streams -------------------------------------------------------
+# These jobs write curated tables under the session's curated folder
+# (``wardbook.curated.dir``, else the checkpoint folder) and return what they wrote.
+
+
+def ingest_emr_extracts(spark: SparkSession, location: str) -> DataFrame:
+    return curation.ingest_emr_extracts(spark, location)
+
+
+INGEST_EMR_EXTRACTS_SQL = curation.INGEST_EMR_EXTRACTS_SQL
+
+
+def quarantine_invalid_obs(spark: SparkSession, location: str) -> DataFrame:
+    return curation.quarantine_invalid_obs(spark, location)
+
+
+QUARANTINE_INVALID_OBS_SQL = curation.QUARANTINE_INVALID_OBS_SQL
+
+
+def upsert_obs_changes(spark: SparkSession, location: str) -> DataFrame:
+    return curation.upsert_obs_changes(spark, location)
+
+
+UPSERT_OBS_CHANGES_SQL = curation.UPSERT_OBS_CHANGES_SQL
+
+
+def stream_obs_daily_counts(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.stream_obs_daily_counts(spark, location)
+
+
+STREAM_OBS_DAILY_COUNTS_SQL = feeds.STREAM_OBS_DAILY_COUNTS_SQL
+
+
+def stream_inpatient_movements(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.stream_inpatient_movements(spark, location)
+
+
+STREAM_INPATIENT_MOVEMENTS_SQL = feeds.STREAM_INPATIENT_MOVEMENTS_SQL
