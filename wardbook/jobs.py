@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import billing, curation, inpatient, lab, morbidity, observations, orders, patients, programs, visits
+from wardbook.plans import billing, chart, curation, inpatient, lab, morbidity, observations, orders, patients, programs, visits
 from wardbook.sources.model import Model
 from wardbook.streaming import feeds
 
@@ -702,3 +702,40 @@ def stream_inpatient_movements(spark: SparkSession, location: str) -> DataFrame:
 
 
 STREAM_INPATIENT_MOVEMENTS_SQL = feeds.STREAM_INPATIENT_MOVEMENTS_SQL
+
+
+# --- patient chart panels ---------------------------------------------------------
+
+FLOWSHEET_CONCEPTS = ("Pulse", "Systolic blood pressure", "Diastolic blood pressure", "Temperature", "Weight")
+FORM_NAMES = ("Vitals", "Diabetes follow up form", "Hypertension follow up form")
+TEMPLATE = "Immunization record"
+
+
+def growth_percentiles(spark: SparkSession, location: str) -> DataFrame:
+    return chart.growth_percentiles(_model(spark, location), "Weight")
+
+
+def form_line_list(spark: SparkSession, location: str) -> DataFrame:
+    return chart.form_line_list(_model(spark, location), REPORT_START, REPORT_END, FORM_NAMES)
+
+
+def obs_template_rows(spark: SparkSession, location: str) -> DataFrame:
+    return chart.obs_template_rows(_model(spark, location), REPORT_START, REPORT_END, TEMPLATE)
+
+
+def obs_to_obs_flowsheet(spark: SparkSession, location: str) -> DataFrame:
+    return chart.obs_to_obs_flowsheet(
+        _model(spark, location), TEMPLATE, "Vaccine", ("Vaccine sequence", "Vaccination date", "Vaccine lot number")
+    )
+
+
+def obs_flowsheet(spark: SparkSession, location: str) -> DataFrame:
+    return chart.obs_flowsheet(_model(spark, location), FLOWSHEET_CONCEPTS, n_visits=CHART_VISITS)
+
+
+def patient_history(spark: SparkSession, location: str) -> DataFrame:
+    return chart.patient_history(_model(spark, location), n_visits=5)
+
+
+def discharge_summary(spark: SparkSession, location: str) -> DataFrame:
+    return chart.discharge_summary(_model(spark, location))

@@ -1,0 +1,29 @@
+"""Reference tables shipped with the library.
+
+``growth_reference.csv`` is the weight-for-age growth curve the clinic
+charts against: per gender and age in months (fractions of a month by day
+in the first month), the weight in kg at the 3rd, 15th, 50th, 85th and 97th
+percentiles. It has a fixed size (181 rows), so it is always broadcast.
+"""
+
+from __future__ import annotations
+
+import csv
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+GROWTH_REFERENCE_PATH = os.path.join(os.path.dirname(os.path.abspath(__file__)), "growth_reference.csv")
+GROWTH_SCHEMA = "gender string, age double, p3 double, p15 double, p50 double, p85 double, p97 double"
+
+
+def read_growth_reference(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The growth curve as a DataFrame; ``path`` may name another curve in the same layout."""
+    if path is not None:
+        return spark.read.csv(path, header=True, schema=GROWTH_SCHEMA)
+    with open(GROWTH_REFERENCE_PATH, newline="") as f:
+        rows = [
+            (r["Gender"], float(r["Age"]), *(float(r[k]) for k in ("3rd", "15th", "50th", "85th", "97th")))
+            for r in csv.DictReader(f)
+        ]
+    return spark.createDataFrame(rows, GROWTH_SCHEMA)
