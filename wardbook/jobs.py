@@ -14,7 +14,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import billing, chart, curation, inpatient, lab, morbidity, observations, orders, patients, programs, visits
+from wardbook.plans import (
+    billing,
+    chart,
+    curation,
+    inpatient,
+    lab,
+    morbidity,
+    observations,
+    orders,
+    patients,
+    programs,
+    registers,
+    visits,
+)
 from wardbook.sources.model import Model
 from wardbook.streaming import feeds
 
@@ -739,3 +752,26 @@ def patient_history(spark: SparkSession, location: str) -> DataFrame:
 
 def discharge_summary(spark: SparkSession, location: str) -> DataFrame:
     return chart.discharge_summary(_model(spark, location))
+
+
+# --- registers --------------------------------------------------------------------
+
+
+def indoor_activity(spark: SparkSession, location: str) -> DataFrame:
+    return registers.indoor_activity(_model(spark, location), REPORT_START, REPORT_END, as_of=AS_OF + " 00:00:00")
+
+
+def eye_clinic_summary(spark: SparkSession, location: str) -> DataFrame:
+    return registers.eye_clinic_summary(_model(spark, location), REPORT_START, REPORT_END)
+
+
+def ncd_summary(spark: SparkSession, location: str) -> DataFrame:
+    return registers.ncd_summary(_model(spark, location), REPORT_START, REPORT_END)
+
+
+def child_welfare_register(spark: SparkSession, location: str) -> DataFrame:
+    return registers.child_welfare_register(_model(spark, location))
+
+
+def admission_worklist(spark: SparkSession, location: str) -> DataFrame:
+    return registers.admission_worklist(_model(spark, location))
