@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.plans import (
+    audits,
     billing,
+    catalog,
     chart,
     curation,
     inpatient,
@@ -25,6 +27,7 @@ from wardbook.plans import (
     orders,
     patients,
     programs,
+    readmission,
     registers,
     visits,
 )
@@ -775,3 +778,66 @@ def child_welfare_register(spark: SparkSession, location: str) -> DataFrame:
 
 def admission_worklist(spark: SparkSession, location: str) -> DataFrame:
     return registers.admission_worklist(_model(spark, location))
+
+
+# --- medication sections, audits, risk ------------------------------------------------
+
+
+def treatment_sections(spark: SparkSession, location: str) -> DataFrame:
+    return orders.treatment_sections(_model(spark, location), as_of=AS_OF, other_active=True)
+
+
+def audit_form_visit_types(spark: SparkSession, location: str) -> DataFrame:
+    return audits.audit_form_visit_types(_model(spark, location))
+
+
+def readmission_risk_scores(spark: SparkSession, location: str) -> DataFrame:
+    return readmission.readmission_risk_scores(_model(spark, location), cutoff="2024-07-01", score_until="2024-11-30")
+
+
+# --- catalog, user SQL, bundles and exports -----------------------------------------
+
+CATALOG_ENTRY = {
+    "type": "aggregation",
+    "config": {
+        "report": {"type": "labOrders", "config": {}},
+        "rowGroups": ["Test"],
+        "columnGroups": ["Abnormal"],
+        "distinctGroups": ["Patient Id"],
+    },
+}
+MONTH_START, MONTH_END = "2024-03-01", "2024-03-31"
+BUNDLE = (
+    {"name": "Visit totals", "type": "IpdOpdVisitCount"},
+    {"name": "Laboratory", "type": "TestCount"},
+    {"name": "OPD morbidity", "type": "diagnosisCount", "config": {"visitTypes": ["OPD"]}},
+    {"name": "Diabetes states", "type": "programStateCount", "config": {"programName": "Diabetes"}},
+)
+USER_SQL = """
+SELECT v.visit_type, count(*) AS visits, count(DISTINCT v.patient_id) AS patients
+FROM visit v
+WHERE NOT v.voided AND CAST(v.date_started AS DATE) BETWEEN :start AND :end
+GROUP BY v.visit_type
+"""
+
+
+def run_catalog_report(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.run_report(_model(spark, location), CATALOG_ENTRY, REPORT_START, REPORT_END)
+
+
+def run_user_sql_report(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.sql_report(_model(spark, location), USER_SQL, REPORT_START, REPORT_END)
+
+
+RUN_USER_SQL_REPORT_SQL = USER_SQL.replace(":start", f"DATE '{REPORT_START}'").replace(":end", f"DATE '{REPORT_END}'")
+
+
+def monthly_report_bundle(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.concatenated(_model(spark, location), BUNDLE, MONTH_START, MONTH_END)
+
+
+def export_report_files(spark: SparkSession, location: str) -> DataFrame:
+    report = visit_counts(spark, location)
+    folder = f"{curation.source_scope(spark, location)}/exports/visit_counts"
+    written = catalog.export_report(report, folder, fmt="csv")
+    return spark.read.option("header", True).csv(written)

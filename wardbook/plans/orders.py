@@ -310,24 +310,11 @@ def merge_continuous_regimens(m: Model) -> DataFrame:
     one day after the latest end of the orders before it; an open order
     keeps the regimen open.
     """
-    far = date_lit("9999-12-31")
-    o = drug_orders(m).select(
-        "order_id", "patient_id", "drug", "start_date", F.coalesce("end_date", far).alias("end_key")
-    ).where(F.col("start_date").isNotNull())
-    w = Window.partitionBy("patient_id", "drug").orderBy("start_date", "order_id")
-    prev_end = F.max("end_key").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = o.withColumn(
-        "brk", F.when(prev_end.isNull() | (F.col("start_date") > F.date_add(prev_end, 1)), 1).otherwise(0)
-    ).withColumn("regimen", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return marked.groupBy("patient_id", "drug", "regimen").agg(
-        F.min("start_date").alias("regimen_start"),
-        F.max("end_key").alias("end_key"),
-        F.count(F.lit(1)).alias("orders"),
-    ).select(
+    return merge_intervals(drug_orders(m), ["patient_id", "drug"]).select(
         "patient_id",
         "drug",
-        "regimen_start",
-        F.when(F.col("end_key") == far, None).otherwise(F.col("end_key")).alias("regimen_end"),
+        F.col("island_start").alias("regimen_start"),
+        F.col("island_end").alias("regimen_end"),
         "orders",
     )
 
@@ -645,3 +632,90 @@ FROM clinical_order o JOIN encounter e ON e.encounter_id = o.encounter_id AND NO
 JOIN visit v ON v.visit_id = e.visit_id AND NOT v.voided
 WHERE NOT o.voided
 """
+
+
+def merge_intervals(o: DataFrame, keys: Sequence[str], tie: str = "order_id") -> DataFrame:
+    """Gaps-and-islands merge of [start_date, end_date] intervals within ``keys``.
+
+    An interval joins the island of those before it when it starts at most
+    one day after their latest end; an open interval (null end) keeps the
+    island open. Returns keys, island_start, island_end (null when open) and
+    the number of intervals merged.
+    """
+    far = date_lit("9999-12-31")
+    o = o.select(*keys, tie, "start_date", F.coalesce("end_date", far).alias("end_key")).where(
+        F.col("start_date").isNotNull()
+    )
+    w = Window.partitionBy(*keys).orderBy("start_date", tie)
+    prev_end = F.max("end_key").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    marked = o.withColumn(
+        "brk", F.when(prev_end.isNull() | (F.col("start_date") > F.date_add(prev_end, 1)), 1).otherwise(0)
+    ).withColumn("island", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.groupBy(*keys, "island").agg(
+        F.min("start_date").alias("island_start"),
+        F.max("end_key").alias("end_key"),
+        F.count(F.lit(1)).alias("orders"),
+    ).select(
+        *keys,
+        "island_start",
+        F.when(F.col("end_key") == far, None).otherwise(F.col("end_key")).alias("island_end"),
+        "orders",
+    )
+
+
+def treatment_sections(
+    m: Model,
+    as_of: DateLike = "2025-01-01",
+    other_active: bool = True,
+    program: str | None = None,
+) -> DataFrame:
+    """Per patient, drug orders grouped by visit with continuous orders merged, plus other active orders.
+
+    Drug orders of one visit and drug that run back to back are merged into
+    one line. With ``other_active``, live non-drug orders that no
+    discontinue row cancels are added as section ``other``. With
+    ``program``, only orders started inside one of the patient's enrolment
+    windows of that programme are kept.
+    """
+    enc = m.encounter.select("encounter_id", "visit_id")
+    drugs = drug_orders(m).join(enc, "encounter_id", "left")
+    if program is not None:
+        windows = m.patient_program.where(live() & (F.lower("program") == program.lower())).select(
+            "patient_id",
+            F.to_date("date_enrolled").alias("w_start"),
+            F.coalesce(F.to_date("date_completed"), date_lit(as_of)).alias("w_end"),
+        )
+        drugs = drugs.join(windows, "patient_id").where(
+            (F.col("start_date") >= F.col("w_start")) & (F.col("start_date") <= F.col("w_end"))
+        ).dropDuplicates(["order_id"])
+    merged = merge_intervals(drugs.withColumn("visit_key", F.coalesce("visit_id", F.lit(-1))), ["patient_id", "visit_key", "drug"])
+    sections = merged.select(
+        "patient_id",
+        F.lit("visit").alias("section"),
+        F.when(F.col("visit_key") >= 0, F.col("visit_key")).alias("visit_id"),
+        F.col("drug").alias("item"),
+        F.col("island_start").alias("start_date"),
+        F.col("island_end").alias("end_date"),
+        "orders",
+    )
+    if not other_active:
+        return sections
+    names = F.broadcast(concept_dimension(m.concept).select("concept_id", F.col("full_name").alias("item")))
+    others = m.clinical_order.where(
+        live() & (norm("order_type") != "drug order") & (F.upper(F.trim("order_action")) == "NEW")
+        & (F.col("date_stopped").isNull() | (F.to_date("date_stopped") >= date_lit(as_of)))
+    ).join(discontinued(m).select("order_id"), "order_id", "left_anti")
+    if program is not None:
+        others = others.join(windows, "patient_id").where(
+            (F.to_date("date_activated") >= F.col("w_start")) & (F.to_date("date_activated") <= F.col("w_end"))
+        ).dropDuplicates(["order_id"])
+    other_rows = others.join(enc, "encounter_id", "left").join(names, "concept_id", "left").select(
+        "patient_id",
+        F.lit("other").alias("section"),
+        "visit_id",
+        "item",
+        F.to_date("date_activated").alias("start_date"),
+        F.to_date("date_stopped").alias("end_date"),
+        F.lit(1).cast("bigint").alias("orders"),
+    )
+    return sections.unionByName(other_rows)

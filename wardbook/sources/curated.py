@@ -59,10 +59,13 @@ def finished_attempt(spark: SparkSession, version_dir: str) -> str | None:
     return None
 
 
-def write_once(df: DataFrame, table_dir: str, version: str, partition_by: list[str] | None = None) -> str:
+def write_once(
+    df: DataFrame, table_dir: str, version: str, partition_by: list[str] | None = None, fmt: str = "parquet"
+) -> str:
     """Write ``df`` as version ``version`` of a table unless that version is already finished.
 
-    Returns the folder of the finished attempt.
+    ``fmt`` is ``parquet``, ``csv`` (with a header) or ``json``. Returns the
+    folder of the finished attempt.
     """
     spark = df.sparkSession
     version_dir = f"{table_dir}/version={version}"
@@ -73,7 +76,12 @@ def write_once(df: DataFrame, table_dir: str, version: str, partition_by: list[s
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    if fmt == "csv":
+        writer.option("header", True).csv(target)
+    elif fmt == "json":
+        writer.json(target)
+    else:
+        writer.parquet(target)
     return target
 
 
