@@ -813,7 +813,7 @@ BUNDLE = (
     {"name": "OPD morbidity", "type": "diagnosisCount", "config": {"visitTypes": ["OPD"]}},
     {"name": "Diabetes states", "type": "programStateCount", "config": {"programName": "Diabetes"}},
 )
-USER_SQL = """
+USER_REPORT_TEXT = """
 SELECT v.visit_type, count(*) AS visits, count(DISTINCT v.patient_id) AS patients
 FROM visit v
 WHERE NOT v.voided AND CAST(v.date_started AS DATE) BETWEEN :start AND :end
@@ -826,10 +826,10 @@ def run_catalog_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_user_sql_report(spark: SparkSession, location: str) -> DataFrame:
-    return catalog.sql_report(_model(spark, location), USER_SQL, REPORT_START, REPORT_END)
+    return catalog.sql_report(_model(spark, location), USER_REPORT_TEXT, REPORT_START, REPORT_END)
 
 
-RUN_USER_SQL_REPORT_SQL = USER_SQL.replace(":start", f"DATE '{REPORT_START}'").replace(":end", f"DATE '{REPORT_END}'")
+RUN_USER_SQL_REPORT_SQL = USER_REPORT_TEXT.replace(":start", f"DATE '{REPORT_START}'").replace(":end", f"DATE '{REPORT_END}'")
 
 
 def monthly_report_bundle(spark: SparkSession, location: str) -> DataFrame:
