@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,9 @@ def source_scope(spark: SparkSession, location: str) -> str:
     return f"{curated_root(spark)}/source={tag}"
 
 
-def ingest_emr_extracts(spark: SparkSession, location: str, dest: str | None = None) -> DataFrame:
+def ingest_emr_extracts(
+    spark: SparkSession, location: str, dest: str | None = None, parallel_tables: int = 4
+) -> DataFrame:
     """Read every extract with its declared schema, drop exact repeat rows, write curated tables.
 
     All schemas are checked before anything is written, so a mistyped column
@@ -51,14 +54,18 @@ def ingest_emr_extracts(spark: SparkSession, location: str, dest: str | None = N
     dest = dest or source_scope(spark, location)
     for t in TABLES:
         check_schema(spark, location, t)
-    report = []
-    for t in TABLES:
+
+    def curate(t: str) -> tuple[str, int, int, int]:
         raw = read_table(spark, location, t)
         version = content_hash(raw)
         rows_in = int(version.split("-", 1)[0])
         written = write_once(raw.distinct(), f"{dest}/{t}", version)
         rows_out = spark.read.schema(schema_of(t)).parquet(written).count()
-        report.append((t, rows_in, rows_out, rows_in - rows_out))
+        return t, rows_in, rows_out, rows_in - rows_out
+
+    # Tables are independent: their jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        report = list(pool.map(curate, TABLES))
     return spark.createDataFrame(report, "table_name string, rows_in bigint, rows_out bigint, repeats bigint")
 
 

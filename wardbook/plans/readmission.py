@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.columns import DateLike, date_lit, iso, live, norm
 from wardbook.operators import obs_tree
 from wardbook.operators.order_log import drug_orders
+from wardbook.session import checkpoint_dir
 from wardbook.sources.model import Model
 
 FEATURES = (
@@ -143,8 +144,10 @@ def readmission_risk_scores(
     m: Model, cutoff: DateLike = "2024-07-01", score_until: DateLike = "2024-11-30"
 ) -> DataFrame:
     """Score stays stopped from the cutoff to ``score_until`` for 30-day readmission risk."""
+    checkpoint_dir(m.spark)
     stays = index_stays(m)
-    data = stay_features(m, stays).join(stay_labels(stays), "visit_id")
+    # Features feed the scaler, the model and the scoring pass; compute them once.
+    data = stay_features(m, stays).join(stay_labels(stays), "visit_id").checkpoint()
     train_until = (dt.date.fromisoformat(iso(cutoff)) - dt.timedelta(days=HORIZON_DAYS)).isoformat()
     stop_day = F.to_date("date_stopped")
     train = data.where(stop_day < date_lit(train_until)).withColumn("label", F.col("readmitted").cast("double"))

@@ -84,20 +84,29 @@ def indoor_activity(m: Model, start: DateLike, end: DateLike, as_of: str = "2025
             "Absconded date and time": "absconded",
         },
     )
-    obs = m.obs.where(live()).join(roles, "concept_id")
     in_p = in_period("obs_datetime", start, end)
-    refer_in = obs.where((F.col("role") == "refer_in") & in_p).join(admitted_ever, "person_id", "left_semi").agg(
-        F.count_distinct("obs_id").alias("refer_in")
-    )
-    refer_out = obs.where((F.col("role") == "refer_out") & in_p).join(moved_ever, "person_id", "left_semi").agg(
-        F.count_distinct("obs_id").alias("refer_out")
-    )
-    women = m.person.where(F.upper("gender") == "F").select("person_id", "birthdate")
-    deliveries = (
-        obs.where((F.col("role") == "delivery") & in_p)
-        .join(women, "person_id")
-        .where(F.datediff(F.to_date("obs_datetime"), F.col("birthdate")) < 17898)
-        .agg(F.count_distinct("obs_id").alias("deliveries"))
+    # One pass over the obs of the six questions: copies dropped by obs_id,
+    # the patient's admission history and sex attached, then plain counts.
+    women = m.person.where(F.upper("gender") == "F").select("person_id", "birthdate", F.lit(True).alias("is_woman"))
+    obs = (
+        m.obs.where(live())
+        .join(roles, "concept_id")
+        .where(in_p | in_period("value_datetime", start, end))
+        .dropDuplicates(["obs_id"])
+        .join(admitted_ever.withColumn("admitted", F.lit(True)), "person_id", "left")
+        .join(moved_ever.withColumn("moved", F.lit(True)), "person_id", "left")
+        .join(women, "person_id", "left")
+    )
+    role = F.col("role")
+    counts = obs.agg(
+        F.count_if((role == "refer_in") & in_p & F.coalesce("admitted", F.lit(False))).alias("refer_in"),
+        F.count_if((role == "refer_out") & in_p & F.coalesce("moved", F.lit(False))).alias("refer_out"),
+        F.count_if(
+            (role == "delivery") & in_p & F.coalesce("is_woman", F.lit(False))
+            & (F.datediff(F.to_date("obs_datetime"), F.col("birthdate")) < 17898)
+        ).alias("deliveries"),
+        F.count_if((role == "surgery") & in_period("value_datetime", start, end)).alias("surgeries"),
+        F.count_if((role == "absconded") & (in_period("value_datetime", start, end) | in_p)).alias("absconded"),
     )
     deaths = (
         m.person.where(F.col("dead") & in_period("death_date", start, end))
@@ -136,21 +145,12 @@ def indoor_activity(m: Model, start: DateLike, end: DateLike, as_of: str = "2025
     for p in TETANUS_PHRASES:
         mentions = mentions | (F.instr(text, p) > 0)
     tetanus = (
-        obs.where((F.col("role") == "note") & in_p & mentions)
+        obs.where((role == "note") & in_p & mentions)
         .join(m.encounter.select("encounter_id", "visit_id"), "encounter_id", "left")
         .agg(F.count_distinct("person_id", F.coalesce("visit_id", F.lit(-1))).alias("tetanus"))
     )
     patient_days = stays_in_period(m, start, end, as_of).agg(F.coalesce(F.sum("days"), F.lit(0)).alias("patient_days"))
-    surgeries = obs.where((F.col("role") == "surgery") & in_period("value_datetime", start, end)).agg(
-        F.count_distinct("obs_id").alias("surgeries")
-    )
-    absconded = obs.where(
-        (F.col("role") == "absconded") & (in_period("value_datetime", start, end) | in_p)
-    ).agg(F.count_distinct("obs_id").alias("absconded"))
-    row = side_by_side(
-        admissions, refer_in, refer_out, deliveries, deaths, emergencies, obstetric, tetanus, patient_days,
-        surgeries, abortions, absconded,
-    )
+    row = side_by_side(admissions, counts, deaths, emergencies, obstetric, tetanus, patient_days, abortions)
     return _stack(row, INDOOR_LINES).select(F.col("number").cast("int"), "label", "count")
 
 
