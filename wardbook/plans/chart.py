@@ -40,7 +40,8 @@ def _valued(m: Model, obs: DataFrame) -> DataFrame:
 
 def _latest_map(rows: DataFrame, keys: Sequence[str], name_col: str = "concept") -> DataFrame:
     """Per group, a map from name to the value of its latest obs (ties: greater obs_id)."""
-    per_name = rows.groupBy(*keys, name_col).agg(F.max(F.struct("obs_datetime", "obs_id", "value")).alias("o"))
+    named = rows.where(F.col(name_col).isNotNull())
+    per_name = named.groupBy(*keys, name_col).agg(F.max(F.struct("obs_datetime", "obs_id", "value")).alias("o"))
     return per_name.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(name_col), F.col("o.value")))).alias("values"),
         F.max("o.obs_datetime").alias("recorded_at"),
