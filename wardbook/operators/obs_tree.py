@@ -38,6 +38,10 @@ def diagnosis_entries(m: Model) -> DataFrame:
     diagnosis_id, diagnosis (full name), diagnosis_class, certainty,
     diagnosis_order (answer names, greatest obs_id wins), confirmed,
     ruled_out, revised (booleans over live siblings).
+
+    The group parent and its children are brought together by one
+    aggregation keyed by the group id (the parent's own id, the children's
+    ``obs_group_id``): a single shuffle, with each group's rows in one place.
     """
     roles = role_lookup(m.concept, DIAGNOSIS_QUESTIONS)
     answers = role_lookup(m.concept, DIAGNOSIS_ANSWERS, col="answer").withColumnRenamed("concept_id", "value_coded")
@@ -46,53 +50,40 @@ def diagnosis_entries(m: Model) -> DataFrame:
             F.col("concept_id").alias("value_coded"), F.col("full_name").alias("answer_name"), "class_name"
         )
     )
-    o = live_obs(m).select(
-        "obs_id", "person_id", "encounter_id", "obs_datetime", "obs_group_id", "concept_id", "value_coded"
-    ).join(roles, "concept_id")
-    groups = o.where(F.col("role") == "group").select(F.col("obs_id").alias("obs_group_id")).distinct()
-    children = (
-        o.where(F.col("role").isin("certainty", "order", "status", "revised") & F.col("obs_group_id").isNotNull())
+    o = (
+        live_obs(m)
+        .select("obs_id", "person_id", "encounter_id", "obs_datetime", "obs_group_id", "concept_id", "value_coded")
+        .join(roles, "concept_id")
         .join(answers, "value_coded", "left")
         .join(names, "value_coded", "left")
     )
-    flags = children.groupBy("obs_group_id").agg(
-        F.max(F.when(F.col("role") == "certainty", F.struct("obs_id", "answer_name")))["answer_name"].alias(
-            "certainty"
-        ),
-        F.max(F.when(F.col("role") == "order", F.struct("obs_id", "answer_name")))["answer_name"].alias(
-            "diagnosis_order"
-        ),
-        F.bool_or((F.col("role") == "certainty") & (F.col("answer") == "confirmed")).alias("confirmed"),
-        F.bool_or((F.col("role") == "status") & (F.col("answer") == "ruled_out")).alias("ruled_out"),
-        F.bool_or((F.col("role") == "revised") & (F.col("answer") == "true")).alias("revised"),
+    role = F.col("role")
+    group_id = F.when(role == "group", F.col("obs_id")).otherwise(F.col("obs_group_id"))
+    coded = F.struct(
+        "obs_id", "person_id", "encounter_id", "obs_datetime",
+        F.col("value_coded").alias("diagnosis_id"), F.col("answer_name").alias("diagnosis"),
+        F.col("class_name").alias("diagnosis_class"),
     )
-    coded = (
-        o.where(F.col("role") == "coded")
-        .join(groups, "obs_group_id", "left_semi")
-        .join(names, "value_coded", "left")
-        .select(
-            "obs_id",
-            "person_id",
-            "encounter_id",
-            "obs_datetime",
-            "obs_group_id",
-            F.col("value_coded").alias("diagnosis_id"),
-            F.col("answer_name").alias("diagnosis"),
-            F.col("class_name").alias("diagnosis_class"),
+    groups = (
+        o.where(group_id.isNotNull())
+        .groupBy(group_id.alias("obs_group_id"))
+        .agg(
+            F.bool_or(role == "group").alias("has_group"),
+            F.max(F.when(role == "certainty", F.struct("obs_id", "answer_name")))["answer_name"].alias("certainty"),
+            F.max(F.when(role == "order", F.struct("obs_id", "answer_name")))["answer_name"].alias("diagnosis_order"),
+            F.bool_or((role == "certainty") & (F.col("answer") == "confirmed")).alias("confirmed"),
+            F.bool_or((role == "status") & (F.col("answer") == "ruled_out")).alias("ruled_out"),
+            F.bool_or((role == "revised") & (F.col("answer") == "true")).alias("revised"),
+            F.collect_set(F.when(role == "coded", coded)).alias("coded"),
         )
-        .distinct()
+        .where(F.col("has_group"))
     )
-    return coded.join(flags, "obs_group_id", "left").select(
-        "obs_id",
-        "person_id",
-        "encounter_id",
-        "obs_datetime",
-        "obs_group_id",
-        "diagnosis_id",
-        "diagnosis",
-        "diagnosis_class",
-        "certainty",
-        "diagnosis_order",
+    return groups.select(
+        "obs_group_id", "certainty", "diagnosis_order", "confirmed", "ruled_out", "revised",
+        F.explode("coded").alias("d"),
+    ).select(
+        "d.obs_id", "d.person_id", "d.encounter_id", "d.obs_datetime", "obs_group_id", "d.diagnosis_id",
+        "d.diagnosis", "d.diagnosis_class", "certainty", "diagnosis_order",
         F.coalesce("confirmed", F.lit(False)).alias("confirmed"),
         F.coalesce("ruled_out", F.lit(False)).alias("ruled_out"),
         F.coalesce("revised", F.lit(False)).alias("revised"),
