@@ -147,3 +147,25 @@ def obs_root_groups(m: Model, max_depth: int = 3) -> DataFrame:
         F.col("depth").cast("int").alias("depth"),
         F.col("cur_up").isNull().alias("complete"),
     )
+
+
+def descendants(m: Model, roots: DataFrame, max_depth: int = 3) -> DataFrame:
+    """(root_id, obs_id) for every live obs up to ``max_depth`` levels below the given roots.
+
+    Walks down from the roots only: each level joins the grouped obs onto
+    the current frontier, so the work follows the forms asked for rather
+    than the whole observation tree.
+    """
+    children = m.obs.where(live() & F.col("obs_group_id").isNotNull()).select("obs_id", "obs_group_id").distinct()
+    frontier = roots.select("root_id", F.col("root_id").alias("node"))
+    levels = []
+    for _ in range(max_depth):
+        step = children.join(frontier, children.obs_group_id == frontier.node).select(
+            "root_id", F.col("obs_id").alias("node")
+        )
+        levels.append(step)
+        frontier = step
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out.select("root_id", F.col("node").alias("obs_id")).distinct()

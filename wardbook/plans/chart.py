@@ -124,26 +124,30 @@ def form_line_list(m: Model, start: DateLike, end: DateLike, form_names: Sequenc
     )
 
 
-def _template_leaves(m: Model, template: str) -> DataFrame:
-    """Live obs below each live instance of a template concept (up to three levels), with the instance id."""
+def _template_leaves(m: Model, template: str, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
+    """Live obs below each live instance of a template concept (up to three levels), with the instance id.
+
+    With a period, only instances recorded in it are expanded.
+    """
     record = lookup_concepts(m.concept, [template]).select("concept_id")
+    recorded = live() if start is None else live() & in_period("obs_datetime", start, end)
     instances = (
-        m.obs.where(live())
+        m.obs.where(recorded)
         .join(record, "concept_id", "left_semi")
         .select(F.col("obs_id").alias("instance_id"), F.col("person_id").alias("instance_person"),
                 F.col("encounter_id").alias("instance_encounter"), F.col("obs_datetime").alias("instance_at"))
         .distinct()
     )
-    roots = obs_tree.obs_root_groups(m).select("obs_id", F.col("root_id").alias("instance_id"))
-    leaves = m.obs.where(live()).join(roots, "obs_id").join(instances, "instance_id")
+    below = obs_tree.descendants(m, instances.select(F.col("instance_id").alias("root_id"))).withColumnRenamed(
+        "root_id", "instance_id"
+    )
+    leaves = m.obs.where(live()).join(below, "obs_id").join(instances, "instance_id")
     return leaves
 
 
 def obs_template_rows(m: Model, start: DateLike, end: DateLike, template: str) -> DataFrame:
     """One row per template instance recorded in the period, its leaf values as a map."""
-    leaves = _valued(m, _template_leaves(m, template)).where(
-        in_period("instance_at", start, end) & F.col("value").isNotNull()
-    )
+    leaves = _valued(m, _template_leaves(m, template, start, end)).where(F.col("value").isNotNull())
     return _latest_map(leaves, ["instance_id", "instance_person", "instance_encounter", "instance_at"]).select(
         F.col("instance_id").alias("obs_id"),
         F.col("instance_person").alias("person_id"),
