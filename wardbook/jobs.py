@@ -841,3 +841,15 @@ def export_report_files(spark: SparkSession, location: str) -> DataFrame:
     folder = f"{curation.source_scope(spark, location)}/exports/visit_counts"
     written = catalog.export_report(report, folder, fmt="csv")
     return spark.read.option("header", True).csv(written)
+
+
+# --- reports added by this library ------------------------------------------------
+
+
+def ward_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    return inpatient.ward_occupancy(_model(spark, location), "2022-01-01", "2024-12-01", as_of=AS_OF)
+
+
+WARD_OCCUPANCY_SQL = inpatient.WARD_OCCUPANCY_SQL.format(
+    first="2022-01-01", last_excl="2025-01-01", as_of=AS_OF + " 00:00:00"
+)

@@ -531,3 +531,76 @@ FROM visit v JOIN pv ON pv.visit_id = v.visit_id AND pv.n > 0 LEFT JOIN w ON w.v
 WHERE NOT v.voided
 """
 )
+
+
+def ward_occupancy(
+    m: Model, first_month: DateLike, last_month: DateLike, as_of: DateLike = "2025-01-01"
+) -> DataFrame:
+    """Monthly bed-days used per ward from bed stays, against the ward's available bed-days.
+
+    A live bed stay occupies its bed from its start date up to, not
+    including, its stop date (``as_of`` while open). Capacity is the ward's
+    beds times the days of the month, less days its beds spent under a
+    ``Lost`` tag. Intervals are split by month as in :func:`bed_occupancy_series`.
+    """
+    first = iso(first_month)[:7] + "-01"
+    last_excl = (dt.date.fromisoformat(iso(last_month)[:7] + "-01").replace(day=28) + dt.timedelta(days=4)).replace(
+        day=1
+    ).isoformat()
+    wards = F.broadcast(m.bed.select("bed_id", "ward"))
+    stays = m.bed_stay.where(live()).join(wards, "bed_id")
+
+    def by_ward(frame: DataFrame, lo: Column, hi: Column, name: str) -> DataFrame:
+        a = F.greatest(lo, date_lit(first))
+        b = F.least(hi, date_lit(last_excl))
+        clipped = frame.select("ward", a.alias("a"), b.alias("b")).where(F.col("a") < F.col("b"))
+        months = clipped.select(
+            "ward", "a", "b",
+            F.explode(F.sequence(F.trunc("a", "month"), F.trunc(F.date_sub("b", 1), "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        )
+        return months.groupBy("ward", "month").agg(
+            F.sum(F.datediff(F.least("b", F.add_months("month", 1)), F.greatest("a", "month"))).alias(name)
+        )
+
+    occupied = by_ward(
+        stays, F.to_date("date_started"), F.to_date(F.coalesce(F.col("date_stopped"), ts_lit(iso(as_of)))), "occupied_days"
+    )
+    beds = by_ward(m.bed, date_lit(first), date_lit(last_excl), "bed_days")
+    lost = by_ward(
+        m.bed.select("ward", F.explode("tags").alias("t")).where(F.col("t.tag") == "Lost"),
+        F.to_date("t.date_created"),
+        F.coalesce(F.to_date("t.date_stopped"), date_lit("9999-12-31")),
+        "lost_days",
+    )
+    return (
+        beds.join(occupied, ["ward", "month"], "left")
+        .join(lost, ["ward", "month"], "left")
+        .select(
+            "ward",
+            "month",
+            F.coalesce("occupied_days", F.lit(0)).cast("bigint").alias("occupied_days"),
+            (F.col("bed_days") - F.coalesce("lost_days", F.lit(0))).cast("bigint").alias("capacity_days"),
+        )
+        .withColumn(
+            "occupancy_pct",
+            F.when(F.col("capacity_days") != 0, 100.0 * F.col("occupied_days") / F.col("capacity_days")).cast("double"),
+        )
+    )
+
+
+WARD_OCCUPANCY_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '{first}', DATE '{last_excl}' - INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(d)),
+s AS (SELECT b.ward, CAST(s.date_started AS DATE) AS a, CAST(coalesce(s.date_stopped, TIMESTAMP '{as_of}') AS DATE) AS z
+      FROM bed_stay s JOIN bed b ON b.bed_id = s.bed_id WHERE NOT s.voided),
+lost AS (SELECT ward, CAST(t.tag.date_created AS DATE) AS a, CAST(t.tag.date_stopped AS DATE) AS z
+         FROM (SELECT ward, unnest(tags) AS tag FROM bed) t WHERE t.tag.tag = 'Lost'),
+wards AS (SELECT ward, count(*) AS beds FROM bed GROUP BY ward),
+grid AS (SELECT w.ward, w.beds, days.d FROM wards w, days)
+SELECT g.ward, CAST(date_trunc('month', g.d) AS DATE) AS month,
+  sum((SELECT count(*) FROM s WHERE s.ward = g.ward AND s.a <= g.d AND g.d < s.z)) AS occupied_days,
+  sum(g.beds - (SELECT count(*) FROM lost l WHERE l.ward = g.ward AND l.a <= g.d AND (l.z IS NULL OR g.d < l.z))) AS capacity_days,
+  CASE WHEN sum(g.beds - (SELECT count(*) FROM lost l WHERE l.ward = g.ward AND l.a <= g.d AND (l.z IS NULL OR g.d < l.z))) <> 0
+       THEN 100.0 * sum((SELECT count(*) FROM s WHERE s.ward = g.ward AND s.a <= g.d AND g.d < s.z))
+            / sum(g.beds - (SELECT count(*) FROM lost l WHERE l.ward = g.ward AND l.a <= g.d AND (l.z IS NULL OR g.d < l.z))) END AS occupancy_pct
+FROM grid g GROUP BY 1, 2
+"""
