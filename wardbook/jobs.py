@@ -853,3 +853,7 @@ def ward_occupancy(spark: SparkSession, location: str) -> DataFrame:
 WARD_OCCUPANCY_SQL = inpatient.WARD_OCCUPANCY_SQL.format(
     first="2022-01-01", last_excl="2025-01-01", as_of=AS_OF + " 00:00:00"
 )
+
+
+def lab_turnaround_times(spark: SparkSession, location: str) -> DataFrame:
+    return lab.lab_turnaround_times(_model(spark, location), REPORT_START, REPORT_END)

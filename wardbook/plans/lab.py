@@ -161,3 +161,28 @@ SELECT r.pid AS patient_identifier, r.accession_number, r.result_id, r.test_name
 FROM r JOIN k ON k.pid = r.pid AND k.accession_number IS NOT DISTINCT FROM r.accession_number
 WHERE ro <= {n} OR rn <= {n}
 """
+
+
+def lab_turnaround_times(m: Model, start: DateLike, end: DateLike, accuracy: int = 10000) -> DataFrame:
+    """Hours from a lab order to its results, per section and test, for orders placed in the period.
+
+    Each result of a live NEW lab order is paired with the order through the
+    accession number; the turnaround is from the order's creation to the
+    result's last update. Per (test_section, test_name): results, and the
+    estimated median and 90th percentile in hours (sketches merged
+    map-side, so a busy test does not crowd one task).
+    """
+    orders = m.clinical_order.where(
+        live()
+        & (norm("order_type") == "lab order")
+        & (F.upper(F.trim("order_action")) == "NEW")
+        & in_period("date_created", start, end)
+        & F.col("accession_number").isNotNull()
+    ).select("accession_number", F.col("date_created").alias("ordered_at"))
+    results = m.lab_result.select("result_id", "accession_number", "test_section", "test_name", "last_updated")
+    hours = (F.unix_micros(F.col("last_updated").cast("timestamp")) - F.unix_micros(F.col("ordered_at").cast("timestamp"))) / 3.6e9
+    paired = orders.join(results, "accession_number").select("result_id", "test_section", "test_name", hours.alias("hours"))
+    return paired.groupBy("test_section", "test_name").agg(
+        F.count_distinct("result_id").alias("results"),
+        F.percentile_approx("hours", [0.5, 0.9], accuracy).alias("q"),
+    ).select("test_section", "test_name", "results", F.col("q")[0].alias("median_hours"), F.col("q")[1].alias("p90_hours"))
