@@ -105,9 +105,19 @@ def table_path(location: str, table: str) -> str:
     return os.path.join(location, table)
 
 
-def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Read one extract with its declared schema."""
-    return spark.read.schema(schema_of(table)).parquet(table_path(location, table))
+def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one extract with its declared schema.
+
+    ``fmt`` is ``parquet`` (``<table>.parquet`` or a folder ``<table>``) or
+    ``json`` (JSON-lines exports such as the ERP's REST dumps, in
+    ``<table>.json`` or a folder ``<table>``); fields the schema does not
+    declare are ignored and missing ones read as null.
+    """
+    reader = spark.read.schema(schema_of(table))
+    if fmt == "json":
+        single = os.path.join(location, f"{table}.json")
+        return reader.json(single if os.path.exists(single) else os.path.join(location, table))
+    return reader.parquet(table_path(location, table))
 
 
 @dataclass
@@ -115,7 +125,8 @@ class Model:
     """The hospital tables of one location, read lazily with declared schemas.
 
     ``Model(spark, path).obs`` is a ``DataFrame`` over ``path/obs.parquet``;
-    nothing is read until an action runs. Tables can also be supplied
+    nothing is read until an action runs. ``formats`` names tables exported
+    in another format (``{"erp_order": "json"}``). Tables can also be supplied
     directly (``Model.of(spark, visit=df, ...)``), which is how tests and the
     streaming jobs hand in their own frames.
     """
@@ -123,6 +134,7 @@ class Model:
     spark: SparkSession
     location: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    formats: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Model":
@@ -132,7 +144,7 @@ class Model:
         if name not in self.frames:
             if self.location is None:
                 raise KeyError(f"table {name!r} was not supplied")
-            self.frames[name] = read_table(self.spark, self.location, name)
+            self.frames[name] = read_table(self.spark, self.location, name, self.formats.get(name, "parquet"))
         return self.frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
