@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import DateLike, date_lit, live
+from wardbook.functions.columns import DateLike, date_lit
 from wardbook.plans.orders import flatten_visit_orders
 from wardbook.sources.model import Model
 

@@ -12,7 +12,6 @@ from wardbook.functions.columns import (
     date_lit,
     in_period,
     is_one_of,
-    iso,
     live,
     norm,
     norm_text,
@@ -21,7 +20,6 @@ from wardbook.operators.concepts import (
     concept_dimension,
     concept_names,
     lookup_concepts,
-    names_frame,
     set_bridge,
 )
 from wardbook.operators.order_log import ORDER_LOG_SQL_CTE, active_orders, active_sql, discontinued, drug_orders

@@ -12,7 +12,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import DateLike, date_lit, in_period, iso, live, next_day, norm_text, ts_lit
+from wardbook.functions.columns import DateLike, date_lit, iso, live, next_day, ts_lit
 from wardbook.operators.concepts import lookup_concepts
 from wardbook.sources.model import Model
 
