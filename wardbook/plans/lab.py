@@ -180,7 +180,7 @@ def lab_turnaround_times(m: Model, start: DateLike, end: DateLike, accuracy: int
         & F.col("accession_number").isNotNull()
     ).select("accession_number", F.col("date_created").alias("ordered_at"))
     results = m.lab_result.select("result_id", "accession_number", "test_section", "test_name", "last_updated")
-    hours = (F.unix_micros(F.col("last_updated").cast("timestamp")) - F.unix_micros(F.col("ordered_at").cast("timestamp"))) / 3.6e9
+    hours = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("last_updated")) / 3.6e9
     paired = orders.join(results, "accession_number").select("result_id", "test_section", "test_name", hours.alias("hours"))
     return paired.groupBy("test_section", "test_name").agg(
         F.count_distinct("result_id").alias("results"),

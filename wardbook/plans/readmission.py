@@ -84,8 +84,8 @@ def stay_features(m: Model, stays: DataFrame) -> DataFrame:
     )
     w365 = (
         Window.partitionBy("patient_id")
-        .orderBy(F.col("date_started").cast("timestamp").cast("long"))
-        .rangeBetween(-365 * 86400, -1)
+        .orderBy(F.unix_date(F.to_date("date_started")))
+        .rangeBetween(-365, -1)
     )
     history = history.withColumn("prior_stays_365", F.count(F.lit(1)).over(w365))
     enc = m.encounter.where(live()).select("encounter_id", "visit_id")
