@@ -45,3 +45,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="wardbook-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def cluster_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
+    """Settings for a large cluster run, sized from the cores and the bytes the reports read.
+
+    Shuffle partitions start at about 200 MB of input each (at least three
+    per core) and adaptive execution coalesces the small ones and splits
+    skewed ones; scans read 256 MB splits; the streaming state store is
+    RocksDB so dedupe and count state spill to local disk instead of heap.
+    """
+    partitions = max(3 * total_cores, input_bytes // (200 * 1024 * 1024))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
