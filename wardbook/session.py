@@ -50,12 +50,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def cluster_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
     """Settings for a large cluster run, sized from the cores and the bytes the reports read.
 
-    Shuffle partitions start at about 200 MB of input each (at least three
-    per core) and adaptive execution coalesces the small ones and splits
-    skewed ones; scans read 256 MB splits; the streaming state store is
+    Shuffle partitions start at one per GB of input (at least three per
+    core, at most 100,000; reports aggregate early, so shuffles carry far
+    less than they read) and adaptive execution coalesces the small ones and
+    splits skewed ones; scans read 256 MB splits; the streaming state store is
     RocksDB so dedupe and count state spill to local disk instead of heap.
     """
-    partitions = max(3 * total_cores, input_bytes // (200 * 1024 * 1024))
+    partitions = min(max(3 * total_cores, input_bytes // (1024**3)), 100_000)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
