@@ -764,6 +764,9 @@ def indoor_activity(spark: SparkSession, location: str) -> DataFrame:
     return registers.indoor_activity(_model(spark, location), REPORT_START, REPORT_END, as_of=AS_OF + " 00:00:00")
 
 
+INDOOR_ACTIVITY_SQL = registers.INDOOR_ACTIVITY_SQL.format(**PERIOD, as_of=AS_OF + " 00:00:00")
+
+
 def eye_clinic_summary(spark: SparkSession, location: str) -> DataFrame:
     return registers.eye_clinic_summary(_model(spark, location), REPORT_START, REPORT_END)
 

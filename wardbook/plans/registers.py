@@ -417,3 +417,76 @@ def admission_worklist(m: Model) -> DataFrame:
         )
         .orderBy(F.col("ward").asc_nulls_last(), "patient_id")
     )
+
+
+# --- SQL statements of the same registers -------------------------------------------
+
+_P = "{col} >= TIMESTAMP '{start}' AND {col} < TIMESTAMP '{end}' + INTERVAL 1 DAY"
+
+
+def _p(col: str) -> str:
+    return _P.replace("{col}", col)
+
+
+_KEYS_SQL = """ckeys AS (SELECT DISTINCT concept_id, lower(trim(u.name)) AS k FROM concept, unnest(names) AS t(u)
+          WHERE NOT coalesce(u.voided, false)),
+cdim AS (SELECT c.concept_id, c.class_name,
+           (SELECT first(u.name ORDER BY NOT coalesce(u.locale_preferred, false), u.name) FROM unnest(c.names) AS t(u)
+            WHERE u.concept_name_type = 'FULLY_SPECIFIED' AND u.locale = 'en' AND NOT coalesce(u.voided, false)) AS full_name
+         FROM concept c)"""
+
+INDOOR_ACTIVITY_SQL = (
+    "WITH " + _KEYS_SQL + """,
+e AS (SELECT *, lower(trim(encounter_type)) AS et, lower(trim(void_reason)) AS rs FROM encounter),
+admitted AS (SELECT DISTINCT patient_id FROM e WHERE NOT voided AND et = 'admission'),
+moved AS (SELECT DISTINCT patient_id FROM e WHERE NOT voided AND et IN ('admission', 'discharge')),
+lo AS (SELECT DISTINCT o.*, k.k FROM obs o JOIN ckeys k ON k.concept_id = o.concept_id WHERE NOT o.voided),
+vd AS (SELECT DISTINCT visit_id FROM e WHERE NOT voided AND et = 'admission' AND """ + _p("encounter_datetime") + """),
+dx AS (SELECT DISTINCT o.person_id, en.visit_id, o.value_coded
+       FROM lo o JOIN lo g ON g.obs_id = o.obs_group_id AND g.k = 'visit diagnoses'
+       JOIN cdim d ON d.concept_id = o.value_coded AND d.class_name = 'Diagnosis'
+       JOIN encounter en ON en.encounter_id = o.encounter_id
+       WHERE o.k = 'coded diagnosis' AND en.visit_id IN (SELECT visit_id FROM vd)
+         AND EXISTS (SELECT 1 FROM lo c JOIN ckeys a ON a.concept_id = c.value_coded
+                     WHERE c.obs_group_id = g.obs_id AND c.k = 'diagnosis certainty' AND a.k = 'confirmed')
+         AND NOT EXISTS (SELECT 1 FROM lo c JOIN ckeys a ON a.concept_id = c.value_coded
+                         WHERE c.obs_group_id = g.obs_id AND ((c.k = 'diagnosis status' AND a.k = 'ruled out diagnosis')
+                                                            OR (c.k = 'diagnosis revised' AND a.k = 'true')))),
+preg AS (SELECT DISTINCT m AS concept_id FROM concept c, unnest(c.set_members) AS t(m)
+         WHERE c.concept_id IN (SELECT concept_id FROM ckeys WHERE k = 'pregnancy, childbirth and the puerperium')),
+stays AS (SELECT sum(CASE WHEN date_stopped IS NOT NULL AND CAST(date_stopped AS DATE) = CAST(date_started AS DATE) THEN 1
+                  ELSE date_diff('day', CAST(date_started AS DATE), CAST(coalesce(date_stopped, TIMESTAMP '{as_of}') AS DATE)) END) AS d
+          FROM bed_stay WHERE NOT voided AND """ + _p("date_started") + """),
+m AS (SELECT
+  (SELECT count(*) FROM e WHERE NOT voided AND et = 'admission' AND """ + _p("encounter_datetime") + """)
+   + (SELECT count(*) FROM e WHERE et = 'discharge' AND voided AND rs = 'undo discharge' AND """ + _p("date_voided") + """) AS admissions,
+  (SELECT count(DISTINCT obs_id) FROM lo WHERE k = 'refer in details' AND """ + _p("obs_datetime") + """
+     AND person_id IN (SELECT patient_id FROM admitted)) AS refer_in,
+  (SELECT count(DISTINCT obs_id) FROM lo WHERE k = 'referral form' AND """ + _p("obs_datetime") + """
+     AND person_id IN (SELECT patient_id FROM moved)) AS refer_out,
+  (SELECT count(DISTINCT lo.obs_id) FROM lo JOIN person p ON p.person_id = lo.person_id
+   WHERE lo.k = 'immediate post partum record' AND """ + _p("lo.obs_datetime") + """ AND upper(p.gender) = 'F'
+     AND date_diff('day', p.birthdate, CAST(lo.obs_datetime AS DATE)) < 17898) AS deliveries,
+  (SELECT count(DISTINCT person_id) FROM person WHERE dead AND """ + _p("death_date") + """
+     AND person_id IN (SELECT patient_id FROM moved)) AS deaths,
+  (SELECT count(DISTINCT visit_id) FROM visit WHERE NOT voided AND lower(trim(visit_type)) = 'emergency'
+     AND """ + _p("date_started") + """) AS emergencies,
+  (SELECT count(*) FROM (SELECT DISTINCT person_id, visit_id FROM dx WHERE value_coded IN (SELECT concept_id FROM preg))) AS obstetric,
+  (SELECT count(*) FROM (SELECT DISTINCT lo.person_id, coalesce(en.visit_id, -1) FROM lo
+     LEFT JOIN encounter en ON en.encounter_id = lo.encounter_id
+     WHERE lo.k = 'consultation note' AND """ + _p("lo.obs_datetime") + """
+       AND (instr(upper(lo.value_text), 'INJ. TD') > 0 OR instr(upper(lo.value_text), 'INJ TD') > 0))) AS tetanus,
+  (SELECT coalesce(d, 0) FROM stays) AS patient_days,
+  (SELECT count(DISTINCT obs_id) FROM lo WHERE k = 'date of surgery' AND """ + _p("value_datetime") + """) AS surgeries,
+  (SELECT count(*) FROM (SELECT DISTINCT person_id, visit_id FROM dx
+     WHERE value_coded IN (SELECT concept_id FROM ckeys WHERE k = 'o00 abortions'))) AS abortions,
+  (SELECT count(DISTINCT obs_id) FROM lo WHERE k = 'absconded date and time'
+     AND ((""" + _p("value_datetime") + """) OR (""" + _p("obs_datetime") + """))) AS absconded)
+SELECT * FROM (VALUES (1, 'Admissions'), (2, 'Referred in'), (3, 'Referred out'), (4, 'Deliveries'), (5, 'Deaths'),
+  (6, 'Emergencies'), (7, 'Obstetric admissions'), (8, 'Tetanus injections'), (9, 'Patient days'), (10, 'Surgeries'),
+  (11, 'Abortions'), (12, 'Absconded')) AS l(number, label),
+LATERAL (SELECT CASE l.number WHEN 1 THEN admissions WHEN 2 THEN refer_in WHEN 3 THEN refer_out WHEN 4 THEN deliveries
+  WHEN 5 THEN deaths WHEN 6 THEN emergencies WHEN 7 THEN obstetric WHEN 8 THEN tetanus WHEN 9 THEN patient_days
+  WHEN 10 THEN surgeries WHEN 11 THEN abortions ELSE absconded END AS count FROM m)
+"""
+)
