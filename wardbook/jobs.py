@@ -771,10 +771,16 @@ def eye_clinic_summary(spark: SparkSession, location: str) -> DataFrame:
     return registers.eye_clinic_summary(_model(spark, location), REPORT_START, REPORT_END)
 
 
+EYE_CLINIC_SUMMARY_SQL = registers.EYE_CLINIC_SUMMARY_SQL.format(**PERIOD)
+
+
 def ncd_summary(spark: SparkSession, location: str) -> DataFrame:
     return registers.ncd_summary(_model(spark, location), REPORT_START, REPORT_END)
 
 
+NCD_SUMMARY_SQL = registers.NCD_SUMMARY_SQL.format(**PERIOD)
+
+
 def child_welfare_register(spark: SparkSession, location: str) -> DataFrame:
     return registers.child_welfare_register(_model(spark, location))
 

@@ -490,3 +490,65 @@ LATERAL (SELECT CASE l.number WHEN 1 THEN admissions WHEN 2 THEN refer_in WHEN 3
   WHEN 10 THEN surgeries WHEN 11 THEN abortions ELSE absconded END AS count FROM m)
 """
 )
+
+NCD_SUMMARY_SQL = (
+    """
+WITH en AS (SELECT *, lower(program) AS key FROM patient_program WHERE NOT voided),
+ep AS (SELECT DISTINCT key, unnest(episode_encounter_ids) AS encounter_id FROM en WHERE key IN ('diabetes', 'hypertension')),
+f AS (SELECT DISTINCT o.encounter_id, o.person_id, lower(o.form_name) AS form FROM obs o
+      WHERE NOT o.voided AND """ + _p("o.obs_datetime") + """
+        AND lower(o.form_name) IN ('diabetes follow up form', 'hypertension follow up form')),
+fu AS (SELECT f.*, ep.key, upper(p.gender) AS gender FROM f JOIN ep ON ep.encounter_id = f.encounter_id
+         AND ep.key = CASE f.form WHEN 'diabetes follow up form' THEN 'diabetes' ELSE 'hypertension' END
+       LEFT JOIN person p ON p.person_id = f.person_id),
+act AS (SELECT * FROM en WHERE date_enrolled < TIMESTAMP '{end}' + INTERVAL 1 DAY
+          AND (date_completed IS NULL OR date_completed >= TIMESTAMP '{start}')),
+n AS (SELECT * FROM en WHERE """ + _p("date_enrolled") + """)
+SELECT
+  (SELECT count(DISTINCT patient_id) FROM act WHERE key = 'diabetes') AS diabetes_patients,
+  (SELECT count(DISTINCT patient_id) FROM act WHERE key = 'hypertension') AS hypertension_patients,
+  (SELECT count(DISTINCT patient_program_id) FROM n WHERE key = 'diabetes') AS diabetes_new,
+  (SELECT count(DISTINCT patient_program_id) FROM n WHERE key = 'hypertension') AS hypertension_new,
+  (SELECT count(DISTINCT encounter_id) FROM fu WHERE key = 'diabetes' AND gender = 'M') AS diabetes_followups_m,
+  (SELECT count(DISTINCT encounter_id) FROM fu WHERE key = 'diabetes' AND gender = 'F') AS diabetes_followups_f,
+  (SELECT count(DISTINCT encounter_id) FROM fu WHERE key = 'hypertension' AND gender = 'M') AS hypertension_followups_m,
+  (SELECT count(DISTINCT encounter_id) FROM fu WHERE key = 'hypertension' AND gender = 'F') AS hypertension_followups_f,
+  (SELECT count(DISTINCT encounter_id) FROM fu WHERE key = 'hypertension'
+     AND person_id IN (SELECT person_id FROM fu WHERE key = 'diabetes')) AS both_diseases,
+  (SELECT count(*) FROM (SELECT DISTINCT key, encounter_id FROM fu))
+   + (SELECT count(DISTINCT patient_program_id) FROM n WHERE key = 'diabetes')
+   + (SELECT count(DISTINCT patient_program_id) FROM n WHERE key = 'hypertension') AS consultations
+"""
+)
+
+EYE_CLINIC_SUMMARY_SQL = (
+    "WITH " + _KEYS_SQL + """,
+lo AS (SELECT DISTINCT o.obs_id, q.k AS q, a.full_name AS answer, lower(trim(a.full_name)) AS ak, o.value_coded
+       FROM obs o JOIN ckeys q ON q.concept_id = o.concept_id LEFT JOIN cdim a ON a.concept_id = o.value_coded
+       WHERE NOT o.voided AND """ + _p("o.obs_datetime") + """
+         AND q.k IN ('eye visit purpose', 'eye treatment acceptance', 'medical certificate', 'eye admitted or referred',
+                     'eye minor surgery', 'eye diagnosis')),
+eye AS (SELECT DISTINCT m AS concept_id FROM concept c, unnest(c.set_members) AS t(m)
+        WHERE c.concept_id IN (SELECT concept_id FROM ckeys WHERE k = 'diseases of the eye')),
+lines AS (
+  SELECT obs_id, CASE WHEN q = 'eye visit purpose' AND ak = 'new' THEN 1
+                      WHEN q = 'eye visit purpose' AND ak = 'followup' THEN 1
+                      WHEN q = 'eye treatment acceptance' THEN 1
+                      WHEN q = 'eye admitted or referred' THEN 3
+                      WHEN q = 'eye minor surgery' THEN 4
+                      WHEN value_coded IN (SELECT concept_id FROM eye) THEN 5 END AS block,
+         CASE WHEN q = 'eye visit purpose' AND ak = 'new' THEN 'New'
+              WHEN q = 'eye visit purpose' AND ak = 'followup' THEN 'Followup'
+              WHEN q = 'eye treatment acceptance' THEN 'Followup'
+              ELSE answer END AS purpose
+  FROM lo)
+SELECT CAST(block AS INTEGER) AS block,
+       CASE block WHEN 1 THEN 'New visits' WHEN 3 THEN 'Admitted or referred' WHEN 4 THEN 'Minor surgeries'
+                  ELSE 'Eye diseases' END AS block_name,
+       purpose, count(DISTINCT obs_id) AS count
+FROM lines WHERE block IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 2, 'Total examined', 'Total examined', count(DISTINCT obs_id) FROM lo
+WHERE (q = 'eye visit purpose' AND ak IN ('new', 'followup')) OR q IN ('eye treatment acceptance', 'medical certificate')
+"""
+)
