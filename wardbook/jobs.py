@@ -785,6 +785,9 @@ def child_welfare_register(spark: SparkSession, location: str) -> DataFrame:
     return registers.child_welfare_register(_model(spark, location))
 
 
+CHILD_WELFARE_REGISTER_SQL = registers.child_welfare_register_sql()
+
+
 def admission_worklist(spark: SparkSession, location: str) -> DataFrame:
     return registers.admission_worklist(_model(spark, location))
 
@@ -800,6 +803,9 @@ def audit_form_visit_types(spark: SparkSession, location: str) -> DataFrame:
     return audits.audit_form_visit_types(_model(spark, location))
 
 
+AUDIT_FORM_VISIT_TYPES_SQL = audits.audit_form_visit_types_sql()
+
+
 def readmission_risk_scores(spark: SparkSession, location: str) -> DataFrame:
     return readmission.readmission_risk_scores(_model(spark, location), cutoff="2024-07-01", score_until="2024-11-30")
 

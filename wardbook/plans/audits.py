@@ -81,3 +81,21 @@ def appointment_slots(appointments: DataFrame, as_of: str, zone: str = "UTC") ->
 
 def as_of_timestamp(as_of: DateLike) -> str:
     return f"{as_of} 00:00:00" if len(str(as_of)) == 10 else str(as_of)
+
+
+def audit_form_visit_types_sql(rules: Mapping[str, Sequence[str]] = FORM_VISIT_TYPES) -> str:
+    """The same audit as SQL over the raw tables (DuckDB dialect)."""
+    values = ", ".join(
+        f"('{f.strip().lower()}', [{', '.join(repr(t.strip().lower()) for t in types)}])"
+        for f, types in rules.items()
+        if types
+    )
+    return f"""
+WITH rules AS (SELECT * FROM (VALUES {values}) AS t(form_key, allowed)),
+filled AS (SELECT encounter_id, form_name, min(person_id) AS person_id, count(DISTINCT obs_id) AS obs
+           FROM obs WHERE NOT voided AND form_name IS NOT NULL GROUP BY encounter_id, form_name)
+SELECT f.encounter_id, v.visit_id, f.person_id, f.form_name, v.visit_type, f.obs
+FROM filled f JOIN rules r ON r.form_key = lower(trim(f.form_name))
+JOIN encounter e ON e.encounter_id = f.encounter_id JOIN visit v ON v.visit_id = e.visit_id AND NOT v.voided
+WHERE NOT list_contains(r.allowed, lower(trim(v.visit_type)))
+"""

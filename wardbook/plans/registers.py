@@ -552,3 +552,46 @@ SELECT 2, 'Total examined', 'Total examined', count(DISTINCT obs_id) FROM lo
 WHERE (q = 'eye visit purpose' AND ak IN ('new', 'followup')) OR q IN ('eye treatment acceptance', 'medical certificate')
 """
 )
+
+CHILD_WELFARE_REGISTER_SQL = (
+    "WITH " + _KEYS_SQL + """,
+listed AS (SELECT * FROM (VALUES {concept_rows}) AS t(listed, col)),
+lc AS (SELECT DISTINCT k.concept_id, l.col FROM ckeys k JOIN listed l ON k.k = lower(trim(l.listed))),
+kids AS (SELECT person_id, names, gender, birthdate,
+           list_filter(attributes, lambda a: a.attribute_type = 'Clinic number' AND NOT coalesce(a.voided, false))[1].value AS clinic_number,
+           list_filter(attributes, lambda a: a.attribute_type = 'Birth notification number' AND NOT coalesce(a.voided, false))[1].value AS birth_notification_number,
+           list_filter(attributes, lambda a: a.attribute_type = 'Phone number' AND NOT coalesce(a.voided, false))[1].value AS phone_number,
+           coalesce(list_filter(names, lambda n: NOT coalesce(n.voided, false) AND coalesce(n.preferred, false))[1],
+                    list_filter(names, lambda n: NOT coalesce(n.voided, false))[1]) AS nm
+         FROM person WHERE NOT voided),
+lv AS (SELECT * FROM (SELECT visit_id, patient_id, date_started,
+         row_number() OVER (PARTITION BY patient_id ORDER BY date_started DESC, visit_id DESC) AS r
+       FROM visit WHERE NOT voided) WHERE r = 1),
+vals AS (SELECT o.person_id, lc.col,
+           coalesce(a.full_name, CASE WHEN o.value_numeric IS NULL THEN NULL WHEN o.value_numeric = floor(o.value_numeric)
+                    AND abs(o.value_numeric) < 1e15 THEN CAST(CAST(o.value_numeric AS BIGINT) AS VARCHAR)
+                    ELSE CAST(o.value_numeric AS VARCHAR) END,
+                    o.value_text, strftime(o.value_datetime, '%Y-%m-%d %H:%M:%S')) AS value,
+           row_number() OVER (PARTITION BY o.person_id, lc.col
+                              ORDER BY e.encounter_datetime DESC, o.obs_datetime DESC, o.obs_id DESC) AS r
+         FROM (SELECT DISTINCT * FROM obs WHERE NOT voided) o JOIN lc ON lc.concept_id = o.concept_id
+         JOIN encounter e ON e.encounter_id = o.encounter_id AND NOT e.voided
+         JOIN lv ON lv.visit_id = e.visit_id AND lv.patient_id = o.person_id
+         LEFT JOIN cdim a ON a.concept_id = o.value_coded)
+SELECT k.person_id, k.clinic_number, k.birth_notification_number, k.phone_number,
+  nullif(concat_ws(' ', nullif(trim(k.nm.given_name), ''), nullif(trim(k.nm.middle_name), ''), nullif(trim(k.nm.family_name), '')), '') AS full_name,
+  k.gender, k.birthdate, lv.visit_id AS latest_visit_id, lv.date_started AS latest_visit_date,
+  {value_cols}
+FROM kids k LEFT JOIN lv ON lv.patient_id = k.person_id
+WHERE k.clinic_number IS NOT NULL
+"""
+)
+
+
+def child_welfare_register_sql() -> str:
+    rows = ", ".join(f"('{n}', '{c}')" for n, c in CHILD_REGISTER_CONCEPTS)
+    cols = ",\n  ".join(
+        f"(SELECT value FROM vals WHERE vals.person_id = k.person_id AND vals.col = '{c}' AND vals.r = 1) AS {c}"
+        for _, c in CHILD_REGISTER_CONCEPTS
+    )
+    return CHILD_WELFARE_REGISTER_SQL.replace("{concept_rows}", rows).replace("{value_cols}", cols)
