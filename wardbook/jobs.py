@@ -32,6 +32,7 @@ from wardbook.plans import (
     visits,
 )
 from wardbook.sources.model import Model
+from wardbook.sources.reference_data import GROWTH_REFERENCE_PATH
 from wardbook.streaming import feeds
 
 # Standard report parameters: a three-year reporting period, one report month
@@ -731,10 +732,18 @@ def growth_percentiles(spark: SparkSession, location: str) -> DataFrame:
     return chart.growth_percentiles(_model(spark, location), "Weight")
 
 
+GROWTH_PERCENTILES_SQL = chart.GROWTH_PERCENTILES_SQL.format(curve=GROWTH_REFERENCE_PATH)
+
+
 def form_line_list(spark: SparkSession, location: str) -> DataFrame:
     return chart.form_line_list(_model(spark, location), REPORT_START, REPORT_END, FORM_NAMES)
 
 
+FORM_LINE_LIST_SQL = chart.FORM_LINE_LIST_SQL.format(
+    **PERIOD, forms=", ".join(f"'{f.lower()}'" for f in FORM_NAMES)
+)
+
+
 def obs_template_rows(spark: SparkSession, location: str) -> DataFrame:
     return chart.obs_template_rows(_model(spark, location), REPORT_START, REPORT_END, TEMPLATE)
 
@@ -799,6 +808,9 @@ def treatment_sections(spark: SparkSession, location: str) -> DataFrame:
     return orders.treatment_sections(_model(spark, location), as_of=AS_OF, other_active=True)
 
 
+TREATMENT_SECTIONS_SQL = orders.TREATMENT_SECTIONS_SQL.format(as_of=AS_OF)
+
+
 def audit_form_visit_types(spark: SparkSession, location: str) -> DataFrame:
     return audits.audit_form_visit_types(_model(spark, location))
 

@@ -359,3 +359,53 @@ def discharge_summary(m: Model) -> DataFrame:
             "advice",
         )
     )
+
+
+_VALUE_SQL = (
+    "coalesce(a.full_name, CASE WHEN o.value_numeric IS NULL THEN NULL WHEN o.value_numeric = floor(o.value_numeric) "
+    "AND abs(o.value_numeric) < 1e15 THEN CAST(CAST(o.value_numeric AS BIGINT) AS VARCHAR) "
+    "ELSE CAST(o.value_numeric AS VARCHAR) END, o.value_text, strftime(o.value_datetime, '%Y-%m-%d %H:%M:%S'))"
+)
+_CDIM_SQL = """cdim AS (SELECT c.concept_id,
+           (SELECT first(u.name ORDER BY NOT coalesce(u.locale_preferred, false), u.name) FROM unnest(c.names) AS t(u)
+            WHERE u.concept_name_type = 'FULLY_SPECIFIED' AND u.locale = 'en' AND NOT coalesce(u.voided, false)) AS full_name
+         FROM concept c)"""
+
+FORM_LINE_LIST_SQL = (
+    "WITH " + _CDIM_SQL + """,
+r AS (SELECT o.encounter_id, o.person_id, o.form_name, n.full_name AS concept, o.obs_datetime, o.obs_id, """ + _VALUE_SQL + """ AS value
+      FROM (SELECT DISTINCT * FROM obs) o LEFT JOIN cdim a ON a.concept_id = o.value_coded
+      LEFT JOIN cdim n ON n.concept_id = o.concept_id
+      WHERE NOT o.voided AND o.form_name IS NOT NULL AND lower(trim(o.form_name)) IN ({forms})
+        AND o.obs_datetime >= TIMESTAMP '{start}' AND o.obs_datetime < TIMESTAMP '{end}' + INTERVAL 1 DAY),
+v AS (SELECT * FROM r WHERE value IS NOT NULL AND concept IS NOT NULL),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY encounter_id, person_id, form_name, concept
+                                            ORDER BY obs_datetime DESC, obs_id DESC) AS rn FROM v) WHERE rn = 1)
+SELECT t.encounter_id, t.person_id, e.visit_id, t.form_name, max(t.obs_datetime) AS filled_at,
+       map_from_entries(list({{'key': t.concept, 'value': t.value}})) AS "values"
+FROM top t LEFT JOIN encounter e ON e.encounter_id = t.encounter_id
+GROUP BY t.encounter_id, t.person_id, e.visit_id, t.form_name
+"""
+)
+
+GROWTH_PERCENTILES_SQL = """
+WITH curve AS (SELECT upper(Gender) AS gender,
+                      CASE WHEN Age < 1 THEN 'd' || CAST(round(Age * 30) AS INTEGER) ELSE 'm' || CAST(floor(Age) AS INTEGER) END AS age_key,
+                      "3rd" AS p3, "15th" AS p15, "50th" AS p50, "85th" AS p85, "97th" AS p97
+               FROM read_csv('{curve}', header = true)),
+ck AS (SELECT DISTINCT concept_id FROM concept, unnest(names) AS t(u) WHERE NOT coalesce(u.voided, false) AND lower(trim(u.name)) = 'weight'),
+w AS (SELECT DISTINCT o.obs_id, o.person_id, o.obs_datetime, o.value_numeric AS weight FROM obs o
+      WHERE NOT o.voided AND o.value_numeric IS NOT NULL AND o.concept_id IN (SELECT concept_id FROM ck)),
+a AS (SELECT w.*, upper(p.gender) AS gender, p.birthdate,
+             CAST(floor(datesub('month', p.birthdate, CAST(w.obs_datetime AS DATE))) AS INTEGER) AS months,
+             date_diff('day', p.birthdate, CAST(w.obs_datetime AS DATE)) AS days
+      FROM w JOIN person p ON p.person_id = w.person_id AND NOT p.voided AND p.birthdate IS NOT NULL)
+SELECT a.person_id, a.obs_id, a.obs_datetime, a.gender,
+       CASE WHEN months < 1 THEN round(days / 30.0, 3) ELSE CAST(months AS DOUBLE) END AS age_months,
+       a.weight, c.p3, c.p15, c.p50, c.p85, c.p97,
+       CASE WHEN a.weight < c.p3 THEN 'below 3rd' WHEN a.weight < c.p15 THEN '3rd-15th' WHEN a.weight < c.p50 THEN '15th-50th'
+            WHEN a.weight < c.p85 THEN '50th-85th' WHEN a.weight <= c.p97 THEN '85th-97th' ELSE 'above 97th' END AS band
+FROM a JOIN curve c ON c.gender = a.gender
+  AND c.age_key = CASE WHEN months < 1 THEN 'd' || least(days, 29) ELSE 'm' || months END
+WHERE months >= 0
+"""

@@ -717,3 +717,31 @@ def treatment_sections(
         F.lit(1).cast("bigint").alias("orders"),
     )
     return sections.unionByName(other_rows)
+
+TREATMENT_SECTIONS_SQL = (
+    "WITH " + ORDER_LOG_SQL_CTE + """,
+cdim AS (SELECT c.concept_id,
+           (SELECT first(u.name ORDER BY NOT coalesce(u.locale_preferred, false), u.name) FROM unnest(c.names) AS t(u)
+            WHERE u.concept_name_type = 'FULLY_SPECIFIED' AND u.locale = 'en' AND NOT coalesce(u.voided, false)) AS full_name
+         FROM concept c),
+d AS (SELECT d.order_id, d.patient_id, coalesce(e.visit_id, -1) AS vk, d.drug, d.start_date,
+             coalesce(d.end_date, DATE '9999-12-31') AS e
+      FROM drugs d LEFT JOIN encounter e ON e.encounter_id = d.encounter_id WHERE d.start_date IS NOT NULL),
+w AS (SELECT *, max(e) OVER (PARTITION BY patient_id, vk, drug ORDER BY start_date, order_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM d),
+b AS (SELECT *, sum(CASE WHEN pe IS NULL OR start_date > pe + INTERVAL 1 DAY THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY patient_id, vk, drug ORDER BY start_date, order_id ROWS UNBOUNDED PRECEDING) AS g FROM w),
+visit_rows AS (SELECT patient_id, 'visit' AS section, CASE WHEN vk >= 0 THEN vk END AS visit_id, drug AS item,
+                      min(start_date) AS start_date,
+                      CASE WHEN max(e) = DATE '9999-12-31' THEN NULL ELSE max(e) END AS end_date, count(*) AS orders
+               FROM b GROUP BY patient_id, vk, drug, g),
+other_rows AS (SELECT o.patient_id, 'other' AS section, e.visit_id, c.full_name AS item,
+                      CAST(o.date_activated AS DATE) AS start_date, CAST(o.date_stopped AS DATE) AS end_date, 1 AS orders
+               FROM clinical_order o LEFT JOIN encounter e ON e.encounter_id = o.encounter_id
+               LEFT JOIN cdim c ON c.concept_id = o.concept_id
+               WHERE NOT o.voided AND lower(trim(o.order_type)) <> 'drug order' AND upper(trim(o.order_action)) = 'NEW'
+                 AND (o.date_stopped IS NULL OR CAST(o.date_stopped AS DATE) >= DATE '{as_of}')
+                 AND o.order_id NOT IN (SELECT order_id FROM disc))
+SELECT * FROM visit_rows UNION ALL SELECT * FROM other_rows
+"""
+)
