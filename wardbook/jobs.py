@@ -852,6 +852,9 @@ def run_catalog_report(spark: SparkSession, location: str) -> DataFrame:
     return catalog.run_report(_model(spark, location), CATALOG_ENTRY, REPORT_START, REPORT_END)
 
 
+RUN_CATALOG_REPORT_SQL = catalog.LAB_PIVOT_SQL.format(**PERIOD)
+
+
 def run_user_sql_report(spark: SparkSession, location: str) -> DataFrame:
     return catalog.sql_report(_model(spark, location), USER_REPORT_TEXT, REPORT_START, REPORT_END)
 
@@ -884,3 +887,9 @@ WARD_OCCUPANCY_SQL = inpatient.WARD_OCCUPANCY_SQL.format(
 
 def lab_turnaround_times(spark: SparkSession, location: str) -> DataFrame:
     return lab.lab_turnaround_times(_model(spark, location), REPORT_START, REPORT_END)
+
+
+EXPORT_REPORT_FILES_SQL = (
+    "SELECT CAST(visit AS VARCHAR) AS visit, CAST(visit_count AS VARCHAR) AS visit_count, "
+    "CAST(ordering AS VARCHAR) AS ordering FROM (" + VISIT_COUNTS_SQL + ")"
+)

@@ -224,3 +224,25 @@ def export_report(df: DataFrame, folder: str, fmt: str = "parquet", version: str
     """
     out = _as_text(df) if fmt == "csv" else df
     return write_once(out, f"{folder}/format={fmt}", version or content_hash(out), fmt=fmt)
+
+
+LAB_PIVOT_SQL = """
+WITH cdim AS (SELECT c.concept_id,
+           (SELECT first(u.name ORDER BY NOT coalesce(u.locale_preferred, false), u.name) FROM unnest(c.names) AS t(u)
+            WHERE u.concept_name_type = 'FULLY_SPECIFIED' AND u.locale = 'en' AND NOT coalesce(u.voided, false)) AS full_name
+         FROM concept c),
+base AS (SELECT coalesce(d.full_name, '') AS r0, coalesce(CAST(r.abnormal AS VARCHAR), '') AS col,
+                CAST(o.patient_id AS VARCHAR) AS unit
+         FROM clinical_order o LEFT JOIN lab_result r ON r.accession_number = o.accession_number
+         LEFT JOIN cdim d ON d.concept_id = o.concept_id
+         WHERE NOT o.voided AND lower(trim(o.order_type)) = 'lab order' AND upper(trim(o.order_action)) = 'NEW'
+           AND o.date_created >= TIMESTAMP '{start}' AND o.date_created < TIMESTAMP '{end}' + INTERVAL 1 DAY),
+cells AS (SELECT r0 AS test, map_from_entries(list({{'key': col, 'value': n}})) AS cells
+          FROM (SELECT r0, col, count(DISTINCT unit) AS n FROM base GROUP BY r0, col) GROUP BY r0
+          UNION ALL
+          SELECT 'Total', map_from_entries(list({{'key': col, 'value': n}}))
+          FROM (SELECT col, count(DISTINCT unit) AS n FROM base GROUP BY col)),
+totals AS (SELECT r0 AS test, count(DISTINCT unit) AS total FROM base GROUP BY r0
+           UNION ALL SELECT 'Total', count(DISTINCT unit) FROM base)
+SELECT c.test, c.cells, t.total FROM cells c JOIN totals t ON t.test = c.test
+"""
