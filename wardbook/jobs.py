@@ -801,6 +801,9 @@ def admission_worklist(spark: SparkSession, location: str) -> DataFrame:
     return registers.admission_worklist(_model(spark, location))
 
 
+ADMISSION_WORKLIST_SQL = registers.ADMISSION_WORKLIST_SQL
+
+
 # --- medication sections, audits, risk ------------------------------------------------
 
 

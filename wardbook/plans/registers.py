@@ -595,3 +595,36 @@ def child_welfare_register_sql() -> str:
         for _, c in CHILD_REGISTER_CONCEPTS
     )
     return CHILD_WELFARE_REGISTER_SQL.replace("{concept_rows}", rows).replace("{value_cols}", cols)
+
+ADMISSION_WORKLIST_SQL = (
+    "WITH " + _KEYS_SQL + """,
+lo AS (SELECT DISTINCT o.*, k.k FROM obs o JOIN ckeys k ON k.concept_id = o.concept_id
+       WHERE NOT o.voided AND k.k IN ('disposition', 'disposition note')),
+d AS (SELECT * FROM (SELECT lo.person_id AS patient_id, lo.obs_datetime AS disposition_at, lo.obs_group_id, lo.encounter_id,
+                            row_number() OVER (PARTITION BY lo.person_id ORDER BY lo.obs_datetime DESC, lo.obs_id DESC) AS rn
+                     FROM lo WHERE lo.k = 'disposition'
+                       AND lo.value_coded IN (SELECT concept_id FROM ckeys WHERE k = 'admit patient')) WHERE rn = 1),
+nt AS (SELECT obs_group_id, first(value_text ORDER BY obs_id DESC) AS note FROM lo
+       WHERE k = 'disposition note' AND obs_group_id IS NOT NULL GROUP BY obs_group_id),
+disp AS (SELECT d.patient_id, d.disposition_at, nt.note AS disposition_note, e.provider_name AS provider
+         FROM d LEFT JOIN nt ON nt.obs_group_id = d.obs_group_id LEFT JOIN encounter e ON e.encounter_id = d.encounter_id),
+v AS (SELECT visit_id, patient_id, date_started AS visit_start FROM visit
+      WHERE NOT voided AND list_bool_or(list_transform(attributes, lambda a: a.name = 'Admission Status'
+                                         AND a.value_reference = 'Admitted' AND NOT coalesce(a.voided, false)))),
+st AS (SELECT visit_id, arg_max(bed_id, (date_started, bed_assignment_id)) AS bed_id FROM (
+         SELECT e.visit_id, s.bed_id, s.date_started, s.bed_assignment_id FROM bed_stay s
+         JOIN encounter e ON e.encounter_id = s.encounter_id WHERE NOT s.voided) GROUP BY visit_id),
+adm AS (SELECT v.*, b.bed_number, b.ward FROM v LEFT JOIN st ON st.visit_id = v.visit_id LEFT JOIN bed b ON b.bed_id = st.bed_id),
+j AS (SELECT coalesce(disp.patient_id, adm.patient_id) AS patient_id, disp.disposition_at, disp.disposition_note,
+             disp.provider, adm.visit_id, adm.visit_start, adm.bed_number, adm.ward
+      FROM disp FULL JOIN adm ON adm.patient_id = disp.patient_id),
+p AS (SELECT person_id,
+        list_filter(identifiers, lambda i: i.identifier_type = 'Hospital number' AND NOT coalesce(i.voided, false))[1].identifier AS hn,
+        coalesce(list_filter(names, lambda n: NOT coalesce(n.voided, false) AND coalesce(n.preferred, false))[1],
+                 list_filter(names, lambda n: NOT coalesce(n.voided, false))[1]) AS nm FROM person)
+SELECT j.patient_id, p.hn AS hospital_number,
+  nullif(concat_ws(' ', nullif(trim(p.nm.given_name), ''), nullif(trim(p.nm.middle_name), ''), nullif(trim(p.nm.family_name), '')), '') AS full_name,
+  j.disposition_at, j.disposition_note, j.provider, j.visit_id, j.visit_start, j.bed_number, j.ward
+FROM j LEFT JOIN p ON p.person_id = j.patient_id
+"""
+)
