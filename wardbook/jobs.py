@@ -762,6 +762,9 @@ def patient_history(spark: SparkSession, location: str) -> DataFrame:
     return chart.patient_history(_model(spark, location), n_visits=5)
 
 
+PATIENT_HISTORY_SQL = chart.PATIENT_HISTORY_SQL.format(n_visits=5)
+
+
 def discharge_summary(spark: SparkSession, location: str) -> DataFrame:
     return chart.discharge_summary(_model(spark, location))
 

@@ -409,3 +409,41 @@ FROM a JOIN curve c ON c.gender = a.gender
   AND c.age_key = CASE WHEN months < 1 THEN 'd' || least(days, 29) ELSE 'm' || months END
 WHERE months >= 0
 """
+
+PATIENT_HISTORY_SQL = (
+    """
+WITH lv AS (SELECT * FROM (SELECT v.*, row_number() OVER (PARTITION BY patient_id ORDER BY date_started DESC, visit_id DESC) AS r
+                           FROM visit v WHERE NOT voided) WHERE r <= {n_visits}),
+ck AS (SELECT DISTINCT concept_id, lower(trim(u.name)) AS k FROM concept, unnest(names) AS t(u) WHERE NOT coalesce(u.voided, false)),
+""" + _CDIM_SQL + """,
+dcls AS (SELECT c.concept_id, c.class_name FROM concept c),
+lo AS (SELECT DISTINCT o.*, k.k FROM obs o LEFT JOIN ck k ON k.concept_id = o.concept_id WHERE NOT o.voided),
+dx AS (SELECT DISTINCT o.obs_id, o.person_id, o.obs_datetime, d.full_name AS diagnosis
+       FROM lo o JOIN lo g ON g.obs_id = o.obs_group_id AND g.k = 'visit diagnoses'
+       JOIN cdim d ON d.concept_id = o.value_coded JOIN dcls dc ON dc.concept_id = o.value_coded AND dc.class_name = 'Diagnosis'
+       WHERE o.k = 'coded diagnosis'
+         AND EXISTS (SELECT 1 FROM lo c JOIN ck a ON a.concept_id = c.value_coded
+                     WHERE c.obs_group_id = g.obs_id AND c.k = 'diagnosis certainty' AND a.k = 'confirmed')
+         AND NOT EXISTS (SELECT 1 FROM lo c JOIN ck a ON a.concept_id = c.value_coded
+                         WHERE c.obs_group_id = g.obs_id AND ((c.k = 'diagnosis status' AND a.k = 'ruled out diagnosis')
+                                                            OR (c.k = 'diagnosis revised' AND a.k = 'true'))))
+SELECT patient_id AS person_id, 'visit' AS kind, visit_type AS item, date_started AS started, date_stopped AS stopped,
+       CAST(visit_id AS VARCHAR) AS detail FROM lv
+UNION ALL
+SELECT o.person_id, 'form', o.form_name, min(o.obs_datetime), CAST(NULL AS TIMESTAMP), CAST(o.encounter_id AS VARCHAR)
+FROM lo o JOIN encounter e ON e.encounter_id = o.encounter_id AND NOT e.voided JOIN lv ON lv.visit_id = e.visit_id
+WHERE o.form_name IS NOT NULL GROUP BY o.person_id, o.form_name, o.encounter_id
+UNION ALL
+SELECT patient_id, 'programme', program, date_enrolled, date_completed, outcome FROM patient_program WHERE NOT voided
+UNION ALL
+SELECT person_id, 'condition', diagnosis, min(obs_datetime), CAST(NULL AS TIMESTAMP), strftime(max(obs_datetime), '%Y-%m-%d')
+FROM dx GROUP BY person_id, diagnosis
+UNION ALL
+SELECT person_id, 'admission', 'Admission', started, stopped, CAST(visit_id AS VARCHAR) FROM (
+  SELECT patient_id AS person_id, visit_id,
+         min(encounter_datetime) FILTER (WHERE lower(trim(encounter_type)) = 'admission') AS started,
+         max(encounter_datetime) FILTER (WHERE lower(trim(encounter_type)) = 'discharge') AS stopped
+  FROM encounter WHERE NOT voided AND lower(trim(encounter_type)) IN ('admission', 'discharge') AND visit_id IS NOT NULL
+  GROUP BY patient_id, visit_id) WHERE started IS NOT NULL
+"""
+)
