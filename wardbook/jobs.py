@@ -748,10 +748,22 @@ def obs_template_rows(spark: SparkSession, location: str) -> DataFrame:
     return chart.obs_template_rows(_model(spark, location), REPORT_START, REPORT_END, TEMPLATE)
 
 
+OBS_TEMPLATE_ROWS_SQL = chart.OBS_TEMPLATE_ROWS_SQL.format(
+    template=TEMPLATE,
+    instance_filter=f"AND obs_datetime >= TIMESTAMP '{REPORT_START}' AND obs_datetime < TIMESTAMP '{REPORT_END}' + INTERVAL 1 DAY",
+)
+FLOWSHEET_GROUP_BY = "Vaccine"
+FLOWSHEET_SIBLINGS = ("Vaccine sequence", "Vaccination date", "Vaccine lot number")
+
+
 def obs_to_obs_flowsheet(spark: SparkSession, location: str) -> DataFrame:
-    return chart.obs_to_obs_flowsheet(
-        _model(spark, location), TEMPLATE, "Vaccine", ("Vaccine sequence", "Vaccination date", "Vaccine lot number")
-    )
+    return chart.obs_to_obs_flowsheet(_model(spark, location), TEMPLATE, FLOWSHEET_GROUP_BY, FLOWSHEET_SIBLINGS)
+
+
+OBS_TO_OBS_FLOWSHEET_SQL = chart.OBS_TO_OBS_FLOWSHEET_SQL.format(
+    template=TEMPLATE, instance_filter="", group_by=FLOWSHEET_GROUP_BY,
+    listed_rows=", ".join(f"('{c}')" for c in FLOWSHEET_SIBLINGS),
+)
 
 
 def obs_flowsheet(spark: SparkSession, location: str) -> DataFrame:

@@ -447,3 +447,48 @@ SELECT person_id, 'admission', 'Admission', started, stopped, CAST(visit_id AS V
   GROUP BY patient_id, visit_id) WHERE started IS NOT NULL
 """
 )
+
+_TEMPLATE_SQL = (
+    """ck AS (SELECT DISTINCT concept_id, lower(trim(u.name)) AS k FROM concept, unnest(names) AS t(u) WHERE NOT coalesce(u.voided, false)),
+""" + _CDIM_SQL + """,
+lo AS (SELECT DISTINCT * FROM obs WHERE NOT voided),
+inst AS (SELECT DISTINCT obs_id AS instance_id, person_id AS instance_person, encounter_id AS instance_encounter,
+                obs_datetime AS instance_at FROM lo
+         WHERE concept_id IN (SELECT concept_id FROM ck WHERE k = lower('{template}')) {instance_filter}),
+ch AS (SELECT DISTINCT obs_id, obs_group_id FROM lo WHERE obs_group_id IS NOT NULL),
+l1 AS (SELECT i.instance_id, c.obs_id FROM inst i JOIN ch c ON c.obs_group_id = i.instance_id),
+l2 AS (SELECT l1.instance_id, c.obs_id FROM l1 JOIN ch c ON c.obs_group_id = l1.obs_id),
+l3 AS (SELECT l2.instance_id, c.obs_id FROM l2 JOIN ch c ON c.obs_group_id = l2.obs_id),
+below AS (SELECT * FROM l1 UNION SELECT * FROM l2 UNION SELECT * FROM l3),
+leaves AS (SELECT i.*, o.obs_id, o.obs_datetime, o.concept_id, n.full_name AS concept, """ + _VALUE_SQL + """ AS value
+           FROM below b JOIN inst i ON i.instance_id = b.instance_id JOIN lo o ON o.obs_id = b.obs_id
+           LEFT JOIN cdim a ON a.concept_id = o.value_coded LEFT JOIN cdim n ON n.concept_id = o.concept_id)
+"""
+)
+
+OBS_TEMPLATE_ROWS_SQL = (
+    "WITH " + _TEMPLATE_SQL + """,
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY instance_id, concept ORDER BY obs_datetime DESC, obs_id DESC) AS rn
+                       FROM leaves WHERE value IS NOT NULL AND concept IS NOT NULL) WHERE rn = 1)
+SELECT instance_id AS obs_id, instance_person AS person_id, instance_encounter AS encounter_id, instance_at AS obs_datetime,
+       map_from_entries(list({{'key': concept, 'value': value}})) AS "values"
+FROM top GROUP BY ALL
+"""
+)
+
+OBS_TO_OBS_FLOWSHEET_SQL = (
+    "WITH " + _TEMPLATE_SQL + """,
+v AS (SELECT * FROM leaves WHERE value IS NOT NULL),
+keys AS (SELECT instance_id, first(value ORDER BY obs_id DESC) AS key FROM v
+         WHERE concept_id IN (SELECT concept_id FROM ck WHERE k = lower('{group_by}')) GROUP BY instance_id),
+listed AS (SELECT * FROM (VALUES {listed_rows}) AS t(listed)),
+lc AS (SELECT DISTINCT ck.concept_id, l.listed FROM ck JOIN listed l ON ck.k = lower(trim(l.listed))),
+sib AS (SELECT * FROM (SELECT v.instance_id, v.instance_person, lc.listed, v.value,
+                              row_number() OVER (PARTITION BY v.instance_id, lc.listed ORDER BY v.obs_datetime DESC, v.obs_id DESC) AS rn
+                       FROM v JOIN lc ON lc.concept_id = v.concept_id) WHERE rn = 1),
+maps AS (SELECT instance_id, instance_person, map_from_entries(list({{'key': listed, 'value': value}})) AS "values"
+         FROM sib GROUP BY ALL)
+SELECT m.instance_person AS person_id, k.instance_id AS obs_group_id, k.key, m."values"
+FROM keys k LEFT JOIN maps m ON m.instance_id = k.instance_id
+"""
+)
