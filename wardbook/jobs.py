@@ -911,3 +911,28 @@ EXPORT_REPORT_FILES_SQL = (
     "SELECT CAST(visit AS VARCHAR) AS visit, CAST(visit_count AS VARCHAR) AS visit_count, "
     "CAST(ordering AS VARCHAR) AS ordering FROM (" + VISIT_COUNTS_SQL + ")"
 )
+
+
+
+def _as_text_sql(name: str, sql: str, columns: tuple[str, ...]) -> str:
+    cols = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in columns)
+    return f"SELECT '{name}' AS report, {cols} FROM ({sql})"
+
+
+_MONTH = {"start": MONTH_START, "end": MONTH_END}
+MONTHLY_REPORT_BUNDLE_SQL = " UNION ALL BY NAME ".join(
+    [
+        _as_text_sql("Visit totals", visits.IPD_OPD_VISIT_COUNTS_SQL.format(**_MONTH), ("ipd_visits", "opd_visits")),
+        _as_text_sql(
+            "Laboratory", lab.LAB_TEST_COUNTS_SQL.format(**_MONTH),
+            ("test_section", "test_name", "total", "positive", "negative"),
+        ),
+        _as_text_sql(
+            "OPD morbidity", morbidity.DIAGNOSIS_COUNTS_SQL.format(**_MONTH, **_VISIT_FILTER_OPD),
+            ("diagnosis", "gender", "diagnosis_count"),
+        ),
+        _as_text_sql(
+            "Diabetes states", programs.PROGRAM_STATE_COUNTS_SQL.format(**_MONTH, program="Diabetes"), ("state", "patients")
+        ),
+    ]
+)
