@@ -770,6 +770,11 @@ def obs_flowsheet(spark: SparkSession, location: str) -> DataFrame:
     return chart.obs_flowsheet(_model(spark, location), FLOWSHEET_CONCEPTS, n_visits=CHART_VISITS)
 
 
+OBS_FLOWSHEET_SQL = chart.OBS_FLOWSHEET_SQL.format(
+    n_visits=CHART_VISITS, concept_keys=", ".join(f"'{c.lower()}'" for c in FLOWSHEET_CONCEPTS)
+)
+
+
 def patient_history(spark: SparkSession, location: str) -> DataFrame:
     return chart.patient_history(_model(spark, location), n_visits=5)
 

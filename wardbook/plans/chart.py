@@ -492,3 +492,37 @@ SELECT m.instance_person AS person_id, k.instance_id AS obs_group_id, k.key, m."
 FROM keys k LEFT JOIN maps m ON m.instance_id = k.instance_id
 """
 )
+
+OBS_FLOWSHEET_SQL = (
+    "WITH " + _CDIM_SQL + """,
+ck AS (SELECT DISTINCT concept_id, lower(trim(u.name)) AS k FROM concept, unnest(names) AS t(u) WHERE NOT coalesce(u.voided, false)),
+lv AS (SELECT visit_id, patient_id FROM (SELECT visit_id, patient_id,
+         row_number() OVER (PARTITION BY patient_id ORDER BY date_started DESC, visit_id DESC) AS r
+       FROM visit WHERE NOT voided) WHERE r <= {n_visits}),
+enc AS (SELECT e.encounter_id, e.visit_id, lv.patient_id FROM encounter e JOIN lv ON lv.visit_id = e.visit_id WHERE NOT e.voided),
+disc AS (SELECT previous_order_id AS order_id, min(CAST(date_created AS DATE)) AS d FROM clinical_order
+         WHERE NOT voided AND upper(trim(order_action)) = 'DISCONTINUE' AND previous_order_id IS NOT NULL GROUP BY 1),
+o1 AS (SELECT enc.patient_id, enc.encounter_id AS group_id, n.full_name AS concept, o.obs_datetime, o.obs_id, """ + _VALUE_SQL + """ AS value
+       FROM (SELECT DISTINCT * FROM obs) o JOIN enc ON enc.encounter_id = o.encounter_id
+       LEFT JOIN cdim a ON a.concept_id = o.value_coded LEFT JOIN cdim n ON n.concept_id = o.concept_id
+       WHERE NOT o.voided AND o.concept_id IN (SELECT concept_id FROM ck WHERE k IN ({concept_keys}))),
+o2 AS (SELECT o.patient_id, o.encounter_id AS group_id, 'drug: ' || o.drug_order.drug AS concept, o.date_activated AS obs_datetime,
+              o.order_id AS obs_id,
+              coalesce(CASE WHEN o.drug_order.dose IS NULL THEN NULL WHEN o.drug_order.dose = floor(o.drug_order.dose)
+                       AND abs(o.drug_order.dose) < 1e15 THEN CAST(CAST(o.drug_order.dose AS BIGINT) AS VARCHAR)
+                       ELSE CAST(o.drug_order.dose AS VARCHAR) END, '') AS value
+       FROM clinical_order o JOIN enc ON enc.encounter_id = o.encounter_id
+       WHERE NOT o.voided AND lower(trim(o.order_type)) = 'drug order' AND upper(trim(o.order_action)) = 'NEW'),
+o3 AS (SELECT enc.patient_id, enc.encounter_id AS group_id, 'lab: ' || r.test_name AS concept, r.last_updated AS obs_datetime,
+              r.result_id AS obs_id, r.value
+       FROM clinical_order o JOIN enc ON enc.encounter_id = o.encounter_id
+       JOIN lab_result r ON r.accession_number = o.accession_number
+       WHERE NOT o.voided AND o.accession_number IS NOT NULL),
+u AS (SELECT * FROM o1 WHERE value IS NOT NULL UNION ALL SELECT * FROM o2 UNION ALL SELECT * FROM o3),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY patient_id, group_id, concept ORDER BY obs_datetime DESC, obs_id DESC) AS rn
+                       FROM u WHERE concept IS NOT NULL) WHERE rn = 1)
+SELECT patient_id AS person_id, 'encounter' AS group_by, group_id, max(obs_datetime) AS last_recorded,
+       map_from_entries(list({{'key': concept, 'value': value}})) AS "values"
+FROM top GROUP BY patient_id, group_id
+"""
+)
