@@ -786,6 +786,9 @@ def discharge_summary(spark: SparkSession, location: str) -> DataFrame:
     return chart.discharge_summary(_model(spark, location))
 
 
+DISCHARGE_SUMMARY_SQL = chart.DISCHARGE_SUMMARY_SQL.format()
+
+
 # --- registers --------------------------------------------------------------------
 
 

@@ -526,3 +526,50 @@ SELECT patient_id AS person_id, 'encounter' AS group_by, group_id, max(obs_datet
 FROM top GROUP BY patient_id, group_id
 """
 )
+
+DISCHARGE_SUMMARY_SQL = (
+    "WITH " + _CDIM_SQL + """,
+ck AS (SELECT DISTINCT concept_id, lower(trim(u.name)) AS k FROM concept, unnest(names) AS t(u) WHERE NOT coalesce(u.voided, false)),
+e AS (SELECT encounter_id, visit_id, encounter_datetime, lower(trim(encounter_type)) AS et FROM encounter WHERE NOT voided),
+stays AS (SELECT s.*, v.patient_id FROM (
+            SELECT visit_id, min(encounter_datetime) FILTER (WHERE et = 'admission') AS admitted_at,
+                   max(encounter_datetime) FILTER (WHERE et = 'discharge') AS discharged_at
+            FROM e WHERE et IN ('admission', 'discharge') AND visit_id IS NOT NULL GROUP BY visit_id) s
+          JOIN visit v ON v.visit_id = s.visit_id AND NOT v.voided WHERE s.admitted_at IS NOT NULL),
+lo AS (SELECT DISTINCT o.*, k.k, e.visit_id FROM obs o JOIN ck k ON k.concept_id = o.concept_id
+       JOIN e ON e.encounter_id = o.encounter_id WHERE NOT o.voided),
+w AS (SELECT visit_id, first(value_numeric ORDER BY obs_datetime, obs_id) AS first_weight,
+             first(value_numeric ORDER BY obs_datetime DESC, obs_id DESC) AS last_weight
+      FROM lo WHERE k = 'weight' AND value_numeric IS NOT NULL GROUP BY visit_id),
+nt AS (SELECT visit_id,
+         list(value_text ORDER BY obs_datetime, obs_id) FILTER (WHERE k = 'consultation note') AS notes,
+         first(value_text ORDER BY obs_datetime DESC, obs_id DESC) FILTER (WHERE k = 'disposition note') AS advice
+       FROM lo WHERE k IN ('consultation note', 'disposition note') AND value_text IS NOT NULL GROUP BY visit_id),
+dx AS (SELECT o.visit_id, list(DISTINCT d.full_name ORDER BY d.full_name) AS diagnoses
+       FROM lo o JOIN lo g ON g.obs_id = o.obs_group_id AND g.k = 'visit diagnoses'
+       JOIN cdim d ON d.concept_id = o.value_coded
+       JOIN concept dc ON dc.concept_id = o.value_coded AND dc.class_name = 'Diagnosis'
+       WHERE o.k = 'coded diagnosis'
+         AND EXISTS (SELECT 1 FROM lo c JOIN ck a ON a.concept_id = c.value_coded
+                     WHERE c.obs_group_id = g.obs_id AND c.k = 'diagnosis certainty' AND a.k = 'confirmed')
+         AND NOT EXISTS (SELECT 1 FROM lo c JOIN ck a ON a.concept_id = c.value_coded
+                         WHERE c.obs_group_id = g.obs_id AND ((c.k = 'diagnosis status' AND a.k = 'ruled out diagnosis')
+                                                            OR (c.k = 'diagnosis revised' AND a.k = 'true')))
+       GROUP BY o.visit_id),
+dr AS (SELECT e.visit_id, list(DISTINCT o.drug_order.drug ORDER BY o.drug_order.drug) AS drugs
+       FROM clinical_order o JOIN e ON e.encounter_id = o.encounter_id
+       WHERE NOT o.voided AND lower(trim(o.order_type)) = 'drug order' AND upper(trim(o.order_action)) = 'NEW'
+         AND o.drug_order.drug IS NOT NULL
+       GROUP BY e.visit_id),
+lb AS (SELECT visit_id, list(DISTINCT {{'test_name': test_name, 'result_id': result_id, 'value': value, 'abnormal': abnormal}}
+                             ORDER BY {{'test_name': test_name, 'result_id': result_id, 'value': value, 'abnormal': abnormal}}) AS labs
+       FROM (SELECT DISTINCT e.visit_id, r.test_name, r.result_id, r.value, r.abnormal FROM clinical_order o
+             JOIN e ON e.encounter_id = o.encounter_id JOIN lab_result r ON r.accession_number = o.accession_number
+             WHERE NOT o.voided AND o.accession_number IS NOT NULL) GROUP BY visit_id)
+SELECT s.visit_id, s.patient_id, s.admitted_at, s.discharged_at, w.first_weight, w.last_weight,
+       coalesce(dx.diagnoses, []) AS diagnoses, coalesce(nt.notes, []) AS notes, lb.labs, coalesce(dr.drugs, []) AS drugs,
+       nt.advice
+FROM stays s LEFT JOIN w ON w.visit_id = s.visit_id LEFT JOIN dx ON dx.visit_id = s.visit_id
+LEFT JOIN nt ON nt.visit_id = s.visit_id LEFT JOIN lb ON lb.visit_id = s.visit_id LEFT JOIN dr ON dr.visit_id = s.visit_id
+"""
+)
