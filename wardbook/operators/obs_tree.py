@@ -131,16 +131,23 @@ def obs_root_groups(m: Model, max_depth: int = 3) -> DataFrame:
         F.lit(0).alias("depth"),
         F.lit(False).alias("stopped"),
     )
+    finished = None
     for _ in range(max_depth):
         stepped = walk.join(parents, "cur_up", "left")
-        move = ~F.col("stopped") & F.col("cur_up").isNotNull() & F.coalesce("p_exists", F.lit(False))
-        walk = stepped.select(
+        move = F.col("cur_up").isNotNull() & F.coalesce("p_exists", F.lit(False))
+        stepped = stepped.select(
             "obs_id",
             F.when(move, F.col("cur_up")).otherwise(F.col("cur")).alias("cur"),
             F.when(move, F.col("p_up")).otherwise(F.col("cur_up")).alias("cur_up"),
             (F.col("depth") + move.cast("int")).alias("depth"),
-            (F.col("stopped") | ~move).alias("stopped"),
+            (~move).alias("stopped"),
         )
+        # Walks that stopped leave the loop; only those still climbing join again,
+        # so deeper steps touch the few forms nested that deep, not every obs.
+        stopped = stepped.where("stopped")
+        finished = stopped if finished is None else finished.unionByName(stopped)
+        walk = stepped.where(~F.col("stopped"))
+    walk = finished.unionByName(walk) if finished is not None else walk
     return walk.select(
         "obs_id",
         F.col("cur").alias("root_id"),
