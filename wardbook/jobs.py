@@ -100,17 +100,27 @@ def active_patients(spark: SparkSession, location: str) -> DataFrame:
 ACTIVE_PATIENTS_SQL = visits.ACTIVE_PATIENTS_SQL
 
 
+LINE_LIST_VISIT_TYPES = ("OPD", "IPD", "Emergency")
+LINE_LIST_PERSON_ATTRIBUTES = ("Phone number", "Clinic number")
+LINE_LIST_VISIT_ATTRIBUTES = ("Visit Status", "Admission Status")
+
+
 def visit_line_list(spark: SparkSession, location: str) -> DataFrame:
     return visits.visit_line_list(
         _model(spark, location),
         REPORT_START,
         REPORT_END,
-        visit_types=("OPD", "IPD", "Emergency"),
-        person_attributes=("Phone number", "Clinic number"),
-        visit_attributes=("Visit Status", "Admission Status"),
+        visit_types=LINE_LIST_VISIT_TYPES,
+        person_attributes=LINE_LIST_PERSON_ATTRIBUTES,
+        visit_attributes=LINE_LIST_VISIT_ATTRIBUTES,
     )
 
 
+VISIT_LINE_LIST_SQL = visits.visit_line_list_sql(
+    REPORT_START, REPORT_END, LINE_LIST_VISIT_TYPES, LINE_LIST_PERSON_ATTRIBUTES, LINE_LIST_VISIT_ATTRIBUTES
+)
+
+
 def approx_distinct_patients_by_month(spark: SparkSession, location: str) -> DataFrame:
     return visits.approx_distinct_patients_by_month(_model(spark, location))
 

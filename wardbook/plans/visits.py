@@ -13,6 +13,7 @@ from wardbook.functions.columns import (
     hospital_number,
     in_period,
     is_one_of,
+    iso,
     live,
     norm,
     norm_text,
@@ -372,3 +373,32 @@ SELECT CAST(date_trunc('month', date_started) AS DATE) AS month, visit_type,
        CAST(count(DISTINCT patient_id) AS DOUBLE) AS patients
 FROM visit WHERE NOT voided GROUP BY ALL
 """
+
+
+def visit_line_list_sql(
+    start: DateLike, end: DateLike, visit_types: Sequence[str], person_attributes: Sequence[str],
+    visit_attributes: Sequence[str],
+) -> str:
+    """The visit line list (visits dated by start) as SQL over the raw tables (DuckDB dialect)."""
+    def entry(name: str, source: str, key: str, value: str) -> str:
+        return (
+            f"{{'k': '{name}', 'v': list_filter({source}, lambda a: a.{key} = '{name}' "
+            f"AND NOT coalesce(a.voided, false))[1].{value}}}"
+        )
+
+    entries = [entry(n, "p.attributes", "attribute_type", "value") for n in person_attributes] + [
+        entry(n, "v.attributes", "name", "value_reference") for n in visit_attributes
+    ]
+    types = ", ".join(f"'{t.lower()}'" for t in visit_types)
+    return f"""
+SELECT v.visit_id, v.patient_id,
+  list_filter(p.identifiers, lambda i: i.identifier_type = 'Hospital number' AND NOT coalesce(i.voided, false))[1].identifier AS hospital_number,
+  v.visit_type, v.date_started, v.date_stopped,
+  map_from_entries(list_transform(
+    list_filter([{", ".join(entries)}], lambda e, i: e.v IS NOT NULL
+      AND NOT list_contains(list_transform(list_slice([{", ".join(entries)}], 1, i - 1), lambda x: CASE WHEN x.v IS NOT NULL THEN x.k END), e.k)),
+    lambda e: {{'key': e.k, 'value': e.v}})) AS attrs
+FROM visit v LEFT JOIN person p ON p.person_id = v.patient_id
+WHERE NOT v.voided AND lower(trim(v.visit_type)) IN ({types})
+  AND v.date_started >= TIMESTAMP '{iso(start)}' AND v.date_started < TIMESTAMP '{iso(end)}' + INTERVAL 1 DAY
+"""
