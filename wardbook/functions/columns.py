@@ -139,9 +139,5 @@ def hospital_number(identifiers: Column, trim: bool = True) -> Column:
     return F.trim(ident) if trim else ident
 
 
-def first_live_attribute(attributes: Column, name: str, key: str = "attribute_type") -> Column:
-    return first_live(attributes, lambda x: x[key] == name)["value"]
-
-
 def clean_identifier(col: Column) -> Column:
     return F.upper(F.trim(col))

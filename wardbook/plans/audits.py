@@ -7,7 +7,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import DateLike, live, ts_lit
+from wardbook.functions.columns import live, ts_lit
 from wardbook.sources.model import Model
 
 # Visit types each form may be filled on; an empty list allows every type.
@@ -79,10 +79,6 @@ def appointment_slots(appointments: DataFrame, as_of: str, zone: str = "UTC") ->
     )
 
 
-def as_of_timestamp(as_of: DateLike) -> str:
-    return f"{as_of} 00:00:00" if len(str(as_of)) == 10 else str(as_of)
-
-
 def audit_form_visit_types_sql(rules: Mapping[str, Sequence[str]] = FORM_VISIT_TYPES) -> str:
     """The same audit as SQL over the raw tables (DuckDB dialect)."""
     values = ", ".join(
