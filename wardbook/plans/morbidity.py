@@ -41,6 +41,7 @@ def confirmed_diagnoses(m: Model) -> DataFrame:
 
 
 def diagnosis_list(m: Model) -> DataFrame:
+    """Every recorded diagnosis with its certainty, order, ruled-out status and revision flag."""
     return obs_tree.diagnosis_list(m)
 
 
@@ -207,10 +208,12 @@ def coded_tally(m: Model, start: DateLike, end: DateLike, pairs: Sequence[tuple[
 
 
 def child_welfare_tally(m: Model, start: DateLike, end: DateLike) -> DataFrame:
+    """Child-welfare tally: new and repeat visits, under- and overweight, stunting and breastfeeding answers."""
     return coded_tally(m, start, end, CHILD_WELFARE_PAIRS)
 
 
 def injury_tally(m: Model, start: DateLike, end: DateLike) -> DataFrame:
+    """The child-welfare tally with road traffic accidents as its first line."""
     return coded_tally(m, start, end, INJURY_PAIRS)
 
 

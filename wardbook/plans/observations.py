@@ -254,6 +254,7 @@ def numeric_obs_quantiles(m: Model, accuracy: int = 10000) -> DataFrame:
 
 
 def obs_root_groups(m: Model) -> DataFrame:
+    """Every grouped obs resolved to the top of its form group, at most three levels up."""
     return obs_tree.obs_root_groups(m)
 
 
