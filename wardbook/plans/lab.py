@@ -131,12 +131,23 @@ def lab_history(m: Model, n: int = 1) -> DataFrame:
     acc = r.groupBy("pid", "accession_number").agg(F.min("last_updated").alias("first_at"))
     up = Window.partitionBy("pid").orderBy(F.col("first_at").asc(), F.col("accession_number").asc())
     down = Window.partitionBy("pid").orderBy(F.col("first_at").desc(), F.col("accession_number").desc())
-    ranked = acc.select(
-        "pid", "accession_number", F.dense_rank().over(up).alias("r_old"), F.dense_rank().over(down).alias("r_new")
-    ).where((F.col("r_old") <= n) | (F.col("r_new") <= n))
+    # Each side is a plain rank filter, which Spark cuts to the top n per patient
+    # before the shuffle, so a patient with very many accessions stays cheap.
+    initial = acc.withColumn("r", F.dense_rank().over(up)).where(F.col("r") <= n).select(
+        "pid", "accession_number", F.lit(True).alias("is_initial")
+    )
+    latest = acc.withColumn("r", F.dense_rank().over(down)).where(F.col("r") <= n).select(
+        "pid", "accession_number", F.lit(True).alias("is_latest")
+    )
+    ranked = initial.join(latest, ["pid", "accession_number"], "full").select(
+        "pid",
+        "accession_number",
+        F.coalesce("is_initial", F.lit(False)).alias("is_initial"),
+        F.coalesce("is_latest", F.lit(False)).alias("is_latest"),
+    )
     which = (
-        F.when((F.col("r_old") <= n) & (F.col("r_new") <= n), F.lit("both"))
-        .when(F.col("r_old") <= n, F.lit("initial"))
+        F.when(F.col("is_initial") & F.col("is_latest"), F.lit("both"))
+        .when(F.col("is_initial"), F.lit("initial"))
         .otherwise(F.lit("latest"))
     )
     return r.join(ranked, ["pid", "accession_number"]).select(
