@@ -159,3 +159,36 @@ def test_confirmed_diagnosis_rules(spark):
     assert got == [(11, "Fever")]
     listed = {r.obs_id: (r.certainty, r.ruled_out) for r in morbidity.diagnosis_list(m).collect()}
     assert listed == {11: ("Confirmed", False), 21: ("Presumed", False), 31: ("Confirmed", True)}
+
+
+def test_legacy_overdue_compares_days_of_month(spark):
+    inv = {"erp_invoice_id": 9, "number": "INV9", "type": "out_invoice", "state": "open", "date": dt.date(2024, 1, 1),
+           "date_due": dt.date(2024, 1, 25), "partner_uuid": "p",
+           "invoice_lines": [{"line_id": 1, "display_name": "x", "origin": None}]}
+    early = dict(inv, erp_invoice_id=10, number="INV10", date_due=dt.date(2024, 3, 5),
+                 invoice_lines=[{"line_id": 2, "display_name": "y", "origin": None}])
+    m = Model.of(spark, erp_order=frame(spark, "erp_order", []), erp_invoice=frame(spark, "erp_invoice", [inv, early]))
+    fixed = {r.line_id: r.tags[2] for r in billing.tag_invoice_lines(m, "2024-02-20").collect()}
+    legacy = {r.line_id: r.tags[2] for r in billing.tag_invoice_lines(m, "2024-02-20", legacy=True).collect()}
+    assert fixed == {1: "OVERDUE", 2: "NOT_OVERDUE"}
+    assert legacy == {1: "OVERDUE", 2: "NOT_OVERDUE"}
+    assert {r.line_id: r.tags[2] for r in billing.tag_invoice_lines(m, "2024-02-26", legacy=True).collect()} == {
+        1: "NOT_OVERDUE", 2: "NOT_OVERDUE"}
+    assert {r.line_id: r.tags[2] for r in billing.tag_invoice_lines(m, "2024-02-03", legacy=True).collect()} == {
+        1: "OVERDUE", 2: "OVERDUE"}
+
+
+def test_legacy_ultrasound_counts_every_action(spark):
+    cs = [concept(1, "USG", "ConvSet", members=[2]), concept(2, "Abdomen ultrasound", "Radiology", short="USG Abdomen")]
+
+    def o(oid, action):
+        return {"order_id": oid, "uuid": f"u{oid}", "patient_id": 1, "encounter_id": 1, "concept_id": 2,
+                "order_type": "USG Order", "order_action": action, "urgency": "ROUTINE", "care_setting": "OPD",
+                "date_created": D(2024, 3, oid), "date_activated": D(2024, 3, oid), "voided": False}
+
+    m = Model.of(spark, concept=frame(spark, "concept", cs), clinical_order=frame(spark, "clinical_order", [o(1, "NEW"), o(2, "REVISE")]),
+                 encounter=frame(spark, "encounter", []), visit=frame(spark, "visit", []))
+    fixed = {r.test: r.total for r in orders.ultrasound_cases(m, "2024-03-01", "2024-03-31").collect()}
+    legacy = {r.test: r.total for r in orders.ultrasound_cases(m, "2024-03-01", "2024-03-31", legacy=True).collect()}
+    assert fixed == {"USG Abdomen": 1, "Total": 1}
+    assert legacy == {"USG Abdomen": 2, "Total": 2}

@@ -114,9 +114,18 @@ def _order_refs(m: Model) -> DataFrame:
     )
 
 
-def tag_invoice_lines(m: Model, as_of: DateLike) -> DataFrame:
-    """Customer-invoice lines tagged paid or not, overdue or not, linked to their clinical order."""
-    overdue = F.col("date_due").isNotNull() & (F.col("date_due") < date_lit(as_of))
+def tag_invoice_lines(m: Model, as_of: DateLike, legacy: bool = False) -> DataFrame:
+    """Customer-invoice lines tagged paid or not, overdue or not, linked to their clinical order.
+
+    An invoice is overdue when its due date is before ``as_of``. With
+    ``legacy`` the billing panel's original test is reproduced instead: the
+    due date's day of month at or after ``as_of``'s day of month (a missing
+    due date reads as the 1st).
+    """
+    if legacy:
+        overdue = F.coalesce(F.dayofmonth("date_due"), F.lit(1)) >= F.dayofmonth(date_lit(as_of))
+    else:
+        overdue = F.col("date_due").isNotNull() & (F.col("date_due") < date_lit(as_of))
     lines = customer_invoices(m).select(
         "number", "date", "partner_uuid", "state", "date_due", F.explode("invoice_lines").alias("l")
     )
@@ -148,12 +157,13 @@ def approve_billing_lines(
     as_of: DateLike,
     retire_rules: Rules = DEFAULT_RETIRE_RULES,
     approve_rules: Rules = DEFAULT_APPROVE_RULES,
+    legacy: bool = False,
 ) -> DataFrame:
     """Tagged order and invoice lines, retired lines dropped, each marked approved or not."""
     orders = tag_order_lines(m).select(
         F.lit("ORDER").alias("kind"), "line_id", "partner_uuid", F.col("external_order_id").alias("order_ref"), "tags"
     )
-    invoices = tag_invoice_lines(m, as_of).select(
+    invoices = tag_invoice_lines(m, as_of, legacy).select(
         F.lit("INVOICE").alias("kind"), "line_id", "partner_uuid", F.col("external_order_id").alias("order_ref"), "tags"
     )
     lines = orders.unionByName(invoices)
@@ -167,13 +177,14 @@ def billing_status_by_visit(
     as_of: DateLike,
     retire_rules: Rules = DEFAULT_RETIRE_RULES,
     approve_rules: Rules = DEFAULT_APPROVE_RULES,
+    legacy: bool = False,
 ) -> DataFrame:
     """Per partner and visit: billing lines attached through their clinical order, and approval.
 
     A line whose order belongs to no live visit goes to ``no-visit``. A visit
     is approved only when all its lines are.
     """
-    lines = approve_billing_lines(m, as_of, retire_rules, approve_rules)
+    lines = approve_billing_lines(m, as_of, retire_rules, approve_rules, legacy)
     visits = flatten_visit_orders(m).withColumnRenamed("order_uuid", "order_ref")
     return (
         lines.join(visits, "order_ref", "left")

@@ -134,10 +134,12 @@ def xray_film_usage(m: Model, start: DateLike, end: DateLike) -> DataFrame:
     return rows.unionByName(total)
 
 
-def ultrasound_cases(m: Model, start: DateLike, end: DateLike) -> DataFrame:
+def ultrasound_cases(m: Model, start: DateLike, end: DateLike, legacy: bool = False) -> DataFrame:
     """Active ultrasound orders per member of the ``USG`` set: emergency, other and total.
 
     Every member has a row, zeros included, plus a grand ``Total`` row.
+    Only ``NEW`` orders count; with ``legacy`` every live order action does,
+    as the original monthly ultrasound register counted them.
     """
     dim = concept_dimension(m.concept)
     usg = concept_names(m.concept).where(F.col("name_key") == "usg").select(F.col("concept_id").alias("set_id"))
@@ -155,7 +157,7 @@ def ultrasound_cases(m: Model, start: DateLike, end: DateLike) -> DataFrame:
         .select("encounter_id", (norm("visit_type") == "emergency").alias("is_emergency"))
     )
     orders = (
-        active_orders(m, "USG Order")
+        active_orders(m, "USG Order", new_only=not legacy)
         .where(in_period("date_created", start, end))
         .select("order_id", "concept_id", "encounter_id")
         .join(visit_type, "encounter_id", "left")
