@@ -118,7 +118,7 @@ def tag_invoice_lines(m: Model, as_of: DateLike, legacy: bool = False) -> DataFr
     """Customer-invoice lines tagged paid or not, overdue or not, linked to their clinical order.
 
     An invoice is overdue when its due date is before ``as_of``. With
-    ``legacy`` the billing panel's original test is reproduced instead: the
+    ``legacy`` the earlier billing panel's test is reproduced instead: the
     due date's day of month at or after ``as_of``'s day of month (a missing
     due date reads as the 1st).
     """

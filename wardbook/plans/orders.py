@@ -139,7 +139,7 @@ def ultrasound_cases(m: Model, start: DateLike, end: DateLike, legacy: bool = Fa
 
     Every member has a row, zeros included, plus a grand ``Total`` row.
     Only ``NEW`` orders count; with ``legacy`` every live order action does,
-    as the original monthly ultrasound register counted them.
+    as the earlier monthly ultrasound register counted them.
     """
     dim = concept_dimension(m.concept)
     usg = concept_names(m.concept).where(F.col("name_key") == "usg").select(F.col("concept_id").alias("set_id"))
