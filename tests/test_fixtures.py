@@ -192,3 +192,14 @@ def test_legacy_ultrasound_counts_every_action(spark):
     legacy = {r.test: r.total for r in orders.ultrasound_cases(m, "2024-03-01", "2024-03-31", legacy=True).collect()}
     assert fixed == {"USG Abdomen": 1, "Total": 1}
     assert legacy == {"USG Abdomen": 2, "Total": 2}
+
+
+def test_legacy_chronic_register_keeps_completed_out_and_voided_in(spark, sf001):
+    from wardbook.plans import registers
+
+    m = Model(spark, sf001)
+    (fixed,) = registers.ncd_summary(m, "2022-01-01", "2024-12-31").collect()
+    (legacy,) = registers.ncd_summary(m, "2022-01-01", "2024-12-31", legacy=True).collect()
+    assert legacy.diabetes_patients <= fixed.diabetes_patients
+    assert legacy.diabetes_followups_m + legacy.diabetes_followups_f >= fixed.diabetes_followups_m + fixed.diabetes_followups_f
+    assert legacy.diabetes_new == fixed.diabetes_new

@@ -17,6 +17,7 @@ from wardbook.functions.columns import (
     live,
     norm,
     norm_text,
+    ts_lit,
 )
 from wardbook.operators import obs_tree
 from wardbook.operators.concepts import concept_names, lookup_concepts, names_frame
@@ -94,11 +95,13 @@ def morbidity_referrals(m: Model, start: DateLike, end: DateLike, visit_type: st
     )
 
 
-def under_five_morbidity(m: Model, month: DateLike, diagnoses: Sequence[str]) -> DataFrame:
+def under_five_morbidity(m: Model, month: DateLike, diagnoses: Sequence[str], legacy: bool = False) -> DataFrame:
     """Monthly register of listed diagnoses among children under five, per day of the month.
 
     Every listed name found in the dictionary has a row, with zeros when no
-    child had it; a ``Total`` row sums every column.
+    child had it; a ``Total`` row sums every column. With ``legacy`` the
+    earlier register's figures are reproduced: the age test filters nothing,
+    voided obs count, and the month's last day ends at its first instant.
     """
     first = dt.date.fromisoformat(iso(month)).replace(day=1)
     last = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
@@ -109,10 +112,17 @@ def under_five_morbidity(m: Model, month: DateLike, diagnoses: Sequence[str]) ->
     young = m.person.where(
         F.col("birthdate").isNotNull() & (completed_years(F.col("birthdate"), date_lit(first)) < 5)
     ).select("person_id")
+    if legacy:
+        dated = (F.col("obs_datetime") >= ts_lit(first.isoformat())) & (F.col("obs_datetime") <= ts_lit(last.isoformat()))
+        chosen = m.obs.where(dated).join(coded, "concept_id", "left_semi")
+    else:
+        chosen = (
+            m.obs.where(live() & in_period("obs_datetime", first, last))
+            .join(coded, "concept_id", "left_semi")
+            .join(young, "person_id", "left_semi")
+        )
     obs = (
-        m.obs.where(live() & in_period("obs_datetime", first, last))
-        .join(coded, "concept_id", "left_semi")
-        .join(young, "person_id", "left_semi")
+        chosen
         .select("obs_id", "value_coded", F.dayofmonth("obs_datetime").alias("day"))
         .distinct()
     )

@@ -221,7 +221,7 @@ def eye_clinic_summary(m: Model, start: DateLike, end: DateLike) -> DataFrame:
 NCD_PROGRAMS = {"diabetes": ("Diabetes", "Diabetes follow up form"), "hypertension": ("Hypertension", "Hypertension follow up form")}
 
 
-def ncd_summary(m: Model, start: DateLike, end: DateLike) -> DataFrame:
+def ncd_summary(m: Model, start: DateLike, end: DateLike, legacy: bool = False) -> DataFrame:
     """Diabetes and hypertension programme summary in one row.
 
     Patients: live enrolments begun by the period end and still open or
@@ -230,11 +230,19 @@ def ncd_summary(m: Model, start: DateLike, end: DateLike) -> DataFrame:
     programme's follow-up form in the period, by gender; both diseases:
     hypertension follow-ups of patients with a diabetes follow-up in the
     period; consultations: follow-ups plus new cases.
+
+    With ``legacy`` the earlier register's figures are reproduced: enrolments
+    completed after the period are left out of the patients, and voided
+    follow-up obs are counted.
     """
     enrol = m.patient_program.where(live()).withColumn("key", F.lower("program"))
     active = (F.col("date_enrolled") < ts_lit(next_day(end))) & (
         F.col("date_completed").isNull() | (F.col("date_completed") >= ts_lit(iso(start)))
     )
+    if legacy:
+        active = (F.col("date_enrolled") < ts_lit(next_day(end))) & (
+            F.col("date_completed").isNull() | in_period("date_completed", start, end)
+        )
     counts = []
     for k, (program, _) in NCD_PROGRAMS.items():
         p = enrol.where(F.col("key") == program.lower())
@@ -251,7 +259,9 @@ def ncd_summary(m: Model, start: DateLike, end: DateLike) -> DataFrame:
     ).distinct()
     forms = {f.lower(): k for k, (_, f) in NCD_PROGRAMS.items()}
     filled = (
-        m.obs.where(live() & in_period("obs_datetime", start, end) & F.lower("form_name").isin(list(forms)))
+        m.obs.where(
+            (F.lit(legacy) | live()) & in_period("obs_datetime", start, end) & F.lower("form_name").isin(list(forms))
+        )
         .select("encounter_id", "person_id", F.lower("form_name").alias("form"))
         .distinct()
         .join(episode, "encounter_id")
