@@ -203,3 +203,29 @@ def test_legacy_chronic_register_keeps_completed_out_and_voided_in(spark, sf001)
     assert legacy.diabetes_patients <= fixed.diabetes_patients
     assert legacy.diabetes_followups_m + legacy.diabetes_followups_f >= fixed.diabetes_followups_m + fixed.diabetes_followups_f
     assert legacy.diabetes_new == fixed.diabetes_new
+
+
+def test_census_carries_over_open_admissions_and_counts_undone_discharges(spark):
+    def enc(eid, pid, etype, t, voided=False, reason=None, voided_at=None):
+        return {"encounter_id": eid, "patient_id": pid, "encounter_type": etype, "encounter_datetime": t,
+                "date_created": t, "voided": voided, "void_reason": reason, "date_voided": voided_at, "location": "x"}
+
+    rows = [
+        enc(1, 1, "ADMISSION", D(2024, 2, 10)),  # still in at the start: carried over
+        enc(2, 2, "ADMISSION", D(2024, 2, 10)), enc(3, 2, "DISCHARGE", D(2024, 2, 20)),  # left before the start
+        enc(4, 3, "ADMISSION", D(2024, 2, 25)), enc(5, 3, "DISCHARGE", D(2024, 3, 5)),  # left during the period
+        enc(6, 4, "DISCHARGE", D(2024, 2, 1)), enc(7, 4, "ADMISSION", D(2024, 2, 15)),  # discharge before the admission
+        enc(8, 5, "ADMISSION", D(2024, 3, 2)),
+        enc(9, 5, "DISCHARGE", D(2024, 3, 8), voided=True, reason=" undo discharge ", voided_at=D(2024, 3, 9)),
+        enc(10, 6, "admission", D(2024, 3, 3), voided=True, reason="Entered in error", voided_at=D(2024, 3, 3)),
+    ]
+    m = Model.of(
+        spark,
+        encounter=frame(spark, "encounter", rows),
+        concept=frame(spark, "concept", []),
+        obs=frame(spark, "obs", []),
+        person=frame(spark, "person", []),
+    )
+    (r,) = inpatient.daily_census(m, "2024-03-01", "2024-03-31").collect()
+    assert (r.previous, r.admissions, r.discharges) == (3, 2, 2)
+    assert r.total == 3 + 2 - 2
