@@ -229,3 +229,44 @@ def test_census_carries_over_open_admissions_and_counts_undone_discharges(spark)
     (r,) = inpatient.daily_census(m, "2024-03-01", "2024-03-31").collect()
     assert (r.previous, r.admissions, r.discharges) == (3, 2, 2)
     assert r.total == 3 + 2 - 2
+
+
+def test_treatment_chart_weekdays_and_stops(spark):
+    visit = {"visit_id": 1, "uuid": "v1", "patient_id": 1, "visit_type": "IPD", "date_started": D(2024, 3, 4, 9),
+             "date_stopped": D(2024, 3, 7, 9), "location": "ward", "voided": False, "attributes": []}
+    enc = {"encounter_id": 1, "visit_id": 1, "patient_id": 1, "encounter_type": "ADMISSION",
+           "encounter_datetime": D(2024, 3, 4, 9), "date_created": D(2024, 3, 4, 9), "voided": False, "location": "ward"}
+
+    def drug(oid, name, freq, start, stop=None):
+        return {"order_id": oid, "uuid": f"o{oid}", "patient_id": 1, "encounter_id": 1, "concept_id": 9,
+                "order_type": "Drug Order", "order_action": "NEW", "urgency": "ROUTINE", "care_setting": "IPD",
+                "date_created": start, "date_activated": start, "date_stopped": stop, "voided": False,
+                "drug_order": {"drug": name, "frequency": freq, "dose": 1.0}}
+
+    orders_rows = [
+        drug(1, "Weekly", "Monday, Thursday", D(2024, 3, 4)),  # 2024-03-04 is a Monday
+        drug(2, "Daily", "Once a day", D(2024, 3, 4), stop=D(2024, 3, 5, 12)),
+    ]
+    m = Model.of(spark, visit=frame(spark, "visit", [visit]), encounter=frame(spark, "encounter", [enc]),
+                 clinical_order=frame(spark, "clinical_order", orders_rows))
+    got = {(r.day.isoformat(), r.drug): r.status for r in orders.treatment_chart(m, as_of="2025-01-01").collect()}
+    assert got == {
+        ("2024-03-04", "Weekly"): "active", ("2024-03-04", "Daily"): "active",
+        ("2024-03-05", "Weekly"): "inactive", ("2024-03-05", "Daily"): "stopped",
+        ("2024-03-07", "Weekly"): "active", ("2024-03-07", "Daily"): "inactive",
+    }
+
+
+def test_occupancy_series_removes_lost_beds(spark):
+    beds = [
+        {"bed_id": 1, "bed_number": "A", "room": "r", "ward": "w", "ward_location_id": 1,
+         "tags": [{"tag": "Lost", "date_created": D(2024, 2, 10), "date_stopped": D(2024, 2, 20)}]},
+        {"bed_id": 2, "bed_number": "B", "room": "r", "ward": "w", "ward_location_id": 1,
+         "tags": [{"tag": "Reserved", "date_created": D(2024, 2, 1), "date_stopped": None}]},
+    ]
+    visit = {"visit_id": 1, "uuid": "v1", "patient_id": 1, "visit_type": "Hospital", "date_started": D(2024, 1, 30, 8),
+             "date_stopped": D(2024, 2, 3, 8), "location": "ward", "voided": False, "attributes": []}
+    m = Model.of(spark, bed=frame(spark, "bed", beds), visit=frame(spark, "visit", [visit]))
+    got = {r.month.isoformat(): (r.occupied_days, r.capacity_days) for r in
+           inpatient.bed_occupancy_series(m, "2024-01-01", "2024-02-01").collect()}
+    assert got == {"2024-01-01": (2, 62), "2024-02-01": (2, 2 * 29 - 10)}
