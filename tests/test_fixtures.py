@@ -270,3 +270,57 @@ def test_occupancy_series_removes_lost_beds(spark):
     got = {r.month.isoformat(): (r.occupied_days, r.capacity_days) for r in
            inpatient.bed_occupancy_series(m, "2024-01-01", "2024-02-01").collect()}
     assert got == {"2024-01-01": (2, 62), "2024-02-01": (2, 2 * 29 - 10)}
+
+
+def _drug_order(oid, drug, start, stop=None, form=None, f=None, **extra):
+    do = {"drug": drug, "drug_form": form, "frequency_per_day": f, "dose": 1.0}
+    do.update(extra)
+    return {"order_id": oid, "uuid": f"o{oid}", "patient_id": 1, "encounter_id": 1, "concept_id": 9,
+            "order_type": "Drug Order", "order_action": "NEW", "urgency": "ROUTINE", "care_setting": "OPD",
+            "date_created": start, "date_activated": start, "date_stopped": stop, "voided": False, "drug_order": do}
+
+
+def test_regimens_merge_back_to_back_and_stay_open(spark):
+    rows = [
+        _drug_order(1, "A", D(2024, 1, 1), stop=D(2024, 1, 10)),
+        _drug_order(2, "A", D(2024, 1, 11), stop=D(2024, 1, 20)),  # starts the day after: same regimen
+        _drug_order(3, "A", D(2024, 1, 25), stop=D(2024, 1, 30)),  # a gap: new regimen
+        _drug_order(4, "A", D(2024, 1, 28)),  # open: keeps the regimen open
+        _drug_order(5, "B", D(2024, 1, 5), stop=D(2024, 1, 6)),
+    ]
+    m = Model.of(spark, clinical_order=frame(spark, "clinical_order", rows))
+    got = sorted((r.drug, r.regimen_start.isoformat(), r.regimen_end and r.regimen_end.isoformat(), r.orders)
+                 for r in orders.merge_continuous_regimens(m).collect())
+    assert got == [("A", "2024-01-01", "2024-01-20", 2), ("A", "2024-01-25", None, 2), ("B", "2024-01-05", "2024-01-06", 1)]
+
+
+def test_drug_defaults_by_form_and_frequency(spark):
+    rows = [
+        _drug_order(1, "a", D(2024, 1, 1), form="Tablet", f=2.0),
+        _drug_order(2, "b", D(2024, 1, 1), form="Cream", f=1 / 7),
+        _drug_order(3, "c", D(2024, 1, 1), form="Syrup", f=1 / 30),
+        _drug_order(4, "d", D(2024, 1, 1), form="Infusion", f=6.0, route="Intravenous", instructions="Slowly"),
+    ]
+    m = Model.of(spark, clinical_order=frame(spark, "clinical_order", rows))
+    got = {r.order_id: (r.dose_units, r.route, r.duration_units, r.instructions) for r in orders.fill_drug_defaults(m).collect()}
+    assert got == {
+        1: ("Tablet(s)", "Oral", "Day(s)", "As directed"),
+        2: (None, "Topical", "Week(s)", "As directed"),
+        3: ("ml", "Oral", "Month(s)", "As directed"),
+        4: (None, "Intravenous", "Day(s)", "Slowly"),
+    }
+
+
+def test_lab_counts_keep_the_inverted_reading(spark):
+    from wardbook.plans import lab
+
+    def res(rid, test, rtype, abnormal, value="x", active="Y"):
+        return {"result_id": rid, "analysis_id": rid, "accession_number": "A", "patient_identifier": "P",
+                "test_name": test, "test_section": "S", "test_active": active, "result_type": rtype, "value": value,
+                "abnormal": abnormal, "referred_out": False, "last_updated": D(2024, 3, 1)}
+
+    rows = [res(1, "T1", "D", False), res(2, "T1", "D", True), res(3, "T1", "D", False, value="  "),
+            res(4, "T2", "N", True), res(5, "T3", "D", False, active=" n ")]
+    m = Model.of(spark, lab_result=frame(spark, "lab_result", rows))
+    got = {r.test_name: (r.total, r.positive, r.negative) for r in lab.lab_test_counts(m, "2024-03-01", "2024-03-31").collect()}
+    assert got == {"T1": (2, 1, 1), "T2": (1, None, None)}
