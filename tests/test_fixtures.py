@@ -324,3 +324,19 @@ def test_lab_counts_keep_the_inverted_reading(spark):
     m = Model.of(spark, lab_result=frame(spark, "lab_result", rows))
     got = {r.test_name: (r.total, r.positive, r.negative) for r in lab.lab_test_counts(m, "2024-03-01", "2024-03-31").collect()}
     assert got == {"T1": (2, 1, 1), "T2": (1, None, None)}
+
+
+def test_root_walk_stops_at_three_steps_or_a_missing_parent(spark):
+    from wardbook.operators import obs_tree
+
+    def ob(oid, parent):
+        return {"obs_id": oid, "person_id": 1, "encounter_id": 1, "concept_id": 1, "obs_group_id": parent,
+                "obs_datetime": D(2024, 1, 1), "date_created": D(2024, 1, 1), "voided": False}
+
+    rows = [ob(1, None), ob(2, 1), ob(3, 2), ob(4, 3), ob(5, 4), ob(6, 99), ob(6, 99)]
+    m = Model.of(spark, obs=frame(spark, "obs", rows))
+    got = {r.obs_id: (r.root_id, r.depth, r.complete) for r in obs_tree.obs_root_groups(m).collect()}
+    assert got == {2: (1, 1, True), 3: (1, 2, True), 4: (1, 3, True), 5: (2, 3, False), 6: (6, 0, False)}
+    roots = spark.createDataFrame([(1,)], "root_id bigint")
+    below = {r.obs_id for r in obs_tree.descendants(m, roots).collect()}
+    assert below == {2, 3, 4}
