@@ -340,3 +340,35 @@ def test_root_walk_stops_at_three_steps_or_a_missing_parent(spark):
     roots = spark.createDataFrame([(1,)], "root_id bigint")
     below = {r.obs_id for r in obs_tree.descendants(m, roots).collect()}
     assert below == {2, 3, 4}
+
+
+def test_pivot_margins_count_patients_once(spark):
+    def v(vid, pid, vtype):
+        return {"visit_id": vid, "uuid": f"v{vid}", "patient_id": pid, "visit_type": vtype, "date_started": D(2024, 1, vid),
+                "location": "x", "voided": False, "attributes": []}
+
+    def p(pid, gender):
+        return {"person_id": pid, "uuid": f"p{pid}", "gender": gender, "birthdate_estimated": False, "dead": False,
+                "date_created": D(2020, 1, 1), "voided": False, "names": [], "addresses": [], "identifiers": [],
+                "attributes": []}
+
+    visits_rows = [v(1, 1, "OPD"), v(2, 1, "IPD"), v(3, 2, "OPD"), v(4, 3, "OPD"), v(5, 4, "OPD")]
+    people = [p(1, "f"), p(2, "M"), p(3, None), p(4, "X")]
+    m = Model.of(spark, visit=frame(spark, "visit", visits_rows), person=frame(spark, "person", people))
+    got = {r.visit_type: (r.m, r.f, r.o, r.unknown, r.total) for r in visits.visit_type_gender_pivot(m, "2024-01-01", "2024-01-31").collect()}
+    assert got == {"OPD": (1, 1, 0, 1, 4), "IPD": (0, 1, 0, 0, 1), "Total": (1, 1, 0, 1, 4)}
+
+
+def test_chronic_chart_sums_overlapping_doses(spark):
+    rows = [
+        _drug_order(1, "A", D(2024, 1, 1), stop=D(2024, 1, 10)),
+        _drug_order(2, "A", D(2024, 1, 5)),
+        _drug_order(3, "B", D(2024, 1, 3), stop=D(2024, 1, 4)),
+    ]
+    rows[1]["drug_order"]["dose"] = 2.0
+    m = Model.of(spark, clinical_order=frame(spark, "clinical_order", rows))
+    got = {(r.change_date.isoformat(), r.drug): r.dose for r in orders.chronic_treatment_chart(m).collect()}
+    assert got == {
+        ("2024-01-01", "A"): 1.0, ("2024-01-03", "A"): 1.0, ("2024-01-03", "B"): 1.0, ("2024-01-04", "A"): 1.0,
+        ("2024-01-05", "A"): 3.0, ("2024-01-10", "A"): 2.0,
+    }
