@@ -372,3 +372,16 @@ def test_chronic_chart_sums_overlapping_doses(spark):
         ("2024-01-01", "A"): 1.0, ("2024-01-03", "A"): 1.0, ("2024-01-03", "B"): 1.0, ("2024-01-04", "A"): 1.0,
         ("2024-01-05", "A"): 3.0, ("2024-01-10", "A"): 2.0,
     }
+
+
+def test_empty_periods_give_no_day_grid_and_no_delivery_row(spark):
+    rows = [{"order_id": 1, "uuid": "u1", "patient_id": 1, "encounter_id": 1, "concept_id": 9, "order_type": "Radiology Order",
+             "order_action": "NEW", "urgency": "ROUTINE", "care_setting": "OPD", "date_created": D(2024, 3, 5),
+             "date_activated": D(2024, 3, 5), "voided": False}]
+    m = Model.of(spark, clinical_order=frame(spark, "clinical_order", rows))
+    assert orders.daily_order_patients(m, "2023-01-01", "2023-12-31").count() == 0
+    (grid,) = orders.daily_order_patients(m, "2024-03-01", "2024-03-31").collect()
+    assert grid.day_5 == 1 and sum(grid) == 1
+    cs = [concept(1, "Immediate post partum record", "ConvSet")]
+    m2 = Model.of(spark, concept=frame(spark, "concept", cs), obs=frame(spark, "obs", []), person=frame(spark, "person", []))
+    assert morbidity.deliveries_by_age(m2, "2024-01-01", "2024-12-31").count() == 0
