@@ -92,3 +92,24 @@ def test_obs_stream_resumes_without_double_counting(spark, sf001, tmp_path):
 def test_encounter_stream_matches_table(spark, sf001, tmp_path):
     got = feeds.stream_inpatient_movements(spark, sf001, str(tmp_path / "scope"))
     assert_same(got, duck(sf001), feeds.STREAM_INPATIENT_MOVEMENTS_SQL)
+
+
+def test_encounter_stream_counts_late_files_once(spark, sf001, tmp_path):
+    enc = read_table(spark, sf001, "encounter")
+    src = tmp_path / "feed"
+    early = enc.where(F.col("date_created") < "2023-01-01")
+    late = enc.where(F.col("date_created") >= "2023-01-01")
+    early.coalesce(1).write.parquet(str(tmp_path / "early"))
+    for f in os.listdir(tmp_path / "early"):
+        if f.endswith(".parquet"):
+            os.makedirs(src / "encounter", exist_ok=True)
+            os.rename(tmp_path / "early" / f, src / "encounter" / f"0-{f}")
+    scope = str(tmp_path / "scope")
+    partial = {r.day: r.admissions for r in feeds.stream_inpatient_movements(spark, str(src), scope).collect()}
+    late.coalesce(1).write.parquet(str(tmp_path / "late"))
+    for f in os.listdir(tmp_path / "late"):
+        if f.endswith(".parquet"):
+            os.rename(tmp_path / "late" / f, src / "encounter" / f"1-{f}")
+    full = feeds.stream_inpatient_movements(spark, str(src), scope)
+    assert_same(full, duck(sf001), feeds.STREAM_INPATIENT_MOVEMENTS_SQL)
+    assert sum(partial.values()) <= sum(r.admissions for r in full.collect())
