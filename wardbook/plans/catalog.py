@@ -27,6 +27,7 @@ from wardbook.plans import (
     programs,
     visits,
 )
+from wardbook.operators.combine import stack
 from wardbook.sources.curated import content_hash, write_once
 from wardbook.sources.model import TABLES, Model
 
@@ -196,9 +197,7 @@ def concatenated(m: Model, reports: Sequence[Spec], start, end) -> DataFrame:
         _as_text(run_report(m, r, start, end)).withColumn("report", F.lit(r.get("name", r["type"])))
         for r in reports
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    out = stack(*parts)
     return out.select("report", *[c for c in out.columns if c != "report"])
 
 
