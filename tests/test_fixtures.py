@@ -385,3 +385,31 @@ def test_empty_periods_give_no_day_grid_and_no_delivery_row(spark):
     cs = [concept(1, "Immediate post partum record", "ConvSet")]
     m2 = Model.of(spark, concept=frame(spark, "concept", cs), obs=frame(spark, "obs", []), person=frame(spark, "person", []))
     assert morbidity.deliveries_by_age(m2, "2024-01-01", "2024-12-31").count() == 0
+
+
+def test_billing_status_attaches_lines_to_visits(spark):
+    visit = {"visit_id": 1, "uuid": "V1", "patient_id": 1, "visit_type": "OPD", "date_started": D(2024, 1, 2),
+             "location": "x", "voided": False, "attributes": []}
+    enc = {"encounter_id": 1, "visit_id": 1, "patient_id": 1, "encounter_type": "Consultation",
+           "encounter_datetime": D(2024, 1, 2), "date_created": D(2024, 1, 2), "voided": False, "location": "x"}
+    order = {"order_id": 1, "uuid": "ORD-1", "patient_id": 1, "encounter_id": 1, "concept_id": 9,
+             "order_type": "Lab Order", "order_action": "NEW", "urgency": "ROUTINE", "care_setting": "OPD",
+             "date_created": D(2024, 1, 2), "date_activated": D(2024, 1, 2), "voided": False}
+    lines = [
+        {"line_id": 1, "display_name": "lab", "qty_invoiced": 0.0, "qty_to_invoice": 1.0, "external_order_id": "ORD-1"},
+        {"line_id": 2, "display_name": "fee", "qty_invoiced": 1.0, "qty_to_invoice": 1.0, "external_order_id": None},
+        {"line_id": 3, "display_name": "done", "qty_invoiced": 1.0, "qty_to_invoice": 0.0, "external_order_id": "ORD-1"},
+    ]
+    so = {"erp_order_id": 1, "name": "SO1", "date_order": D(2024, 1, 2), "partner_uuid": "P1", "state": "sale",
+          "external_order_id": "ORD-1", "order_lines": lines}
+    inv = {"erp_invoice_id": 1, "number": "INV1", "type": "out_invoice", "state": "paid", "date": dt.date(2024, 1, 3),
+           "date_due": dt.date(2024, 1, 10), "partner_uuid": "P1",
+           "invoice_lines": [{"line_id": 4, "display_name": "lab", "origin": "SO1"}]}
+    m = Model.of(
+        spark, visit=frame(spark, "visit", [visit]), encounter=frame(spark, "encounter", [enc]),
+        clinical_order=frame(spark, "clinical_order", [order]), erp_order=frame(spark, "erp_order", [so]),
+        erp_invoice=frame(spark, "erp_invoice", [inv]),
+    )
+    got = {r.visit_uuid: (r.lines, r.approved) for r in billing.billing_status_by_visit(m, "2024-02-01").collect()}
+    # Line 3 is fully invoiced and retired; line 1 (not approved) and invoice line 4 (paid) sit on the visit.
+    assert got == {"V1": (2, False), "no-visit": (1, False)}
