@@ -413,3 +413,22 @@ def test_billing_status_attaches_lines_to_visits(spark):
     got = {r.visit_uuid: (r.lines, r.approved) for r in billing.billing_status_by_visit(m, "2024-02-01").collect()}
     # Line 3 is fully invoiced and retired; line 1 (not approved) and invoice line 4 (paid) sit on the visit.
     assert got == {"V1": (2, False), "no-visit": (1, False)}
+
+
+def test_visit_line_list_attributes(spark):
+    visit = {"visit_id": 1, "uuid": "V1", "patient_id": 1, "visit_type": "OPD", "date_started": D(2024, 1, 2),
+             "location": "x", "voided": False,
+             "attributes": [{"name": "Visit Status", "value_reference": "old", "voided": True},
+                            {"name": "Visit Status", "value_reference": "OPD", "voided": False}]}
+    person = {"person_id": 1, "uuid": "p1", "gender": "F", "birthdate_estimated": False, "dead": False,
+              "date_created": D(2020, 1, 1), "voided": False,
+              "names": [], "addresses": [],
+              "identifiers": [{"identifier": "H-1", "identifier_type": "Hospital number", "preferred": True, "voided": False},
+                              {"identifier": "H-2", "identifier_type": "Hospital number", "preferred": False, "voided": False}],
+              "attributes": [{"attribute_type": "Phone number", "value": "555", "voided": False}]}
+    m = Model.of(spark, visit=frame(spark, "visit", [visit]), person=frame(spark, "person", [person]))
+    (r,) = visits.visit_line_list(
+        m, "2024-01-01", "2024-01-31", person_attributes=["Phone number", "Clinic number"], visit_attributes=["Visit Status"]
+    ).collect()
+    assert r.hospital_number == "H-1"
+    assert r.attrs == {"Phone number": "555", "Visit Status": "OPD"}
