@@ -432,3 +432,30 @@ def test_visit_line_list_attributes(spark):
     ).collect()
     assert r.hospital_number == "H-1"
     assert r.attrs == {"Phone number": "555", "Visit Status": "OPD"}
+
+
+def test_latest_disposition_and_encounter_values(spark):
+    cs = [concept(1, "Disposition Set", "ConvSet"), concept(2, "Disposition", "Question", "Coded"),
+          concept(3, "Disposition Note", "Question", "Text"), concept(4, "Admit Patient"), concept(5, "Refer Patient"),
+          concept(6, "Pulse", "Question", "Numeric")]
+
+    def ob(oid, cid, t, group=None, coded=None, text=None, num=None, enc=1):
+        return {"obs_id": oid, "person_id": 1, "encounter_id": enc, "concept_id": cid, "obs_group_id": group,
+                "obs_datetime": t, "date_created": t, "value_coded": coded, "value_text": text, "value_numeric": num,
+                "voided": False}
+
+    rows = [
+        ob(10, 1, D(2024, 1, 1)), ob(11, 2, D(2024, 1, 1), 10, coded=4), ob(12, 3, D(2024, 1, 1), 10, text="first"),
+        ob(20, 1, D(2024, 2, 1), enc=2), ob(21, 2, D(2024, 2, 1), 20, coded=5, enc=2),
+        ob(22, 3, D(2024, 2, 1), 20, text="older note", enc=2), ob(23, 3, D(2024, 2, 1), 20, text="newer note", enc=2),
+        ob(30, 6, D(2024, 2, 1, 8), num=72.0, enc=2), ob(31, 6, D(2024, 2, 1, 9), num=80.5, enc=2),
+    ]
+    enc = [{"encounter_id": e, "visit_id": 100 + e, "patient_id": 1, "encounter_type": "Consultation",
+            "encounter_datetime": D(2024, e, 1), "date_created": D(2024, e, 1), "voided": False, "location": "x"}
+           for e in (1, 2)]
+    m = Model.of(spark, concept=frame(spark, "concept", cs), obs=frame(spark, "obs", rows),
+                 encounter=frame(spark, "encounter", enc))
+    (d,) = observations.latest_disposition(m).collect()
+    assert (d.disposition, d.note, d.visit_id) == ("Refer Patient", "newer note", 102)
+    wide = {r.encounter_id: r["values"] for r in observations.encounter_obs_wide(m, ["pulse"]).collect()}
+    assert wide == {2: {"pulse": "80.5"}}
