@@ -459,3 +459,25 @@ def test_latest_disposition_and_encounter_values(spark):
     assert (d.disposition, d.note, d.visit_id) == ("Refer Patient", "newer note", 102)
     wide = {r.encounter_id: r["values"] for r in observations.encounter_obs_wide(m, ["pulse"]).collect()}
     assert wide == {2: {"pulse": "80.5"}}
+
+
+def test_programme_states_order_and_transitions(spark):
+    from wardbook.plans import programs
+
+    states = [
+        {"state": "Controlled", "start_date": dt.date(2024, 3, 1), "end_date": None, "voided": False},
+        {"state": "Newly diagnosed", "start_date": dt.date(2024, 1, 1), "end_date": dt.date(2024, 3, 1), "voided": False},
+        {"state": "Wrong", "start_date": dt.date(2024, 2, 1), "end_date": None, "voided": True},
+    ]
+    enrol = {"patient_program_id": 1, "patient_id": 1, "program": "diabetes", "date_enrolled": D(2024, 1, 1),
+             "voided": False, "states": states, "episode_encounter_ids": [],
+             "attributes": [{"name": "Registration number", "value": "R-1"}, {"name": "Registration number", "value": "R-2"}]}
+    m = Model.of(spark, patient_program=frame(spark, "patient_program", [enrol]))
+    (cur,) = programs.program_current_state(m, "2024-01-01", "2024-12-31", "Diabetes").collect()
+    assert (cur.state, cur.state_start) == ("Controlled", dt.date(2024, 3, 1))
+    moves = {(r.from_state, r.to_state): r.transitions for r in
+             programs.program_state_transitions(m, "2024-01-01", "2024-12-31", "Diabetes").collect()}
+    assert moves == {(None, "Newly diagnosed"): 1, ("Newly diagnosed", "Controlled"): 1}
+    (row,) = programs.program_enrolments(m, "2024-01-01", "2024-12-31").collect()
+    assert row.attrs == {"Registration number": "R-1"}
+    assert programs.audit_program_attributes(m).count() == 0
