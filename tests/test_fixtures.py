@@ -481,3 +481,21 @@ def test_programme_states_order_and_transitions(spark):
     (row,) = programs.program_enrolments(m, "2024-01-01", "2024-12-31").collect()
     assert row.attrs == {"Registration number": "R-1"}
     assert programs.audit_program_attributes(m).count() == 0
+
+
+def test_patient_dimension_names_and_residency(spark):
+    from wardbook.plans import patients
+
+    cs = [concept(1195, "Citizen")]
+    person = {"person_id": 1, "uuid": "p1", "gender": "f", "birthdate": dt.date(2000, 2, 29), "birthdate_estimated": False,
+              "dead": False, "date_created": D(2020, 1, 1), "voided": False,
+              "names": [{"given_name": "OLD", "middle_name": None, "family_name": "NAME", "preferred": True, "voided": True},
+                        {"given_name": "  Žofia ", "middle_name": " ", "family_name": "Ñuñez", "preferred": False, "voided": False}],
+              "addresses": [{"address1": "a", "city_village": "Town", "voided": False},
+                            {"address1": "b", "city_village": "Other", "voided": False}],
+              "identifiers": [{"identifier": " H-9 ", "identifier_type": "Hospital number", "preferred": True, "voided": False}],
+              "attributes": [{"attribute_type": "Residency category", "value": " 1195", "voided": False}]}
+    m = Model.of(spark, concept=frame(spark, "concept", cs), person=frame(spark, "person", [person]))
+    (r,) = patients.patient_dimension(m, as_of="2025-02-28").collect()
+    assert (r.full_name, r.gender, r.hospital_number, r.city, r.residency, r.age_years) == (
+        "Žofia Ñuñez", "F", "H-9", "Town", "Citizen", 24)
