@@ -499,3 +499,19 @@ def test_patient_dimension_names_and_residency(spark):
     (r,) = patients.patient_dimension(m, as_of="2025-02-28").collect()
     assert (r.full_name, r.gender, r.hospital_number, r.city, r.residency, r.age_years) == (
         "Žofia Ñuñez", "F", "H-9", "Town", "Citizen", 24)
+
+
+def test_posture_needs_a_nonzero_pressure(spark):
+    cs = [concept(1, "Posture", "Question", "Coded"), concept(2, "Systolic blood pressure", "Question", "Numeric"),
+          concept(3, "Diastolic blood pressure", "Question", "Numeric")]
+
+    def ob(oid, enc, cid, num=None):
+        return {"obs_id": oid, "person_id": 1, "encounter_id": enc, "concept_id": cid, "value_numeric": num,
+                "obs_datetime": D(2024, 1, 1), "date_created": D(2024, 1, 1), "voided": False}
+
+    rows = [ob(1, 1, 1), ob(2, 1, 2, 0.0),  # zero systolic does not enable posture
+            ob(3, 2, 1), ob(4, 2, 3, 80.0),  # a diastolic reading does
+            ob(5, 3, 1), ob(6, 3, 1), ob(7, 3, 2, None)]  # a missing reading does not
+    m = Model.of(spark, concept=frame(spark, "concept", cs), obs=frame(spark, "obs", rows))
+    got = {r.encounter_id: r.posture_obs for r in observations.audit_posture_recording(m).collect()}
+    assert got == {1: 1, 3: 2}
