@@ -515,3 +515,22 @@ def test_posture_needs_a_nonzero_pressure(spark):
     m = Model.of(spark, concept=frame(spark, "concept", cs), obs=frame(spark, "obs", rows))
     got = {r.encounter_id: r.posture_obs for r in observations.audit_posture_recording(m).collect()}
     assert got == {1: 1, 3: 2}
+
+
+def test_xray_parts_count_each_set_and_skip_the_umbrella(spark):
+    cs = [
+        concept(10, "Chest", "ConvSet", members=[1]), concept(11, "Pelvis", "ConvSet", members=[2]),
+        concept(12, "Spine", "ConvSet", members=[2]), concept(13, "Radiology", "ConvSet", members=[10, 11, 12, 1, 2]),
+        concept(14, "Knee", "ConvSet", members=[3]),
+        concept(1, "Chest PA view", "Radiology"), concept(2, "Spine Pelvis view", "Radiology"), concept(3, "Knee view", "Radiology"),
+    ]
+
+    def o(oid, cid):
+        return {"order_id": oid, "uuid": f"u{oid}", "patient_id": 1, "encounter_id": 1, "concept_id": cid,
+                "order_type": "Radiology Order", "order_action": "NEW", "urgency": "ROUTINE", "care_setting": "OPD",
+                "date_created": D(2024, 3, oid), "date_activated": D(2024, 3, oid), "voided": False}
+
+    m = Model.of(spark, concept=frame(spark, "concept", cs),
+                 clinical_order=frame(spark, "clinical_order", [o(1, 1), o(2, 2), o(3, 3)]))
+    got = {r.part: (r.orders, r.ordering) for r in orders.xray_orders_by_part(m, "2024-03-01", "2024-03-31").collect()}
+    assert got == {"Chest/Lungs": (1, 1), "Spine": (1, 5), "Pelvis": (1, 8), "Knee": (1, 13), "Total": (4, 14)}
