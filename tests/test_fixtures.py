@@ -534,3 +534,17 @@ def test_xray_parts_count_each_set_and_skip_the_umbrella(spark):
                  clinical_order=frame(spark, "clinical_order", [o(1, 1), o(2, 2), o(3, 3)]))
     got = {r.part: (r.orders, r.ordering) for r in orders.xray_orders_by_part(m, "2024-03-01", "2024-03-31").collect()}
     assert got == {"Chest/Lungs": (1, 1), "Spine": (1, 5), "Pelvis": (1, 8), "Knee": (1, 13), "Total": (4, 14)}
+
+
+def test_note_phrases_match_case_blind_but_not_spacing(spark):
+    cs = [concept(1, "Consultation Note", "Question", "Text")]
+
+    def ob(oid, text):
+        return {"obs_id": oid, "person_id": 1, "encounter_id": 1, "concept_id": 1, "value_text": text,
+                "obs_datetime": D(2024, 1, 1), "date_created": D(2024, 1, 1), "voided": False}
+
+    # Made-up note texts for the test.
+    rows = [ob(1, "given inj. td today"), ob(2, "INJ TD and inj. td"), ob(3, "inj  td"), ob(4, "none"), ob(4, "none")]
+    m = Model.of(spark, concept=frame(spark, "concept", cs), obs=frame(spark, "obs", rows))
+    got = {r.obs_id: r.matched for r in observations.notes_mentioning_phrases(m, "2024-01-01", "2024-01-31").collect()}
+    assert got == {1: "INJ. TD", 2: "INJ. TD"}
