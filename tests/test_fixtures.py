@@ -548,3 +548,22 @@ def test_note_phrases_match_case_blind_but_not_spacing(spark):
     m = Model.of(spark, concept=frame(spark, "concept", cs), obs=frame(spark, "obs", rows))
     got = {r.obs_id: r.matched for r in observations.notes_mentioning_phrases(m, "2024-01-01", "2024-01-31").collect()}
     assert got == {1: "INJ. TD", 2: "INJ. TD"}
+
+
+def test_ultrasound_members_are_zero_filled_and_split_by_emergency(spark):
+    cs = [concept(1, "USG", "ConvSet", members=[2, 3]), concept(2, "Abdomen ultrasound", "Radiology", short="USG Abdomen"),
+          concept(3, "Soft tissue ultrasound", "Radiology")]
+    visit = [{"visit_id": 1, "uuid": "v1", "patient_id": 1, "visit_type": "Emergency", "date_started": D(2024, 3, 1),
+              "location": "x", "voided": False, "attributes": []}]
+    enc = [{"encounter_id": 1, "visit_id": 1, "patient_id": 1, "encounter_type": "Consultation",
+            "encounter_datetime": D(2024, 3, 1), "date_created": D(2024, 3, 1), "voided": False, "location": "x"}]
+
+    def o(oid, encounter_id):
+        return {"order_id": oid, "uuid": f"u{oid}", "patient_id": 1, "encounter_id": encounter_id, "concept_id": 2,
+                "order_type": "USG Order", "order_action": "NEW", "urgency": "STAT", "care_setting": "OPD",
+                "date_created": D(2024, 3, oid), "date_activated": D(2024, 3, oid), "voided": False}
+
+    m = Model.of(spark, concept=frame(spark, "concept", cs), visit=frame(spark, "visit", visit),
+                 encounter=frame(spark, "encounter", enc), clinical_order=frame(spark, "clinical_order", [o(1, 1), o(2, 7)]))
+    got = {r.test: (r.non_emergency, r.emergency, r.total) for r in orders.ultrasound_cases(m, "2024-03-01", "2024-03-31").collect()}
+    assert got == {"USG Abdomen": (1, 1, 2), "Soft tissue ultrasound": (0, 0, 0), "Total": (1, 1, 2)}
