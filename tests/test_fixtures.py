@@ -567,3 +567,21 @@ def test_ultrasound_members_are_zero_filled_and_split_by_emergency(spark):
                  encounter=frame(spark, "encounter", enc), clinical_order=frame(spark, "clinical_order", [o(1, 1), o(2, 7)]))
     got = {r.test: (r.non_emergency, r.emergency, r.total) for r in orders.ultrasound_cases(m, "2024-03-01", "2024-03-31").collect()}
     assert got == {"USG Abdomen": (1, 1, 2), "Soft tissue ultrasound": (0, 0, 0), "Total": (1, 1, 2)}
+
+
+def test_concept_names_pick_preferred_then_smallest(spark):
+    from wardbook.plans import patients
+
+    def nm(name, kind, pref=False, voided=False, locale="en"):
+        return {"name": name, "concept_name_type": kind, "locale": locale, "locale_preferred": pref, "voided": voided}
+
+    cs = [
+        {"concept_id": 1, "class_name": "Misc", "datatype": "N/A", "retired": True, "set_members": [5, 5, 6],
+         "names": [nm("Zeta", "FULLY_SPECIFIED"), nm("Alpha", "FULLY_SPECIFIED"), nm("AAA", "FULLY_SPECIFIED", voided=True),
+                   nm("Short", "SHORT"), nm("Préféré", "FULLY_SPECIFIED", pref=True, locale="fr")]},
+        {"concept_id": 2, "class_name": "Misc", "datatype": "N/A", "retired": False, "set_members": [],
+         "names": [nm("Beta", "FULLY_SPECIFIED"), nm("Gamma", "FULLY_SPECIFIED", pref=True)]},
+    ]
+    m = Model.of(spark, concept=frame(spark, "concept", cs))
+    got = {r.concept_id: (r.full_name, r.short_name, r.retired, r.member_count) for r in patients.concept_dimension(m).collect()}
+    assert got == {1: ("Alpha", "Short", True, 2), 2: ("Gamma", None, False, 0)}
