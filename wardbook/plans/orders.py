@@ -246,11 +246,11 @@ def chronic_treatment_chart(m: Model, drugs: Sequence[str] = ()) -> DataFrame:
     """Dose of each drug at every date on which a patient's regimen changed.
 
     A patient's change dates are the start and end dates of their orders.
-    Each (patient, drug) dose level is a step function; its constant
-    segments are matched to the change dates they contain by position
-    (each change date gets its index within the patient), so the work is
-    proportional to the output rather than to all pairs of a patient's
-    orders and dates.
+    Each (patient, drug) dose level is a step function built from +dose /
+    -dose events; its constant segments are matched to the change dates
+    they contain with a range join bucketed by (patient, month), so a date
+    is compared only with the segments open in its month, never with every
+    segment of the patient.
     """
     o = _drug_filter(drug_orders(m), drugs).select("patient_id", "drug", "dose", "start_date", "end_date")
     o = o.where(F.col("start_date").isNotNull())
@@ -261,11 +261,7 @@ def chronic_treatment_chart(m: Model, drugs: Sequence[str] = ()) -> DataFrame:
         .where(F.col("change_date").isNotNull())
         .distinct()
     )
-    dates = dates.withColumn(
-        "idx", F.row_number().over(Window.partitionBy("patient_id").orderBy("change_date"))
-    )
-    last_idx = dates.groupBy("patient_id").agg(F.max("idx").alias("last_idx"))
-    # Step events per (patient, drug): +dose at start, -dose at end.
+    last_date = dates.groupBy("patient_id").agg(F.max("change_date").alias("last_date"))
     events = covering_orders.select(
         "patient_id", "drug", F.col("start_date").alias("at"), F.coalesce("dose", F.lit(0.0)).alias("dd"),
         F.lit(1).alias("dn"),
@@ -287,18 +283,24 @@ def chronic_treatment_chart(m: Model, drugs: Sequence[str] = ()) -> DataFrame:
             F.lead("at").over(w).alias("next_at"),
         )
         .where(F.col("covering") > 0)
+        .join(last_date, "patient_id")
+        .withColumn("seg_end", F.coalesce(F.date_sub("next_at", 1), F.col("last_date")))
+        .where(F.col("at") <= F.col("seg_end"))
     )
-    idx = dates.select("patient_id", F.col("change_date").alias("at"), F.col("idx").alias("lo"))
-    idx_next = dates.select("patient_id", F.col("change_date").alias("next_at"), (F.col("idx") - 1).alias("hi"))
-    spans = (
-        segments.join(idx, ["patient_id", "at"])
-        .join(idx_next, ["patient_id", "next_at"], "left")
-        .join(last_idx, "patient_id")
-        .select("patient_id", "drug", "dose", "lo", F.coalesce("hi", "last_idx").alias("hi"))
-    )
+    by_month = segments.select(
+        "patient_id",
+        "drug",
+        "dose",
+        "at",
+        "seg_end",
+        F.explode(F.sequence(F.trunc("at", "month"), F.trunc("seg_end", "month"), F.expr("INTERVAL 1 MONTH"))).alias(
+            "month"
+        ),
+    )
+    dated = dates.withColumn("month", F.trunc("change_date", "month"))
     return (
-        spans.select("patient_id", "drug", "dose", F.explode(F.sequence("lo", "hi")).alias("idx"))
-        .join(dates, ["patient_id", "idx"])
+        by_month.join(dated, ["patient_id", "month"])
+        .where((F.col("change_date") >= F.col("at")) & (F.col("change_date") <= F.col("seg_end")))
         .select("patient_id", "change_date", "drug", F.round("dose", 9).alias("dose"))
     )
 
