@@ -2,9 +2,9 @@
 
 Index stays are live visits with a live admission encounter and a stop
 date. A stay's label is whether the same patient starts another index stay
-after its stop and at most 30 days later. Labels are counted with a running
-sum of stay starts per patient (starts within (stop, stop + 30 days] are
-N(stop + 30) - N(stop)), so no pair of a patient's stays is ever formed.
+after its stop and at most 30 days later. Labels come from a range join
+bucketed by (patient, month), so a stay meets only the stay starts of the
+months its 30-day horizon touches.
 Features use only what is dated at or before the stay's stop; the model is
 Spark ML's logistic regression, trained where labels are fully observed
 before the cutoff.
@@ -51,23 +51,39 @@ def index_stays(m: Model) -> DataFrame:
 
 
 def stay_labels(stays: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """(visit_id, readmitted): another stay starts in (stop, stop + horizon]."""
-    starts = stays.select("patient_id", F.col("date_started").alias("t"), F.lit(1).alias("is_start"), F.lit(0).alias("kind"),
-                          F.lit(None).cast("bigint").alias("visit_id"), F.lit(None).cast("string").alias("point"))
-    at_stop = stays.select("patient_id", F.col("date_stopped").alias("t"), F.lit(0).alias("is_start"), F.lit(1).alias("kind"),
-                           "visit_id", F.lit("a").alias("point"))
-    at_end = stays.select(
+    """(visit_id, readmitted): another stay of the patient starts in (stop, stop + horizon].
+
+    A range join bucketed by (patient, month): each stay's horizon is spread
+    over the at most two months it touches and meets only the stay starts of
+    those months, so a patient with very many stays is never paired
+    stay-by-stay.
+    """
+    horizon_end = F.col("date_stopped") + F.expr(f"INTERVAL {horizon_days} DAYS")
+    windows = stays.select(
+        "visit_id",
         "patient_id",
-        (F.col("date_stopped") + F.expr(f"INTERVAL {horizon_days} DAYS")).alias("t"),
-        F.lit(0).alias("is_start"), F.lit(1).alias("kind"), "visit_id", F.lit("b").alias("point"),
+        "date_stopped",
+        horizon_end.alias("horizon_end"),
+        F.explode(
+            F.sequence(
+                F.trunc(F.to_date("date_stopped"), "month"),
+                F.trunc(F.to_date(horizon_end), "month"),
+                F.expr("INTERVAL 1 MONTH"),
+            )
+        ).alias("month"),
     )
-    events = starts.unionByName(at_stop).unionByName(at_end)
-    w = Window.partitionBy("patient_id").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    counted = events.withColumn("n", F.sum("is_start").over(w)).where(F.col("kind") == 1)
-    return counted.groupBy("visit_id").agg(
-        ((F.max(F.when(F.col("point") == "b", F.col("n"))) - F.max(F.when(F.col("point") == "a", F.col("n")))) > 0).alias(
-            "readmitted"
-        )
+    starts = stays.select(
+        "patient_id", F.col("date_started").alias("next_start"), F.trunc(F.to_date("date_started"), "month").alias("month")
+    )
+    hits = (
+        windows.join(starts, ["patient_id", "month"])
+        .where((F.col("next_start") > F.col("date_stopped")) & (F.col("next_start") <= F.col("horizon_end")))
+        .select("visit_id")
+        .distinct()
+        .withColumn("hit", F.lit(True))
+    )
+    return stays.select("visit_id").join(hits, "visit_id", "left").select(
+        "visit_id", F.coalesce("hit", F.lit(False)).alias("readmitted")
     )
 
 
