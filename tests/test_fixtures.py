@@ -585,3 +585,19 @@ def test_concept_names_pick_preferred_then_smallest(spark):
     m = Model.of(spark, concept=frame(spark, "concept", cs))
     got = {r.concept_id: (r.full_name, r.short_name, r.retired, r.member_count) for r in patients.concept_dimension(m).collect()}
     assert got == {1: ("Alpha", "Short", True, 2), 2: ("Gamma", None, False, 0)}
+
+
+def test_readmission_horizon_edges(spark):
+    from wardbook.plans import readmission
+
+    rows = [
+        (1, 1, D(2024, 1, 1), D(2024, 1, 31, 12)),
+        (2, 1, D(2024, 3, 1, 12), D(2024, 3, 5)),  # starts exactly 30 days after stay 1 stopped: a readmission
+        (3, 2, D(2024, 1, 1), D(2024, 1, 10)),
+        (4, 2, D(2024, 1, 10), D(2024, 1, 12)),  # starts at the very stop time: not after it
+        (5, 3, D(2024, 1, 1), D(2024, 1, 2)),
+        (6, 3, D(2024, 2, 2), D(2024, 2, 3)),  # 31 days later: too late
+    ]
+    stays = spark.createDataFrame(rows, "visit_id bigint, patient_id bigint, date_started timestamp_ntz, date_stopped timestamp_ntz")
+    got = {r.visit_id: r.readmitted for r in readmission.stay_labels(stays).collect()}
+    assert got == {1: True, 2: False, 3: False, 4: False, 5: False, 6: False}
