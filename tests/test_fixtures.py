@@ -601,3 +601,18 @@ def test_readmission_horizon_edges(spark):
     stays = spark.createDataFrame(rows, "visit_id bigint, patient_id bigint, date_started timestamp_ntz, date_stopped timestamp_ntz")
     got = {r.visit_id: r.readmitted for r in readmission.stay_labels(stays).collect()}
     assert got == {1: True, 2: False, 3: False, 4: False, 5: False, 6: False}
+
+
+def test_chronic_chart_across_months_and_open_orders(spark):
+    rows = [
+        _drug_order(1, "A", D(2024, 1, 20)),  # open from January on
+        _drug_order(2, "B", D(2024, 3, 15), stop=D(2024, 4, 2)),
+        _drug_order(3, "C", D(2024, 5, 1), stop=D(2024, 4, 1)),  # ends before it starts: covers nothing
+    ]
+    m = Model.of(spark, clinical_order=frame(spark, "clinical_order", rows))
+    got = {(r.change_date.isoformat(), r.drug): r.dose for r in orders.chronic_treatment_chart(m).collect()}
+    assert got == {
+        ("2024-01-20", "A"): 1.0, ("2024-03-15", "A"): 1.0, ("2024-03-15", "B"): 1.0,
+        ("2024-04-01", "A"): 1.0, ("2024-04-01", "B"): 1.0, ("2024-04-02", "A"): 1.0,
+        ("2024-05-01", "A"): 1.0,
+    }
