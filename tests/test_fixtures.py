@@ -616,3 +616,20 @@ def test_chronic_chart_across_months_and_open_orders(spark):
         ("2024-04-01", "A"): 1.0, ("2024-04-01", "B"): 1.0, ("2024-04-02", "A"): 1.0,
         ("2024-05-01", "A"): 1.0,
     }
+
+
+def test_inpatients_per_day_count_patients_not_beds(spark):
+    def stay(sid, pid, bed, start, stop=None, voided=False):
+        return {"bed_assignment_id": sid, "bed_id": bed, "patient_id": pid, "encounter_id": 1,
+                "date_started": start, "date_stopped": stop, "voided": voided}
+
+    rows = [
+        stay(1, 1, 10, D(2024, 3, 1, 8), D(2024, 3, 3, 9)),  # moves bed on the 3rd
+        stay(2, 1, 11, D(2024, 3, 3, 9), D(2024, 3, 4, 10)),
+        stay(3, 2, 10, D(2024, 3, 2, 12), D(2024, 3, 2, 18)),  # in and out the same day: exit day not counted
+        stay(4, 3, 12, D(2024, 3, 4, 7)),  # still in
+        stay(5, 4, 12, D(2024, 3, 1), D(2024, 3, 5), voided=True),
+    ]
+    m = Model.of(spark, bed_stay=frame(spark, "bed_stay", rows))
+    got = {r.day.isoformat(): r.inpatients for r in inpatient.active_inpatients_per_day(m, "2024-03-01", "2024-03-05", as_of="2024-03-06").collect()}
+    assert got == {"2024-03-01": 1, "2024-03-02": 1, "2024-03-03": 1, "2024-03-04": 1, "2024-03-05": 1}
