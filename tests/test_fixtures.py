@@ -633,3 +633,19 @@ def test_inpatients_per_day_count_patients_not_beds(spark):
     m = Model.of(spark, bed_stay=frame(spark, "bed_stay", rows))
     got = {r.day.isoformat(): r.inpatients for r in inpatient.active_inpatients_per_day(m, "2024-03-01", "2024-03-05", as_of="2024-03-06").collect()}
     assert got == {"2024-03-01": 1, "2024-03-02": 1, "2024-03-03": 1, "2024-03-04": 1, "2024-03-05": 1}
+
+
+def test_merge_keeps_latest_version_and_voided_rows(spark):
+    from wardbook.plans import curation
+
+    def ob(oid, created, value, voided=False):
+        return {"obs_id": oid, "person_id": 1, "encounter_id": 1, "concept_id": 1, "obs_datetime": D(2024, 1, 1),
+                "date_created": created, "value_numeric": value, "voided": voided}
+
+    first = frame(spark, "obs", [ob(1, D(2024, 1, 1), 70.0), ob(2, D(2024, 1, 1), 80.0)])
+    second = frame(spark, "obs", [ob(1, D(2024, 2, 1), 72.0), ob(2, D(2024, 2, 1), 80.0, voided=True),
+                                  ob(2, D(2024, 2, 1), 80.0, voided=True), ob(3, D(2024, 2, 1), 90.0)])
+    older = frame(spark, "obs", [ob(3, D(2023, 12, 1), 10.0)])
+    merged = curation.merge_changes(curation.merge_changes(first, second), older)
+    got = {r.obs_id: (r.value_numeric, r.voided) for r in merged.collect()}
+    assert got == {1: (72.0, False), 2: (80.0, True), 3: (90.0, False)}
