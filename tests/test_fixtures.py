@@ -649,3 +649,30 @@ def test_merge_keeps_latest_version_and_voided_rows(spark):
     merged = curation.merge_changes(curation.merge_changes(first, second), older)
     got = {r.obs_id: (r.value_numeric, r.voided) for r in merged.collect()}
     assert got == {1: (72.0, False), 2: (80.0, True), 3: (90.0, False)}
+
+
+def test_quarantine_reasons_in_order(spark):
+    from wardbook.plans import curation
+
+    cs = [concept(1, "Pulse", "Question", "Numeric"), concept(2, "Note", "Question", "Text")]
+    enc = [{"encounter_id": 1, "patient_id": 1, "encounter_type": "Consultation", "encounter_datetime": D(2024, 1, 1),
+            "date_created": D(2024, 1, 1), "voided": False, "location": "x"}]
+
+    def ob(oid, cid, eid, pid=1, num=None, text=None, voided=False):
+        return {"obs_id": oid, "person_id": pid, "encounter_id": eid, "concept_id": cid, "obs_datetime": D(2024, 1, 1),
+                "date_created": D(2024, 1, 1), "value_numeric": num, "value_text": text, "voided": voided}
+
+    rows = [
+        ob(1, 9, 99),  # unknown concept wins over unknown encounter
+        ob(2, 1, 99, num=1.0),
+        ob(3, 1, 1, pid=2, num=1.0),
+        ob(4, 1, 1, text="72"),  # a number kept as text
+        ob(5, 1, 1),  # no value at all: valid
+        ob(6, 2, 1, text="fine", voided=True),  # voided rows are checked too, and this one is valid
+        ob(7, 2, 1, num=3.0, voided=True),
+    ]
+    m = Model.of(spark, concept=frame(spark, "concept", cs), encounter=frame(spark, "encounter", enc),
+                 obs=frame(spark, "obs", rows))
+    got = {r.obs_id: r.reason for r in curation.validate_obs(m).collect()}
+    assert got == {1: "unknown_concept", 2: "unknown_encounter", 3: "person_mismatch", 4: "value_type",
+                   5: None, 6: None, 7: "value_type"}
