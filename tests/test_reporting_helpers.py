@@ -43,3 +43,18 @@ def test_erp_exports_read_from_json(spark, tmp_path):
     assert r.name == "SO1" and r.order_lines[0].line_id == 7 and r.order_lines[0].external_order_id is None
     m = Model(spark, str(tmp_path), formats={"erp_order": "json"})
     assert m.erp_order.count() == 1
+
+
+def test_side_by_side_joins_one_row_parts_without_a_cross_join(spark):
+    from wardbook.operators.combine import side_by_side, stack
+
+    a = spark.createDataFrame([(3, 4)], "admissions long, discharges long")
+    b = spark.createDataFrame([(None,)], "deaths long")
+    c = spark.createDataFrame([(7, 4)], "census long, discharges long")
+    row = side_by_side(a, b, c)
+    assert row.columns == ["admissions", "discharges", "deaths", "census"]
+    assert row.collect()[0].asDict() == {"admissions": 3, "discharges": 4, "deaths": None, "census": 7}
+    assert "CartesianProduct" not in row._jdf.queryExecution().executedPlan().toString()
+    parts = stack(a, c)
+    assert parts.columns == ["admissions", "discharges", "census"]
+    assert {tuple(r) for r in parts.collect()} == {(None, 4, 7), (3, 4, None)}
