@@ -1,13 +1,13 @@
-"""Connected components of a record-key graph by iterative minimum-label propagation.
-
-The graph is bipartite: records link to shared keys (an identifier value,
-a name-and-birthdate), never record to record, so a key held by a million
-records adds a million links rather than a trillion pairs. Each round every
-key takes the smallest label among its records and every record the
-smallest label among its keys, both as map-side-combined aggregations; the
-loop stops when no label changes. Lineage is cut every round with a reliable
-checkpoint in the session's checkpoint folder, so a lost executor
-recomputes at most one round.
+"""Connected components by alternating star contractions.
+
+Each pass hangs every node's neighbours on the smallest one, first those
+larger than the node, then those smaller. Chains halve in length with every
+pass, so a chain of a thousand records needs about ten passes, not a
+thousand. A node's smallest neighbour is a map-side-combined aggregation that
+is joined back to the links, so a node with a third of all links can be split
+by adaptive execution. Links are cut from their lineage in every pass with a
+reliable checkpoint in the session's checkpoint folder, so a lost executor
+recomputes one pass at most.
 """
 
 from __future__ import annotations
@@ -18,25 +18,44 @@ from pyspark.sql import functions as F
 from wardbook.session import checkpoint_dir
 
 
-def connected_components(links: DataFrame, node: str, key: str) -> DataFrame:
-    """(node, group_id) for every node in ``links``; group_id is the smallest node id of its component."""
-    spark = links.sparkSession
-    checkpoint_dir(spark)
-    edges = links.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
+def graph_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, group_id) for every node that ``links`` joins to another; group_id is the component's smallest node.
+
+    Links are undirected; repeated links and links of a node to itself are harmless.
+    """
+    checkpoint_dir(links.sparkSession)
+    edges = links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where("u > v").distinct().checkpoint()
+    before = None
     while True:
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        new_labels = (
-            edges.join(key_labels, "key")
-            .groupBy("node")
-            .agg(F.min("klabel").alias("candidate"))
-            .join(labels, "node")
-            .select("node", F.least("label", "candidate").alias("label"), (F.col("candidate") < F.col("label")).alias("changed"))
-        )
-        new_labels = new_labels.checkpoint()
-        changed = new_labels.where("changed").limit(1).count()
-        labels = new_labels.select("node", "label")
-        if changed == 0:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(lowest, "u").select(F.explode(F.array(F.struct("u", F.col("low").alias("v")), F.struct(F.col("v").alias("u"), F.col("low").alias("v")))).alias("e"))
+        edges = small.select("e.u", "e.v").where("u > v").distinct().checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels.select(F.col("node").alias(node), F.col("label").alias("group_id"))
+        before = state
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("group_id")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("group_id")).union(roots)
+
+
+def connected_components(links: DataFrame, node: str, key: str) -> DataFrame:
+    """(node, group_id) for every node in ``links``, where nodes with a common key belong together.
+
+    Records link to shared keys (an identifier value, a name-and-birthdate)
+    and each key's records to the smallest of them, never record to record,
+    so a key held by a million records adds a million links. A null key links
+    nothing.
+    """
+    checkpoint_dir(links.sparkSession)
+    pairs = links.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
+    hubs = pairs.where("key is not null").groupBy("key").agg(F.min("node").alias("hub"))
+    groups = graph_components(pairs.join(hubs, "key"), "node", "hub")
+    return (
+        pairs.select("node")
+        .distinct()
+        .join(groups, "node", "left")
+        .select(F.col("node").alias(node), F.coalesce("group_id", "node").alias("group_id"))
+    )

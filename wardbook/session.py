@@ -29,44 +29,24 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardbook-ckpt-"))
+    checkpoint_dir(spark)
     return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    A session without one (a local run) gets a fresh folder of its own.
+    A local session without one gets a fresh folder of its own. On a cluster
+    the executors could not share such a folder, so there a missing setting is
+    an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = tempfile.mkdtemp(prefix="wardbook-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return path
-
-
-def cluster_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
-    """Settings for a large cluster run, sized from the cores and the bytes the reports read.
-
-    Shuffle partitions start at one per GB of input (at least three per
-    core, at most 100,000; reports aggregate early, so shuffles carry far
-    less than they read) and adaptive execution coalesces the small ones and
-    splits skewed ones; scans read 256 MB splits; the streaming state store is
-    RocksDB so dedupe and count state spill to local disk instead of heap.
-    """
-    partitions = min(max(3 * total_cores, input_bytes // (1024**3)), 100_000)
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": "256m",
-        "spark.sql.autoBroadcastJoinThreshold": "64m",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    }
