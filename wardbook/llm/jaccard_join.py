@@ -33,7 +33,7 @@ from wardbook.operators.components import graph_components
 
 CELLS = 1 << 22
 PIECE = 1 << 16
-BINS = 32
+BINS = 128
 
 
 def ngram_sets(texts, size: int):
@@ -70,11 +70,12 @@ def _profiles(id_column: str, size: int):
             for g in ngram_sets(batch.column("text"), size):
                 n.append(len(g))
                 sig.append(_signature(g))
-                spread.append(np.bincount((g >> np.uint64(59)).astype(np.int64), minlength=BINS).astype("<i4").tolist())
+                spread.append(np.bincount((g >> np.uint64(57)).astype(np.int64), minlength=BINS).astype(np.int32))
                 counts[(g & np.uint64(CELLS - 1)).astype(np.int64)] += 1
             k = len(n)
+            spread = pa.ListArray.from_arrays(pa.array(np.arange(k + 1, dtype=np.int32) * BINS), pa.array(np.concatenate(spread or [np.zeros(0, np.int32)])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(id_column), pa.array(n, pa.int64()), pa.array(sig, pa.int64()), pa.array(spread, pa.list_(pa.int32())), pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary())],
+                [batch.column(id_column), pa.array(n, pa.int64()), pa.array(sig, pa.int64()), spread, pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary())],
                 names=["id", "n", "sig", "spread", "piece", "counts"],
             )
         pieces = [p for p in range(CELLS // PIECE) if counts[p * PIECE : (p + 1) * PIECE].any()]
@@ -198,9 +199,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", size: int = 5, pe
     members = rows.where("piece is null").select("id", "n", "sig", "spread")
     rarity = spark.sparkContext.broadcast(_rarity(_merged(rows.where("piece is not null").select("piece", "counts"))))
 
-    postings = texts.mapInArrow(_prefixes(size, percent, rarity), "key long, sig long, n int, place int").repartition("key")
-    hubs = postings.groupBy("key").agg(F.min("sig").alias("hub"), F.max("sig").alias("last")).where("hub <> last").select("key", "hub")
-    shared = stored(postings.join(hubs, "key"), "postings")
+    postings = texts.mapInArrow(_prefixes(size, percent, rarity), "key long, sig long, n int, place int")
+    same = Window.partitionBy("key")
+    shared = postings.withColumns({"hub": F.min("sig").over(same), "last": F.max("sig").over(same)}).where("hub <> last").drop("last")
+    shared = stored(shared, "postings")
 
     near = (
         shared.where("sig <> hub")
