@@ -31,7 +31,7 @@ from wardbook.llm import wordscan as scan
 from wardbook.llm.storage import stored
 from wardbook.operators.components import graph_components
 
-CELLS = 1 << 22
+CELLS = 1 << 24
 PIECE = 1 << 16
 BINS = 128
 
@@ -64,14 +64,15 @@ def _profiles(id_column: str, size: int):
     """One row per text (set size, signature, spread over hash ranges), and the partition's n-gram counts in pieces."""
 
     def run(batches):
-        counts = np.zeros(CELLS, dtype=np.uint32)
+        counts = np.zeros(CELLS, dtype=np.uint16)
         for batch in batches:
             n, sig, spread = [], [], []
             for g in ngram_sets(batch.column("text"), size):
                 n.append(len(g))
                 sig.append(_signature(g))
                 spread.append(np.bincount((g >> np.uint64(57)).astype(np.int64), minlength=BINS).astype(np.int32))
-                counts[(g & np.uint64(CELLS - 1)).astype(np.int64)] += 1
+                cells = (g & np.uint64(CELLS - 1)).astype(np.int64)
+                counts[cells] = np.maximum(counts[cells], counts[cells] + np.uint16(1))
             k = len(n)
             spread = pa.ListArray.from_arrays(pa.array(np.arange(k + 1, dtype=np.int32) * BINS), pa.array(np.concatenate(spread or [np.zeros(0, np.int32)])))
             yield pa.RecordBatch.from_arrays(
@@ -89,23 +90,27 @@ def _profiles(id_column: str, size: int):
     return run
 
 
-def _merged(pieces: DataFrame) -> np.ndarray:
-    """The partitions' count tables added up: always ``CELLS`` numbers, however many texts there are."""
+def _merged(pieces: DataFrame, usual: float) -> np.ndarray:
+    """The partitions' count tables added up: 0 up to the ``usual`` count, then one step for each doubling.
+
+    There are always ``CELLS`` small numbers, however many texts there are.
+    """
 
     def add(key, frame):
-        total = sum(np.frombuffer(zlib.decompress(x), dtype=np.uint32).astype(np.uint64) for x in frame["counts"])
-        return pd.DataFrame({"piece": [key[0]], "counts": [np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]})
+        total = sum(np.frombuffer(zlib.decompress(x), dtype=np.uint16).astype(np.float64) for x in frame["counts"])
+        steps = np.ceil(np.log2(np.maximum(total, usual) / usual)).astype(np.uint8)
+        return pd.DataFrame({"piece": [key[0]], "counts": [steps.tobytes()]})
 
-    out = np.zeros(CELLS, dtype=np.uint32)
+    out = np.zeros(CELLS, dtype=np.uint8)
     for row in pieces.groupBy("piece").applyInPandas(add, "piece int, counts binary").toLocalIterator():
-        out[row.piece * PIECE : (row.piece + 1) * PIECE] = np.frombuffer(row.counts, dtype=np.uint32)
+        out[row.piece * PIECE : (row.piece + 1) * PIECE] = np.frombuffer(row.counts, dtype=np.uint8)
     return out
 
 
-def _rarity(counts: np.ndarray) -> np.ndarray:
-    """0 for n-grams no commoner than chance explains, then one step for each doubling."""
-    usual = 4 * counts.mean() + 8
-    return np.maximum(0, np.ceil(np.log2(np.maximum(counts, 1) / usual))).astype(np.uint64)
+def _usual(n_grams: int) -> float:
+    """A count that n-grams reach by sharing a cell with others alone, but hardly exceed."""
+    mean = n_grams / CELLS
+    return mean + 6 * mean**0.5 + 4
 
 
 def _prefixes(size: int, percent: int, classes):
@@ -120,7 +125,7 @@ def _prefixes(size: int, percent: int, classes):
                 if not n or (n, sig) in seen:
                     continue
                 seen.add((n, sig))
-                keys = np.sort(table[(g & np.uint64(CELLS - 1)).astype(np.int64)] << np.uint64(58) | g >> np.uint64(6))
+                keys = np.sort(table[(g & np.uint64(CELLS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(58) | g >> np.uint64(6))
                 keys = keys[: n - (percent * n + 99) // 100 + 1]
                 parts.append((keys, sig, n))
             lengths = [len(k) for k, _, _ in parts]
@@ -159,7 +164,7 @@ def _wanted_sets(size: int, wanted):
 
 def _cells(batches):
     """Which cells the signatures of a partition fall in, in pieces."""
-    hit = np.zeros(CELLS, dtype=np.uint32)
+    hit = np.zeros(CELLS, dtype=np.uint16)
     for batch in batches:
         hit[batch.column("sig").to_numpy(zero_copy_only=False) & (CELLS - 1)] = 1
     pieces = [p for p in range(CELLS // PIECE) if hit[p * PIECE : (p + 1) * PIECE].any()]
@@ -197,7 +202,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", size: int = 5, pe
     texts = docs.select(F.col(id_column).cast("long").alias("id"), "text")
     rows = stored(texts.mapInArrow(_profiles("id", size), "id long, n long, sig long, spread array<int>, piece int, counts binary"), "profiles")
     members = rows.where("piece is null").select("id", "n", "sig", "spread")
-    rarity = spark.sparkContext.broadcast(_rarity(_merged(rows.where("piece is not null").select("piece", "counts"))))
+    rarity = spark.sparkContext.broadcast(_merged(rows.where("piece is not null").select("piece", "counts"), _usual(members.agg(F.sum("n")).first()[0] or 0)))
 
     postings = texts.mapInArrow(_prefixes(size, percent, rarity), "key long, sig long, n int, place int")
     same = Window.partitionBy("key")
@@ -231,9 +236,17 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", size: int = 5, pe
         .join(held, ["a", "b"], "left_anti")
     )
     more = _verified(stored(rest, "pairs"), members, texts, size, percent)
-    groups = graph_components(links.union(more), "a", "b")
-
-    named = members.select("id", "n", "sig").join(groups.withColumnRenamed("node", "sig"), "sig", "left").withColumn("group", F.coalesce("group_id", "sig"))
+    of = lambda side: groups.select(F.col("node").alias(side), F.col("group_id").alias(f"g{side}"))
+    between = more.join(of("a"), "a", "left").join(of("b"), "b", "left").select(F.coalesce("ga", "a").alias("a"), F.coalesce("gb", "b").alias("b"))
+    merged = graph_components(between, "a", "b").select(F.col("node").alias("inner"), F.col("group_id").alias("outer"))
+
+    named = (
+        members.select("id", "n", "sig")
+        .join(groups.withColumnRenamed("node", "sig"), "sig", "left")
+        .withColumn("inner", F.coalesce("group_id", "sig"))
+        .join(merged, "inner", "left")
+        .withColumn("group", F.coalesce("outer", "inner"))
+    )
     lowest = named.where("n > 0").groupBy("group").agg(F.min("id").alias("lowest"))
     return named.join(lowest, "group", "left").select(
         F.col("id").alias(id_column),
@@ -271,7 +284,7 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, size: int,
     )
     bounded = stored(bounded, "bounded")
     asked = bounded.select(F.explode(F.array("a", "b")).alias("sig"))
-    wanted = texts.sparkSession.sparkContext.broadcast(_merged(asked.mapInArrow(_cells, "piece int, counts binary")) > 0)
+    wanted = texts.sparkSession.sparkContext.broadcast(_merged(asked.mapInArrow(_cells, "piece int, counts binary"), 0.5) > 0)
     sets = texts.mapInArrow(_wanted_sets(size, wanted), "sig long, n int, grams binary")
     sets = stored(sets.join(asked.distinct(), "sig", "left_semi").dropDuplicates(["sig"]), "sets")
     return (
