@@ -27,6 +27,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from wardbook.llm import wordscan as scan
 
 MOST_WORDS = 4_000_000
+TOGETHER = 200_000
 
 _LETTER = np.isin(np.arange(256), np.r_[65:91, 97:123])
 _STOP = np.isin(np.arange(256), [0x2C, 0x2E])
@@ -155,7 +156,9 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", ids: str = "ids
 
 
 def pieces(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of every piece of a byte-level vocabulary, one after the other, and where each id's begin and how long they are.
+    """Bytes of every piece of a byte-level vocabulary, one after the other, where each id's begin and how long they are.
+
+    One empty piece follows the last id, for ids outside the vocabulary.
 
     Such vocabularies write each byte as one character: printable Latin-1
     characters stand for themselves, the other bytes for characters from 256 on.
@@ -165,7 +168,7 @@ def pieces(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     names = {i: name for name, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-    raw = [b""] * (max(names) + 1)
+    raw = [b""] * (max(names) + 2)
     for i, name in names.items():
         raw[i] = bytes(byte_of[c] for c in name) if all(c in byte_of for c in name) else name.encode()
     length = np.fromiter(map(len, raw), np.int64, len(raw))
@@ -185,13 +188,17 @@ def decode_texts(rows: DataFrame, path: str, ids: str = "ids", text: str = "text
         for batch in batches:
             lists = batch.column(ids)
             lists = pa.array(lists.to_pylist(), lists.type) if lists.null_count else lists
-            values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            counts = np.diff(lists.offsets.to_numpy())
-            values = np.where((values < 0) | (values >= len(begin)), -1, values)
-            sizes = np.where(values < 0, 0, length[values])
-            joined = data[gather(begin[values], sizes)].tobytes()
-            ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-            texts = [joined[s:e].decode("utf-8", "replace") for s, e in zip(ends[:-1], ends[1:])]
+            values, bounds, texts = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy(), []
+            low = 0
+            while low < len(lists):
+                high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + TOGETHER, side="right")) - 1)
+                part = values[bounds[low] : bounds[high]]
+                part = np.where((part < 0) | (part >= len(begin) - 1), len(begin) - 1, part)
+                ends = np.cumsum(length[part])
+                joined = data[gather(begin[part], length[part])].tobytes()
+                cuts = np.concatenate([[0], ends])[bounds[low : high + 1] - bounds[low]].tolist()
+                texts += [joined[s:e].decode("utf-8", "replace") for s, e in zip(cuts[:-1], cuts[1:])]
+                low = high
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
 
     rows = rows.drop(text)
