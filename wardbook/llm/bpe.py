@@ -132,6 +132,21 @@ def word_table(path: str) -> WordTable:
     return WordTable(path)
 
 
+def _encoder(path: str, ids: str):
+    """Replaces ``__text``, a batch's last column, by ids; gives batches of a few megabytes."""
+
+    def run(batches):
+        table = word_table(path)
+        for batch in batches:
+            for low, data, offsets in scan.slices(batch.column("__text")):
+                values, counts = table.encode(data, offsets)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(values))
+                part = batch.slice(low, len(counts))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=[*batch.schema.names[:-1], ids])
+
+    return run
+
+
 def encode_texts(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the column ``text`` replaced by the array ``ids``.
 
@@ -140,19 +155,8 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", ids: str = "ids
     have no ids. All other columns stay.
     """
     kept = [c for c in docs.columns if c != text]
-
-    def run(batches):
-        table = word_table(path)
-        for batch in batches:
-            parts = [table.encode(data, offsets) for _, data, offsets in scan.slices(batch.column("__text"))]
-            counts = np.concatenate([n for _, n in parts]) if parts else np.zeros(0, np.int64)
-            values = np.concatenate([x for x, _ in parts]) if parts else np.zeros(0, np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(values))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], names=[*kept, ids])
-
-    chosen = docs.select(*kept, F.col(text).alias("__text"))
     schema = StructType([*docs.select(*kept).schema.fields, StructField(ids, ArrayType(IntegerType()))])
-    return chosen.mapInArrow(run, schema)
+    return docs.select(*kept, F.col(text).alias("__text")).mapInArrow(_encoder(path, ids), schema)
 
 
 def pieces(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,13 +179,8 @@ def pieces(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(raw), np.uint8), np.cumsum(length) - length, length
 
 
-def decode_texts(rows: DataFrame, path: str, ids: str = "ids", text: str = "text") -> DataFrame:
-    """``rows`` with the column ``text`` added or replaced, made from the array ``ids`` by joining every id with its piece.
-
-    Special tokens give their own text, ids outside the vocabulary nothing, and
-    bytes that are no valid UTF-8 the replacement character. Null ids give an
-    empty text.
-    """
+def _decoder(path: str, ids: str, text: str):
+    """Adds the text of each row's ids to its batch."""
 
     def run(batches):
         data, begin, length = pieces(path)
@@ -201,8 +200,25 @@ def decode_texts(rows: DataFrame, path: str, ids: str = "ids", text: str = "text
                 low = high
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
 
+    return run
+
+
+def decode_texts(rows: DataFrame, path: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """``rows`` with the column ``text`` added or replaced, made from the array ``ids`` by joining every id with its piece.
+
+    Special tokens give their own text, ids outside the vocabulary nothing, and
+    bytes that are no valid UTF-8 the replacement character. Null ids give an
+    empty text.
+    """
     rows = rows.drop(text)
-    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField(text, StringType())]))
+    return rows.mapInArrow(_decoder(path, ids, text), StructType([*rows.schema.fields, StructField(text, StringType())]))
+
+
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """(doc_id, ids, text) with each text encoded and decoded again, both in one task."""
+    encode, decode = _encoder(path, "ids"), _decoder(path, "ids", "text")
+    schema = StructType([docs.schema["doc_id"], StructField("ids", ArrayType(IntegerType())), StructField("text", StringType())])
+    return docs.select("doc_id", F.col("text").alias("__text")).mapInArrow(lambda batches: decode(encode(batches)), schema)
 
 
 def ids_digest(ids: Column) -> Column:

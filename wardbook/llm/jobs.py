@@ -62,9 +62,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every text's byte-level token ids and of the text decoded from them."""
-    path = _tokenizer("byte_bpe_50k.json")
-    decoded = bpe.decode_texts(bpe.encode_texts(_documents(spark, folder).select("doc_id", "text"), path), path)
-    return decoded.select(
+    return bpe.round_trip(_documents(spark, folder), _tokenizer("byte_bpe_50k.json")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         bpe.ids_digest(F.col("ids")).alias("ids_sha256"),
