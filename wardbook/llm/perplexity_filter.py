@@ -86,7 +86,7 @@ def train(trusted: DataFrame) -> tuple[np.ndarray, float]:
         orders.append(orders[-1].select(suffix.alias("gram")).groupBy("gram").agg(F.count("*").alias("n")))
 
     size = 1 << BITS
-    dense = np.full(size, 1 / size)
+    dense = np.full(size, 1 / size, np.float32)
     lower = counts.sparkSession.createDataFrame([(g, 1 / size) for g in range(size)], "gram long, below double")
     for k, table in enumerate(reversed(orders), start=1):
         d = _discounts(table)
@@ -103,14 +103,17 @@ def train(trusted: DataFrame) -> tuple[np.ndarray, float]:
         known = stored(known, "order")
         lower = known.select("gram", "below")
         spread = contexts.select("context", (F.col("freed") / F.col("total")).alias("left")).toPandas()
-        left = np.ones(1 << (BITS * (k - 1)))
+        left = np.ones(1 << (BITS * (k - 1)), np.float32)
         left[spread["context"].to_numpy(np.int64)] = spread["left"]
-        below = np.tile(dense, size) if k > 1 else dense
-        dense = np.repeat(left, size) * below
+        if k > 1:
+            dense = (left.reshape(size, -1, 1) * dense.reshape(1, -1, size)).ravel()
+        else:
+            dense = left[0] * dense
         seen = lower.toPandas()
         dense[seen["gram"].to_numpy(np.int64)] = seen["below"]
     usual = known.agg(F.sum(F.col("n") * F.log("below")) / F.sum("n")).first()[0]
-    return np.log(np.maximum(dense, 1e-12)).astype(np.float32), usual if usual is not None else -np.log(size)
+    np.log(np.maximum(dense, 1e-12, out=dense), out=dense)
+    return dense, usual if usual is not None else -np.log(size)
 
 
 def perplexities(docs: DataFrame, model: np.ndarray, usual: float = 0.0, steady: int = 0) -> DataFrame:

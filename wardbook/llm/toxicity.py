@@ -111,14 +111,14 @@ def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float
 def build_index(docs: DataFrame, labels: DataFrame, examples: int = 3000, terms: int = 512, k: int = 25) -> Index:
     """Learns from at most ``examples`` texts of each label and at most ``terms`` terms that tell the labels apart.
 
-    Examples are chosen by a hash of their id. Terms need a difference in use
-    of four standard errors.
+    Examples are chosen by a hash of their id. Terms must be twice as
+    common with one label as with the other, by at least four standard errors.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.withColumn("rank", rank).where(F.col("rank") <= examples).select("doc_id", "toxic")
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     usual = min(max(totals.get(1, 0) / max(1, sum(totals.values())), 1e-3), 1 - 1e-3)
@@ -126,8 +126,9 @@ def build_index(docs: DataFrame, labels: DataFrame, examples: int = 3000, terms:
     used = sample.mapInArrow(_all_terms, "toxic int, term long").groupBy("term").agg(F.sum("toxic").alias("a"), F.count("*").alias("n"))
     p = F.col("n") / max(1, toxic + clean)
     error = F.sqrt(p * (1 - p) * (1 / max(1, toxic) + 1 / max(1, clean)))
-    z = F.abs(F.col("a") / max(1, toxic) - (F.col("n") - F.col("a")) / max(1, clean)) / F.greatest(error, F.lit(1e-12))
-    told = used.where("n > 1").withColumn("z", z).where("z > 4").orderBy(F.desc("z"), "term").limit(terms).collect()
+    one, other = F.col("a") / max(1, toxic), (F.col("n") - F.col("a")) / max(1, clean)
+    z = F.abs(one - other) / F.greatest(error, F.lit(1e-12))
+    told = used.where("n > 1").where(F.greatest(one, other) >= 2 * F.least(one, other)).withColumn("z", z).where("z > 4").orderBy(F.desc("z"), "term").limit(terms).collect()
     vocabulary = np.sort(np.array([r.term for r in told], np.int64))
 
     def texts_with(batches):
