@@ -140,11 +140,12 @@ def perplexities(docs: DataFrame, model: np.ndarray, usual: float = 0.0, steady:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").mapInArrow(run, "doc_id long, lang string, perplexity double")
 
 
-def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.998, steady: int = 200) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.998, slack: float = 1.05, steady: int = 200) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, kept), one row per text.
 
     Trusted texts are those that ``labels`` gives quality 1. A language's
-    threshold is the ``quantile`` of its trusted texts' perplexities; a
+    threshold is the ``quantile`` of its trusted texts' perplexities times
+    ``slack``, which spares the oddest trusted texts; a
     language without trusted texts, or a missing one, takes the highest
     threshold of all. Texts without a perplexity are kept, as is everything
     when no text is trusted.
@@ -153,7 +154,7 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.998, steady: i
     model, usual = train(docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi"))
     scored = stored(perplexities(docs, model, usual, steady), "perplexity")
     lines = (
-        scored.join(ids, "doc_id", "left_semi").where("lang is not null and perplexity is not null").groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"))
+        scored.join(ids, "doc_id", "left_semi").where("lang is not null and perplexity is not null").groupBy("lang").agg((slack * F.percentile_approx("perplexity", quantile, 10_000)).alias("threshold"))
     )
     top = lines.agg(F.max("threshold")).first()[0]
     return (
