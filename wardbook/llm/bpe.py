@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from wardbook.llm import wordscan as scan
 
-MOST_WORDS = 4_000_000
+MOST_WORDS = 1_000_000
 TOGETHER = 200_000
 
 _LETTER = np.isin(np.arange(256), np.r_[65:91, 97:123])

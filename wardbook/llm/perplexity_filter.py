@@ -54,16 +54,16 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _count(batches):
-    total = np.zeros(1 << (BITS * ORDER), np.int64)
+    total = np.zeros(1 << (BITS * ORDER), np.uint32)
     for batch in batches:
         for _, data, offsets in scan.slices(batch.column("text")):
             if len(data):
                 keys, n = np.unique(_ngrams(data, offsets), return_counts=True)
-                total[keys] += n
+                total[keys] += n.astype(np.uint32)
     keys = np.flatnonzero(total)
     for low in range(0, len(keys), 100_000):
         part = keys[low : low + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], names=["gram", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part].astype(np.int64))], names=["gram", "n"])
 
 
 def _discounts(counts: DataFrame) -> list[float]:
