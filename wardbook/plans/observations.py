@@ -407,7 +407,7 @@ def _obs_in_last_visits(m: Model, obs: DataFrame, n_visits: int | None) -> DataF
 def latest_obs_per_patient(
     m: Model, concepts: Sequence[str], scope: str = "latest", n_visits: int | None = None
 ) -> DataFrame:
-    """Latest, initial or all values per patient and listed concept, optionally from the last visits."""
+    """Latest, initial or all values per patient and listed concept, by time and then obs_id, optionally from the last visits."""
     wanted = lookup_concepts(m.concept, concepts, "concept").select("concept_id", "concept")
     o = _obs_in_last_visits(m, m.obs.where(live()).join(wanted, "concept_id"), n_visits)
     cols = ["obs_id", "obs_datetime", "value_numeric", "value_coded", "value_text", "value_datetime"]
@@ -416,7 +416,7 @@ def latest_obs_per_patient(
     agg = F.max if scope == "latest" else F.min
     return (
         o.groupBy("person_id", "concept")
-        .agg(agg(F.struct(*cols)).alias("o"))
+        .agg(agg(F.struct("obs_datetime", *(c for c in cols if c != "obs_datetime"))).alias("o"))
         .select("person_id", "concept", *[F.col(f"o.{c}").alias(c) for c in cols])
     )
 
