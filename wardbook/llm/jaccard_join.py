@@ -11,8 +11,11 @@ similarity of at least a threshold. The join never compares all pairs:
   so only prefixes are shuffled. Length, position and suffix bounds drop most
   candidates before any set is read;
 * links are needed only until the groups are known. First each text is held
-  against a few texts that share the most prefix n-grams with it; then every
-  remaining candidate pair between different groups is verified, each once.
+  against two texts of like length that share many prefix n-grams with it: the
+  one with the fewest rarer n-grams, which in a group of near copies is the one
+  nearest to all, and the next smaller one. This joins large groups by about as
+  many pairs as texts. Then every remaining candidate pair between different
+  groups is verified, each once.
 
 The groups are exact: no bucket is capped and no pair is sampled.
 """
@@ -206,14 +209,22 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", size: int = 5, pe
 
     postings = texts.mapInArrow(_prefixes(size, percent, rarity), "key long, sig long, n int, place int")
     same = Window.partitionBy("key")
-    shared = postings.withColumns({"hub": F.min("sig").over(same), "last": F.max("sig").over(same)}).where("hub <> last").drop("last")
+    text = F.struct("sig", "n")
+    shared = (
+        postings.withColumn("smaller", F.lag(text).over(same.orderBy("n", "sig")))
+        .withColumns({"hub": F.min_by(text, F.struct("place", "sig")).over(same), "first": F.min("sig").over(same), "last": F.max("sig").over(same)})
+        .where("first <> last")
+        .drop("first", "last")
+    )
     shared = stored(shared, "postings")
 
     near = (
-        shared.where("sig <> hub")
-        .groupBy(F.col("sig").alias("a"), F.col("hub").alias("b"))
+        shared.select(F.col("sig").alias("a"), "n", F.posexplode(F.array("hub", "smaller")).alias("kind", "other"))
+        .where(F.col("a") != F.col("other.sig"))
+        .where(100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n"))
+        .groupBy("a", "kind", F.col("other.sig").alias("b"))
         .agg(F.count("*").alias("common"))
-        .groupBy("a")
+        .groupBy("a", "kind")
         .agg(F.max_by("b", F.struct("common", "b")).alias("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
