@@ -67,10 +67,10 @@ ENTRIES = {
     "programStateTransitionReport": {"programName": "Diabetes"},
     "OrderFulfillmentReport": {"orderTypes": ["Lab Order"]},
     "PatientReport": {},
-    "obsCannedReport": {"enrolledProgram": "Diabetes", "conceptNames": ["Weight"], "programDurationOnly": "true"},
+    "obsCannedReport": {"enrolledProgram": "Diabetes", "conceptNames": ["Weight"], "showObsOnlyForProgramDuration": "true"},
     "DrugOrder": {},
     "programs": {"programNamesToFilter": ["Diabetes"], "showAllStates": True},
-    "labOrders": {"showOnlyReferredOutTests": True},
+    "labOrders": {"showReferredOutTests": True},
     "forms": {"formNamesToFilter": ["Vitals"]},
     "formBuilder": {"formNamesToFilter": ["Eye examination form"]},
     "obsTemplate": {"templateName": "Referral Form"},

@@ -93,11 +93,22 @@ def completed_years(birth: Column, at: Column) -> Column:
     return F.floor((ymd(at) - ymd(birth)) / 10000).cast("int")
 
 
+def completed_months(birth: Column, at: Column) -> Column:
+    """Whole months from ``birth`` to ``at``; from 31 January to 28 February none is complete."""
+    months = 12 * (F.year(at) - F.year(birth)) + F.month(at) - F.month(birth)
+    return (months - (F.dayofmonth(at) < F.dayofmonth(birth)).cast("int")).cast("int")
+
+
 def shortest_decimal(col: Column) -> Column:
-    """A double in its shortest decimal form: ``72.0`` as ``72``, ``36.6`` as ``36.6``."""
+    """A double in its shortest decimal form, without an exponent: ``72.0`` as ``72``, ``5.0E-4`` as ``0.0005``.
+
+    Values that need more than 18 decimals or 20 digits before them keep the exponent.
+    """
+    text = col.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
     return F.when(col.isNull(), None).when(
         (col == F.floor(col)) & (F.abs(col) < 1e15), col.cast("bigint").cast("string")
-    ).otherwise(col.cast("string"))
+    ).when(text.contains("E") & (plain.try_cast("double") == col), plain).otherwise(text)
 
 
 def ts_text(col: Column) -> Column:

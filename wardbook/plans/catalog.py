@@ -69,7 +69,7 @@ def _programs(m: Model, start, end, c: Mapping) -> DataFrame:
 
 
 def _lab_orders(m: Model, start, end, c: Mapping) -> DataFrame:
-    return lab.lab_order_results(m, start, end, referred_only=_as_bool(c.get("showOnlyReferredOutTests", False)))
+    return lab.lab_order_results(m, start, end, referred_only=_as_bool(c.get("showReferredOutTests", False)))
 
 
 # Report types of the catalog and the functions that compute them.
@@ -97,7 +97,7 @@ REPORT_TYPES: dict[str, Callable[[Model, Any, Any, Mapping], DataFrame]] = {
     "OrderFulfillmentReport": lambda m, s, e, c: orders.order_fulfillment(m, s, e, c.get("orderTypes", ())),
     "PatientReport": lambda m, s, e, c: patients.registered_patients(m, s, e),
     "obsCannedReport": lambda m, s, e, c: programs.enrolled_latest_values(
-        m, c.get("enrolledProgram", ""), c.get("conceptNames", ()), within_enrolment=_as_bool(c.get("programDurationOnly", False))
+        m, c.get("enrolledProgram", ""), c.get("conceptNames", ()), within_enrolment=_as_bool(c.get("showObsOnlyForProgramDuration", False))
     ),
     "DrugOrder": lambda m, s, e, c: orders.drug_order_list(m, s, e),
     "programs": _programs,
@@ -222,7 +222,7 @@ def export_report(df: DataFrame, folder: str, fmt: str = "parquet", version: str
     folder however often the export is repeated. Returns that folder.
     """
     out = _as_text(df) if fmt == "csv" else df
-    return write_once(out, f"{folder}/format={fmt}", version or content_hash(out), fmt=fmt)
+    return write_once(out, f"{folder}/format={fmt}", version or content_hash(_as_text(df)), fmt=fmt)
 
 
 LAB_PIVOT_SQL = """

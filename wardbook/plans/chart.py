@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import DateLike, in_period, live, norm, shortest_decimal, ts_text
+from wardbook.functions.columns import DateLike, completed_months, in_period, live, norm, shortest_decimal, ts_text
 from wardbook.operators import obs_tree
 from wardbook.operators.concepts import concept_dimension, full_names, lookup_concepts
 from wardbook.operators.order_log import drug_orders
@@ -78,7 +78,7 @@ def growth_percentiles(
         "person_id", F.upper("gender").alias("gender"), "birthdate"
     )
     day = F.to_date("obs_datetime")
-    months = F.floor(F.months_between(day, F.col("birthdate"))).cast("int")
+    months = completed_months(F.col("birthdate"), day)
     days = F.datediff(day, F.col("birthdate"))
     aged = (
         obs.select("obs_id", "person_id", "obs_datetime", F.col("value_numeric").alias("weight"))
@@ -397,7 +397,8 @@ ck AS (SELECT DISTINCT concept_id FROM concept, unnest(names) AS t(u) WHERE NOT
 w AS (SELECT DISTINCT o.obs_id, o.person_id, o.obs_datetime, o.value_numeric AS weight FROM obs o
       WHERE NOT o.voided AND o.value_numeric IS NOT NULL AND o.concept_id IN (SELECT concept_id FROM ck)),
 a AS (SELECT w.*, upper(p.gender) AS gender, p.birthdate,
-             CAST(floor(datesub('month', p.birthdate, CAST(w.obs_datetime AS DATE))) AS INTEGER) AS months,
+             CAST(12 * (year(w.obs_datetime) - year(p.birthdate)) + month(w.obs_datetime) - month(p.birthdate)
+                  - CASE WHEN day(w.obs_datetime) < day(p.birthdate) THEN 1 ELSE 0 END AS INTEGER) AS months,
              date_diff('day', p.birthdate, CAST(w.obs_datetime AS DATE)) AS days
       FROM w JOIN person p ON p.person_id = w.person_id AND NOT p.voided AND p.birthdate IS NOT NULL)
 SELECT a.person_id, a.obs_id, a.obs_datetime, a.gender,

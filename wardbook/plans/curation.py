@@ -38,7 +38,8 @@ def check_schema(spark: SparkSession, location: str, table: str) -> None:
 
 def source_scope(spark: SparkSession, location: str) -> str:
     """Curated folder for one source location, so different sources never mix."""
-    tag = hashlib.sha1(os.path.abspath(location).encode()).hexdigest()[:12]
+    place = location if "://" in location else os.path.abspath(location)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{curated_root(spark)}/source={tag}"
 
 
@@ -113,7 +114,9 @@ def quarantine_invalid_obs(spark: SparkSession, location: str, dest: str | None
     """
     dest = dest or source_scope(spark, location)
     m = Model(spark, location)
-    version = content_hash(m.obs)
+    # The reasons also depend on encounters and concepts, which may arrive after the obs.
+    inputs = (m.obs, m.encounter.select("encounter_id", "patient_id"), m.concept.select("concept_id", "datatype"))
+    version = "-".join(content_hash(t) for t in inputs)
     checked = validate_obs(m)
     write_once(checked.where(F.col("reason").isNull()).drop("reason"), f"{dest}/obs_valid", version)
     quarantined = write_once(checked.where(F.col("reason").isNotNull()), f"{dest}/obs_quarantine", version)

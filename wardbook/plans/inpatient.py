@@ -21,6 +21,7 @@ from wardbook.functions.columns import (
 )
 from wardbook.operators.combine import side_by_side
 from wardbook.operators.concepts import concept_dimension, lookup_concepts, role_lookup
+from wardbook.plans.orders import merge_intervals
 from wardbook.sources.model import Model
 
 
@@ -361,6 +362,20 @@ def _overlap_by_month(intervals: DataFrame, lo: Column, hi: Column, first: str,
     )
 
 
+def _lost_periods(m: Model, *keys: str) -> DataFrame:
+    """Half-open [lo, hi) periods in which a bed is tagged ``Lost``; overlapping tags of one bed are one period."""
+    tags = m.bed.select(*keys, F.explode("tags").alias("t")).where(F.col("t.tag") == "Lost").select(
+        *keys,
+        F.to_date("t.date_created").alias("start_date"),
+        F.date_sub(F.to_date("t.date_stopped"), 1).alias("end_date"),
+    )
+    return merge_intervals(tags, keys, tie="end_date").select(
+        *keys,
+        F.col("island_start").alias("lo"),
+        F.coalesce(F.date_add("island_end", 1), date_lit("9999-12-31")).alias("hi"),
+    )
+
+
 def bed_occupancy_series(
     m: Model,
     first_month: DateLike,
@@ -393,15 +408,8 @@ def bed_occupancy_series(
         .groupBy("month")
         .agg(F.sum("days").alias("occupied_days"))
     )
-    lost_tags = m.bed.select(F.explode("tags").alias("t")).where(F.col("t.tag") == "Lost")
     lost = (
-        _overlap_by_month(
-            lost_tags,
-            F.to_date("t.date_created"),
-            F.coalesce(F.to_date("t.date_stopped"), date_lit("9999-12-31")),
-            first,
-            last_excl,
-        )
+        _overlap_by_month(_lost_periods(m, "bed_id"), F.col("lo"), F.col("hi"), first, last_excl)
         .groupBy("month")
         .agg(F.sum("days").alias("lost_days"))
     )
@@ -433,9 +441,9 @@ WITH days AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '{first}', D
 v AS (SELECT CAST(date_started AS DATE) AS a, CAST(coalesce(date_stopped, TIMESTAMP '{as_of}') AS DATE) AS b
       FROM visit WHERE NOT voided AND lower(trim(visit_type)) = 'hospital'),
 occ AS (SELECT d, (SELECT count(*) FROM v WHERE v.a <= d AND d < v.b) AS n FROM days),
-lost AS (SELECT CAST(t.tag.date_created AS DATE) AS a, CAST(t.tag.date_stopped AS DATE) AS b
-         FROM (SELECT unnest(tags) AS tag FROM bed) t WHERE t.tag.tag = 'Lost'),
-cap AS (SELECT d, (SELECT count(*) FROM bed) - (SELECT count(*) FROM lost WHERE lost.a <= d AND (lost.b IS NULL OR d < lost.b)) AS c
+lost AS (SELECT bed_id, CAST(t.tag.date_created AS DATE) AS a, CAST(t.tag.date_stopped AS DATE) AS b
+         FROM (SELECT bed_id, unnest(tags) AS tag FROM bed) t WHERE t.tag.tag = 'Lost'),
+cap AS (SELECT d, (SELECT count(*) FROM bed) - (SELECT count(DISTINCT bed_id) FROM lost WHERE lost.a <= d AND (lost.b IS NULL OR d < lost.b)) AS c
         FROM days)
 SELECT CAST(date_trunc('month', occ.d) AS DATE) AS month, sum(n) AS occupied_days, sum(c) AS capacity_days,
        CASE WHEN sum(c) <> 0 THEN 100.0 * sum(n) / sum(c) END AS occupancy_pct
@@ -566,12 +574,7 @@ def ward_occupancy(
         stays, F.to_date("date_started"), F.to_date(F.coalesce(F.col("date_stopped"), ts_lit(iso(as_of)))), "occupied_days"
     )
     beds = by_ward(m.bed, date_lit(first), date_lit(last_excl), "bed_days")
-    lost = by_ward(
-        m.bed.select("ward", F.explode("tags").alias("t")).where(F.col("t.tag") == "Lost"),
-        F.to_date("t.date_created"),
-        F.coalesce(F.to_date("t.date_stopped"), date_lit("9999-12-31")),
-        "lost_days",
-    )
+    lost = by_ward(_lost_periods(m, "bed_id", "ward"), F.col("lo"), F.col("hi"), "lost_days")
     return (
         beds.join(occupied, ["ward", "month"], "left")
         .join(lost, ["ward", "month"], "left")
@@ -592,15 +595,15 @@ WARD_OCCUPANCY_SQL = """
 WITH days AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '{first}', DATE '{last_excl}' - INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(d)),
 s AS (SELECT b.ward, CAST(s.date_started AS DATE) AS a, CAST(coalesce(s.date_stopped, TIMESTAMP '{as_of}') AS DATE) AS z
       FROM bed_stay s JOIN bed b ON b.bed_id = s.bed_id WHERE NOT s.voided),
-lost AS (SELECT ward, CAST(t.tag.date_created AS DATE) AS a, CAST(t.tag.date_stopped AS DATE) AS z
-         FROM (SELECT ward, unnest(tags) AS tag FROM bed) t WHERE t.tag.tag = 'Lost'),
+lost AS (SELECT bed_id, ward, CAST(t.tag.date_created AS DATE) AS a, CAST(t.tag.date_stopped AS DATE) AS z
+         FROM (SELECT bed_id, ward, unnest(tags) AS tag FROM bed) t WHERE t.tag.tag = 'Lost'),
 wards AS (SELECT ward, count(*) AS beds FROM bed GROUP BY ward),
 grid AS (SELECT w.ward, w.beds, days.d FROM wards w, days)
 SELECT g.ward, CAST(date_trunc('month', g.d) AS DATE) AS month,
   sum((SELECT count(*) FROM s WHERE s.ward = g.ward AND s.a <= g.d AND g.d < s.z)) AS occupied_days,
-  sum(g.beds - (SELECT count(*) FROM lost l WHERE l.ward = g.ward AND l.a <= g.d AND (l.z IS NULL OR g.d < l.z))) AS capacity_days,
-  CASE WHEN sum(g.beds - (SELECT count(*) FROM lost l WHERE l.ward = g.ward AND l.a <= g.d AND (l.z IS NULL OR g.d < l.z))) <> 0
+  sum(g.beds - (SELECT count(DISTINCT l.bed_id) FROM lost l WHERE l.ward = g.ward AND l.a <= g.d AND (l.z IS NULL OR g.d < l.z))) AS capacity_days,
+  CASE WHEN sum(g.beds - (SELECT count(DISTINCT l.bed_id) FROM lost l WHERE l.ward = g.ward AND l.a <= g.d AND (l.z IS NULL OR g.d < l.z))) <> 0
        THEN 100.0 * sum((SELECT count(*) FROM s WHERE s.ward = g.ward AND s.a <= g.d AND g.d < s.z))
-            / sum(g.beds - (SELECT count(*) FROM lost l WHERE l.ward = g.ward AND l.a <= g.d AND (l.z IS NULL OR g.d < l.z))) END AS occupancy_pct
+            / sum(g.beds - (SELECT count(DISTINCT l.bed_id) FROM lost l WHERE l.ward = g.ward AND l.a <= g.d AND (l.z IS NULL OR g.d < l.z))) END AS occupancy_pct
 FROM grid g GROUP BY 1, 2
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import DateLike, clean_identifier, first_live, in_period, live, norm
+from wardbook.functions.columns import DateLike, clean_identifier, in_period, live, norm
 from wardbook.operators.concepts import concept_dimension
 from wardbook.sources.model import Model
 
@@ -60,10 +60,13 @@ def patients_with_lab_results(m: Model, start: DateLike, end: DateLike, outcome:
     per_id = r.groupBy(clean_identifier(F.col("patient_identifier")).alias("patient_identifier")).agg(
         F.count_distinct("result_id").alias("results"), F.count_distinct("test_name").alias("tests")
     )
-    hosp = first_live(F.col("identifiers"), lambda i: i["identifier_type"] == "Hospital number")["identifier"]
+    numbers = F.filter(
+        "identifiers", lambda i: ~F.coalesce(i["voided"], F.lit(False)) & (i["identifier_type"] == "Hospital number")
+    )
     people = (
         m.person.where(live())
-        .select("person_id", clean_identifier(hosp).alias("patient_identifier"))
+        .select("person_id", F.explode(numbers).alias("i"))
+        .select("person_id", clean_identifier(F.col("i.identifier")).alias("patient_identifier"))
         .where(F.col("patient_identifier").isNotNull())
         .groupBy("patient_identifier")
         .agg(F.min("person_id").alias("person_id"))
@@ -77,9 +80,9 @@ PATIENTS_WITH_LAB_RESULTS_SQL = """
 WITH r AS (SELECT upper(trim(patient_identifier)) AS pid, result_id, test_name FROM lab_result
            WHERE last_updated >= TIMESTAMP '{start}' AND last_updated < TIMESTAMP '{end}' + INTERVAL 1 DAY
              AND abnormal = true),
-p AS (SELECT upper(trim(list_filter(identifiers, lambda i: i.identifier_type = 'Hospital number' AND NOT coalesce(i.voided, false))[1].identifier)) AS pid,
-             min(person_id) AS person_id
-      FROM person WHERE NOT voided GROUP BY 1)
+p AS (SELECT upper(trim(i.identifier)) AS pid, min(person_id) AS person_id
+      FROM (SELECT person_id, unnest(identifiers) AS i FROM person WHERE NOT voided)
+      WHERE i.identifier_type = 'Hospital number' AND NOT coalesce(i.voided, false) GROUP BY 1)
 SELECT r.pid AS patient_identifier, p.person_id, count(DISTINCT r.result_id) AS results, count(DISTINCT r.test_name) AS tests
 FROM r LEFT JOIN p ON p.pid = r.pid GROUP BY r.pid, p.person_id
 """

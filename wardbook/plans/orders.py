@@ -429,13 +429,18 @@ def treatment_chart(
     )
     chart_days = status.select("visit_id", "day").distinct()
     visit_drugs = orders.select("visit_id", "drug").distinct()
+    cells = chart_days.join(visit_drugs, "visit_id").alias("c")
+    same_cell = (
+        (F.col("c.visit_id") == F.col("s.visit_id"))
+        & (F.col("c.day") == F.col("s.day"))
+        & F.col("c.drug").eqNullSafe(F.col("s.drug"))  # orders without a drug name are one line
+    )
     return (
-        chart_days.join(visit_drugs, "visit_id")
-        .join(status, ["visit_id", "day", "drug"], "left")
+        cells.join(status.alias("s"), same_cell, "left")
         .select(
-            "visit_id",
-            "day",
-            "drug",
+            "c.visit_id",
+            "c.day",
+            "c.drug",
             F.when(F.col("all_stopped").isNull(), F.lit("inactive"))
             .when(F.col("all_stopped"), F.lit("stopped"))
             .otherwise(F.lit("active"))
@@ -625,7 +630,7 @@ vd AS (SELECT DISTINCT visit_id, drug FROM od)
 SELECT cd.visit_id, cd.day, vd.drug,
   CASE WHEN st.all_st IS NULL THEN 'inactive' WHEN st.all_st THEN 'stopped' ELSE 'active' END AS status
 FROM (SELECT DISTINCT visit_id, day FROM st) cd JOIN vd ON vd.visit_id = cd.visit_id
-LEFT JOIN st ON st.visit_id = cd.visit_id AND st.day = cd.day AND st.drug = vd.drug"""
+LEFT JOIN st ON st.visit_id = cd.visit_id AND st.day = cd.day AND st.drug IS NOT DISTINCT FROM vd.drug"""
 )
 
 FLATTEN_VISIT_ORDERS_SQL = """

@@ -98,6 +98,8 @@ def stay_features(m: Model, stays: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prior_stays"),
         F.lag("date_stopped").over(w).alias("prev_stop"),
     )
+    # A stay begun earlier can end later than this one; its stop is then not yet known.
+    history = history.withColumn("prev_stop", F.when(F.col("prev_stop") <= F.col("date_stopped"), F.col("prev_stop")))
     w365 = (
         Window.partitionBy("patient_id")
         .orderBy(F.unix_date(F.to_date("date_started")))
