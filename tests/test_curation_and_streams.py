@@ -113,3 +113,20 @@ def test_encounter_stream_counts_late_files_once(spark, sf001, tmp_path):
     full = feeds.stream_inpatient_movements(spark, str(src), scope)
     assert_same(full, duck(sf001), feeds.STREAM_INPATIENT_MOVEMENTS_SQL)
     assert sum(partial.values()) <= sum(r.admissions for r in full.collect())
+
+
+def test_obs_stream_takes_parts_in_any_order(spark, sf001, tmp_path):
+    """Parts of a folder ``obs.parquet`` come newest first, partly after a restart, and none is lost."""
+    obs = read_table(spark, sf001, "obs")
+    cuts = ["0001-01-01", "2022-07-01", "2023-07-01", "2024-04-01", "9999-01-01"]
+    folder, scope = tmp_path / "feed" / "obs.parquet", str(tmp_path / "scope")
+    os.makedirs(folder)
+    for i, (low, high) in reversed(list(enumerate(zip(cuts, cuts[1:])))):
+        part = obs.where((F.col("date_created") >= low) & (F.col("date_created") < high))
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        for f in os.listdir(tmp_path / f"part{i}"):
+            if f.endswith(".parquet"):
+                os.rename(tmp_path / f"part{i}" / f, folder / f"{9 - i}-{f}")
+        if i in (2, 0):
+            got = feeds.stream_obs_daily_counts(spark, str(tmp_path / "feed"), scope)
+    assert_same(got, duck(sf001), feeds.STREAM_OBS_DAILY_COUNTS_SQL)

@@ -29,7 +29,7 @@ def _types(schema: StructType) -> dict[str, str]:
 
 def check_schema(spark: SparkSession, location: str, table: str) -> None:
     """Fail when a stored column's type differs from the declared one (or a column is missing)."""
-    stored = _types(spark.read.parquet(table_path(location, table)).schema)
+    stored = _types(spark.read.parquet(table_path(spark, location, table)).schema)
     declared = _types(schema_of(table))
     bad = {c: (t, stored.get(c)) for c, t in declared.items() if stored.get(c) != t}
     if bad:

@@ -97,12 +97,15 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
-def table_path(location: str, table: str) -> str:
-    """Where an extract lives: ``<location>/<table>.parquet`` or ``<location>/<table>``."""
-    single = os.path.join(location, f"{table}.parquet")
-    if location.startswith(("s3", "gs", "abfs", "hdfs")) or os.path.exists(single):
-        return single
-    return os.path.join(location, table)
+def table_path(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> str:
+    """Where an extract lives: ``<location>/<table>.parquet``, a file or a folder of parts, or the folder ``<location>/<table>``.
+
+    Spark's own file systems are asked, so any store that Spark can read works.
+    """
+    named = os.path.join(location, f"{table}.{fmt}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(named)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return named if found else os.path.join(location, table)
 
 
 def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -114,10 +117,7 @@ def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     declare are ignored and missing ones read as null.
     """
     reader = spark.read.schema(schema_of(table))
-    if fmt == "json":
-        single = os.path.join(location, f"{table}.json")
-        return reader.json(single if os.path.exists(single) else os.path.join(location, table))
-    return reader.parquet(table_path(location, table))
+    return reader.format(fmt).load(table_path(spark, location, table, fmt))
 
 
 @dataclass

@@ -1,50 +1,46 @@
 """Streaming jobs over the obs and encounter feeds (Structured Streaming).
 
 Each feed is read with the declared schema as a file stream, so new extract
-files in the folder are picked up as they land. Counts are kept in the
-stream's state and every micro-batch writes the whole (small) result table
-as a new write-once version named by its batch id. The checkpoint folder
+files in the folder are picked up as they land, in any order. Counts are kept
+in the stream's state and every micro-batch writes the whole (small) result
+table as a new write-once version named by its batch id. The checkpoint folder
 records which files each batch took, so a restarted stream resumes where it
 stopped; replaying a batch finds its version already written.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.columns import norm
 from wardbook.plans.curation import source_scope
 from wardbook.sources.curated import finished_attempt, write_once
-from wardbook.sources.model import schema_of
+from wardbook.sources.model import schema_of, table_path
 
 
-def feed(spark: SparkSession, location: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's extract files read as a stream, ``files_per_batch`` files per micro-batch."""
-    single = os.path.join(location, f"{table}.parquet")
-    # A brace pattern lets the file source take a single-file extract as well as a folder of parts.
-    path = f"{location}/{{{table}.parquet}}" if os.path.isfile(single) else os.path.join(location, table)
-    return (
-        spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    )
+def feed(spark: SparkSession, location: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+    """A table's extract files read as a stream, at most ``files_per_batch`` files per micro-batch.
+
+    The path is the one the batch reader uses, a single file or a folder of parts.
+    """
+    folder, name = table_path(spark, location, table).rsplit("/", 1)
+    # A brace pattern lets the file source take a single file as well as a folder.
+    return spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}}}")
 
 
-def obs_daily_counts(stream: DataFrame, dedupe_delay: str = "30 days") -> DataFrame:
-    """Distinct live obs per (obs_date, concept_id), late rows counted in their own date.
+def obs_daily_counts(stream: DataFrame) -> DataFrame:
+    """Distinct live obs per (obs_date, concept_id), equal to the same count over the whole table.
 
-    The feed arrives in ``date_created`` order and a repeated row is an exact
-    copy (same ``date_created``), so copies are dropped within a watermark on
-    ``date_created``: the dedupe state stays bounded while the day counts,
-    kept for every date, take rows however late their ``obs_datetime`` is.
+    Rows may arrive in any order and however late. The ids counted so far stay
+    in the stream's state without a time limit, spread over the shuffle
+    partitions, so a repeated row is recognised whenever it comes.
     """
     return (
-        stream.where(~F.col("voided"))
-        .withColumn("arrived", F.col("date_created").cast("timestamp"))
-        .withWatermark("arrived", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["obs_id"])
-        .groupBy(F.to_date("obs_datetime").alias("obs_date"), "concept_id")
+        stream.where("not voided and obs_id is not null")
+        .select("obs_id", F.to_date("obs_datetime").alias("obs_date"), "concept_id")
+        .dropDuplicates()
+        .groupBy("obs_date", "concept_id")
         .agg(F.count(F.lit(1)).alias("n_obs"))
     )
 
@@ -66,7 +62,7 @@ def inpatient_movements(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_to_table(result: DataFrame, name: str, scope: str, timeout_s: int = 1800) -> str:
+def run_to_table(result: DataFrame, name: str, scope: str) -> str:
     """Run a streaming aggregate over everything available, keeping each batch's full result.
 
     Returns the folder of the newest written result.
@@ -83,12 +79,7 @@ def run_to_table(result: DataFrame, name: str, scope: str, timeout_s: int = 1800
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {name} did not finish in {timeout_s}s")
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()
     return latest_batch(result.sparkSession, out_dir)
 
 
@@ -107,7 +98,7 @@ def latest_batch(spark: SparkSession, out_dir: str) -> str:
 def stream_obs_daily_counts(spark: SparkSession, location: str, scope: str | None = None) -> DataFrame:
     """Per-day live obs counts by concept, kept current from the obs feed."""
     scope = scope or source_scope(spark, location)
-    done = run_to_table(obs_daily_counts(feed(spark, location, "obs")), "obs_daily_counts", scope)
+    done = run_to_table(obs_daily_counts(feed(spark, location, "obs")), "obs_counts_by_day", scope)
     return spark.read.parquet(done).select("obs_date", "concept_id", "n_obs")
 
 
