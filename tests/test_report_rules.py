@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from test_fixtures import frame
 from wardbook.functions.columns import completed_months, shortest_decimal
-from wardbook.plans import catalog, curation, inpatient, lab, orders
+from wardbook.plans import catalog, curation, inpatient, lab, orders, registers
 from wardbook.plans.readmission import stay_features
 from wardbook.sources.model import TABLES, Model
 
@@ -89,3 +89,39 @@ def test_quarantine_follows_late_encounters(spark, tmp_path):
     assert reasons() == ["unknown_encounter"]
     write("encounter", [{"encounter_id": 5, "patient_id": 1, "voided": False}])
     assert reasons() == []
+
+
+def test_treatment_view_shows_other_active_drugs(spark):
+    """Drugs of the newest visit, then those of older visits that still run; no tests or procedures."""
+    order = {"patient_id": 7, "order_type": "Drug Order", "order_action": "NEW", "voided": False}
+    drug = lambda k, name, day, end=None: dict(order, order_id=k, encounter_id=k, drug_order={"drug": name}, date_activated=day, date_stopped=end)
+    m = model(
+        spark,
+        visit=[{"visit_id": k, "patient_id": 7, "date_started": D(2024, k, 1), "voided": False} for k in (1, 2, 3)],
+        encounter=[{"encounter_id": k, "visit_id": min(k, 3), "patient_id": 7, "voided": False} for k in (1, 2, 3, 4)],
+        clinical_order=[
+            drug(1, "Ended", D(2024, 1, 1), D(2024, 1, 9)),
+            drug(2, "Runs on", D(2024, 2, 1)),
+            drug(3, "New", D(2024, 3, 1), D(2024, 3, 5)),
+            drug(4, "New", D(2024, 3, 6), D(2024, 3, 9)),
+            dict(order, order_id=5, encounter_id=2, order_type="Lab Order", date_activated=D(2024, 2, 1)),
+        ],
+    )
+    got = {(r.section, r.visit_id, r["item"], r.orders) for r in orders.treatment_sections(m, "2024-06-01", n_visits=1).collect()}
+    assert got == {("visit", 3, "New", 2), ("other", None, "Runs on", 1)}
+
+
+def test_eye_diseases_count_under_any_question(spark):
+    name = lambda text: [{"name": text, "concept_name_type": "FULLY_SPECIFIED", "locale": "en", "locale_preferred": True, "voided": False}]
+    m = model(
+        spark,
+        concept=[
+            {"concept_id": 1, "names": name("Diseases of the Eye"), "set_members": [2]},
+            {"concept_id": 2, "names": name("Cataract")},
+            {"concept_id": 3, "names": name("Coded Diagnosis")},
+            {"concept_id": 4, "names": name("Malaria")},
+        ],
+        obs=[{"obs_id": k, "concept_id": 3, "value_coded": v, "obs_datetime": D(2024, 3, 2), "voided": False} for k, v in ((1, 2), (2, 4))],
+    )
+    got = [(r.block, r.purpose, r["count"]) for r in registers.eye_clinic_summary(m, "2024-03-01", "2024-03-31").collect()]
+    assert sorted(got) == [(2, "Total examined", 0), (5, "Cataract", 1)]

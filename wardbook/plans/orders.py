@@ -23,6 +23,7 @@ from wardbook.operators.concepts import (
     set_bridge,
 )
 from wardbook.operators.order_log import ORDER_LOG_SQL_CTE, active_orders, active_sql, discontinued, drug_orders
+from wardbook.plans.visits import last_n_visits
 from wardbook.sources.model import Model
 
 DAY_COLUMNS = [f"day_{d}" for d in range(1, 32)]
@@ -675,82 +676,60 @@ def treatment_sections(
     as_of: DateLike = "2025-01-01",
     other_active: bool = True,
     program: str | None = None,
+    n_visits: int = 10,
 ) -> DataFrame:
-    """Per patient, drug orders grouped by visit with continuous orders merged, plus other active orders.
+    """Drug orders of each patient's newest ``n_visits`` visits, plus their other active drug orders.
 
-    Drug orders of one visit and drug that run back to back are merged into
-    one line. With ``other_active``, live non-drug orders that no
-    discontinue row cancels are added as section ``other``. With
-    ``program``, only orders started inside one of the patient's enrolment
-    windows of that programme are kept.
+    Orders of one visit and drug that run back to back are one line of the
+    section ``visit``. With ``other_active``, drug orders from elsewhere that
+    run on the day ``as_of`` follow in the section ``other``, merged in the
+    same way. With ``program``, only orders that started inside one of the
+    patient's enrolments in it are kept, and there is no section ``other``.
     """
-    enc = m.encounter.select("encounter_id", "visit_id")
-    drugs = drug_orders(m).join(enc, "encounter_id", "left")
+    recent = last_n_visits(m, n_visits).select("visit_id", F.col("visit_id").alias("visit_key")).distinct()
+    drugs = drug_orders(m).join(m.encounter.select("encounter_id", "visit_id"), "encounter_id", "left").join(recent, "visit_id", "left")
+    day = date_lit(as_of)
     if program is not None:
         windows = m.patient_program.where(live() & (F.lower("program") == program.lower())).select(
             "patient_id",
             F.to_date("date_enrolled").alias("w_start"),
-            F.coalesce(F.to_date("date_completed"), date_lit(as_of)).alias("w_end"),
+            F.coalesce(F.to_date("date_completed"), day).alias("w_end"),
         )
         drugs = drugs.join(windows, "patient_id").where(
             (F.col("start_date") >= F.col("w_start")) & (F.col("start_date") <= F.col("w_end"))
         ).dropDuplicates(["order_id"])
-    merged = merge_intervals(drugs.withColumn("visit_key", F.coalesce("visit_id", F.lit(-1))), ["patient_id", "visit_key", "drug"])
-    sections = merged.select(
+    listed = F.col("visit_key").isNotNull()
+    if other_active and program is None:
+        listed = listed | ((F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") >= day)))
+    merged = merge_intervals(drugs.where(listed), ["patient_id", "visit_key", "drug"])
+    return merged.select(
         "patient_id",
-        F.lit("visit").alias("section"),
-        F.when(F.col("visit_key") >= 0, F.col("visit_key")).alias("visit_id"),
+        F.when(F.col("visit_key").isNull(), "other").otherwise("visit").alias("section"),
+        F.col("visit_key").alias("visit_id"),
         F.col("drug").alias("item"),
         F.col("island_start").alias("start_date"),
         F.col("island_end").alias("end_date"),
         "orders",
     )
-    if not other_active:
-        return sections
-    names = F.broadcast(concept_dimension(m.concept).select("concept_id", F.col("full_name").alias("item")))
-    others = m.clinical_order.where(
-        live() & (norm("order_type") != "drug order") & (F.upper(F.trim("order_action")) == "NEW")
-        & (F.col("date_stopped").isNull() | (F.to_date("date_stopped") >= date_lit(as_of)))
-    ).join(discontinued(m).select("order_id"), "order_id", "left_anti")
-    if program is not None:
-        others = others.join(windows, "patient_id").where(
-            (F.to_date("date_activated") >= F.col("w_start")) & (F.to_date("date_activated") <= F.col("w_end"))
-        ).dropDuplicates(["order_id"])
-    other_rows = others.join(enc, "encounter_id", "left").join(names, "concept_id", "left").select(
-        "patient_id",
-        F.lit("other").alias("section"),
-        "visit_id",
-        "item",
-        F.to_date("date_activated").alias("start_date"),
-        F.to_date("date_stopped").alias("end_date"),
-        F.lit(1).cast("bigint").alias("orders"),
-    )
-    return sections.unionByName(other_rows)
+
 
 TREATMENT_SECTIONS_SQL = (
     "WITH " + ORDER_LOG_SQL_CTE + """,
-cdim AS (SELECT c.concept_id,
-           (SELECT first(u.name ORDER BY NOT coalesce(u.locale_preferred, false), u.name) FROM unnest(c.names) AS t(u)
-            WHERE u.concept_name_type = 'FULLY_SPECIFIED' AND u.locale = 'en' AND NOT coalesce(u.voided, false)) AS full_name
-         FROM concept c),
-d AS (SELECT d.order_id, d.patient_id, coalesce(e.visit_id, -1) AS vk, d.drug, d.start_date,
-             coalesce(d.end_date, DATE '9999-12-31') AS e
-      FROM drugs d LEFT JOIN encounter e ON e.encounter_id = d.encounter_id WHERE d.start_date IS NOT NULL),
-w AS (SELECT *, max(e) OVER (PARTITION BY patient_id, vk, drug ORDER BY start_date, order_id
+recent AS (SELECT DISTINCT visit_id FROM (
+             SELECT visit_id, row_number() OVER (PARTITION BY patient_id ORDER BY date_started DESC, visit_id DESC) AS r
+             FROM visit WHERE NOT voided) WHERE r <= 10),
+d AS (SELECT d.order_id, d.patient_id, r.visit_id, d.drug, d.start_date, coalesce(d.end_date, DATE '9999-12-31') AS e
+      FROM drugs d LEFT JOIN encounter e ON e.encounter_id = d.encounter_id LEFT JOIN recent r ON r.visit_id = e.visit_id
+      WHERE d.start_date IS NOT NULL
+        AND (r.visit_id IS NOT NULL
+             OR (d.start_date <= DATE '{as_of}' AND coalesce(d.end_date, DATE '9999-12-31') >= DATE '{as_of}'))),
+w AS (SELECT *, max(e) OVER (PARTITION BY patient_id, visit_id, drug ORDER BY start_date, order_id
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM d),
 b AS (SELECT *, sum(CASE WHEN pe IS NULL OR start_date > pe + INTERVAL 1 DAY THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY patient_id, vk, drug ORDER BY start_date, order_id ROWS UNBOUNDED PRECEDING) AS g FROM w),
-visit_rows AS (SELECT patient_id, 'visit' AS section, CASE WHEN vk >= 0 THEN vk END AS visit_id, drug AS item,
-                      min(start_date) AS start_date,
-                      CASE WHEN max(e) = DATE '9999-12-31' THEN NULL ELSE max(e) END AS end_date, count(*) AS orders
-               FROM b GROUP BY patient_id, vk, drug, g),
-other_rows AS (SELECT o.patient_id, 'other' AS section, e.visit_id, c.full_name AS item,
-                      CAST(o.date_activated AS DATE) AS start_date, CAST(o.date_stopped AS DATE) AS end_date, 1 AS orders
-               FROM clinical_order o LEFT JOIN encounter e ON e.encounter_id = o.encounter_id
-               LEFT JOIN cdim c ON c.concept_id = o.concept_id
-               WHERE NOT o.voided AND lower(trim(o.order_type)) <> 'drug order' AND upper(trim(o.order_action)) = 'NEW'
-                 AND (o.date_stopped IS NULL OR CAST(o.date_stopped AS DATE) >= DATE '{as_of}')
-                 AND o.order_id NOT IN (SELECT order_id FROM disc))
-SELECT * FROM visit_rows UNION ALL SELECT * FROM other_rows
+                  OVER (PARTITION BY patient_id, visit_id, drug ORDER BY start_date, order_id ROWS UNBOUNDED PRECEDING) AS g FROM w)
+SELECT patient_id, CASE WHEN visit_id IS NULL THEN 'other' ELSE 'visit' END AS section, visit_id, drug AS item,
+       min(start_date) AS start_date, CASE WHEN max(e) = DATE '9999-12-31' THEN NULL ELSE max(e) END AS end_date,
+       count(*) AS orders
+FROM b GROUP BY patient_id, visit_id, drug, g
 """
 )

@@ -172,7 +172,7 @@ def eye_clinic_summary(m: Model, start: DateLike, end: DateLike) -> DataFrame:
     1 new and follow-up visits (follow-ups include treatment-acceptance
     forms); 2 total examined (block 1 plus medical certificates); 3 admitted
     or referred out; 4 minor surgeries; 5 eye diseases (answers in the
-    eye-disease set). Counts are distinct live obs in the period.
+    eye-disease set, whatever question they answer). Counts are distinct live obs in the period.
     """
     roles = role_lookup(m.concept, EYE_QUESTIONS)
     names = F.broadcast(
@@ -184,9 +184,10 @@ def eye_clinic_summary(m: Model, start: DateLike, end: DateLike) -> DataFrame:
     ).distinct()
     o = (
         m.obs.where(live() & in_period("obs_datetime", start, end))
-        .join(roles, "concept_id")
-        .join(names, "value_coded", "left")
+        .join(roles, "concept_id", "left")
         .join(F.broadcast(diseases), "value_coded", "left")
+        .where("role is not null or eye_disease")
+        .join(names, "value_coded", "left")
     )
     purpose = F.lower(F.trim("answer"))
 
@@ -533,13 +534,14 @@ SELECT
 
 EYE_CLINIC_SUMMARY_SQL = (
     "WITH " + _KEYS_SQL + """,
-lo AS (SELECT DISTINCT o.obs_id, q.k AS q, a.full_name AS answer, lower(trim(a.full_name)) AS ak, o.value_coded
-       FROM obs o JOIN ckeys q ON q.concept_id = o.concept_id LEFT JOIN cdim a ON a.concept_id = o.value_coded
-       WHERE NOT o.voided AND """ + _p("o.obs_datetime") + """
-         AND q.k IN ('eye visit purpose', 'eye treatment acceptance', 'medical certificate', 'eye admitted or referred',
-                     'eye minor surgery', 'eye diagnosis')),
 eye AS (SELECT DISTINCT m AS concept_id FROM concept c, unnest(c.set_members) AS t(m)
         WHERE c.concept_id IN (SELECT concept_id FROM ckeys WHERE k = 'diseases of the eye')),
+questions AS (SELECT * FROM ckeys WHERE k IN ('eye visit purpose', 'eye treatment acceptance', 'medical certificate',
+                                              'eye admitted or referred', 'eye minor surgery', 'eye diagnosis')),
+lo AS (SELECT DISTINCT o.obs_id, q.k AS q, a.full_name AS answer, lower(trim(a.full_name)) AS ak, o.value_coded
+       FROM obs o LEFT JOIN questions q ON q.concept_id = o.concept_id LEFT JOIN cdim a ON a.concept_id = o.value_coded
+       WHERE NOT o.voided AND """ + _p("o.obs_datetime") + """
+         AND (q.k IS NOT NULL OR o.value_coded IN (SELECT concept_id FROM eye))),
 lines AS (
   SELECT obs_id, CASE WHEN q = 'eye visit purpose' AND ak = 'new' THEN 1
                       WHEN q = 'eye visit purpose' AND ak = 'followup' THEN 1
