@@ -69,6 +69,15 @@ def test_weak_secrets_need_a_partner(spark):
     assert masked[1] == "username: [credential] password: [credential]" and masked[2] == rows[1][1] and masked[5] == "[credential]" and masked[4] is None
 
 
+def test_long_secrets_reach_partners_after_their_end(spark):
+    # Made-up tokens and addresses for the test.
+    token, address = "aB3" * 150, "https://example.org/x"
+    rows = [(1, f"{token} {' ' * 9}{address}"), (2, f"{'.' * 190} {token[:30]}{' ' * 195}{address}"), (3, f"{token}{' ' * 201}{address}"), (4, f"{address}{'/y' * 300} {token}")]
+    masked = {r.doc_id: r.text for r in secrets.mask_credentials(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    mark = "[credential]"
+    assert masked == {1: f"{mark} {' ' * 9}{mark}", 2: f"{'.' * 190} {mark}{' ' * 195}{mark}", 3: rows[2][1], 4: f"{mark} {mark}"}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_the_library(spark, name):
     from tokenizers import Tokenizer

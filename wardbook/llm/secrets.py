@@ -5,8 +5,8 @@ long hex run. Others are only plausible: a user name, a short or bare random
 string, a service address. These weak parts are reported only where a part of
 another role stands close by, since an identifier with its secret, or a secret
 with its endpoint, is a usable credential. Nearness is a join of intervals
-within one text, on buckets as wide as the reach, and keeps a weak part once
-however many partners it has.
+within one text, on buckets as wide as the reach. A weak part stands in every
+bucket that it touches, and is kept once however many partners it has.
 """
 
 from __future__ import annotations
@@ -88,18 +88,19 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     spans = "array<struct<kind:string,start:bigint,end:bigint>>"
     parts = docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(_scan, f"doc_id long, text_key long, strong {spans}, weak {spans}")
     parts = stored(parts, "parts")
+    buckets = lambda wider: F.explode(F.sequence(F.floor(F.col("p.start") / reach) - wider, F.floor(F.col("p.end") / reach) + wider))
     role = F.when(F.col("p.kind").isin("access", "identifier"), "identifier").when(F.col("p.kind") == "endpoint", "endpoint").otherwise("secret")
-    weak = parts.select("text_key", F.explode("weak").alias("p")).distinct().withColumn("role", role).withColumn("bucket", F.floor(F.col("p.start") / reach))
+    weak = parts.select("text_key", F.explode("weak").alias("p")).distinct().withColumn("role", role).withColumn("bucket", buckets(0))
     every = (
         parts.where(F.size("weak") > 0)
         .select("text_key", F.explode(F.concat("strong", "weak")).alias("p"))
         .withColumn("role", role)
-        .withColumn("bucket", F.explode(F.sequence(F.floor(F.col("p.start") / reach) - 1, F.floor(F.col("p.end") / reach) + 1)))
+        .withColumn("bucket", buckets(1))
         .select("text_key", "bucket", F.col("role").alias("other"), F.col("p.start").alias("s"), F.col("p.end").alias("e"))
     )
     near = (F.col("s") - F.col("p.end") <= reach) & (F.col("p.start") - F.col("e") <= reach)
     linked = weak.join(every, (weak.text_key == every.text_key) & (weak.bucket == every.bucket) & (F.col("role") != F.col("other")) & near, "left_semi")
-    linked = linked.groupBy("text_key").agg(F.collect_list("p").alias("linked"))
+    linked = linked.groupBy("text_key").agg(F.collect_set("p").alias("linked"))
     return parts.drop("weak").join(linked, "text_key", "left").withColumn("linked", F.coalesce("linked", F.array().cast(spans)))
 
 
