@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from wardbook.llm import bpe, perplexity_filter, quality_rules, secrets, token_store, toxicity, vector_graph
+from wardbook.llm import bpe, jobs, perplexity_filter, quality_rules, secrets, token_store, toxicity, vector_graph
 from wardbook.llm.jaccard_join import similar_groups
 from wardbook.llm.source_mix import mix_sources
 from wardbook.llm.uniform_shards import matrix_line, shuffle_into_shards
@@ -120,6 +120,13 @@ def test_every_prefix_of_the_mix_keeps_the_weights(spark, docs):
     assert mix_sources(docs).count() == len(ROWS) and mix_sources(docs.where("doc_id < 0")).count() == 0
 
 
+def test_mixed_documents_are_whole(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = jobs.mixed_sources(spark, str(tmp_path))
+    assert mixed.columns == [*docs.columns, "mix_block", "mix_row"]
+    assert sorted(map(repr, mixed.select(*docs.columns).collect())) == sorted(map(repr, docs.collect()))
+
+
 def test_perplexity_tells_noise_from_prose(spark):
     rng = np.random.default_rng(2)
     words = ["river", "stone", "garden", "window", "morning", "letter", "silver", "quiet"]

@@ -83,8 +83,8 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a mix of all sources, weighted by the square root of their row counts."""
-    return mix_sources(_documents(spark, folder).select("doc_id", "source", "lang", "n_chars"))
+    """All documents with their places in a mix of all sources, weighted by the square root of their row counts."""
+    return mix_sources(_documents(spark, folder))
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,7 @@ def mix_sources(
     numbered = placed.withColumn("__local", local).join(before, ["__source", "__bucket"]).withColumn("__at", F.col("__before") + F.col("__local"))
     block = F.floor(F.col("__at") / block_rows)
     return (
-        numbered.join(per_source, "__source")
+        numbered.join(F.broadcast(per_source), "__source")
         .withColumn("mix_block", F.floor(block / F.col("__slots")) * F.col("__period") + F.element_at("__line", (block % F.col("__slots") + 1).cast("int")))
         .withColumn("mix_row", (F.col("__at") % block_rows).cast("int"))
         .select(*docs.columns, "mix_block", "mix_row")
