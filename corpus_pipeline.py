@@ -17,7 +17,7 @@ from wardbook.llm.jaccard_join import similar_groups
 from wardbook.llm.perplexity_filter import judge
 from wardbook.llm.secrets import mask_credentials
 from wardbook.llm.source_mix import mix_sources
-from wardbook.llm.storage import stored
+from wardbook.llm.storage import in_written_order, stored
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +44,8 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces texts by their token ids."""
-    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Replaces texts by their token ids, in the order of the mix; ``place`` is each document's place in it."""
+    return encode_texts(in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from wardbook.llm import bpe, jobs, perplexity_filter, quality_rules, secrets, token_store, toxicity, vector_graph
 from wardbook.llm.jaccard_join import similar_groups
 from wardbook.llm.source_mix import mix_sources
@@ -127,6 +128,19 @@ def test_mixed_documents_are_whole(spark, docs, tmp_path):
     assert sorted(map(repr, mixed.select(*docs.columns).collect())) == sorted(map(repr, docs.collect()))
 
 
+def test_token_ids_keep_the_order_of_the_mix(spark, tmp_path):
+    sizes = [3, 400, 20, 900, 1, 150]
+    rows = [(k, i, f"text {i} " * 9) for k, n in enumerate(sizes) for i in range(n)]
+    table = spark.createDataFrame([(at, k, t) for at, (k, _, t) in enumerate(rows)], "doc_id long, file int, text string")
+    for k in range(len(sizes)):
+        table.where(f"file = {k}").coalesce(1).sortWithinPartitions("doc_id").write.parquet(str(tmp_path / f"one{k}"))
+        (tmp_path / "all").mkdir(exist_ok=True)
+        part = next((tmp_path / f"one{k}").glob("part-*.parquet"))
+        (tmp_path / "all" / f"part-{k + 99997:05}-x-c000.parquet").write_bytes(part.read_bytes())
+    got = corpus_pipeline.to_token_ids(spark, spark.read.parquet(str(tmp_path / "all")), "").collect()
+    assert [(r.doc_id, r.place) for r in got] == [(i, i) for i in range(len(rows))]
+
+
 def test_perplexity_tells_noise_from_prose(spark):
     rng = np.random.default_rng(2)
     words = ["river", "stone", "garden", "window", "morning", "letter", "silver", "quiet"]

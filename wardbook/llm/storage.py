@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from wardbook.session import checkpoint_dir
 
@@ -22,3 +23,18 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, kind)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_written_order(files: DataFrame, place: str = "place") -> DataFrame:
+    """``files``, just read from Parquet, in the order its rows were written in, with each row's ``place`` in it from 0.
+
+    Spark takes files by size when it reads a table, so a sorted table does
+    not come back in order. File names hold the number of the task that wrote
+    them and the number of the file within the task.
+    """
+    name = F.col("_metadata.file_name")
+    number = lambda pattern: F.regexp_extract("__file", pattern, 1).try_cast("long")
+    order = Window.orderBy(number(r"^part-(\d+)"), number(r"-c(\d+)\."), "__file")
+    before = files.groupBy(name.alias("__file")).count().select("__file", (F.sum("count").over(order) - F.col("count")).alias("__before"))
+    rows = files.select("*", name.alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    return rows.join(F.broadcast(before), "__file").select(*files.columns, (F.col("__before") + F.col("__row")).alias(place)).orderBy(place)
