@@ -164,6 +164,23 @@ def test_toxicity_on_unseen_texts(spark):
     assert scores[1000] == scores[1001] < 0.5
 
 
+def test_rare_toxic_words_count_and_neighbours_are_exact(spark):
+    # Made-up mild insults for the test, each in five of 400 toxic texts.
+    rng = np.random.default_rng(5)
+    plain = [" ".join(f"t{x}" for x in rng.integers(0, 60, 30)) for _ in range(900)]
+    texts = [t + (f" insult{i // 2 % 80}" if i % 2 else "") for i, t in enumerate(plain)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    index = toxicity.build_index(docs, spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, toxic int"))
+    rows = {r.doc_id: r for r in toxicity.score_texts(docs, index).collect()}
+    assert np.mean([(rows[i].score >= 0.5) == bool(i % 2) for i in range(800, 900)]) > 0.95
+    words = sorted({w for t in texts[:800] for w in t.split()})
+    counts = np.array([[t.split().count(w) for w in words] for t in texts])
+    weights = np.where(counts, 1 + np.log(np.maximum(counts, 1)), 0) * (np.log(901 / (1 + (counts > 0).sum(0))) + 1)
+    unit = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    for i in range(800, 900):
+        assert rows[i].evidence == np.lexsort([np.arange(800), -np.round(unit[:800] @ unit[i], 12)])[:3].tolist()
+
+
 def test_nearest_vectors_with_copies_and_odd_rows(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(600, 8))

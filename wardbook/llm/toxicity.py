@@ -1,20 +1,25 @@
 """Toxicity by the nearest labelled examples, with the examples as evidence.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that
-tell labelled toxic and clean texts apart. The examples stand in an inverted
-index cut into blocks; for each term and block the index knows the largest
-weight, which bounds the similarity of every example in the block. A search
-takes blocks by falling bound and stops when no block left can hold a nearer
-example, so its result is exact. Neighbours vote with their similarity; the
-votes are turned into probabilities by a logistic curve fitted on the examples
-themselves, each scored without its own vote.
-
-Examples and terms are bounded by parameters, so every task holds the whole
-index. How common a term is gets counted over all texts.
+Texts are compared by the cosine of their TF-IDF vectors over every term of the
+examples. The examples stand in posting lists, one for each term, cut into
+blocks; for each term and block the index knows the largest weight, which
+bounds the similarity of every example in the block. A search takes blocks by
+falling bound and stops when no block left can hold a nearer example, so its
+result is exact.
+
+Two things speak for or against a text: the votes of its neighbours, and how
+much more often each of its terms stands in toxic examples than in clean ones.
+The latter finds the few telling words of a long text whose neighbours are
+chosen by its subject. A logistic curve fitted on the examples, each scored
+without its own label, makes a probability of both.
+
+Only the number of examples is bounded, so every task holds the whole index.
+How common a term is gets counted over all texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm import wordscan as scan
+from wardbook.llm.bpe import gather
 
 BLOCK = 64
 
@@ -46,46 +52,97 @@ def _known_terms(texts, vocabulary: np.ndarray):
         yield keys // max(1, len(vocabulary)), keys % max(1, len(vocabulary)), counts
 
 
-def _all_terms(batches):
+def _bags(batches):
+    """(doc_id, toxic, term, n) for every term of each text."""
     for batch in batches:
         for first, data, offsets in scan.slices(batch.column("text")):
             terms, rows = _terms(data, offsets)
-            pairs = np.unique(np.stack([rows + first, terms]), axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column("toxic").take(pa.array(pairs[0])), pa.array(pairs[1])], names=["toxic", "term"])
+            order = np.lexsort([terms, rows])
+            terms, rows = terms[order], rows[order]
+            head = np.flatnonzero((np.diff(terms, prepend=0) != 0) | (np.diff(rows, prepend=-1) != 0))
+            of = pa.array(rows[head] + first)
+            columns = [batch.column("doc_id").take(of), batch.column("toxic").take(of), pa.array(terms[head]), pa.array(np.diff(head, append=len(terms)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "toxic", "term", "n"])
 
 
 class Index(NamedTuple):
-    """Example vectors by example, their block bounds, and what the votes mean."""
+    """Posting lists by term with their block bounds, how each term leans, and what votes and terms mean.
+
+    Term t has the runs ``first[t]`` to ``first[t + 1]``, one for each block that
+    it occurs in; run r has the postings ``begin[r]`` to ``begin[r + 1]``.
+    """
 
     vocabulary: np.ndarray
     idf: np.ndarray
-    weights: np.ndarray
-    bounds: np.ndarray
+    lean: np.ndarray
+    first: np.ndarray
+    block: np.ndarray
+    bound: np.ndarray
+    begin: np.ndarray
+    place: np.ndarray
+    weight: np.ndarray
     ids: np.ndarray
     votes: np.ndarray
-    slope: float
-    shift: float
+    curve: np.ndarray
     usual: float
 
 
-def nearest(index: Index, query: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+def post(terms: np.ndarray, places: np.ndarray, weights: np.ndarray, size: int) -> dict[str, np.ndarray]:
+    """Posting lists of ``size`` terms, with the bounds of their blocks."""
+    order = np.lexsort([places, terms])
+    terms, places, weights = terms[order], places[order], weights[order]
+    block = places // BLOCK
+    head = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+    return {
+        "first": np.searchsorted(terms[head], np.arange(size + 1)),
+        "block": block[head],
+        "bound": np.maximum.reduceat(weights, head) if len(head) else weights,
+        "begin": np.append(head, len(terms)),
+        "place": places,
+        "weight": weights,
+    }
+
+
+def unit_weights(index: Index, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """TF-IDF weights of a text's terms, scaled to length 1."""
+    raw = (1 + np.log(counts)) * index.idf[terms]
+    return raw / max(np.linalg.norm(raw), 1e-300)
+
+
+def nearest(index: Index, terms: np.ndarray, query: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` examples of highest cosine to a unit vector, ties to the smaller place; only those above 0."""
-    terms = np.flatnonzero(query)
-    bound = query[terms] @ index.bounds[terms]
+    length = index.first[terms + 1] - index.first[terms]
+    run, share = gather(index.first[terms], length), np.repeat(query, length)
+    block = index.block[run]
+    bound = np.bincount(block, share * index.bound[run], minlength=-(-len(index.ids) // BLOCK))
+    order = np.argsort(-bound, kind="stable")
     places, scores = np.zeros(0, np.int64), np.zeros(0)
-    for block in np.argsort(-bound, kind="stable"):
-        if bound[block] <= 0 or (len(scores) >= k and bound[block] < scores[-1] - 1e-12):
-            break
-        low = block * BLOCK
-        part = query[terms] @ index.weights[terms, low : low + BLOCK]
-        at = np.flatnonzero(part > 0)
-        at = at[at + low != skip]
-        places, scores = np.concatenate([places, at + low]), np.concatenate([scores, part[at]])
-        order = np.lexsort([places, -np.round(scores, 12)])[:k]
-        places, scores = places[order], scores[order]
+    low, high = 0, 8
+    while low < len(order) and bound[order[low]] > 0 and (len(scores) < k or bound[order[low]] >= scores[-1] - 1e-9):
+        taken = np.zeros(len(order), bool)
+        taken[order[low:high]] = True
+        mine = taken[block]
+        begin = index.begin[run[mine]]
+        size = index.begin[run[mine] + 1] - begin
+        at = gather(begin, size)
+        part = np.bincount(index.place[at], np.repeat(share[mine], size) * index.weight[at], minlength=len(index.ids))
+        found = np.flatnonzero(part > 0)
+        found = found[found != skip]
+        places, scores = np.concatenate([places, found]), np.concatenate([scores, part[found]])
+        best = np.lexsort([places, -np.round(scores, 12)])[:k]
+        places, scores = places[best], scores[best]
+        low, high = high, 4 * high
     return places, scores
 
 
+def _lean(toxic, clean, all_toxic, all_clean):
+    """Cubed log-odds of a term's share among toxic against clean examples; cubes let a few telling terms outweigh many that lean by chance."""
+    part = all_toxic / np.maximum(1, all_toxic + all_clean)
+    one = (toxic + 0.5 * part + 1e-3) / (all_toxic + 0.5)
+    other = (clean + 0.5 * (1 - part) + 1e-3) / (all_clean + 0.5)
+    return np.log(one / other) ** 3
+
+
 def _vote(index: Index, places: np.ndarray, scores: np.ndarray) -> float:
     """Weighted share of toxic votes as log-odds against the usual share; one usual vote keeps it finite."""
     w = scores**2
@@ -93,27 +150,23 @@ def _vote(index: Index, places: np.ndarray, scores: np.ndarray) -> float:
     return float(np.log(p / (1 - p)))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a logistic curve, by Newton's method with a little ridge."""
-    beta = np.array([1.0, 0.0])
-    design = np.stack([x, np.ones(len(x))], axis=1)
+def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Slopes and shift of a logistic curve, by Newton's method with a little ridge."""
+    design = np.column_stack([x, np.ones(len(x))])
+    beta = np.zeros(design.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        gradient = design.T @ (weight * (y - p)) - 1e-3 * (beta - [1.0, 0.0])
-        hessian = (design * (weight * p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
+        gradient = design.T @ (weight * (y - p)) - 1e-2 * beta
+        hessian = (design * (weight * p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(len(beta))
         step = np.linalg.solve(hessian, gradient)
         beta = beta + np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
             break
-    return float(beta[0]), float(beta[1])
-
+    return beta
 
-def build_index(docs: DataFrame, labels: DataFrame, examples: int = 3000, terms: int = 512, k: int = 25) -> Index:
-    """Learns from at most ``examples`` texts of each label and at most ``terms`` terms that tell the labels apart.
 
-    Examples are chosen by a hash of their id. Terms must be twice as
-    common with one label as with the other, by at least four standard errors.
-    """
+def build_index(docs: DataFrame, labels: DataFrame, examples: int = 3000, k: int = 25) -> Index:
+    """Learns from every term of at most ``examples`` texts of each label, chosen by a hash of their id."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -123,63 +176,54 @@ def build_index(docs: DataFrame, labels: DataFrame, examples: int = 3000, terms:
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     usual = min(max(totals.get(1, 0) / max(1, sum(totals.values())), 1e-3), 1 - 1e-3)
 
-    used = sample.mapInArrow(_all_terms, "toxic int, term long").groupBy("term").agg(F.sum("toxic").alias("a"), F.count("*").alias("n"))
-    p = F.col("n") / max(1, toxic + clean)
-    error = F.sqrt(p * (1 - p) * (1 / max(1, toxic) + 1 / max(1, clean)))
-    one, other = F.col("a") / max(1, toxic), (F.col("n") - F.col("a")) / max(1, clean)
-    z = F.abs(one - other) / F.greatest(error, F.lit(1e-12))
-    told = used.where("n > 1").where(F.greatest(one, other) >= 2 * F.least(one, other)).withColumn("z", z).where("z > 4").orderBy(F.desc("z"), "term").limit(terms).collect()
-    vocabulary = np.sort(np.array([r.term for r in told], np.int64))
+    bags = sample.mapInArrow(_bags, "doc_id long, toxic int, term long, n long").toArrow()
+    doc, label, term, count = (bags.column(c).to_numpy() for c in ("doc_id", "toxic", "term", "n"))
+    vocabulary, term = np.unique(term, return_inverse=True)
+    ids, place = np.unique(doc, return_inverse=True)
+    votes = np.zeros(len(ids))
+    votes[place] = label
+
+    words = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def texts_with(batches):
-        total, count = np.zeros(len(vocabulary), np.int64), 0
+        total, rows = np.zeros(len(words.value), np.int64), 0
         for batch in batches:
-            count += len(batch)
-            for _, term, _ in _known_terms(batch.column("text"), vocabulary):
-                total += np.bincount(term, minlength=len(vocabulary))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(vocabulary))), pa.array(np.concatenate([[count], total]))], names=["term", "n"])
+            rows += len(batch)
+            for _, found, _ in _known_terms(batch.column("text"), words.value):
+                total += np.bincount(found, minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, seen)), pa.array(np.append(rows, total[seen]))], names=["term", "n"])
 
+    counted = docs.select("text").mapInArrow(texts_with, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     seen = np.zeros(len(vocabulary) + 1)
-    for r in docs.select("text").mapInArrow(texts_with, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        seen[r.term + 1] = r.n
+    seen[counted.column("term").to_numpy() + 1] = counted.column("n").to_numpy()
     idf = np.log((1 + seen[0]) / (1 + seen[1:])) + 1
 
-    def vectors(batches):
-        for batch in batches:
-            for row, term, count in _known_terms(batch.column("text"), vocabulary):
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), batch.column("toxic").take(pa.array(row)), pa.array(term), pa.array(count)], names=["doc_id", "toxic", "term", "n"])
-
-    rows = sample.mapInArrow(vectors, "doc_id long, toxic int, term long, n long").toPandas()
-    ids, place = np.unique(rows["doc_id"].to_numpy(np.int64), return_inverse=True)
-    votes = np.zeros(len(ids))
-    votes[place] = rows["toxic"]
-    raw = np.zeros((len(ids), len(vocabulary)))
-    raw[place, rows["term"].to_numpy(np.int64)] = (1 + np.log(rows["n"].to_numpy(float))) * idf[rows["term"].to_numpy(np.int64)] if len(rows) else 0
-    unit = raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-300)
-
-    order = np.lexsort([ids, unit.argmax(axis=1) if len(vocabulary) else ids])
-    unit, ids, votes = unit[order], ids[order], votes[order]
-    blocks = -(-len(ids) // BLOCK)
-    padded = np.zeros((len(vocabulary), blocks * BLOCK))
-    padded[:, : len(ids)] = unit.T
-    bounds = padded.reshape(len(vocabulary), blocks, BLOCK).max(axis=2) if blocks else np.zeros((len(vocabulary), 0))
-    index = Index(vocabulary, idf, padded, bounds, ids, votes, 1.0, 0.0, usual)
-
-    odds = [_vote(index, *nearest(index, unit[i], k, skip=i)) for i in range(len(ids))]
+    weight = (1 + np.log(count)) * idf[term]
+    weight = weight / np.sqrt(np.bincount(place, weight**2, minlength=len(ids)))[place]
+    with_toxic = np.bincount(term, label, minlength=len(vocabulary))
+    with_clean = np.bincount(term, minlength=len(vocabulary)) - with_toxic
+    lean = _lean(with_toxic, with_clean, toxic, clean)
+    index = Index(vocabulary, idf, lean, **post(term, place, weight, len(vocabulary)), ids=ids, votes=votes, curve=np.zeros(3), usual=usual)
+
+    alone = _lean(with_toxic[term] - label, with_clean[term] - (1 - label), toxic - label, clean - (1 - label))
+    leans = np.cbrt(np.bincount(place, alone, minlength=len(ids)))
+    order = np.argsort(place, kind="stable")
+    parts = np.split(order, np.searchsorted(place[order], np.arange(1, len(ids)))) if len(ids) else []
+    odds = [_vote(index, *nearest(index, term[at], weight[at], k, skip=i)) for i, at in enumerate(parts)]
+    nothing = _vote(index, np.zeros(0, np.int64), np.zeros(0))
     blank = {1: toxic - int(votes.sum()), 0: clean - int((1 - votes).sum())}
-    x = np.array([*odds, _vote(index, *nearest(index, np.zeros(len(vocabulary)), k))] + [_vote(index, np.zeros(0, np.int64), np.zeros(0))])
-    y = np.array([*votes, 1, 0])
+    x = np.column_stack([[*odds, nothing, nothing], [*leans, 0, 0]])
     share = {1: usual / max(1, toxic), 0: (1 - usual) / max(1, clean)}
-    weight = np.array([share[int(v)] for v in votes] + [share[1] * blank[1], share[0] * blank[0]]) * max(1, toxic + clean)
-    slope, shift = _fit(x, y, weight)
-    return index._replace(slope=slope, shift=shift)
+    rows = np.array([share[int(v)] for v in votes] + [share[1] * blank[1], share[0] * blank[0]]) * max(1, toxic + clean)
+    return index._replace(curve=_fit(x, np.array([*votes, 1, 0]), rows))
 
 
 def score_texts(docs: DataFrame, index: Index, k: int = 25, evidence: int = 3) -> DataFrame:
     """(doc_id, score, evidence): the probability that a whole text is toxic, and its nearest examples' ids.
 
-    A text without any telling term, such as a null or empty one, gets the
-    score of such texts among the examples and no evidence.
+    A text without any term of the examples, such as a null or empty one, has no
+    evidence and gets the score of a text that nothing speaks for or against.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -187,14 +231,12 @@ def score_texts(docs: DataFrame, index: Index, k: int = 25, evidence: int = 3) -
         index, known = shared.value, {}
 
         def answer(terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-            key = terms.tobytes() + counts.tobytes()
+            key = hashlib.blake2b(terms.tobytes() + counts.tobytes(), digest_size=16).digest()
             if key not in known:
                 if len(known) > 100_000:
                     known.clear()
-                query = np.zeros(len(index.vocabulary))
-                query[terms] = (1 + np.log(counts)) * index.idf[terms]
-                places, scores = nearest(index, query / max(np.linalg.norm(query), 1e-300), k)
-                odds = index.slope * _vote(index, places, scores) + index.shift
+                places, scores = nearest(index, terms, unit_weights(index, terms, counts), k)
+                odds = np.array([_vote(index, places, scores), np.cbrt(index.lean[terms].sum()), 1.0]) @ index.curve
                 known[key] = 1 / (1 + float(np.exp(-np.clip(odds, -30, 30)))), index.ids[places[:evidence]].tolist()
             return known[key]
 
