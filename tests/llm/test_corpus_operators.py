@@ -164,6 +164,15 @@ def test_toxicity_on_unseen_texts(spark):
     assert scores[1000] == scores[1001] < 0.5
 
 
+def test_examples_are_ranked_in_buckets_first(spark):
+    known = spark.range(5000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    chosen = toxicity.choose_examples(known, 2)
+    smallest = known.selectExpr("*", "xxhash64(doc_id) as spot").toPandas().sort_values("spot").groupby("toxic").head(2)
+    assert {r.doc_id for r in chosen.collect()} == set(smallest.doc_id)
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert "[toxic#" in plan and sum("Window [" in line and "__bucket" in line.split("], [")[1] for line in plan.splitlines() if "Window [" in line) == 1
+
+
 def test_rare_toxic_words_count_and_neighbours_are_exact(spark):
     # Made-up mild insults for the test, each in five of 400 toxic texts.
     rng = np.random.default_rng(5)

@@ -31,6 +31,7 @@ from wardbook.llm import wordscan as scan
 from wardbook.llm.bpe import gather
 
 BLOCK = 64
+BUCKETS = 200
 
 _TERM = np.isin(np.arange(256), np.r_[97:123, 48:58, 128:256])
 
@@ -165,12 +166,21 @@ def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return beta
 
 
+def choose_examples(known: DataFrame, examples: int) -> DataFrame:
+    """The ``examples`` rows of each label with the smallest hashes of their id, ranked within buckets first so that no task sorts all labels."""
+    spot = F.xxhash64("doc_id")
+    rows = known.withColumn("__bucket", F.pmod(F.hash("doc_id"), F.lit(BUCKETS)))
+    for keys in (["toxic", "__bucket"], ["toxic"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(spot, "doc_id"))
+        rows = rows.withColumn("__rank", rank).where(F.col("__rank") <= examples).drop("__rank")
+    return rows.select("doc_id", "toxic")
+
+
 def build_index(docs: DataFrame, labels: DataFrame, examples: int = 3000, k: int = 25) -> Index:
     """Learns from every term of at most ``examples`` texts of each label, chosen by a hash of their id."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("rank", rank).where(F.col("rank") <= examples).select("doc_id", "toxic")
+    chosen = choose_examples(known, examples)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
