@@ -111,6 +111,15 @@ def test_shards_are_even_and_whole(docs):
     assert lines.sum(0).tolist() == [4, 4, 4] and lines.sum(1).tolist() == [5, 0, 7]
 
 
+def test_whole_documents_go_to_shards(spark, docs, tmp_path, monkeypatch):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    dealt = []
+    monkeypatch.setattr(jobs, "shuffle_into_shards", lambda df, n: dealt.append(df.columns) or shuffle_into_shards(df, n))
+    rows = jobs.shuffled_shards(spark, str(tmp_path)).collect()
+    assert dealt == [docs.columns]
+    assert sorted(r.size for r in rows) == sorted(len((r[1] or "").encode()) + 1 for r in ROWS)
+
+
 def test_every_prefix_of_the_mix_keeps_the_weights(spark, docs):
     rows = spark.range(3000).selectExpr("id as doc_id", "case when id % 10 < 5 then 'a' when id % 10 < 8 then 'b' else 'c' end as source")
     mixed = mix_sources(rows, {"a": 5, "b": 3, "c": 2}, block_rows=1, precision=10).orderBy("mix_block", "mix_row").collect()
