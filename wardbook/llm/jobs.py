@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm import bpe, perplexity_filter, quality_rules, secrets, token_store, toxicity, vector_graph
+from wardbook.llm.exact_copies import mark_copies
+from wardbook.llm.fill_in_middle import fill_in_middle, restored_text
+from wardbook.llm.filter_audit import audit_filters
 from wardbook.llm.jaccard_join import similar_groups
 from wardbook.llm.source_mix import mix_sources
 from wardbook.llm.uniform_shards import shuffle_into_shards
@@ -102,3 +105,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
     return vector_graph.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes per language, in every order of applying them."""
+    return audit_filters(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every text's fill-in-the-middle example and of the text restored from it."""
+    made = fill_in_middle(_documents(spark, folder))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of equal texts, of which the one with the largest id is kept."""
+    return mark_copies(_documents(spark, folder)).select(
+        "doc_id", F.col("keep_key").alias("keep_id"), F.col("copies").alias("group_size"), "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
