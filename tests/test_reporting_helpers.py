@@ -28,8 +28,10 @@ def test_concat_distinct_keeps_first_order(spark):
 
 
 def test_running_sum(spark):
-    df = spark.createDataFrame([(3, 1), (1, 2), (2, 3)], "d int, n int")
-    assert [r.running_n for r in reporting.running_sum(df, "n", "d").orderBy("d").collect()] == [2, 5, 6]
+    rows = [("x", i * 7 % 50, i % 4) for i in range(50)] + [("y", 3, 5), ("y", 1, 2)]
+    df = spark.createDataFrame(rows, "k string, d int, n int")
+    got = reporting.running_sum(df, F.col("n"), ["d"], F.floor(F.col("d") / 8), "so_far", within=["k"])
+    assert {(r.k, r.d): r.so_far for r in got.collect()} == {(k, d): sum(n for a, b, n in rows if a == k and b <= d) for k, d, _ in rows}
 
 
 def test_erp_exports_read_from_json(spark, tmp_path):

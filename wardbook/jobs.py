@@ -12,6 +12,8 @@ suite checks each job against its SQL.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.plans import (
@@ -26,13 +28,15 @@ from wardbook.plans import (
     observations,
     orders,
     patients,
+    pivots,
     programs,
     readmission,
+    records,
     registers,
+    surveillance,
     visits,
 )
 from wardbook.sources.model import Model
-from wardbook.sources.reference_data import GROWTH_REFERENCE_PATH
 from wardbook.streaming import feeds
 
 # Standard report parameters: a three-year reporting period, one report month
@@ -742,7 +746,7 @@ def growth_percentiles(spark: SparkSession, location: str) -> DataFrame:
     return chart.growth_percentiles(_model(spark, location), "Weight")
 
 
-GROWTH_PERCENTILES_SQL = chart.GROWTH_PERCENTILES_SQL.format(curve=GROWTH_REFERENCE_PATH)
+GROWTH_PERCENTILES_SQL = chart.GROWTH_PERCENTILES_SQL
 
 
 def form_line_list(spark: SparkSession, location: str) -> DataFrame:
@@ -909,6 +913,94 @@ def export_report_files(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.option("header", True).csv(written)
 
 
+# --- whole records, surveillance and planning ------------------------------------
+
+
+def merge_patient_records(spark: SparkSession, location: str) -> DataFrame:
+    return records.merge_patient_records(spark, location)
+
+
+MERGE_PATIENT_RECORDS_SQL = records.MERGE_PATIENT_RECORDS_SQL
+
+
+def deidentified_extract(spark: SparkSession, location: str) -> DataFrame:
+    """The secret is ``wardbook.pseudonym.secret``; without one, every run gives other pseudonyms."""
+    secret = spark.conf.get("wardbook.pseudonym.secret", None) or secrets.token_hex(32)
+    return records.deidentified_extract(spark, location, secret)
+
+
+def reconcile_orders_with_billing(spark: SparkSession, location: str) -> DataFrame:
+    return billing.reconcile_orders_with_billing(_model(spark, location))
+
+
+RECONCILE_ORDERS_WITH_BILLING_SQL = billing.RECONCILE_ORDERS_WITH_BILLING_SQL
+
+
+def outbreak_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return surveillance.outbreak_alerts(_model(spark, location), REPORT_START, REPORT_END)
+
+
+OUTBREAK_ALERTS_SQL = surveillance.OUTBREAK_ALERTS_SQL.format(**PERIOD, weeks=8, min_cases=3)
+
+INFECTIOUS_DIAGNOSES = ("A02 Infection of respiratory tract", "B02 Infection of stomach")
+
+
+def ward_contacts(spark: SparkSession, location: str) -> DataFrame:
+    return surveillance.ward_contacts(_model(spark, location), INFECTIOUS_DIAGNOSES, REPORT_START, REPORT_END)
+
+
+WARD_CONTACTS_SQL = surveillance.WARD_CONTACTS_SQL.format(
+    **PERIOD, as_of=AS_OF + " 00:00:00", diagnoses=", ".join(f"'{d.lower()}'" for d in INFECTIOUS_DIAGNOSES)
+)
+
+
+def concept_set_forms(spark: SparkSession, location: str) -> DataFrame:
+    return chart.concept_set_forms(_model(spark, location), REPORT_START, REPORT_END)
+
+
+CONCEPT_SET_FORMS_SQL = chart.CONCEPT_SET_FORMS_SQL.format(**PERIOD)
+
+
+def active_patients_by_provider(spark: SparkSession, location: str) -> DataFrame:
+    return visits.active_patients_by_provider(_model(spark, location))
+
+
+ACTIVE_PATIENTS_BY_PROVIDER_SQL = visits.ACTIVE_PATIENTS_BY_PROVIDER_SQL
+
+
+def outpatient_register(spark: SparkSession, location: str) -> DataFrame:
+    return visits.outpatient_register(_model(spark, location))
+
+
+OUTPATIENT_REGISTER_SQL = visits.OUTPATIENT_REGISTER_SQL
+
+
+def catalog_patient_pivots(spark: SparkSession, location: str) -> DataFrame:
+    return pivots.catalog_patient_pivots(_model(spark, location), REPORT_START, REPORT_END)
+
+
+CATALOG_PATIENT_PIVOTS_SQL = pivots.CATALOG_PATIENT_PIVOTS_SQL.format(**PERIOD)
+
+
+def program_retention(spark: SparkSession, location: str) -> DataFrame:
+    return programs.program_retention(_model(spark, location), AS_OF)
+
+
+PROGRAM_RETENTION_SQL = programs.PROGRAM_RETENTION_SQL.format(as_of=AS_OF)
+
+
+def medicine_demand(spark: SparkSession, location: str) -> DataFrame:
+    return orders.medicine_demand(_model(spark, location), REPORT_END)
+
+
+MEDICINE_DEMAND_SQL = orders.MEDICINE_DEMAND_SQL.format(as_of=REPORT_END)
+
+
+def appointment_slots(spark: SparkSession, location: str) -> DataFrame:
+    """Slots as the clinic's own clocks show them, at the start of December 2024."""
+    return audits.appointment_slots(_model(spark, location), "2024-12-01 00:00:00", zone="Asia/Thimphu")
+
+
 # --- reports added by this library ------------------------------------------------
 
 

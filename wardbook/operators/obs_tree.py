@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import live
+from wardbook.functions.columns import DateLike, in_period, live
 from wardbook.operators.concepts import concept_dimension, role_lookup
 from wardbook.sources.model import Model
 
@@ -31,9 +31,12 @@ def live_obs(m: Model) -> DataFrame:
     return m.obs.where(live())
 
 
-def diagnosis_entries(m: Model) -> DataFrame:
+def diagnosis_entries(m: Model, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Every live coded diagnosis inside a live diagnosis group, with its sibling answers.
 
+    With a period, only diagnoses dated in it: they are found first, and of the
+    other answers only those in their groups are grouped at all.
+
     Columns: obs_id, person_id, encounter_id, obs_datetime, obs_group_id,
     diagnosis_id, diagnosis (full name), diagnosis_class, certainty,
     diagnosis_order (answer names, greatest obs_id wins), confirmed,
@@ -64,9 +67,14 @@ def diagnosis_entries(m: Model) -> DataFrame:
         F.col("value_coded").alias("diagnosis_id"), F.col("answer_name").alias("diagnosis"),
         F.col("class_name").alias("diagnosis_class"),
     )
+    o = o.where(group_id.isNotNull()).withColumn("obs_group_id", group_id)
+    if start is not None:
+        coded_concepts = roles.where(role == "coded").select("concept_id")
+        dated = m.obs.where(live() & in_period("obs_datetime", start, end) & F.col("obs_group_id").isNotNull())
+        wanted = dated.join(F.broadcast(coded_concepts), "concept_id", "left_semi").select("obs_group_id")
+        o = o.where((role != "coded") | in_period("obs_datetime", start, end)).join(wanted, "obs_group_id", "left_semi")
     groups = (
-        o.where(group_id.isNotNull())
-        .groupBy(group_id.alias("obs_group_id"))
+        o.groupBy("obs_group_id")
         .agg(
             F.bool_or(role == "group").alias("has_group"),
             F.max(F.when(role == "certainty", F.struct("obs_id", "answer_name")))["answer_name"].alias("certainty"),
@@ -90,9 +98,9 @@ def diagnosis_entries(m: Model) -> DataFrame:
     )
 
 
-def confirmed_diagnoses(m: Model) -> DataFrame:
-    """Confirmed, not ruled-out, not revised diagnoses answered by a Diagnosis-class concept."""
-    return diagnosis_entries(m).where(
+def confirmed_diagnoses(m: Model, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
+    """Confirmed, not ruled-out, not revised diagnoses answered by a Diagnosis-class concept, optionally of a period."""
+    return diagnosis_entries(m, start, end).where(
         (F.col("diagnosis_class") == "Diagnosis") & F.col("confirmed") & ~F.col("ruled_out") & ~F.col("revised")
     ).select("obs_id", "person_id", "encounter_id", "obs_datetime", "diagnosis_id", "diagnosis")
 
@@ -115,64 +123,51 @@ def diagnosis_list(m: Model) -> DataFrame:
 def obs_root_groups(m: Model, max_depth: int = 3) -> DataFrame:
     """Resolve every grouped obs to the top of its form group, at most ``max_depth`` steps up.
 
-    Each step is one equi-join of the walk's current parent pointer onto the
-    distinct (obs_id, obs_group_id) pairs. A walk stops at a row without a
-    parent, or whose parent row is missing; ``complete`` tells the first
-    case from the others.
+    All walks stay in one frame and each step is one join with the parents, so
+    the plan grows by one join per level. A walk stops at a row without a
+    parent, or whose parent row is missing; ``complete`` tells the first case
+    from the others. Walks that reached a top have no parent to look for; their
+    own id spreads them over the tasks, so that they don't meet as one null key.
     """
-    nodes = m.obs.select("obs_id", "obs_group_id").distinct()
-    parents = nodes.select(
-        F.col("obs_id").alias("cur_up"), F.col("obs_group_id").alias("p_up"), F.lit(True).alias("p_exists")
+    parents = (
+        m.obs.groupBy("obs_id").agg(F.max("obs_group_id").alias("parent_up"))
+        .select(F.col("obs_id").alias("parent"), "parent_up", F.lit(0).cast("bigint").alias("spread"))
     )
-    walk = nodes.where(F.col("obs_group_id").isNotNull()).select(
-        "obs_id",
-        F.col("obs_id").alias("cur"),
-        F.col("obs_group_id").alias("cur_up"),
-        F.lit(0).alias("depth"),
-        F.lit(False).alias("stopped"),
+    walk = (
+        m.obs.where(F.col("obs_group_id").isNotNull())
+        .groupBy("obs_id")
+        .agg(F.max("obs_group_id").alias("up"))
+        .select("obs_id", F.col("obs_id").alias("root_id"), "up", F.lit(0).alias("depth"))
     )
-    finished = None
     for _ in range(max_depth):
-        stepped = walk.join(parents, "cur_up", "left")
-        move = F.col("cur_up").isNotNull() & F.coalesce("p_exists", F.lit(False))
-        stepped = stepped.select(
+        aimed = walk.withColumns({"parent": F.col("up"), "spread": F.when(F.col("up").isNull(), F.col("obs_id")).otherwise(0)})
+        found = F.col("climbed")
+        walk = aimed.join(parents.withColumn("climbed", F.lit(True)), ["parent", "spread"], "left").select(
             "obs_id",
-            F.when(move, F.col("cur_up")).otherwise(F.col("cur")).alias("cur"),
-            F.when(move, F.col("p_up")).otherwise(F.col("cur_up")).alias("cur_up"),
-            (F.col("depth") + move.cast("int")).alias("depth"),
-            (~move).alias("stopped"),
+            F.when(found, F.col("up")).otherwise(F.col("root_id")).alias("root_id"),
+            F.when(found, F.col("parent_up")).otherwise(F.col("up")).alias("up"),
+            F.when(found, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
         )
-        # Walks that stopped leave the loop; only those still climbing join again,
-        # so deeper steps touch the few forms nested that deep, not every obs.
-        stopped = stepped.where("stopped")
-        finished = stopped if finished is None else finished.unionByName(stopped)
-        walk = stepped.where(~F.col("stopped"))
-    walk = finished.unionByName(walk) if finished is not None else walk
-    return walk.select(
-        "obs_id",
-        F.col("cur").alias("root_id"),
-        F.col("depth").cast("int").alias("depth"),
-        F.col("cur_up").isNull().alias("complete"),
-    )
+    return walk.select("obs_id", "root_id", F.col("depth").cast("int").alias("depth"), F.col("up").isNull().alias("complete"))
 
 
-def descendants(m: Model, roots: DataFrame, max_depth: int = 3) -> DataFrame:
-    """(root_id, obs_id) for every live obs up to ``max_depth`` levels below the given roots.
+# What the values of an observation are read from.
+VALUE_COLUMNS = ("concept_id", "obs_datetime", "value_coded", "value_numeric", "value_text", "value_datetime")
 
-    Walks down from the roots only: each level joins the grouped obs onto
-    the current frontier, so the work follows the forms asked for rather
-    than the whole observation tree.
+
+def below(m: Model, roots: DataFrame, max_depth: int = 3) -> DataFrame:
+    """Every live obs up to ``max_depth`` levels below the given roots, reached through live parents.
+
+    ``roots`` has ``root_id`` and any columns of its own, which come along with
+    each obs found (``obs_id`` and its value columns), so nothing is joined back
+    afterwards. The walk goes down from the roots only: each level joins the
+    grouped obs onto the rows just found, so the work follows the forms asked for.
     """
-    children = m.obs.where(live() & F.col("obs_group_id").isNotNull()).select("obs_id", "obs_group_id").distinct()
-    frontier = roots.select("root_id", F.col("root_id").alias("node"))
-    levels = []
+    children = m.obs.where(live() & F.col("obs_group_id").isNotNull()).select("obs_id", "obs_group_id", *VALUE_COLUMNS)
+    above = roots.withColumn("node", F.col("root_id"))
+    out = None
     for _ in range(max_depth):
-        step = children.join(frontier, children.obs_group_id == frontier.node).select(
-            "root_id", F.col("obs_id").alias("node")
-        )
-        levels.append(step)
-        frontier = step
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.select("root_id", F.col("node").alias("obs_id")).distinct()
+        found = children.join(above, F.col("obs_group_id") == F.col("node")).select(*roots.columns, "obs_id", *VALUE_COLUMNS)
+        out = found if out is None else out.unionByName(found)
+        above = found.select(*roots.columns, F.col("obs_id").alias("node"))
+    return out.dropDuplicates(["root_id", "obs_id"])

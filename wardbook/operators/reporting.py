@@ -57,7 +57,19 @@ def concat_distinct(value: Column, order: Column, sep: str = ",") -> Column:
     return F.when(F.size(seen) > 0, F.array_join(seen, sep))
 
 
-def running_sum(df: DataFrame, value: str, order: str, out: str | None = None) -> DataFrame:
-    """Running total of ``value`` in ``order``: for a pre-aggregated series (one row per day or month)."""
-    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out or f"running_{value}", F.sum(value).over(w))
+def running_sum(
+    df: DataFrame, value: Column, order: Sequence[str], bucket: Column, out: str = "running", within: Sequence[str] = ()
+) -> DataFrame:
+    """``df`` with ``out``: the sum of ``value`` over all rows up to this one in ``order``, of each group ``within``.
+
+    ``bucket`` grows with the order and cuts it into ranges, such as hours of a
+    time. Totals of the ranges are added up first; each range then starts from the
+    total before it and sums its own rows, so a task sorts one range at a time.
+    """
+    keyed = df.withColumns({"__bucket": bucket, "__value": value})
+    so_far = Window.partitionBy(*within).orderBy("__bucket")
+    totals = keyed.groupBy(*within, "__bucket").agg(F.sum("__value").alias("__total"))
+    before = totals.select(*within, "__bucket", (F.sum("__total").over(so_far) - F.col("__total")).alias("__before"))
+    local = Window.partitionBy(*within, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = keyed.withColumn("__own", F.sum("__value").over(local))
+    return summed.join(before, [*within, "__bucket"]).select(*df.columns, (F.col("__before") + F.col("__own")).alias(out))

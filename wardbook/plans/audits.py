@@ -53,29 +53,26 @@ def audit_form_visit_types(m: Model, rules: Mapping[str, Sequence[str]] = FORM_V
     )
 
 
-def appointment_slots(appointments: DataFrame, as_of: str, zone: str = "UTC") -> DataFrame:
+def appointment_slots(m: Model, as_of: str, zone: str = "UTC") -> DataFrame:
     """Upcoming and past appointments with local date and time slot, and which can be joined.
 
-    ``appointments`` holds appointment_id, patient_id, service, kind
-    (``Virtual`` or ``Walk-in``), status and start/end as UTC instants. The
-    slot is shown in ``zone``; a virtual appointment that is ``Scheduled``
-    and not yet over can be joined.
+    Slots are shown in ``zone``; ``as_of`` is a time in UTC. A virtual appointment
+    that is ``Scheduled`` and not yet over can be joined; one without an end is
+    over once it has begun. The session's own time zone plays no part.
     """
-    start_local = F.from_utc_timestamp("start_utc", zone)
-    end_local = F.from_utc_timestamp("end_utc", zone)
-    now = ts_lit(as_of).cast("timestamp")
-    return appointments.select(
+    utc = lambda c: F.timestamp_add("MICROSECOND", F.unix_micros(c), ts_lit("1970-01-01"))
+    local = lambda c: F.convert_timezone(F.lit("UTC"), F.lit(zone), utc(F.col(c))).cast("string")
+    now = ts_lit(as_of)
+    return m.appointment.select(
         "appointment_id",
         "patient_id",
         "service",
         "kind",
         "status",
-        F.when(F.col("start_utc") >= now, F.lit("upcoming")).otherwise(F.lit("past")).alias("when"),
-        F.to_date(start_local).alias("local_date"),
-        F.concat_ws(" - ", F.date_format(start_local, "HH:mm"), F.date_format(end_local, "HH:mm")).alias("slot"),
-        ((F.col("kind") == "Virtual") & (F.col("status") == "Scheduled") & (F.col("end_utc") >= now)).alias(
-            "joinable"
-        ),
+        F.when(utc(F.col("start_time")) >= now, "upcoming").otherwise("past").alias("when"),
+        F.substring(local("start_time"), 1, 10).cast("date").alias("local_date"),
+        F.concat_ws(" - ", F.substring(local("start_time"), 12, 5), F.substring(local("end_time"), 12, 5)).alias("slot"),
+        ((F.col("kind") == "Virtual") & (F.col("status") == "Scheduled") & (utc(F.coalesce("end_time", "start_time")) >= now)).alias("joinable"),
     )
 
 

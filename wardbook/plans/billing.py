@@ -13,7 +13,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import DateLike, date_lit
+from wardbook.functions.columns import DateLike, date_lit, live
+from wardbook.operators.order_log import discontinued
 from wardbook.plans.orders import flatten_visit_orders
 from wardbook.sources.model import Model
 
@@ -286,3 +287,59 @@ FROM ap LEFT JOIN vo ON vo.order_uuid = ap.order_ref
 GROUP BY ap.partner_uuid, coalesce(vo.visit_uuid, 'no-visit')
 """
 )
+
+
+def reconcile_orders_with_billing(m: Model) -> DataFrame:
+    """Findings of comparing clinical orders with ERP sale orders in both directions.
+
+    ``not_billed``: a live new order that no line names and no discontinue row cancels;
+    ``voided_but_invoiced``: a voided order with an invoiced quantity; ``unknown_order``:
+    a reference that no clinical order has. Lines without a reference are set
+    aside first and the others summed per reference, so the one join meets each
+    reference once, however many lines name it.
+    """
+    reference = lambda c: F.lower(F.trim(c))
+    billed = (
+        erp_orders(m)
+        .where("state <> 'cancel'")
+        .select(F.explode("order_lines").alias("l"))
+        .select(reference(F.col("l.external_order_id")).alias("order_uuid"), F.coalesce("l.qty_invoiced", F.lit(0.0)).alias("qty"))
+        .where("order_uuid <> ''")
+        .groupBy("order_uuid")
+        .agg(F.count("*").alias("lines"), F.sum("qty").alias("qty_invoiced"))
+    )
+    cancelled = discontinued(m).select("order_id", F.lit(True).alias("cancelled"))
+    orders = (
+        m.clinical_order.select(reference(F.col("uuid")).alias("order_uuid"), "order_id", "patient_id", "order_type", "order_action", live().alias("live"))
+        .join(cancelled, "order_id", "left")
+    )
+    unnamed = F.col("lines").isNull()
+    finding = (
+        F.when(F.col("order_id").isNull(), "unknown_order")
+        .when(F.col("live") & unnamed & (F.upper(F.trim("order_action")) == "NEW") & F.col("cancelled").isNull(), "not_billed")
+        .when(~F.col("live") & (F.col("qty_invoiced") > 0), "voided_but_invoiced")
+    )
+    return (
+        orders.join(billed, "order_uuid", "full")
+        .withColumn("finding", finding)
+        .where("finding is not null")
+        .select(
+            "order_uuid", "order_id", "patient_id", "order_type", "finding",
+            F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("qty_invoiced", F.lit(0.0)).alias("qty_invoiced"),
+        )
+    )
+
+
+RECONCILE_ORDERS_WITH_BILLING_SQL = """
+WITH e AS (SELECT erp_order_id, any_value(order_lines) AS ls FROM erp_order WHERE state <> 'cancel' GROUP BY 1),
+l AS (SELECT lower(trim(u.external_order_id)) AS ref, coalesce(u.qty_invoiced, 0) AS q FROM e, unnest(e.ls) AS t(u)),
+r AS (SELECT ref, count(*) AS n, sum(q) AS q FROM l WHERE ref <> '' GROUP BY 1),
+o AS (SELECT lower(trim(uuid)) AS ref, * FROM clinical_order)
+SELECT o.ref AS order_uuid, order_id, patient_id, order_type, 'not_billed' AS finding, 0 AS lines, 0.0 AS qty_invoiced
+FROM o WHERE NOT voided AND order_action = 'NEW' AND ref NOT IN (SELECT ref FROM r)
+  AND NOT EXISTS (SELECT 1 FROM clinical_order d WHERE d.previous_order_id = o.order_id AND d.order_action = 'DISCONTINUE' AND NOT d.voided)
+UNION ALL
+SELECT o.ref, order_id, patient_id, order_type, 'voided_but_invoiced', r.n, r.q FROM o JOIN r ON r.ref = o.ref WHERE voided AND r.q > 0
+UNION ALL
+SELECT ref, NULL, NULL, NULL, 'unknown_order', n, q FROM r WHERE ref NOT IN (SELECT ref FROM o)
+"""

@@ -14,13 +14,13 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import DateLike, completed_months, in_period, live, norm, shortest_decimal, ts_text
+from wardbook.functions.columns import DateLike, completed_months, completed_years, in_period, live, norm, shortest_decimal, ts_text
 from wardbook.operators import obs_tree
 from wardbook.operators.concepts import concept_dimension, full_names, lookup_concepts
 from wardbook.operators.order_log import drug_orders
+from wardbook.operators.reporting import concat_distinct
 from wardbook.plans.observations import last_visits
 from wardbook.sources.model import Model
-from wardbook.sources.reference_data import read_growth_reference
 
 
 def _valued(m: Model, obs: DataFrame) -> DataFrame:
@@ -53,20 +53,18 @@ GROWTH_BANDS = ("below 3rd", "3rd-15th", "15th-50th", "50th-85th", "85th-97th",
 
 
 def growth_percentiles(
-    m: Model, concept: str = "Weight", n_visits: int | None = None, curve: DataFrame | None = None
+    m: Model, concept: str = "Weight", n_visits: int | None = None, adult_months: int = 216
 ) -> DataFrame:
     """Each child's weight placed against the growth curve for gender and age, with its band.
 
     Age is whole months from birth, or days / 30 within the first month;
     the curve row used is the one for that age. Both sides get a discrete
-    age key, so the lookup is a broadcast equi-join; ages past the end of
-    the curve have no row.
+    age key, so the lookup is an equi-join. Older children's weights, past
+    the end of the curve, have no percentiles and no band.
     """
-    curve = curve if curve is not None else read_growth_reference(m.spark)
-    key = F.when(F.col("age") < 1, F.concat(F.lit("d"), F.round(F.col("age") * 30).cast("int"))).otherwise(
-        F.concat(F.lit("m"), F.floor("age").cast("int"))
-    )
-    curve_keyed = F.broadcast(curve.select(F.upper("gender").alias("gender"), key.alias("age_key"), "p3", "p15", "p50", "p85", "p97"))
+    age = F.col("age_months")
+    key = F.when(age < 1, F.concat(F.lit("d"), F.round(age * 30).cast("int"))).otherwise(F.concat(F.lit("m"), F.floor(age).cast("int")))
+    curve_keyed = F.broadcast(m.growth_reference.select(F.upper("gender").alias("gender"), key.alias("age_key"), "p3", "p15", "p50", "p85", "p97"))
     wanted = lookup_concepts(m.concept, [concept]).select("concept_id")
     obs = m.obs.where(live() & F.col("value_numeric").isNotNull()).join(wanted, "concept_id", "left_semi")
     if n_visits is not None:
@@ -85,7 +83,7 @@ def growth_percentiles(
         .distinct()
         .join(people, "person_id")
         .withColumn("months", months)
-        .where(F.col("months") >= 0)
+        .where((F.col("months") >= 0) & (F.col("months") < adult_months))
         .withColumn(
             "age_months",
             F.when(F.col("months") < 1, F.round(days / 30.0, 3)).otherwise(F.col("months").cast("double")),
@@ -104,9 +102,9 @@ def growth_percentiles(
         .when(w < F.col("p50"), GROWTH_BANDS[2])
         .when(w < F.col("p85"), GROWTH_BANDS[3])
         .when(w <= F.col("p97"), GROWTH_BANDS[4])
-        .otherwise(GROWTH_BANDS[5])
+        .when(w > F.col("p97"), GROWTH_BANDS[5])
     )
-    return aged.join(curve_keyed, ["gender", "age_key"]).select(
+    return aged.join(curve_keyed, ["gender", "age_key"], "left").select(
         "person_id", "obs_id", "obs_datetime", "gender", "age_months", "weight", "p3", "p15", "p50", "p85", "p97",
         band.alias("band"),
     )
@@ -134,15 +132,11 @@ def _template_leaves(m: Model, template: str, start: DateLike | None = None, end
     instances = (
         m.obs.where(recorded)
         .join(record, "concept_id", "left_semi")
-        .select(F.col("obs_id").alias("instance_id"), F.col("person_id").alias("instance_person"),
+        .select(F.col("obs_id").alias("root_id"), F.col("obs_id").alias("instance_id"), F.col("person_id").alias("instance_person"),
                 F.col("encounter_id").alias("instance_encounter"), F.col("obs_datetime").alias("instance_at"))
         .distinct()
     )
-    below = obs_tree.descendants(m, instances.select(F.col("instance_id").alias("root_id"))).withColumnRenamed(
-        "root_id", "instance_id"
-    )
-    leaves = m.obs.where(live()).join(below, "obs_id").join(instances, "instance_id")
-    return leaves
+    return obs_tree.below(m, instances)
 
 
 def obs_template_rows(m: Model, start: DateLike, end: DateLike, template: str) -> DataFrame:
@@ -389,10 +383,9 @@ GROUP BY t.encounter_id, t.person_id, e.visit_id, t.form_name
 )
 
 GROWTH_PERCENTILES_SQL = """
-WITH curve AS (SELECT upper(Gender) AS gender,
-                      CASE WHEN Age < 1 THEN 'd' || CAST(round(Age * 30) AS INTEGER) ELSE 'm' || CAST(floor(Age) AS INTEGER) END AS age_key,
-                      "3rd" AS p3, "15th" AS p15, "50th" AS p50, "85th" AS p85, "97th" AS p97
-               FROM read_csv('{curve}', header = true)),
+WITH curve AS (SELECT upper(gender) AS gender, p3, p15, p50, p85, p97,
+                      CASE WHEN age_months < 1 THEN 'd' || CAST(round(age_months * 30) AS INTEGER) ELSE 'm' || CAST(floor(age_months) AS INTEGER) END AS age_key
+               FROM growth_reference),
 ck AS (SELECT DISTINCT concept_id FROM concept, unnest(names) AS t(u) WHERE NOT coalesce(u.voided, false) AND lower(trim(u.name)) = 'weight'),
 w AS (SELECT DISTINCT o.obs_id, o.person_id, o.obs_datetime, o.value_numeric AS weight FROM obs o
       WHERE NOT o.voided AND o.value_numeric IS NOT NULL AND o.concept_id IN (SELECT concept_id FROM ck)),
@@ -405,10 +398,10 @@ SELECT a.person_id, a.obs_id, a.obs_datetime, a.gender,
        CASE WHEN months < 1 THEN round(days / 30.0, 3) ELSE CAST(months AS DOUBLE) END AS age_months,
        a.weight, c.p3, c.p15, c.p50, c.p85, c.p97,
        CASE WHEN a.weight < c.p3 THEN 'below 3rd' WHEN a.weight < c.p15 THEN '3rd-15th' WHEN a.weight < c.p50 THEN '15th-50th'
-            WHEN a.weight < c.p85 THEN '50th-85th' WHEN a.weight <= c.p97 THEN '85th-97th' ELSE 'above 97th' END AS band
-FROM a JOIN curve c ON c.gender = a.gender
+            WHEN a.weight < c.p85 THEN '50th-85th' WHEN a.weight <= c.p97 THEN '85th-97th' WHEN a.weight > c.p97 THEN 'above 97th' END AS band
+FROM a LEFT JOIN curve c ON c.gender = a.gender
   AND c.age_key = CASE WHEN months < 1 THEN 'd' || least(days, 29) ELSE 'm' || months END
-WHERE months >= 0
+WHERE months >= 0 AND months < 216
 """
 
 PATIENT_HISTORY_SQL = (
@@ -574,3 +567,74 @@ FROM stays s LEFT JOIN w ON w.visit_id = s.visit_id LEFT JOIN dx ON dx.visit_id
 LEFT JOIN nt ON nt.visit_id = s.visit_id LEFT JOIN lb ON lb.visit_id = s.visit_id LEFT JOIN dr ON dr.visit_id = s.visit_id
 """
 )
+
+
+def concept_set_forms(m: Model, start: DateLike, end: DateLike, forms: Sequence[str] = ()) -> DataFrame:
+    """Line list of the forms filled in a period, each read through its observation tree.
+
+    A form is a top-level observation of a listed concept, or of any concept with
+    members when none is listed. ``answers`` maps each question below it to its
+    distinct values, in the order they were recorded. Once the answers are
+    dealt out by form, all further grouping stays where the form is.
+    """
+    if forms:
+        listed = lookup_concepts(m.concept, forms).select("concept_id")
+    else:
+        listed = m.concept.where(F.size("set_members") > 0).select("concept_id")
+    filled = (
+        m.obs.where(live() & in_period("obs_datetime", start, end) & F.col("obs_group_id").isNull())
+        .join(F.broadcast(listed), "concept_id", "left_semi")
+        .select("obs_id", "concept_id", "obs_datetime", "person_id", "encounter_id")
+        .dropDuplicates(["obs_id"])
+    )
+    answers = F.broadcast(concept_dimension(m.concept).select(F.col("concept_id").alias("value_coded"), F.col("full_name").alias("answer")))
+    value = F.coalesce(shortest_decimal(F.col("value_numeric")), "answer", "value_text", ts_text(F.col("value_datetime")))
+    rows = (
+        obs_tree.below(m, filled.select(F.col("obs_id").alias("root_id")))
+        .join(answers, "value_coded", "left")
+        .join(full_names(m.concept, "concept_id", "question"), "concept_id")
+        .select("root_id", "question", value.alias("value"), "obs_id")
+        .where("question is not null and value is not null")
+        .repartition("root_id")
+    )
+    in_order = concat_distinct(F.col("value"), F.col("obs_id"), ", ")
+    found = (
+        rows.groupBy("root_id", "question").agg(in_order.alias("value"))
+        .groupBy("root_id").agg(F.map_from_entries(F.collect_list(F.struct("question", "value"))).alias("answers"))
+        .withColumnRenamed("root_id", "obs_id")
+    )
+    people = m.person.select("person_id", F.upper("gender").alias("gender"), "birthdate")
+    visits = m.encounter.select("encounter_id", "visit_id", "provider_name").join(m.visit.select("visit_id", "visit_type"), "visit_id", "left")
+    return (
+        filled.join(full_names(m.concept, "concept_id", "form"), "concept_id", "left")
+        .join(people, "person_id", "left")
+        .join(visits, "encounter_id", "left")
+        .join(found, "obs_id", "left")
+        .select(
+            "obs_id", "form", "obs_datetime", "person_id", "gender", completed_years(F.col("birthdate"), F.col("obs_datetime")).alias("age_years"),
+            "visit_id", "visit_type", "provider_name", F.coalesce("answers", F.create_map().cast("map<string,string>")).alias("answers"),
+        )
+    )
+
+
+CONCEPT_SET_FORMS_SQL = """
+WITH full_name AS (SELECT c.concept_id, min(u.name) AS name FROM concept c, unnest(c.names) AS t(u)
+  WHERE u.concept_name_type = 'FULLY_SPECIFIED' AND u.locale = 'en' AND NOT coalesce(u.voided, false) GROUP BY 1),
+o AS (SELECT DISTINCT obs_id, person_id, encounter_id, concept_id, obs_group_id, obs_datetime, value_coded, value_numeric, value_text, value_datetime FROM obs WHERE NOT voided),
+f AS (SELECT * FROM o WHERE obs_group_id IS NULL AND obs_datetime >= TIMESTAMP '{start}' AND obs_datetime < TIMESTAMP '{end}' + INTERVAL 1 DAY
+  AND concept_id IN (SELECT concept_id FROM concept WHERE len(set_members) > 0)),
+l1 AS (SELECT f.obs_id AS root, o.* FROM f JOIN o ON o.obs_group_id = f.obs_id),
+l2 AS (SELECT l1.root, o.* FROM l1 JOIN o ON o.obs_group_id = l1.obs_id),
+l3 AS (SELECT l2.root, o.* FROM l2 JOIN o ON o.obs_group_id = l2.obs_id),
+v AS (SELECT x.root, q.name AS question, x.obs_id, coalesce(regexp_replace(CAST(x.value_numeric AS VARCHAR), '\\.0$', ''), a.name, x.value_text,
+    strftime(x.value_datetime, '%Y-%m-%d %H:%M:%S')) AS value
+  FROM (SELECT * FROM l1 UNION ALL SELECT * FROM l2 UNION ALL SELECT * FROM l3) x JOIN full_name q ON q.concept_id = x.concept_id LEFT JOIN full_name a ON a.concept_id = x.value_coded),
+d AS (SELECT root, question, value, min(obs_id) AS first_id FROM v WHERE value IS NOT NULL GROUP BY ALL),
+j AS (SELECT root, question, string_agg(value, ', ' ORDER BY first_id) AS value FROM d GROUP BY ALL),
+m AS (SELECT root, map_from_entries(list((question, value))) AS answers FROM j GROUP BY root)
+SELECT f.obs_id, n.name AS form, f.obs_datetime, f.person_id, upper(p.gender) AS gender,
+  CAST(floor((year(f.obs_datetime) * 10000 + month(f.obs_datetime) * 100 + day(f.obs_datetime) - year(birthdate) * 10000 - month(birthdate) * 100 - day(birthdate)) / 10000) AS INTEGER) AS age_years,
+  e.visit_id, vi.visit_type, e.provider_name, coalesce(m.answers, MAP {{}}) AS answers
+FROM f LEFT JOIN full_name n ON n.concept_id = f.concept_id LEFT JOIN person p ON p.person_id = f.person_id LEFT JOIN encounter e ON e.encounter_id = f.encounter_id
+LEFT JOIN visit vi ON vi.visit_id = e.visit_id LEFT JOIN m ON m.root = f.obs_id
+"""

@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.sources.curated import content_hash, curated_root, finished_attempt, latest_version, write_once
-from wardbook.sources.model import SCHEMAS, TABLES, Model, read_table, schema_of, table_path
+from wardbook.sources.model import TABLES, Model, read_table, schema_of, table_path
+
+
+# The extracts of the record, laboratory and billing systems. Bookings and reference curves arrive ready to use.
+INGESTED = tuple(t for t in TABLES if t not in ("appointment", "growth_reference"))
 
 
 class SchemaMismatch(ValueError):
@@ -53,7 +57,7 @@ def ingest_emr_extracts(
     rows read, rows written (read back from the curated table) and repeats.
     """
     dest = dest or source_scope(spark, location)
-    for t in TABLES:
+    for t in INGESTED:
         check_schema(spark, location, t)
 
     def curate(t: str) -> tuple[str, int, int, int]:
@@ -66,7 +70,7 @@ def ingest_emr_extracts(
 
     # Tables are independent: their jobs run side by side on the cluster.
     with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
-        report = list(pool.map(curate, TABLES))
+        report = list(pool.map(curate, INGESTED))
     return spark.createDataFrame(report, "table_name string, rows_in bigint, rows_out bigint, repeats bigint")
 
 
@@ -74,7 +78,7 @@ INGEST_EMR_EXTRACTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_in, "
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_out, "
     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeats"
-    for t in SCHEMAS
+    for t in INGESTED
 )
 
 # Question datatypes and the value slot each one fills.

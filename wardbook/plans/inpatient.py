@@ -369,7 +369,7 @@ def _lost_periods(m: Model, *keys: str) -> DataFrame:
         F.to_date("t.date_created").alias("start_date"),
         F.date_sub(F.to_date("t.date_stopped"), 1).alias("end_date"),
     )
-    return merge_intervals(tags, keys, tie="end_date").select(
+    return merge_intervals(tags, keys).select(
         *keys,
         F.col("island_start").alias("lo"),
         F.coalesce(F.date_add("island_end", 1), date_lit("9999-12-31")).alias("hi"),

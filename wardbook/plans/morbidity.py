@@ -28,7 +28,7 @@ DAY_COLUMNS = [f"day_{d}" for d in range(1, 32)]
 
 def _diagnoses_on_visits(m: Model, start: DateLike, end: DateLike, visit_types: Sequence[str]) -> DataFrame:
     """Confirmed diagnoses dated in the period whose encounter belongs to a live visit of the types."""
-    dx = obs_tree.confirmed_diagnoses(m).where(in_period("obs_datetime", start, end))
+    dx = obs_tree.confirmed_diagnoses(m, start, end)
     visits = m.visit.where(live())
     if visit_types:
         visits = visits.where(norm("visit_type").isin([norm_text(t) for t in visit_types]))

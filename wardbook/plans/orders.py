@@ -642,27 +642,31 @@ WHERE NOT o.voided
 """
 
 
-def merge_intervals(o: DataFrame, keys: Sequence[str], tie: str = "order_id") -> DataFrame:
+def merge_intervals(o: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gaps-and-islands merge of [start_date, end_date] intervals within ``keys``.
 
     An interval joins the island of those before it when it starts at most
     one day after their latest end; an open interval (null end) keeps the
     island open. Returns keys, island_start, island_end (null when open) and
     the number of intervals merged.
+
+    Intervals with a common start are merged first, map-side and spread by start.
+    What is put in order per key is then one row a day at most, even for a key
+    that holds a third of all intervals.
     """
     far = date_lit("9999-12-31")
-    o = o.select(*keys, tie, "start_date", F.coalesce("end_date", far).alias("end_key")).where(
-        F.col("start_date").isNotNull()
+    starts = o.where(F.col("start_date").isNotNull()).groupBy(*keys, "start_date").agg(
+        F.max(F.coalesce("end_date", far)).alias("end_key"), F.count(F.lit(1)).alias("orders")
     )
-    w = Window.partitionBy(*keys).orderBy("start_date", tie)
+    w = Window.partitionBy(*keys).orderBy("start_date")
     prev_end = F.max("end_key").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = o.withColumn(
+    marked = starts.withColumn(
         "brk", F.when(prev_end.isNull() | (F.col("start_date") > F.date_add(prev_end, 1)), 1).otherwise(0)
     ).withColumn("island", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return marked.groupBy(*keys, "island").agg(
         F.min("start_date").alias("island_start"),
         F.max("end_key").alias("end_key"),
-        F.count(F.lit(1)).alias("orders"),
+        F.sum("orders").alias("orders"),
     ).select(
         *keys,
         "island_start",
@@ -733,3 +737,44 @@ SELECT patient_id, CASE WHEN visit_id IS NULL THEN 'other' ELSE 'visit' END AS s
 FROM b GROUP BY patient_id, visit_id, drug, g
 """
 )
+
+
+def medicine_demand(m: Model, as_of: DateLike = "2024-12-31") -> DataFrame:
+    """Doses of each medicine that patients were due to take in each month, from all drug orders.
+
+    An order lasts until it expires, is stopped or is replaced, or until
+    ``as_of``. It is split into its months, not into its days.
+    """
+    orders = m.clinical_order.where(live())
+    action = F.upper(F.trim("order_action"))
+    replaced = (
+        orders.where(action.isin("DISCONTINUE", "REVISE") & F.col("previous_order_id").isNotNull())
+        .groupBy(F.col("previous_order_id").alias("order_id"))
+        .agg(F.date_sub(F.min(F.to_date("date_activated")), 1).alias("replaced"))
+    )
+    drug, per_day = F.trim("drug_order.drug"), F.col("drug_order.frequency_per_day")
+    taken = (
+        orders.where((norm("order_type") == "drug order") & action.isin("NEW", "REVISE") & (drug != "") & (per_day > 0))
+        .join(replaced, "order_id", "left")
+        .select(
+            "patient_id", drug.alias("drug"), per_day.alias("per_day"), F.to_date("date_activated").alias("first"),
+            F.coalesce(F.least("auto_expire_date", F.to_date("date_stopped"), "replaced"), date_lit(as_of)).alias("last"),
+        )
+        .where("first <= last")
+        .withColumn("month", F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.make_ym_interval(F.lit(0), F.lit(1)))))
+    )
+    days = F.datediff(F.least("last", F.last_day("month")), F.greatest("first", "month")) + 1
+    return taken.groupBy("drug", "month").agg(F.sum(F.col("per_day") * days).alias("doses"), F.count_distinct("patient_id").alias("patients"))
+
+
+MEDICINE_DEMAND_SQL = """
+WITH o AS (SELECT * FROM clinical_order WHERE NOT voided),
+r AS (SELECT previous_order_id AS order_id, min(CAST(date_activated AS DATE)) - 1 AS d FROM o
+      WHERE order_action IN ('DISCONTINUE', 'REVISE') AND previous_order_id IS NOT NULL GROUP BY 1),
+x AS (SELECT patient_id, trim(drug_order.drug) AS drug, drug_order.frequency_per_day AS f, CAST(date_activated AS DATE) AS a,
+        coalesce(least(auto_expire_date, CAST(date_stopped AS DATE), r.d), DATE '{as_of}') AS b
+      FROM o LEFT JOIN r USING (order_id) WHERE order_type = 'Drug Order' AND order_action IN ('NEW', 'REVISE')
+        AND trim(drug_order.drug) <> '' AND drug_order.frequency_per_day > 0),
+d AS (SELECT patient_id, drug, f, CAST(date_trunc('month', g) AS DATE) AS month FROM x, generate_series(a, b, INTERVAL 1 DAY) AS t(g))
+SELECT drug, month, sum(f) AS doses, count(DISTINCT patient_id) AS patients FROM d GROUP BY ALL
+"""

@@ -288,3 +288,50 @@ r AS (SELECT *, row_number() OVER (PARTITION BY person_id, concept ORDER BY obs_
 SELECT en.patient_program_id, r.concept, en.patient_id, r.obs_id, r.obs_datetime, r.value_numeric, r.value_coded, r.value_text
 FROM en JOIN r ON r.person_id = en.patient_id AND r.rn = 1"""
 )
+
+
+def program_retention(m: Model, as_of: DateLike = "2025-01-01") -> DataFrame:
+    """Of each programme's monthly enrolment cohorts, how many enrolments are still seen in each month after enrolment.
+
+    Months are counted from each enrolment's own date. Only months that are over
+    by ``as_of``, and in which the enrolment was still open, count.
+    """
+    day = F.to_date("date_enrolled")
+    month = lambda n: F.add_months("enrolled", n)
+    last = F.least(date_lit(as_of), F.coalesce(F.to_date("date_completed"), date_lit(as_of)))
+    apart = lambda a, b: 12 * (F.year(b) - F.year(a)) + F.month(b) - F.month(a)
+    enrolled = m.patient_program.where(live() & F.col("date_enrolled").isNotNull()).select(
+        "patient_program_id", "program", day.alias("enrolled"), last.alias("last"), "episode_encounter_ids"
+    )
+    due = (
+        enrolled.where("last > enrolled")
+        .select("patient_program_id", "program", "enrolled", "last", F.explode(F.sequence(F.lit(0), apart(F.col("enrolled"), F.col("last")))).alias("month_number"))
+        .where(month(F.col("month_number") + 1) <= F.col("last"))
+    )
+    met = m.encounter.where(live()).select(F.col("encounter_id"), F.to_date("encounter_datetime").alias("met"))
+    number = apart(F.col("enrolled"), F.col("met"))
+    seen = (
+        enrolled.select("patient_program_id", "enrolled", F.explode("episode_encounter_ids").alias("encounter_id"))
+        .join(met, "encounter_id")
+        .select("patient_program_id", (number - (F.col("met") < month(number)).cast("int")).alias("month_number"), F.lit(1).alias("seen"))
+        .distinct()
+    )
+    return (
+        due.join(seen, ["patient_program_id", "month_number"], "left")
+        .groupBy("program", F.trunc("enrolled", "month").alias("cohort_month"), "month_number")
+        .agg(F.count("*").alias("under_care"), F.count("seen").alias("seen"))
+        .withColumn("retention", F.col("seen") / F.col("under_care"))
+    )
+
+
+PROGRAM_RETENTION_SQL = """
+WITH e AS (SELECT patient_program_id AS id, program, CAST(date_enrolled AS DATE) AS d, date_completed, episode_encounter_ids AS ids FROM patient_program WHERE NOT voided),
+due AS (SELECT e.*, CAST(n AS INTEGER) AS n, CAST(d + to_months(CAST(n AS INTEGER)) AS DATE) AS a, CAST(d + to_months(CAST(n + 1 AS INTEGER)) AS DATE) AS b
+        FROM e, generate_series(0, 400) AS g(n) WHERE d + to_months(CAST(n + 1 AS INTEGER)) <= DATE '{as_of}'
+          AND (date_completed IS NULL OR date_completed >= d + to_months(CAST(n + 1 AS INTEGER)))),
+met AS (SELECT e.id, CAST(c.encounter_datetime AS DATE) AS t FROM e, unnest(e.ids) AS u(x) JOIN encounter c ON c.encounter_id = x AND NOT c.voided),
+s AS (SELECT due.*, EXISTS (SELECT 1 FROM met WHERE met.id = due.id AND met.t >= a AND met.t < b) AS seen FROM due)
+SELECT program, CAST(date_trunc('month', d) AS DATE) AS cohort_month, n AS month_number, count(*) AS under_care,
+  count(*) FILTER (seen) AS seen, count(*) FILTER (seen) / count(*) AS retention
+FROM s GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import (
     DateLike,
+    completed_years,
     first_live,
     hospital_number,
     in_period,
@@ -18,7 +19,8 @@ from wardbook.functions.columns import (
     norm,
     norm_text,
 )
-from wardbook.operators.concepts import lookup_concepts
+from wardbook.operators.concepts import full_names, lookup_concepts, role_lookup
+from wardbook.operators.reporting import running_sum
 from wardbook.sources.model import Model
 
 # Display order of visit types in the visit count report; any other type ranks 7.
@@ -402,3 +404,90 @@ FROM visit v LEFT JOIN person p ON p.person_id = v.patient_id
 WHERE NOT v.voided AND lower(trim(v.visit_type)) IN ({types})
   AND v.date_started >= TIMESTAMP '{iso(start)}' AND v.date_started < TIMESTAMP '{iso(end)}' + INTERVAL 1 DAY
 """
+
+
+def active_patients_by_provider(m: Model, provider_id: int | None = None, visit_types: Sequence[str] = ()) -> DataFrame:
+    """Each clinician's own list: open visits of live patients in which they recorded an encounter.
+
+    The visit shows under the provider's name and time of their latest encounter in it.
+    """
+    v = m.visit.where(live() & F.col("date_stopped").isNull())
+    if visit_types:
+        v = v.where(is_one_of("visit_type", visit_types))
+    people = m.person.where(live()).select(F.col("person_id").alias("patient_id"))
+    seen = m.encounter.where(live() & F.col("provider_id").isNotNull() & F.col("visit_id").isNotNull())
+    if provider_id is not None:
+        seen = seen.where(F.col("provider_id") == provider_id)
+    v = v.join(people, "patient_id", "left_semi").select("visit_id", "patient_id", "visit_type", "location", "date_started")
+    last = (
+        seen.join(v.select("visit_id"), "visit_id", "left_semi")
+        .groupBy("provider_id", "visit_id")
+        .agg(F.max(F.struct("encounter_datetime", "encounter_id", "provider_name")).alias("e"))
+    )
+    return last.join(v, "visit_id").select(
+        "provider_id", "visit_id", F.col("e.provider_name").alias("provider_name"), "patient_id", "visit_type", "location",
+        "date_started", F.col("e.encounter_datetime").alias("last_seen"),
+    )
+
+
+ACTIVE_PATIENTS_BY_PROVIDER_SQL = """
+SELECT e.provider_id, v.visit_id, e.provider_name, v.patient_id, v.visit_type, v.location, v.date_started, e.encounter_datetime AS last_seen
+FROM visit v JOIN encounter e ON e.visit_id = v.visit_id AND NOT e.voided AND e.provider_id IS NOT NULL
+WHERE NOT v.voided AND v.date_stopped IS NULL AND v.patient_id IN (SELECT person_id FROM person WHERE NOT voided)
+QUALIFY row_number() OVER (PARTITION BY e.provider_id, v.visit_id ORDER BY e.encounter_datetime DESC, e.encounter_id DESC) = 1
+"""
+
+
+def outpatient_register(m: Model, visit_types: Sequence[str] = ("OPD",)) -> DataFrame:
+    """The register books: every outpatient visit with its serial number of the year, attendance, diagnoses and drugs.
+
+    Serial numbers run through a whole year. They are counted hour by hour and
+    carried over by adding up the hours before, so no task sorts a year.
+    """
+    v = m.visit.where(live() & is_one_of("visit_type", visit_types)).select(
+        "visit_id", F.year("date_started").alias("register_year"), "patient_id", "date_started"
+    )
+    first = Window.partitionBy("patient_id", "register_year").orderBy("date_started", "visit_id")
+    v = v.withColumn("attendance", F.when(F.row_number().over(first) == 1, "new").otherwise("repeat"))
+    v = running_sum(v, F.lit(1), ["date_started", "visit_id"], F.date_trunc("hour", "date_started"), "serial", within=["register_year"])
+
+    people = m.person.where(live()).select(F.col("person_id").alias("patient_id"), F.upper("gender").alias("gender"), "birthdate")
+    encounters = m.encounter.where(live()).join(v.select("visit_id"), "visit_id", "left_semi").select("encounter_id", "visit_id")
+    roles = role_lookup(m.concept, {"Coded Diagnosis": "coded", "Diagnosis Status": "status"})
+    ruled_out = lookup_concepts(m.concept, ["Ruled Out Diagnosis"]).select(F.col("concept_id").alias("value_coded"))
+    answers = m.obs.where(live() & F.col("value_coded").isNotNull()).join(roles, "concept_id").select("encounter_id", "obs_group_id", "role", "value_coded")
+    refuted = answers.where("role = 'status' and obs_group_id is not null").join(ruled_out, "value_coded", "left_semi").select("obs_group_id")
+    names = full_names(m.concept, "value_coded", "name")
+    found = answers.where("role = 'coded'").join(refuted, "obs_group_id", "left_anti").join(names, "value_coded").select("encounter_id", F.lit("diagnosis").alias("kind"), "name")
+    drugs = m.clinical_order.where(live() & is_one_of("order_type", ["Drug Order"]) & (F.upper(F.trim("order_action")) != "DISCONTINUE")).select(
+        "encounter_id", F.lit("drug").alias("kind"), F.trim("drug_order.drug").alias("name")
+    )
+    given = encounters.join(found.unionByName(drugs).where("trim(name) <> ''"), "encounter_id")
+    listed = lambda kind: F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("name"))))
+    given = given.groupBy("visit_id").agg(listed("diagnosis").alias("diagnoses"), listed("drug").alias("drugs"))
+    none = F.array().cast("array<string>")
+    return v.join(people, "patient_id", "left").join(given, "visit_id", "left").select(
+        "visit_id", "register_year", "serial", "patient_id", "date_started", "attendance", "gender",
+        completed_years(F.col("birthdate"), F.col("date_started")).alias("age_years"),
+        F.coalesce("diagnoses", none).alias("diagnoses"), F.coalesce("drugs", none).alias("drugs"),
+    )
+
+
+OUTPATIENT_REGISTER_SQL = """
+WITH n AS (SELECT c.concept_id, lower(trim(u.name)) AS k FROM concept c, unnest(c.names) AS t(u) WHERE NOT coalesce(u.voided, false)),
+full_name AS (SELECT c.concept_id, min(u.name) AS name FROM concept c, unnest(c.names) AS t(u)
+  WHERE u.concept_name_type = 'FULLY_SPECIFIED' AND u.locale = 'en' AND NOT coalesce(u.voided, false) GROUP BY 1),
+v AS (SELECT visit_id, CAST(year(date_started) AS INTEGER) AS register_year, patient_id, date_started FROM visit WHERE NOT voided AND lower(trim(visit_type)) = 'opd'),
+dx AS (SELECT e.visit_id, list_sort(list(DISTINCT f.name)) AS l FROM obs o JOIN encounter e ON e.encounter_id = o.encounter_id AND NOT e.voided
+  JOIN full_name f ON f.concept_id = o.value_coded WHERE NOT o.voided AND trim(f.name) <> '' AND o.concept_id IN (SELECT concept_id FROM n WHERE k = 'coded diagnosis')
+  AND NOT EXISTS (SELECT 1 FROM obs s WHERE NOT s.voided AND s.obs_group_id = o.obs_group_id AND s.concept_id IN (SELECT concept_id FROM n WHERE k = 'diagnosis status')
+    AND s.value_coded IN (SELECT concept_id FROM n WHERE k = 'ruled out diagnosis')) GROUP BY 1),
+rx AS (SELECT e.visit_id, list_sort(list(DISTINCT trim(o.drug_order.drug))) AS l FROM clinical_order o JOIN encounter e ON e.encounter_id = o.encounter_id AND NOT e.voided
+  WHERE NOT o.voided AND o.order_type = 'Drug Order' AND o.order_action <> 'DISCONTINUE' AND trim(o.drug_order.drug) <> '' GROUP BY 1)
+SELECT v.visit_id, register_year, row_number() OVER (PARTITION BY register_year ORDER BY date_started, v.visit_id) AS serial, patient_id, date_started,
+  CASE WHEN row_number() OVER (PARTITION BY register_year, patient_id ORDER BY date_started, v.visit_id) = 1 THEN 'new' ELSE 'repeat' END AS attendance,
+  upper(p.gender) AS gender, CAST(floor((year(date_started) * 10000 + month(date_started) * 100 + day(date_started)
+    - year(birthdate) * 10000 - month(birthdate) * 100 - day(birthdate)) / 10000) AS INTEGER) AS age_years,
+  coalesce(dx.l, []) AS diagnoses, coalesce(rx.l, []) AS drugs
+FROM v LEFT JOIN person p ON p.person_id = v.patient_id AND NOT p.voided LEFT JOIN dx USING (visit_id) LEFT JOIN rx USING (visit_id)
+"""

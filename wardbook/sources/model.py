@@ -87,6 +87,14 @@ SCHEMAS: dict[str, str] = {
         "partner_uuid STRING, invoice_lines ARRAY<STRUCT<line_id: BIGINT, display_name: STRING, "
         "origin: STRING>>"
     ),
+    "appointment": (
+        "appointment_id BIGINT, patient_id BIGINT, service STRING, kind STRING, status STRING, "
+        "start_time TIMESTAMP, end_time TIMESTAMP"
+    ),
+    "growth_reference": (
+        "growth_reference_id BIGINT, gender STRING, age_months DOUBLE, p3 DOUBLE, p15 DOUBLE, p50 DOUBLE, "
+        "p85 DOUBLE, p97 DOUBLE"
+    ),
 }
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
