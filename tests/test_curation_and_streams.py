@@ -57,6 +57,32 @@ def test_upsert_in_batches_matches_one_merge(spark, sf001, tmp_path):
     assert sorted(again.inputFiles()) == sorted(merged.inputFiles())
 
 
+def test_upsert_rewrites_only_touched_parts(spark, sf001, tmp_path, monkeypatch):
+    obs, dest = read_table(spark, sf001, "obs").limit(500), str(tmp_path / "merged")
+    files = lambda df: {f.split("/obs_merged/parts/", 1)[1] for f in df.inputFiles()}
+    first = curation.upsert_obs_changes(spark, sf001, dest, batch=obs, buckets=8)
+    newest = obs.groupBy("obs_id").agg(F.max("date_created").alias("at")).orderBy("obs_id").first()
+    change = obs.where(F.col("obs_id") == newest.obs_id).limit(1).withColumns({"date_created": F.lit("2030-01-01").cast("timestamp_ntz"), "voided": F.lit(True)})
+
+    write = curation.write_once
+
+    def stops_early(df, table_dir, version, **more):
+        if table_dir.endswith("/manifests"):
+            raise RuntimeError("stopped")
+        return write(df, table_dir, version, **more)
+
+    monkeypatch.setattr(curation, "write_once", stops_early)
+    with pytest.raises(RuntimeError):
+        curation.upsert_obs_changes(spark, sf001, dest, batch=change)
+    assert files(curation.upsert_obs_changes(spark, sf001, dest, batch=obs)) == files(first)
+    monkeypatch.setattr(curation, "write_once", write)
+
+    after = curation.upsert_obs_changes(spark, sf001, dest, batch=change)
+    assert len(files(first) - files(after)) == 1 and len(files(first) & files(after)) == 7
+    assert after.count() == first.count()
+    assert [r.voided for r in after.where(F.col("obs_id") == newest.obs_id).collect()] == [True]
+
+
 def test_obs_stream_resumes_without_double_counting(spark, sf001, tmp_path):
     obs = read_table(spark, sf001, "obs")
     src = tmp_path / "feed"

@@ -71,7 +71,7 @@ ENTRIES = {
     "DrugOrder": {},
     "programs": {"programNamesToFilter": ["Diabetes"], "showAllStates": True},
     "labOrders": {"showReferredOutTests": True},
-    "forms": {"formNamesToFilter": ["Vitals"]},
+    "forms": {"formNamesToFilter": ["Immunization record"]},
     "formBuilder": {"formNamesToFilter": ["Eye examination form"]},
     "obsTemplate": {"templateName": "Referral Form"},
 }
@@ -85,7 +85,7 @@ def test_every_catalog_type_has_an_entry_here():
 def test_catalog_entry_runs(spark, sf001, kind):
     m = Model(spark, sf001)
     df = catalog.run_report(m, {"type": kind, "config": ENTRIES[kind]}, "2022-01-01", "2024-12-31")
-    assert df.count() >= 0
+    assert df.count() > 0
 
 
 def test_pivot_and_bundle(spark, sf001):
@@ -93,7 +93,7 @@ def test_pivot_and_bundle(spark, sf001):
     spec = {"type": "aggregation", "config": {"report": {"type": "programs", "config": {"showAllStates": True}},
                                               "rowGroups": ["Program"], "columnGroups": ["State"],
                                               "distinctGroups": ["Patient Id"]}}
-    rows = {r.program: r for r in catalog.run_report(m, spec, "2022-01-01", "2024-12-31").collect()}
+    rows = {r.program_name: r for r in catalog.run_report(m, spec, "2022-01-01", "2024-12-31").collect()}
     assert "Total" in rows and rows["Total"].total >= max(r.total for k, r in rows.items() if k != "Total")
     bundle = catalog.run_report(m, {"type": "concatenated", "config": {"reports": [
         {"name": "a", "type": "TestCount"}, {"name": "b", "type": "IpdOpdVisitCount"}]}}, "2024-03-01", "2024-03-31")

@@ -868,7 +868,7 @@ CATALOG_ENTRY = {
     "type": "aggregation",
     "config": {
         "report": {"type": "labOrders", "config": {}},
-        "rowGroups": ["Test"],
+        "rowGroups": ["Test Name"],
         "columnGroups": ["Abnormal"],
         "distinctGroups": ["Patient Id"],
     },

@@ -95,10 +95,11 @@ def role_lookup(concept: DataFrame, roles: dict[str, str], col: str = "role") ->
     )
 
 
-def full_names(concept: DataFrame, id_col: str = "concept_id", name_col: str = "concept") -> DataFrame:
-    """(id, full name) pairs for joining names onto facts; broadcast."""
+def full_names(concept: DataFrame, id_col: str = "concept_id", name_col: str = "concept", short: bool = False) -> DataFrame:
+    """(id, full name) pairs for joining names onto facts; broadcast. With ``short``, short names where there are any."""
     dim = concept_dimension(concept)
-    return F.broadcast(dim.select(F.col("concept_id").alias(id_col), F.col("full_name").alias(name_col)))
+    name = F.coalesce("short_name", "full_name") if short else F.col("full_name")
+    return F.broadcast(dim.select(F.col("concept_id").alias(id_col), name.alias(name_col)))
 
 
 def expand_concept_set(concept: DataFrame, set_name: str) -> DataFrame:

@@ -14,11 +14,12 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import DateLike, completed_months, completed_years, in_period, live, norm, shortest_decimal, ts_text
+from wardbook.functions.columns import DateLike, completed_months, completed_years, live, norm, shortest_decimal, ts_text
 from wardbook.operators import obs_tree
 from wardbook.operators.concepts import concept_dimension, full_names, lookup_concepts
 from wardbook.operators.order_log import drug_orders
 from wardbook.operators.reporting import concat_distinct
+from wardbook.operators.scope import EVERYTHING, Scope, scoped_obs
 from wardbook.plans.observations import last_visits
 from wardbook.sources.model import Model
 
@@ -110,9 +111,11 @@ def growth_percentiles(
     )
 
 
-def form_line_list(m: Model, start: DateLike, end: DateLike, form_names: Sequence[str] = ()) -> DataFrame:
+def form_line_list(
+    m: Model, start: DateLike, end: DateLike, form_names: Sequence[str] = (), scope: Scope = EVERYTHING
+) -> DataFrame:
     """One row per filled form (encounter and form name) in the period, its questions as a map."""
-    o = m.obs.where(live() & in_period("obs_datetime", start, end) & F.col("form_name").isNotNull())
+    o = scoped_obs(m, start, end, scope).where(F.col("form_name").isNotNull())
     if form_names:
         o = o.where(norm("form_name").isin([f.strip().lower() for f in form_names]))
     rows = _valued(m, o).where(F.col("value").isNotNull())
@@ -122,15 +125,17 @@ def form_line_list(m: Model, start: DateLike, end: DateLike, form_names: Sequenc
     )
 
 
-def _template_leaves(m: Model, template: str, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
+def _template_leaves(
+    m: Model, template: str, start: DateLike | None = None, end: DateLike | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Live obs below each live instance of a template concept (up to three levels), with the instance id.
 
     With a period, only instances recorded in it are expanded.
     """
     record = lookup_concepts(m.concept, [template]).select("concept_id")
-    recorded = live() if start is None else live() & in_period("obs_datetime", start, end)
+    recorded = m.obs.where(live()) if start is None else scoped_obs(m, start, end, scope)
     instances = (
-        m.obs.where(recorded)
+        recorded
         .join(record, "concept_id", "left_semi")
         .select(F.col("obs_id").alias("root_id"), F.col("obs_id").alias("instance_id"), F.col("person_id").alias("instance_person"),
                 F.col("encounter_id").alias("instance_encounter"), F.col("obs_datetime").alias("instance_at"))
@@ -139,9 +144,9 @@ def _template_leaves(m: Model, template: str, start: DateLike | None = None, end
     return obs_tree.below(m, instances)
 
 
-def obs_template_rows(m: Model, start: DateLike, end: DateLike, template: str) -> DataFrame:
+def obs_template_rows(m: Model, start: DateLike, end: DateLike, template: str, scope: Scope = EVERYTHING) -> DataFrame:
     """One row per template instance recorded in the period, its leaf values as a map."""
-    leaves = _valued(m, _template_leaves(m, template, start, end)).where(F.col("value").isNotNull())
+    leaves = _valued(m, _template_leaves(m, template, start, end, scope)).where(F.col("value").isNotNull())
     return _latest_map(leaves, ["instance_id", "instance_person", "instance_encounter", "instance_at"]).select(
         F.col("instance_id").alias("obs_id"),
         F.col("instance_person").alias("person_id"),
@@ -569,7 +574,9 @@ LEFT JOIN nt ON nt.visit_id = s.visit_id LEFT JOIN lb ON lb.visit_id = s.visit_i
 )
 
 
-def concept_set_forms(m: Model, start: DateLike, end: DateLike, forms: Sequence[str] = ()) -> DataFrame:
+def concept_set_forms(
+    m: Model, start: DateLike, end: DateLike, forms: Sequence[str] = (), scope: Scope = EVERYTHING, short_names: bool = False
+) -> DataFrame:
     """Line list of the forms filled in a period, each read through its observation tree.
 
     A form is a top-level observation of a listed concept, or of any concept with
@@ -582,7 +589,8 @@ def concept_set_forms(m: Model, start: DateLike, end: DateLike, forms: Sequence[
     else:
         listed = m.concept.where(F.size("set_members") > 0).select("concept_id")
     filled = (
-        m.obs.where(live() & in_period("obs_datetime", start, end) & F.col("obs_group_id").isNull())
+        scoped_obs(m, start, end, scope)
+        .where(F.col("obs_group_id").isNull())
         .join(F.broadcast(listed), "concept_id", "left_semi")
         .select("obs_id", "concept_id", "obs_datetime", "person_id", "encounter_id")
         .dropDuplicates(["obs_id"])
@@ -592,7 +600,7 @@ def concept_set_forms(m: Model, start: DateLike, end: DateLike, forms: Sequence[
     rows = (
         obs_tree.below(m, filled.select(F.col("obs_id").alias("root_id")))
         .join(answers, "value_coded", "left")
-        .join(full_names(m.concept, "concept_id", "question"), "concept_id")
+        .join(full_names(m.concept, "concept_id", "question", short_names), "concept_id")
         .select("root_id", "question", value.alias("value"), "obs_id")
         .where("question is not null and value is not null")
         .repartition("root_id")

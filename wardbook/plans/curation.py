@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardbook.sources.curated import content_hash, curated_root, finished_attempt, latest_version, write_once
+from wardbook.sources.curated import content_hash, curated_root, finished_attempt, last_finished, write_once
 from wardbook.sources.model import TABLES, Model, read_table, schema_of, table_path
 
 
@@ -156,37 +156,53 @@ def merge_changes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest.select("obs_id", *[F.col(f"v.{c}").alias(c) for c in cols if c != "obs_id"]).select(*cols)
 
 
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("obs_id"), F.lit(buckets)).cast("int")
+
+
+def _read_buckets(spark: SparkSession, folders: list[str]) -> DataFrame:
+    schema = schema_of("obs")
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def upsert_obs_changes(
-    spark: SparkSession, location: str, dest: str | None = None, batch: DataFrame | None = None
+    spark: SparkSession, location: str, dest: str | None = None, batch: DataFrame | None = None, buckets: int = 32
 ) -> DataFrame:
     """Merge a batch of obs change records (the whole obs extract by default) into the curated table.
 
-    A small ledger records which batches (by content hash) each version of
-    the merged table holds. A batch already merged changes nothing; a new
-    batch makes a version named from the set of batches it holds, so the
-    same records merged in any order or batching land in the same version.
-    The ledger is written before the table, so a run stopped between the
-    two resumes into the same version.
+    The table lies in ``buckets`` parts by obs_id; choose as many as make parts of a
+    few hundred megabytes. A batch rewrites only the parts that it has records
+    for. A numbered manifest then says which folder holds each part, which
+    switches readers over at once; the other parts keep their files. The number
+    of parts is fixed by the first batch.
+
+    Merging keeps the newest version of each record, so a run that stopped
+    midway can be repeated. A batch already merged is recognised by its
+    content and changes nothing.
     """
     dest = dest or source_scope(spark, location)
-    table_dir, ledger_dir = f"{dest}/obs_merged", f"{dest}/obs_merged_ledger"
+    manifests, parts, merged = (f"{dest}/obs_merged/{x}" for x in ("manifests", "parts", "batches"))
     batch = batch if batch is not None else read_table(spark, location, "obs")
     batch_hash = content_hash(batch)
-    current_dir = latest_version(spark, table_dir)
-    merged: list[str] = []
-    if current_dir:
-        version = current_dir.split("version=", 1)[1].split("/", 1)[0]
-        ledger = finished_attempt(spark, f"{ledger_dir}/version={version}")
-        if ledger:
-            merged = [r["batch_hash"] for r in spark.read.parquet(ledger).collect()]
-        if batch_hash in merged:
-            return spark.read.schema(schema_of("obs")).parquet(current_dir)
-    holds = sorted(set(merged) | {batch_hash})
-    version = hashlib.sha1(",".join(holds).encode()).hexdigest()[:16]
-    write_once(spark.createDataFrame([(h,) for h in holds], "batch_hash string"), ledger_dir, version)
-    current = spark.read.schema(schema_of("obs")).parquet(current_dir) if current_dir else None
-    written = write_once(merge_changes(current, batch), table_dir, version)
-    return spark.read.schema(schema_of("obs")).parquet(written)
+    try:
+        current = last_finished(spark, manifests)
+        number = int(current.split("version=", 1)[1].split("/", 1)[0])
+        folders = {r.bucket: r.folder for r in spark.read.parquet(current).collect()}
+        buckets = len(folders)
+    except FileNotFoundError:
+        number, folders = 0, dict.fromkeys(range(buckets), "")
+    if number and finished_attempt(spark, f"{merged}/version={batch_hash}"):
+        return _read_buckets(spark, [f for f in folders.values() if f])
+
+    touched = [r.bucket for r in batch.select(_bucket(buckets).alias("bucket")).distinct().collect()]
+    before = _read_buckets(spark, [folders[b] for b in touched if folders[b]])
+    rows = merge_changes(before, batch).withColumn("bucket", _bucket(buckets)).repartition(max(1, len(touched)), "bucket")
+    written = write_once(rows, parts, f"{number + 1:09d}-{batch_hash}", partition_by=["bucket"])
+    folders |= {b: f"{written}/bucket={b}" for b in touched}
+    manifest = spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1)
+    write_once(manifest, manifests, f"{number + 1:09d}")
+    write_once(spark.createDataFrame([(batch_hash,)], "batch string"), merged, batch_hash)
+    return _read_buckets(spark, [f for f in folders.values() if f])
 
 
 UPSERT_OBS_CHANGES_SQL = """

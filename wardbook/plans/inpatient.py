@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from wardbook.functions.columns import (
     iso,
     live,
     norm,
+    shortest_decimal,
     ts_lit,
 )
 from wardbook.operators.combine import side_by_side
-from wardbook.operators.concepts import concept_dimension, lookup_concepts, role_lookup
+from wardbook.operators.concepts import concept_dimension, full_names, lookup_concepts, role_lookup
 from wardbook.plans.orders import merge_intervals
 from wardbook.sources.model import Model
 
@@ -486,36 +488,44 @@ SELECT d AS day, (SELECT count(DISTINCT patient_id) FROM s WHERE s.a <= d AND d
 """
 
 
-def ipd_patient_list(m: Model, start: DateLike, end: DateLike) -> DataFrame:
-    """Admissions in the period with admission and discharge times and the visit's latest weight."""
-    e = typed_encounters(m).where(F.col("visit_id").isNotNull())
+def _admissions(m: Model, start: DateLike, end: DateLike, filter_by: str) -> DataFrame:
+    """(visit_id, patient_id, admitted_at, discharged_at) of live visits with an admission, or a discharge, in the period."""
+    if filter_by not in ("admission", "discharge"):
+        raise ValueError(f"filter_by must be 'admission' or 'discharge', not {filter_by!r}")
+    e = typed_encounters(m).where(live() & F.col("visit_id").isNotNull() & F.col("etype").isin("admission", "discharge"))
+    at = F.col("encounter_datetime")
     per_visit = e.groupBy("visit_id").agg(
-        F.min(F.when(live() & (F.col("etype") == "admission"), F.col("encounter_datetime"))).alias("admitted_at"),
-        F.max(F.when(live() & (F.col("etype") == "discharge"), F.col("encounter_datetime"))).alias("discharged_at"),
-        F.count_if(live() & (F.col("etype") == "admission") & in_period("encounter_datetime", start, end)).alias(
-            "n_in_period"
-        ),
-    )
-    weight = lookup_concepts(m.concept, ["Weight"]).select("concept_id")
-    weights = (
-        m.obs.where(live())
-        .join(weight, "concept_id")
-        .join(e.select("encounter_id", "visit_id"), "encounter_id")
-        .groupBy("visit_id")
-        .agg(F.max(F.struct("obs_datetime", "obs_id", "value_numeric")).alias("w"))
-    )
-    visits = m.visit.where(live()).select("visit_id", "patient_id")
-    return (
-        visits.join(per_visit.where(F.col("n_in_period") > 0), "visit_id")
-        .join(weights, "visit_id", "left")
-        .select(
-            "visit_id",
-            "patient_id",
-            "admitted_at",
-            "discharged_at",
-            F.col("w.value_numeric").alias("latest_weight"),
-        )
+        F.min(F.when(F.col("etype") == "admission", at)).alias("admitted_at"),
+        F.max(F.when(F.col("etype") == "discharge", at)).alias("discharged_at"),
+        F.count_if((F.col("etype") == filter_by) & in_period("encounter_datetime", start, end)).alias("n"),
     )
+    per_visit = per_visit.where((F.col("n") > 0) & F.col("admitted_at").isNotNull())
+    return m.visit.where(live()).select("visit_id", "patient_id").join(per_visit.drop("n"), "visit_id")
+
+
+def _latest_in_visits(m: Model, visits: DataFrame, concepts: Sequence[str]) -> DataFrame:
+    """(visit_id, listed, o) with the latest obs of each listed concept in the given visits; other visits' obs aren't grouped."""
+    wanted = lookup_concepts(m.concept, concepts).select("concept_id", "listed")
+    encounters = m.encounter.select("encounter_id", "visit_id").join(visits.select("visit_id"), "visit_id", "left_semi")
+    obs = m.obs.where(live()).join(wanted, "concept_id").join(encounters, "encounter_id")
+    return obs.groupBy("visit_id", "listed").agg(F.max(F.struct("obs_datetime", "obs_id", "value_numeric", "value_coded", "value_text")).alias("o"))
+
+
+def ipd_patient_list(m: Model, start: DateLike, end: DateLike, filter_by: str = "admission") -> DataFrame:
+    """Admissions in the period, or those discharged in it, with both times and the visit's latest weight."""
+    visits = _admissions(m, start, end, filter_by)
+    weights = _latest_in_visits(m, visits, ["Weight"]).select("visit_id", F.col("o.value_numeric").alias("latest_weight"))
+    return visits.join(weights, "visit_id", "left")
+
+
+def ipd_patient_values(m: Model, start: DateLike, end: DateLike, concepts: Sequence[str], filter_by: str = "admission") -> DataFrame:
+    """The same admissions with ``values``: each listed concept's latest value in the visit."""
+    visits = _admissions(m, start, end, filter_by)
+    answers = full_names(m.concept, "code", "answer")
+    found = _latest_in_visits(m, visits, concepts).withColumn("code", F.col("o.value_coded")).join(answers, "code", "left")
+    value = F.coalesce(shortest_decimal(F.col("o.value_numeric")), "answer", "o.value_text")
+    maps = found.groupBy("visit_id").agg(F.map_from_entries(F.collect_list(F.struct("listed", value.alias("value")))).alias("values"))
+    return visits.join(maps, "visit_id", "left").withColumn("values", F.coalesce("values", F.create_map().cast("map<string,string>")))
 
 
 IPD_PATIENT_LIST_SQL = (

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import DateLike, clean_identifier, in_period, live, norm
+from wardbook.functions.columns import DateLike, clean_identifier, in_period, is_one_of, live, norm
 from wardbook.operators.concepts import concept_dimension
+from wardbook.operators.scope import matches_value, of_concepts
 from wardbook.sources.model import Model
 
 
@@ -48,9 +51,11 @@ HAVING bool_or(upper(regexp_replace(test_active, '\\s', '', 'g')) = 'Y')
 """
 
 
-def patients_with_lab_results(m: Model, start: DateLike, end: DateLike, outcome: str = "abnormal") -> DataFrame:
-    """Patients with normal, abnormal or any (normal or abnormal) results in the period."""
+def patients_with_lab_results(m: Model, start: DateLike, end: DateLike, outcome: str = "abnormal", tests: Sequence[str] = ()) -> DataFrame:
+    """Patients with normal, abnormal or any (normal or abnormal) results in the period, optionally of the listed tests."""
     r = m.lab_result.where(in_period("last_updated", start, end))
+    if tests:
+        r = r.where(is_one_of("test_name", tests))
     if outcome == "abnormal":
         r = r.where(F.col("abnormal") == F.lit(True))
     elif outcome == "normal":
@@ -88,8 +93,13 @@ FROM r LEFT JOIN p ON p.pid = r.pid GROUP BY r.pid, p.person_id
 """
 
 
-def lab_order_results(m: Model, start: DateLike, end: DateLike, referred_only: bool = False) -> DataFrame:
-    """Lab orders of the period paired with their results from the lab system."""
+def lab_order_results(
+    m: Model, start: DateLike, end: DateLike, referred_only: bool = False, tests: Sequence[str] = (), values: Sequence[str] = ()
+) -> DataFrame:
+    """Lab orders of the period paired with their results from the lab system.
+
+    ``tests`` names ordered tests and ``values`` ranges or texts, of which a result must match one.
+    """
     names = F.broadcast(
         concept_dimension(m.concept).select("concept_id", F.col("full_name").alias("test"))
     )
@@ -99,11 +109,14 @@ def lab_order_results(m: Model, start: DateLike, end: DateLike, referred_only: b
         & (F.upper(F.trim("order_action")) == "NEW")
         & in_period("date_created", start, end)
     ).select("order_id", "patient_id", "concept_id", "accession_number", F.col("date_created").alias("ordered_at"))
+    orders = of_concepts(orders, m.concept, tests)
     results = m.lab_result.select("accession_number", "result_id", "value", "abnormal", "referred_out")
     if referred_only:
         paired = orders.join(results.where(F.col("referred_out")), "accession_number")
     else:
         paired = orders.join(results, "accession_number", "left")
+    if values:
+        paired = paired.where(matches_value(F.trim("value").try_cast("double"), F.col("value"), values))
     return paired.join(names, "concept_id", "left").select(
         "order_id", "patient_id", "test", "ordered_at", "result_id", "value", "abnormal", "referred_out"
     )

@@ -17,6 +17,7 @@ from wardbook.functions.columns import (
 )
 from wardbook.operators import obs_tree
 from wardbook.operators.concepts import concept_dimension, full_names, lookup_concepts, role_lookup
+from wardbook.operators.scope import EVERYTHING, Scope, matches_value, of_concepts, scoped_obs
 from wardbook.sources.model import Model
 
 Band = tuple[str, float, float]
@@ -44,50 +45,47 @@ def _band(value: Column, bands: Sequence[Band], high_inclusive: bool) -> Column:
     return out if out is not None else F.lit(None).cast("string")
 
 
-def parse_ranges(ranges: Sequence[str]) -> list[tuple[float | None, float | None]]:
-    """Closed ``"a..b"`` or open-ended ``"a.."`` / ``"..b"`` ranges, or a single value ``"a"``."""
-    out = []
-    for r in ranges:
-        if ".." in r:
-            lo, hi = r.split("..", 1)
-            out.append((float(lo) if lo.strip() else None, float(hi) if hi.strip() else None))
-        else:
-            out.append((float(r), float(r)))
-    return out
-
-
-def _in_ranges(col: Column, ranges: Sequence[str]) -> Column:
-    cond = F.lit(False)
-    for lo, hi in parse_ranges(ranges):
-        c = F.lit(True)
-        if lo is not None:
-            c = c & (col >= lo)
-        if hi is not None:
-            c = c & (col <= hi)
-        cond = cond | c
-    return cond
-
-
 def _visits_of(m: Model) -> DataFrame:
     return m.encounter.select("encounter_id", "visit_id")
 
 
-def observation_line_list(
-    m: Model, start: DateLike, end: DateLike, concepts: Sequence[str], ranges: Sequence[str] = ()
+def observation_rows(
+    m: Model, start: DateLike, end: DateLike, concepts: Sequence[str] = (), values: Sequence[str] = (), classes: Sequence[str] = (),
+    scope: Scope = EVERYTHING, short_names: bool = False,
 ) -> DataFrame:
-    """One row per live obs of the listed concepts in the period, optionally within numeric ranges."""
-    wanted = lookup_concepts(m.concept, concepts).select("concept_id").distinct()
-    o = m.obs.where(live() & in_period("obs_datetime", start, end)).join(wanted, "concept_id", "left_semi")
-    if ranges:
-        o = o.where(_in_ranges(F.col("value_numeric"), ranges))
+    """One row per live obs of the period within ``scope``, with its encounter, visit, question and value as text.
+
+    ``values`` are numeric ranges or texts, of which a value must match one. Empty
+    lists restrict nothing. ``short_names`` shows a question by its short name where it has one.
+    """
+    o = of_concepts(scoped_obs(m, start, end, scope), m.concept, concepts, classes)
     o = _with_answer(m, o.dropDuplicates(["obs_id"]))
     value = F.coalesce(
         shortest_decimal(F.col("value_numeric")), F.col("answer"), F.col("value_text"), ts_text(F.col("value_datetime"))
     )
+    o = o.withColumn("value", value)
+    if values:
+        o = o.where(matches_value(F.col("value_numeric"), F.col("value"), values))
     return (
         o.join(_visits_of(m), "encounter_id", "left")
-        .join(full_names(m.concept), "concept_id", "left")
-        .select("obs_id", "person_id", "visit_id", "concept", "obs_datetime", value.alias("value"))
+        .join(full_names(m.concept, short=short_names), "concept_id", "left")
+        .select("obs_id", "person_id", "encounter_id", "visit_id", "concept", "obs_datetime", "value")
+    )
+
+
+def observation_line_list(
+    m: Model, start: DateLike, end: DateLike, concepts: Sequence[str], ranges: Sequence[str] = (), scope: Scope = EVERYTHING
+) -> DataFrame:
+    """One row per live obs of the listed concepts in the period, optionally within numeric ranges."""
+    return observation_rows(m, start, end, concepts, ranges, scope=scope).drop("encounter_id")
+
+
+def one_row_per_encounter(rows: DataFrame) -> DataFrame:
+    """Observation rows folded into one row per encounter; ``values`` maps each question to its latest value."""
+    latest = rows.where("concept is not null and value is not null").groupBy("encounter_id", "concept").agg(F.max(F.struct("obs_datetime", "obs_id", "value", "person_id", "visit_id")).alias("o"))
+    return latest.groupBy("encounter_id").agg(
+        F.max("o.person_id").alias("person_id"), F.max("o.visit_id").alias("visit_id"), F.max("o.obs_datetime").alias("obs_datetime"),
+        F.map_from_entries(F.collect_list(F.struct("concept", "o.value"))).alias("values"),
     )
 
 
@@ -99,18 +97,16 @@ def obs_counts_by_age_gender(
     age_bands: Sequence[Band] = DEFAULT_AGE_BANDS,
     visit_types: Sequence[str] = (),
     once_per_patient: bool = False,
+    closed_only: bool = False,
 ) -> DataFrame:
-    """Obs of the listed concepts in the period by answer, age band and gender, on live visits."""
-    wanted = lookup_concepts(m.concept, concepts).select("concept_id").distinct()
+    """Obs of the listed concepts in the period by answer, age band and gender, on live visits, or only on those that ended."""
     visits = m.visit.where(live())
     if visit_types:
         visits = visits.where(F.lower(F.trim("visit_type")).isin([t.strip().lower() for t in visit_types]))
+    if closed_only:
+        visits = visits.where(F.col("date_stopped").isNotNull())
     enc = _visits_of(m).join(visits.select("visit_id"), "visit_id", "left_semi").select("encounter_id")
-    o = (
-        m.obs.where(live() & in_period("obs_datetime", start, end))
-        .join(wanted, "concept_id", "left_semi")
-        .join(enc, "encounter_id", "left_semi")
-    )
+    o = of_concepts(scoped_obs(m, start, end), m.concept, concepts).join(enc, "encounter_id", "left_semi")
     o = _with_answer(m, o)
     people = m.person.select("person_id", "birthdate", F.upper("gender").alias("gender"))
     age = completed_years(F.col("birthdate"), F.to_date("obs_datetime"))
@@ -140,11 +136,7 @@ def numeric_value_histogram(
     once_per_patient: bool = False,
 ) -> DataFrame:
     """Histogram of numeric values by value band and age band for the listed concepts."""
-    wanted = lookup_concepts(m.concept, concepts).select("concept_id").distinct()
-    o = (
-        m.obs.where(live() & in_period("obs_datetime", start, end) & F.col("value_numeric").isNotNull())
-        .join(wanted, "concept_id", "left_semi")
-    )
+    o = of_concepts(scoped_obs(m, start, end).where(F.col("value_numeric").isNotNull()), m.concept, concepts)
     people = m.person.select("person_id", "birthdate")
     age = completed_years(F.col("birthdate"), F.to_date("obs_datetime"))
     rows = o.join(people, "person_id", "left").join(full_names(m.concept), "concept_id", "left").select(
@@ -176,10 +168,7 @@ def obs_count_by_class(m: Model, start: DateLike, end: DateLike, classes: Sequen
 
 def obs_value_frequency(m: Model, start: DateLike, end: DateLike, concepts: Sequence[str]) -> DataFrame:
     """How often each value of the listed concepts was recorded in the period."""
-    wanted = lookup_concepts(m.concept, concepts).select("concept_id").distinct()
-    o = _with_answer(
-        m, m.obs.where(live() & in_period("obs_datetime", start, end)).join(wanted, "concept_id", "left_semi")
-    )
+    o = _with_answer(m, of_concepts(scoped_obs(m, start, end), m.concept, concepts))
     value = F.coalesce(
         F.col("answer"),
         shortest_decimal(F.col("value_numeric")),

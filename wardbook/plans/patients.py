@@ -19,6 +19,7 @@ from wardbook.functions.columns import (
 )
 from wardbook.operators import concepts as concept_ops
 from wardbook.operators.components import connected_components
+from wardbook.operators.obs_tree import below
 from wardbook.sources.model import Model
 
 
@@ -137,16 +138,19 @@ FROM pp WHERE NOT voided AND date_created >= TIMESTAMP '{start}' AND date_create
 )
 
 
-def date_value_patients(m: Model, start: DateLike, end: DateLike, concepts: Sequence[str]) -> DataFrame:
-    """Live patients whose date-valued obs of the listed concepts falls in the period."""
+def date_value_patients(m: Model, start: DateLike, end: DateLike, concepts: Sequence[str], template: str | None = None) -> DataFrame:
+    """Live patients whose date-valued obs of the listed concepts falls in the period, optionally only those filled in on a template."""
     wanted = concept_ops.lookup_concepts(m.concept, concepts).select("concept_id")
     names = concept_ops.full_names(m.concept)
     people = m.person.where(live()).select(
         "person_id", hospital_number(F.col("identifiers"), trim=False).alias("hospital_number")
     )
+    dated = m.obs.where(live() & in_period("value_datetime", start, end))
+    if template is not None:
+        forms = m.obs.where(live()).join(concept_ops.lookup_concepts(m.concept, [template]).select("concept_id"), "concept_id", "left_semi")
+        dated = dated.join(below(m, forms.select(F.col("obs_id").alias("root_id"))).select("obs_id"), "obs_id", "left_semi")
     return (
-        m.obs.where(live() & in_period("value_datetime", start, end))
-        .join(wanted, "concept_id", "left_semi")
+        dated.join(wanted, "concept_id", "left_semi")
         .select("person_id", "concept_id", F.to_date("value_datetime").alias("value_date"))
         .distinct()
         .join(names, "concept_id")

@@ -12,7 +12,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import DateLike, date_lit, iso, live, next_day, ts_lit
+from wardbook.functions.columns import DateLike, date_lit, in_period, iso, live, next_day, ts_lit
 from wardbook.operators.concepts import lookup_concepts
 from wardbook.sources.model import Model
 
@@ -169,18 +169,23 @@ def enrolled_latest_values(
     concepts: Sequence[str],
     as_of: str = "2025-01-01 00:00:00",
     within_enrolment: bool = False,
+    period: tuple[DateLike, DateLike] | None = None,
 ) -> DataFrame:
-    """Latest value of each listed concept for every enrolment of a programme.
+    """Latest value of each listed concept for every enrolment of a programme, optionally only from a period.
 
-    Without the enrolment window the latest obs per (person, concept) is
-    found first and only then joined to enrolments; with it, the patient's
-    obs of the listed concepts are matched to each enrolment's window.
+    Only the observations of enrolled patients are grouped. Without the
+    enrolment window the latest obs per (person, concept) is found first and
+    then joined to enrolments; with it, the patient's obs of the listed
+    concepts are matched to each enrolment's window.
     """
     e = enrolments(m, [program]).select("patient_program_id", "patient_id", "date_enrolled", "date_completed")
     wanted = lookup_concepts(m.concept, concepts, "concept").select("concept_id", "concept")
+    obs = m.obs.where(live())
+    if period is not None:
+        obs = obs.where(in_period("obs_datetime", *period))
     o = (
-        m.obs.where(live())
-        .join(wanted, "concept_id")
+        obs.join(wanted, "concept_id")
+        .join(e.select(F.col("patient_id").alias("person_id")), "person_id", "left_semi")
         .select(
             F.col("person_id").alias("patient_id"),
             "concept",

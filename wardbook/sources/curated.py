@@ -100,3 +100,12 @@ def latest_version(spark: SparkSession, table_dir: str, order: list[str] | None
     jvm = spark.sparkContext._jvm
     finished.sort(key=lambda va: fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(va[1] + "/_SUCCESS")).getModificationTime())
     return finished[-1][1]
+
+
+def last_finished(spark: SparkSession, table_dir: str) -> str:
+    """Folder of the finished version whose name comes last, for versions named by a running number."""
+    for name in reversed(_children(spark, table_dir)):
+        done = finished_attempt(spark, f"{table_dir}/{name}")
+        if done:
+            return done
+    raise FileNotFoundError(f"no finished version under {table_dir}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import norm
 from wardbook.plans.curation import source_scope
-from wardbook.sources.curated import finished_attempt, write_once
+from wardbook.sources.curated import last_finished, write_once
 from wardbook.sources.model import schema_of, table_path
 
 
@@ -80,19 +80,7 @@ def run_to_table(result: DataFrame, name: str, scope: str) -> str:
         .start()
     )
     query.awaitTermination()
-    return latest_batch(result.sparkSession, out_dir)
-
-
-def latest_batch(spark: SparkSession, out_dir: str) -> str:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(path)) if fs.exists(path) else []
-    for name in reversed(names):
-        done = finished_attempt(spark, f"{out_dir}/{name}")
-        if done:
-            return done
-    raise FileNotFoundError(f"no finished result under {out_dir}")
+    return last_finished(result.sparkSession, out_dir)
 
 
 def stream_obs_daily_counts(spark: SparkSession, location: str, scope: str | None = None) -> DataFrame:
