@@ -3,9 +3,10 @@
 Texts are compared by the cosine of their TF-IDF vectors over every term of the
 examples. The examples stand in posting lists, one for each term, cut into
 blocks; for each term and block the index knows the largest weight, which
-bounds the similarity of every example in the block. A search takes blocks by
-falling bound and stops when no block left can hold a nearer example, so its
-result is exact.
+bounds the similarity of every example in the block. The few hundred commonest
+terms, which occur in almost every block, also stand in one table, so that many
+texts are held against them in one product. With those scores known, the bounds
+of all rarer terms rule out most blocks, and the result stays exact.
 
 Two things speak for or against a text: the votes of its neighbours, and how
 much more often each of its terms stands in toxic examples than in clean ones.
@@ -19,7 +20,6 @@ How common a term is gets counted over all texts.
 
 from __future__ import annotations
 
-import hashlib
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,8 @@ from wardbook.llm.bpe import gather
 
 BLOCK = 64
 BUCKETS = 200
+COMMON = 500
+TOGETHER = 64
 
 _TERM = np.isin(np.arange(256), np.r_[97:123, 48:58, 128:256])
 
@@ -104,36 +106,77 @@ def post(terms: np.ndarray, places: np.ndarray, weights: np.ndarray, size: int)
     }
 
 
-def unit_weights(index: Index, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """TF-IDF weights of a text's terms, scaled to length 1."""
+def unit_weights(index: Index, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """TF-IDF weights of the terms of ``size`` texts, each text's scaled to length 1."""
     raw = (1 + np.log(counts)) * index.idf[terms]
-    return raw / max(np.linalg.norm(raw), 1e-300)
-
-
-def nearest(index: Index, terms: np.ndarray, query: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` examples of highest cosine to a unit vector, ties to the smaller place; only those above 0."""
-    length = index.first[terms + 1] - index.first[terms]
-    run, share = gather(index.first[terms], length), np.repeat(query, length)
-    block = index.block[run]
-    bound = np.bincount(block, share * index.bound[run], minlength=-(-len(index.ids) // BLOCK))
-    order = np.argsort(-bound, kind="stable")
-    places, scores = np.zeros(0, np.int64), np.zeros(0)
-    low, high = 0, 8
-    while low < len(order) and bound[order[low]] > 0 and (len(scores) < k or bound[order[low]] >= scores[-1] - 1e-9):
-        taken = np.zeros(len(order), bool)
-        taken[order[low:high]] = True
-        mine = taken[block]
-        begin = index.begin[run[mine]]
-        size = index.begin[run[mine] + 1] - begin
-        at = gather(begin, size)
-        part = np.bincount(index.place[at], np.repeat(share[mine], size) * index.weight[at], minlength=len(index.ids))
-        found = np.flatnonzero(part > 0)
-        found = found[found != skip]
-        places, scores = np.concatenate([places, found]), np.concatenate([scores, part[found]])
-        best = np.lexsort([places, -np.round(scores, 12)])[:k]
-        places, scores = places[best], scores[best]
-        low, high = high, 4 * high
-    return places, scores
+    return raw / np.maximum(np.sqrt(np.bincount(text, raw**2, minlength=size)), 1e-300)[text]
+
+
+class Examples(NamedTuple):
+    """The index as a search reads it: the commonest terms as rows of one table, ``row_of`` (-1: not among them), and posting lists for all others."""
+
+    index: Index
+    table: np.ndarray
+    row_of: np.ndarray
+
+
+def open_index(index: Index) -> Examples:
+    """Lays out the terms with the longest posting lists as a table of all examples' weights."""
+    length = np.diff(index.begin[index.first])
+    common = np.sort(np.argsort(-length, kind="stable")[:COMMON])
+    row_of = np.full(len(length), -1)
+    row_of[common] = np.arange(len(common))
+    table = np.zeros((len(common), -(-max(1, len(index.ids)) // BLOCK) * BLOCK))
+    at = gather(index.begin[index.first[common]], length[common])
+    table[np.repeat(np.arange(len(common)), length[common]), index.place[at]] = index.weight[at]
+    return Examples(index, table, row_of)
+
+
+def nearest(examples: Examples, text: np.ndarray, term: np.ndarray, query: np.ndarray, count: int, k: int, skip: np.ndarray | None = None):
+    """(text, place, score) of the ``k`` examples of highest cosine to each of ``count`` texts, nearest first, ties to the smaller place; only those above 0.
+
+    ``query`` holds the weights of each text's terms, texts in order; ``skip`` an example per text to leave out.
+
+    One product gives what the common terms add to every score. The rarer terms'
+    bounds, on top of the best such score in a block, then tell which blocks may
+    still hold a near example; only their postings are read.
+    """
+    index, found = examples.index, []
+    for low in range(0, count, TOGETHER):
+        size = min(TOGETHER, count - low)
+        mine = slice(*np.searchsorted(text, [low, low + size]))
+        t, terms, q = text[mine] - low, term[mine], query[mine]
+        row = examples.row_of[terms]
+        common = row >= 0
+        dense = np.zeros((size, len(examples.table)))
+        dense[t[common], row[common]] = q[common]
+        scores = dense @ examples.table
+        width = scores.shape[1]
+        enough = np.partition(scores, width - k, axis=1)[:, width - k] if width > k else np.zeros(size)
+        if skip is not None and width > k:
+            enough = np.partition(scores, width - k - 1, axis=1)[:, width - k - 1] if width > k + 1 else np.zeros(size)
+
+        t, terms, q = t[~common], terms[~common], q[~common]
+        length = index.first[terms + 1] - index.first[terms]
+        run, of, share = gather(index.first[terms], length), np.repeat(t, length), np.repeat(q, length)
+        cell = of * (width // BLOCK) + index.block[run]
+        most = scores.reshape(size, -1, BLOCK).max(axis=2).ravel() + np.bincount(cell, share * index.bound[run], minlength=size * (width // BLOCK))
+        open_ = most[cell] >= enough[of] - 1e-9
+        run, of, share = run[open_], of[open_], share[open_]
+        length = index.begin[run + 1] - index.begin[run]
+        at = gather(index.begin[run], length)
+        scores += np.bincount(np.repeat(of, length) * width + index.place[at], np.repeat(share, length) * index.weight[at], minlength=size * width).reshape(size, width)
+
+        if skip is not None:
+            scores[np.arange(size), skip[low : low + size]] = 0
+        last = np.partition(scores, width - k, axis=1)[:, width - k] if width > k else np.zeros(size)
+        t, place = np.nonzero((scores > 0) & (scores >= last[:, None] - 1e-9))
+        score = scores[t, place]
+        order = np.lexsort([place, -np.round(score, 12), t])
+        t, place, score = t[order], place[order], score[order]
+        near = np.arange(len(t)) - np.searchsorted(t, t) < k
+        found.append((t[near] + low, place[near], score[near]))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
 
 
 def _lean(toxic, clean, all_toxic, all_clean):
@@ -144,11 +187,11 @@ def _lean(toxic, clean, all_toxic, all_clean):
     return np.log(one / other) ** 3
 
 
-def _vote(index: Index, places: np.ndarray, scores: np.ndarray) -> float:
-    """Weighted share of toxic votes as log-odds against the usual share; one usual vote keeps it finite."""
+def _vote(index: Index, text: np.ndarray, places: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
+    """Each text's weighted share of toxic votes as log-odds against the usual share; one usual vote keeps it finite."""
     w = scores**2
-    p = (w @ index.votes[places] + index.usual) / (w.sum() + 1)
-    return float(np.log(p / (1 - p)))
+    p = (np.bincount(text, w * index.votes[places], minlength=size) + index.usual) / (np.bincount(text, w, minlength=size) + 1)
+    return np.log(p / (1 - p))
 
 
 def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -219,9 +262,9 @@ def build_index(docs: DataFrame, labels: DataFrame, examples: int = 3000, k: int
     alone = _lean(with_toxic[term] - label, with_clean[term] - (1 - label), toxic - label, clean - (1 - label))
     leans = np.cbrt(np.bincount(place, alone, minlength=len(ids)))
     order = np.argsort(place, kind="stable")
-    parts = np.split(order, np.searchsorted(place[order], np.arange(1, len(ids)))) if len(ids) else []
-    odds = [_vote(index, *nearest(index, term[at], weight[at], k, skip=i)) for i, at in enumerate(parts)]
-    nothing = _vote(index, np.zeros(0, np.int64), np.zeros(0))
+    near = nearest(open_index(index), place[order], term[order], weight[order], len(ids), k, skip=np.arange(len(ids)))
+    odds = _vote(index, *near, len(ids))
+    nothing = float(np.log(usual / (1 - usual)))
     blank = {1: toxic - int(votes.sum()), 0: clean - int((1 - votes).sum())}
     x = np.column_stack([[*odds, nothing, nothing], [*leans, 0, 0]])
     share = {1: usual / max(1, toxic), 0: (1 - usual) / max(1, clean)}
@@ -238,27 +281,19 @@ def score_texts(docs: DataFrame, index: Index, k: int = 25, evidence: int = 3) -
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches):
-        index, known = shared.value, {}
-
-        def answer(terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-            key = hashlib.blake2b(terms.tobytes() + counts.tobytes(), digest_size=16).digest()
-            if key not in known:
-                if len(known) > 100_000:
-                    known.clear()
-                places, scores = nearest(index, terms, unit_weights(index, terms, counts), k)
-                odds = np.array([_vote(index, places, scores), np.cbrt(index.lean[terms].sum()), 1.0]) @ index.curve
-                known[key] = 1 / (1 + float(np.exp(-np.clip(odds, -30, 30)))), index.ids[places[:evidence]].tolist()
-            return known[key]
-
-        none = np.zeros(0, np.int64)
+        index = shared.value
+        examples = open_index(index)
         for batch in batches:
-            out = [answer(none, none)] * len(batch)
-            for row, term, count in _known_terms(batch.column("text"), index.vocabulary):
-                cuts = np.flatnonzero(np.diff(row)) + 1
-                for r, t, c in zip(row[np.concatenate([[0], cuts])] if len(row) else [], np.split(term, cuts), np.split(count, cuts)):
-                    out[r] = answer(t, c)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s for s, _ in out], pa.float64()), pa.array([e for _, e in out], pa.list_(pa.int64()))], names=["doc_id", "score", "evidence"]
-            )
+            size = len(batch)
+            parts = [*_known_terms(batch.column("text"), index.vocabulary)]
+            text, term, count = (np.concatenate(x) for x in zip(*parts)) if parts else [np.zeros(0, np.int64)] * 3
+            near = nearest(examples, text, term, unit_weights(index, text, term, count, size), size, k)
+            leans = np.cbrt(np.bincount(text, index.lean[term], minlength=size))
+            odds = np.column_stack([_vote(index, *near, size), leans, np.ones(size)]) @ index.curve
+            first = np.arange(len(near[0])) - np.searchsorted(near[0], near[0]) < evidence
+            of, ids = near[0][first], index.ids[near[1][first]]
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(size + 1)).astype(np.int32)), pa.array(ids, pa.int64()))
+            scores = pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores, lists], names=["doc_id", "score", "evidence"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double, evidence array<long>")
