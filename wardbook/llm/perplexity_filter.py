@@ -116,6 +116,17 @@ def train(trusted: DataFrame) -> tuple[np.ndarray, float]:
     return dense, usual if usual is not None else -np.log(size)
 
 
+def _score(texts, table: np.ndarray, usual: float, steady: int) -> np.ndarray:
+    """Perplexity per byte of each text of a batch; nan for null and empty ones."""
+    out = [np.zeros(0)]
+    for _, data, offsets in scan.slices(texts):
+        logs = np.concatenate([[0.0], np.cumsum(table[_ngrams(data, offsets)], dtype=np.float64)]) if len(data) else np.zeros(1)
+        size = np.diff(offsets)
+        mean = (np.diff(logs[offsets]) + steady * usual) / np.maximum(size + steady, 1)
+        out.append(np.where(size > 0, np.exp(-mean), np.nan))
+    return np.concatenate(out)
+
+
 def perplexities(docs: DataFrame, model: np.ndarray, usual: float = 0.0, steady: int = 0) -> DataFrame:
     """(doc_id, lang, perplexity) of every whole text, per byte; null for null and empty texts.
 
@@ -125,21 +136,25 @@ def perplexities(docs: DataFrame, model: np.ndarray, usual: float = 0.0, steady:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        table = shared.value
         for batch in batches:
-            out = [np.zeros(0)]
-            for _, data, offsets in scan.slices(batch.column("text")):
-                logs = np.concatenate([[0.0], np.cumsum(table[_ngrams(data, offsets)], dtype=np.float64)]) if len(data) else np.zeros(1)
-                size = np.diff(offsets)
-                mean = (np.diff(logs[offsets]) + steady * usual) / np.maximum(size + steady, 1)
-                out.append(np.where(size > 0, np.exp(-mean), np.nan))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), pa.array(np.concatenate(out), from_pandas=True)], names=["doc_id", "lang", "perplexity"]
-            )
+            found = pa.array(_score(batch.column("text"), shared.value, usual, steady), from_pandas=True)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), found], names=["doc_id", "lang", "perplexity"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").mapInArrow(run, "doc_id long, lang string, perplexity double")
 
 
+def _thresholds(docs: DataFrame, labels: DataFrame, quantile: float, slack: float, steady: int):
+    """The model with its usual log probability, all texts' perplexities, the threshold of each language with trusted texts, and the highest."""
+    ids = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    model, usual = train(docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi"))
+    scored = stored(perplexities(docs, model, usual, steady), "perplexity")
+    lines = (
+        scored.join(ids, "doc_id", "left_semi").where("lang is not null and perplexity is not null").groupBy("lang").agg((slack * F.percentile_approx("perplexity", quantile, 10_000)).alias("threshold"))
+    )
+    known = {r.lang: r.threshold for r in lines.collect()}
+    return model, usual, scored, known, max(known.values(), default=None)
+
+
 def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.998, slack: float = 1.05, steady: int = 200) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, kept), one row per text.
 
@@ -150,15 +165,28 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.998, slack: fl
     threshold of all. Texts without a perplexity are kept, as is everything
     when no text is trusted.
     """
-    ids = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    model, usual = train(docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi"))
-    scored = stored(perplexities(docs, model, usual, steady), "perplexity")
-    lines = (
-        scored.join(ids, "doc_id", "left_semi").where("lang is not null and perplexity is not null").groupBy("lang").agg((slack * F.percentile_approx("perplexity", quantile, 10_000)).alias("threshold"))
-    )
-    top = lines.agg(F.max("threshold")).first()[0]
-    return (
-        scored.join(lines, "lang", "left")
-        .withColumn("threshold", F.coalesce("threshold", F.lit(top).cast("double")))
-        .select("doc_id", "lang", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"))
+    _, _, scored, known, top = _thresholds(docs, labels, quantile, slack, steady)
+    own = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])[F.col("lang")] if known else F.lit(None)
+    return scored.withColumn("threshold", F.coalesce(own, F.lit(top)).cast("double")).select(
+        "doc_id", "lang", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept")
     )
+
+
+def keep_fluent(docs: DataFrame, labels: DataFrame, quantile: float = 0.998, slack: float = 1.05, steady: int = 200) -> DataFrame:
+    """The rows of ``docs`` whose text ``judge`` keeps, with all their columns.
+
+    Every row is judged by its own text where it lies, so rows that share an id
+    or have none are told apart and no text moves.
+    """
+    model, usual, _, known, top = _thresholds(docs, labels, quantile, slack, steady)
+    if top is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            limit = np.array([known.get(x, top) for x in batch.column("lang").to_pylist()], dtype=float)
+            rejected = _score(batch.column("text"), shared.value, usual, steady) > limit
+            yield batch.filter(pa.array(~rejected))
+
+    return docs.mapInArrow(run, docs.schema)

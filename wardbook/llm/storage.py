@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +26,29 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_written_order(files: DataFrame, place: str = "place") -> DataFrame:
-    """``files``, just read from Parquet, in the order its rows were written in, with each row's ``place`` in it from 0.
+def numbered_rows(docs: DataFrame, place: str = "place") -> DataFrame:
+    """``docs`` with each row's own number from 0, the same however often the rows are read.
 
-    Spark takes files by size when it reads a table, so a sorted table does
-    not come back in order. File names hold the number of the task that wrote
-    them and the number of the file within the task.
+    Rows that come straight from files are numbered in the order they were
+    written in: file names hold the number of the task that wrote them and of
+    the file within the task. Any other rows are stored first.
     """
-    name = F.col("_metadata.file_name")
-    number = lambda pattern: F.regexp_extract("__file", pattern, 1).try_cast("long")
+    try:
+        docs.select("_metadata.file_path")
+    except AnalysisException:
+        docs = stored(docs, "rows")
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    number = lambda pattern: F.regexp_extract("__name", pattern, 1).try_cast("long")
     order = Window.orderBy(number(r"^part-(\d+)"), number(r"-c(\d+)\."), "__file")
-    before = files.groupBy(name.alias("__file")).count().select("__file", (F.sum("count").over(order) - F.col("count")).alias("__before"))
-    rows = files.select("*", name.alias("__file"), F.col("_metadata.row_index").alias("__row"))
-    return rows.join(F.broadcast(before), "__file").select(*files.columns, (F.col("__before") + F.col("__row")).alias(place)).orderBy(place)
+    files = docs.groupBy(path.alias("__file"), name.alias("__name")).count()
+    before = files.select("__file", (F.sum("count").over(order) - F.col("count")).alias("__before"))
+    rows = docs.select("*", path.alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    return rows.join(F.broadcast(before), "__file").select(*docs.columns, (F.col("__before") + F.col("__row")).alias(place))
+
+
+def in_written_order(docs: DataFrame, place: str = "place") -> DataFrame:
+    """``docs``, just read from Parquet, in the order its rows were written in, with each row's ``place`` in it from 0.
+
+    Spark takes files by size when it reads a table, so a sorted table does not come back in order.
+    """
+    return numbered_rows(docs, place).orderBy(place)
