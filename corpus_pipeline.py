@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder of tables) and works on every document
 that the stage before it kept. All but the last return the documents' own
-columns. ``run`` writes each stage's result as Parquet to the shared
+columns. Ids may repeat or be missing: a row is judged by its own text. An
+empty table stays empty. ``run`` writes each stage's result as Parquet to the shared
 checkpoint folder and reads it back for the next.
 """
 
@@ -12,25 +13,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.llm import perplexity_filter
 from wardbook.llm.bpe import encode_texts
 from wardbook.llm.jaccard_join import similar_groups
-from wardbook.llm.perplexity_filter import judge
 from wardbook.llm.secrets import mask_credentials
 from wardbook.llm.source_mix import mix_sources
-from wardbook.llm.storage import in_written_order, stored
+from wardbook.llm.storage import in_written_order, numbered_rows, stored
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose perplexity is far above that of trusted texts in their language."""
-    verdicts = judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    rejected = verdicts.where("not kept and doc_id is not null").select("doc_id", "perplexity").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """Drops documents whose perplexity is far above that of trusted texts in their language; null and empty texts stay."""
+    return perplexity_filter.keep_fluent(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = similar_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id <> group_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the first row of each group of near-duplicates, and all rows without text.
+
+    Rows are told apart by their place in the table, not by their id.
+    """
+    rows = numbered_rows(docs, "__place")
+    groups = similar_groups(rows, "__place", size=5, percent=80)
+    return rows.join(groups.where("__place <> group_id").select("__place"), "__place", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
