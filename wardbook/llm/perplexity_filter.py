@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from wardbook.llm.storage import stored
 
 ORDER = 4
 BITS = 6
+STEP = 1 / 2048
 
 
 def _classes() -> np.ndarray:
@@ -77,7 +79,8 @@ def _discounts(counts: DataFrame) -> list[float]:
 def train(trusted: DataFrame) -> tuple[np.ndarray, float]:
     """Log probability of every four-gram's last character after the three before it, from whole trusted texts, and its mean over them.
 
-    Without any text every character is equally likely.
+    Log probabilities are whole multiples of -STEP, which halves what every task
+    loads. Without any text every character is equally likely.
     """
     counts = stored(trusted.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "ngrams")
     orders = [counts]
@@ -113,31 +116,30 @@ def train(trusted: DataFrame) -> tuple[np.ndarray, float]:
         dense[seen["gram"].to_numpy(np.int64)] = seen["below"]
     usual = known.agg(F.sum(F.col("n") * F.log("below")) / F.sum("n")).first()[0]
     np.log(np.maximum(dense, 1e-12, out=dense), out=dense)
-    return dense, usual if usual is not None else -np.log(size)
+    return np.rint(dense / -STEP).astype(np.uint16), usual if usual is not None else -np.log(size)
 
 
 def _score(texts, table: np.ndarray, usual: float, steady: int) -> np.ndarray:
     """Perplexity per byte of each text of a batch; nan for null and empty ones."""
     out = [np.zeros(0)]
     for _, data, offsets in scan.slices(texts):
-        logs = np.concatenate([[0.0], np.cumsum(table[_ngrams(data, offsets)], dtype=np.float64)]) if len(data) else np.zeros(1)
+        logs = np.concatenate([[0.0], -STEP * np.cumsum(table[_ngrams(data, offsets)], dtype=np.int64)]) if len(data) else np.zeros(1)
         size = np.diff(offsets)
         mean = (np.diff(logs[offsets]) + steady * usual) / np.maximum(size + steady, 1)
         out.append(np.where(size > 0, np.exp(-mean), np.nan))
     return np.concatenate(out)
 
 
-def perplexities(docs: DataFrame, model: np.ndarray, usual: float = 0.0, steady: int = 0) -> DataFrame:
+def perplexities(docs: DataFrame, model: Broadcast, usual: float = 0.0, steady: int = 0) -> DataFrame:
     """(doc_id, lang, perplexity) of every whole text, per byte; null for null and empty texts.
 
     ``steady`` bytes with the ``usual`` log probability are added to each text,
     so that a few odd letters don't decide on a short one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in batches:
-            found = pa.array(_score(batch.column("text"), shared.value, usual, steady), from_pandas=True)
+            found = pa.array(_score(batch.column("text"), model.value, usual, steady), from_pandas=True)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), found], names=["doc_id", "lang", "perplexity"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").mapInArrow(run, "doc_id long, lang string, perplexity double")
@@ -147,6 +149,7 @@ def _thresholds(docs: DataFrame, labels: DataFrame, quantile: float, slack: floa
     """The model with its usual log probability, all texts' perplexities, the threshold of each language with trusted texts, and the highest."""
     ids = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     model, usual = train(docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi"))
+    model = docs.sparkSession.sparkContext.broadcast(model)
     scored = stored(perplexities(docs, model, usual, steady), "perplexity")
     lines = (
         scored.join(ids, "doc_id", "left_semi").where("lang is not null and perplexity is not null").groupBy("lang").agg((slack * F.percentile_approx("perplexity", quantile, 10_000)).alias("threshold"))
@@ -181,12 +184,11 @@ def keep_fluent(docs: DataFrame, labels: DataFrame, quantile: float = 0.998, sla
     model, usual, _, known, top = _thresholds(docs, labels, quantile, slack, steady)
     if top is None:
         return docs
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in batches:
             limit = np.array([known.get(x, top) for x in batch.column("lang").to_pylist()], dtype=float)
-            rejected = _score(batch.column("text"), shared.value, usual, steady) > limit
+            rejected = _score(batch.column("text"), model.value, usual, steady) > limit
             yield batch.filter(pa.array(~rejected))
 
     return docs.mapInArrow(run, docs.schema)
