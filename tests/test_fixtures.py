@@ -338,7 +338,7 @@ def test_root_walk_stops_at_three_steps_or_a_missing_parent(spark):
     got = {r.obs_id: (r.root_id, r.depth, r.complete) for r in obs_tree.obs_root_groups(m).collect()}
     assert got == {2: (1, 1, True), 3: (1, 2, True), 4: (1, 3, True), 5: (2, 3, False), 6: (6, 0, False)}
     roots = spark.createDataFrame([(1,)], "root_id bigint")
-    below = {r.obs_id for r in obs_tree.descendants(m, roots).collect()}
+    below = {r.obs_id for r in obs_tree.below(m, roots).collect()}
     assert below == {2, 3, 4}
 
 
