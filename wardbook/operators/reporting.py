@@ -65,6 +65,7 @@ def running_sum(
     ``bucket`` grows with the order and cuts it into ranges, such as hours of a
     time. Totals of the ranges are added up first; each range then starts from the
     total before it and sums its own rows, so a task sorts one range at a time.
+    Group and bucket must not be null.
     """
     keyed = df.withColumns({"__bucket": bucket, "__value": value})
     so_far = Window.partitionBy(*within).orderBy("__bucket")
