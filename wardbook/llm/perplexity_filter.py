@@ -23,8 +23,8 @@ from wardbook.llm.storage import numbered_rows, stored
 
 BITS = 20
 VOCABULARY = (1 << BITS) - 4
-COMMON = 1_000_000
-MAP_BITS = 27
+COMMON = 500_000
+MAP_BITS = 26
 LONGEST = 32
 BROADCAST_IDS = 4_000_000
 START, END, UNKNOWN = 1, 2, 3
@@ -111,7 +111,7 @@ def train(trusted: DataFrame, order: int = 2, least: int = 2) -> tuple[np.ndarra
     """
     spark = trusted.sparkSession
     counted = stored(trusted.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    words = np.sort(_most_common(counted, VOCABULARY).select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
+    words = np.sort(_most_common(counted, VOCABULARY).select("word").toArrow()["word"].to_numpy().view(np.uint64))
     others = max(1, counted.count() - len(words))
     shared = spark.sparkContext.broadcast(words)
 
@@ -123,6 +123,7 @@ def train(trusted: DataFrame, order: int = 2, least: int = 2) -> tuple[np.ndarra
 
     top = trusted.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     tables = [stored(top, "ngrams")]
+    shared.destroy()
     for k in range(order - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND((1 << (BITS * k)) - 1)
         tables.insert(0, stored(tables[0].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")), "ngrams"))
@@ -173,22 +174,22 @@ def _mark(batches):
 
 def _bit_map(grams: DataFrame) -> np.ndarray:
     """2^MAP_BITS bits, of which each n-gram sets one."""
-    found = grams.select("gram").mapInArrow(_mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    found = grams.select("gram").mapInArrow(_mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(1 << (MAP_BITS - 6), np.uint64)
-    out[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return out
 
 
 def log_probabilities(rows: DataFrame, key: str, model: tuple[np.ndarray, DataFrame, float], order: int = 2) -> DataFrame:
     """(key, n_tokens, log_p) of every row's whole text; n_tokens counts its words and its end, and is 0 without words."""
     words, gains, floor = model
-    single = gains.where(F.col("gram") <= _ID).select("gram", "gain").toPandas()
-    alone = np.zeros(1 << BITS)
-    alone[single["gram"].to_numpy(np.int64)] = single["gain"]
+    single = gains.where(F.col("gram") <= _ID).select("gram", "gain").toArrow()
+    alone = np.zeros(len(words) + UNKNOWN + 1)
+    alone[single["gram"].to_numpy()] = single["gain"].to_numpy()
     longer = gains.where(F.col("gram") > _ID)
-    common = _most_common(longer, COMMON).select("gram", "gain").toPandas().sort_values("gram")
+    common = _most_common(longer, COMMON).select("gram", "gain").toArrow().sort_by("gram")
     bits = _bit_map(longer)
-    shared = rows.sparkSession.sparkContext.broadcast((words, alone, common["gram"].to_numpy(np.int64), common["gain"].to_numpy(float), bits))
+    shared = rows.sparkSession.sparkContext.broadcast((words, alone, common["gram"].to_numpy(), common["gain"].to_numpy(), bits))
 
     def score(batches):
         words, alone, grams, gain, bits = shared.value
