@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from wardbook import jobs
-from wardbook.plans import catalog
+from wardbook.plans import catalog, readmission
 from wardbook.sources.model import Model
 
 # Jobs that write or stream as part of running; their plans are checked through their parts elsewhere.
@@ -47,6 +47,13 @@ def test_only_needed_columns_are_read(spark, sf001):
     assert "ReadSchema: struct<visit_type:string,date_started:timestamp_ntz,voided:boolean>" in plan
 
 
+def test_large_tables_run_past_the_encounters_of_stays(spark, sf001):
+    m = Model(spark, sf001)
+    plan = plan_text(readmission.stay_features(m, readmission.index_stays(m)))
+    tree = plan[: plan.index("(1) ")]
+    assert tree.count("ShuffledHashJoin Inner BuildRight") == 3
+
+
 # One entry per catalog report type, as the report list writes them.
 ENTRIES = {
     "visits": {"visitTypesToFilter": ["OPD"], "patientAttributes": ["Phone number"], "visitAttributes": ["Visit Status"]},

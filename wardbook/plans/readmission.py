@@ -106,20 +106,24 @@ def stay_features(m: Model, stays: DataFrame) -> DataFrame:
         .rangeBetween(-365, -1)
     )
     history = history.withColumn("prior_stays_365", F.count(F.lit(1)).over(w365))
-    enc = m.encounter.where(live()).select("encounter_id", "visit_id")
-    in_stay = stays.select("visit_id", F.col("date_stopped").alias("stay_stop"))
+    # The encounters of stays, few among all, come first and are held as a hash table:
+    # the large tables run past it and only rows of stays are sorted or grouped.
+    in_stay = (
+        m.encounter.where(live())
+        .select("encounter_id", "visit_id")
+        .join(stays.select("visit_id", F.col("date_stopped").alias("stay_stop")), "visit_id")
+        .hint("shuffle_hash")
+    )
     dx = (
         obs_tree.confirmed_diagnoses(m)
-        .join(enc, "encounter_id")
-        .join(in_stay, "visit_id")
+        .join(in_stay, "encounter_id")
         .where(F.col("obs_datetime") <= F.col("stay_stop"))
         .groupBy("visit_id")
         .agg(F.count_distinct("diagnosis_id").alias("diagnoses"))
     )
     drugs = (
         drug_orders(m)
-        .join(enc, "encounter_id")
-        .join(in_stay, "visit_id")
+        .join(in_stay, "encounter_id")
         .where(F.col("date_activated") <= F.col("stay_stop"))
         .groupBy("visit_id")
         .agg(F.count(F.lit(1)).alias("drug_orders"))
@@ -127,8 +131,7 @@ def stay_features(m: Model, stays: DataFrame) -> DataFrame:
     obs = (
         m.obs.where(live())
         .select("obs_id", "encounter_id", "obs_datetime")
-        .join(enc, "encounter_id")
-        .join(in_stay, "visit_id")
+        .join(in_stay, "encounter_id")
         .where(F.col("obs_datetime") <= F.col("stay_stop"))
         .groupBy("visit_id")
         .agg(F.count_distinct("obs_id").alias("obs_recorded"))
