@@ -54,6 +54,11 @@ def test_large_tables_run_past_the_encounters_of_stays(spark, sf001):
     assert tree.count("ShuffledHashJoin Inner BuildRight") == 3
 
 
+def test_pairs_of_patients_on_a_ward_are_not_shuffled(spark, sf001):
+    plan = plan_text(jobs.ward_contacts(spark, sf001))
+    assert "hashpartitioning(" in plan and "hashpartitioning(case_patient_id" not in plan
+
+
 # One entry per catalog report type, as the report list writes them.
 ENTRIES = {
     "visits": {"visitTypesToFilter": ["OPD"], "patientAttributes": ["Phone number"], "visitAttributes": ["Visit Status"]},

@@ -125,6 +125,15 @@ def test_contact_hours_count_once(spark):
     assert [tuple(r) for r in got] == [(1, 2, "A", D(2024, 1, 10), D(2024, 1, 20), 24.0 * 5)]
 
 
+def test_shared_time_of_many_stays_counts_once(spark):
+    stay = lambda i, patient, a, b: {"bed_assignment_id": i, "bed_id": 1, "patient_id": patient, "date_started": D(2024, 1, a), "date_stopped": D(2024, 1, b), "voided": False}
+    stays = [stay(1, 1, 1, 10), stay(2, 1, 5, 20), stay(3, 1, 25, 28), stay(4, 2, 8, 12), stay(5, 2, 9, 11), stay(6, 2, 12, 15), stay(7, 2, 18, 26), stay(8, 3, 20, 25)]
+    obs = diagnosis(10, 1, D(2024, 1, 6)) + diagnosis(20, 1, D(2024, 1, 26))
+    m = model(spark, concept=DIAGNOSIS_FORM, obs=obs, bed=[{"bed_id": 1, "ward": "A"}], bed_stay=stays)
+    got = surveillance.ward_contacts(m, ["Measles"], "2024-01-01", "2024-01-31").collect()
+    assert [tuple(r) for r in got] == [(1, 2, "A", D(2024, 1, 8), D(2024, 1, 26), 24.0 * 10)]
+
+
 def test_forms_are_read_through_live_parents(spark):
     base = {"person_id": 1, "encounter_id": 5, "obs_datetime": D(2024, 3, 1), "date_created": D(2024, 3, 1), "voided": False}
     obs = [

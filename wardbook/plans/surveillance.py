@@ -83,11 +83,25 @@ def _case_dates(m: Model, diagnoses: Sequence[str], start: DateLike, end: DateLi
     return found.join(groups, "obs_group_id", "left_anti").select(F.col("person_id").alias("patient_id"), F.col("obs_datetime").alias("diagnosed_at")).distinct()
 
 
+def _time_in_wards(stays: DataFrame) -> DataFrame:
+    """(patient_id, ward, times, week): all times of a patient in a ward, one row for each week they touch; no two of them overlap."""
+    earlier = Window.partitionBy("patient_id", "ward").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    apart = stays.withColumn("a", F.greatest("a", F.max("b").over(earlier))).where("a < b")
+    weeks = F.transform("times", lambda t: F.sequence(_week(F.to_date(t["a"])), _week(F.to_date(t["b"]))))
+    return (
+        apart.groupBy("patient_id", "ward")
+        .agg(F.collect_list(F.struct("a", "b")).alias("times"))
+        .withColumn("week", F.explode(F.array_distinct(F.flatten(weeks))))
+    )
+
+
 def ward_contacts(m: Model, diagnoses: Sequence[str], start: DateLike, end: DateLike, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """Patients who lay in the same ward at the same time as a patient with one of ``diagnoses``, and for how long.
 
-    Stays meet within one ward and week, not within a whole ward. Two stays that
-    share several weeks are paired only in the week in which the later of them began.
+    Patients meet within one ward and week, each with all their times in that
+    ward. Two that share several weeks are paired only in the week of their
+    first contact, so every pair leaves the join as a finished row: the pairs,
+    far more than the stays in a crowded ward, are never shuffled or sorted.
     """
     stays = (
         m.bed_stay.where(live())
@@ -97,25 +111,23 @@ def ward_contacts(m: Model, diagnoses: Sequence[str], start: DateLike, end: Date
     )
     dates = _case_dates(m, diagnoses, start, end)
     cases = stays.join(dates, (stays.patient_id == dates.patient_id) & F.col("diagnosed_at").between(F.col("a"), F.col("b")), "left_semi")
-    in_weeks = lambda df: df.withColumn("week", F.explode(F.sequence(_week(F.to_date("a")), _week(F.to_date("b")))))
-    case = in_weeks(cases).select("ward", "week", F.col("patient_id").alias("case_patient_id"), F.col("a").alias("case_a"), F.col("b").alias("case_b"))
-    both = (
-        in_weeks(stays)
+    case = _time_in_wards(cases).select("ward", "week", F.col("patient_id").alias("case_patient_id"), F.col("times").alias("case_times"))
+    overlap = lambda s, t: F.struct(F.greatest(s["a"], t["a"]).alias("a"), F.least(s["b"], t["b"]).alias("b"))
+    overlaps = F.flatten(F.transform("case_times", lambda s: F.transform("times", lambda t: overlap(s, t))))
+    length = lambda total, o: total + F.timestamp_diff("MICROSECOND", o["a"], o["b"])
+    return (
+        _time_in_wards(stays)
         .join(case, ["ward", "week"])
         .where("patient_id <> case_patient_id")
-        .select("case_patient_id", F.col("patient_id").alias("contact_patient_id"), "ward", "week", F.greatest("a", "case_a").alias("a"), F.least("b", "case_b").alias("b"))
-        .where((F.col("a") < F.col("b")) & (F.col("week") == _week(F.to_date("a"))))
-    )
-    pair = ["case_patient_id", "contact_patient_id", "ward"]
-    earlier = Window.partitionBy(*pair).orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
-    fresh = F.greatest(F.col("a"), F.max("b").over(earlier))
-    return (
-        both.withColumn("fresh", fresh)
-        .groupBy(*pair)
-        .agg(
-            F.min("a").alias("first_contact"),
-            F.max("b").alias("last_contact"),
-            (F.sum(F.greatest(F.lit(0), F.timestamp_diff("MICROSECOND", F.col("fresh"), F.col("b")))) / 3.6e9).alias("hours"),
+        .withColumn("together", F.filter(overlaps, lambda o: o["a"] < o["b"]))
+        .where(F.col("week") == _week(F.to_date(F.array_min("together")["a"])))
+        .select(
+            "case_patient_id",
+            F.col("patient_id").alias("contact_patient_id"),
+            "ward",
+            F.array_min("together")["a"].alias("first_contact"),
+            F.array_max("together.b").alias("last_contact"),
+            (F.aggregate("together", F.lit(0).cast("bigint"), length) / 3.6e9).alias("hours"),
         )
     )
 
