@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm import wordscan as scan
-from wardbook.llm.storage import numbered_rows, stored
+from wardbook.llm.storage import numbered_rows, passing_tables, stored
 
 BITS = 20
 VOCABULARY = (1 << BITS) - 4
@@ -109,6 +109,11 @@ def train(trusted: DataFrame, order: int = 2, least: int = 2) -> tuple[np.ndarra
     gain, so that a trusted text gets no credit for what only it holds.
     ``order`` is 2 or 3.
     """
+    with passing_tables(trusted.sparkSession):
+        return _trained(trusted, order, least)
+
+
+def _trained(trusted: DataFrame, order: int, least: int) -> tuple[np.ndarray, DataFrame, float]:
     spark = trusted.sparkSession
     counted = stored(trusted.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     words = np.sort(_most_common(counted, VOCABULARY).select("word").toArrow()["word"].to_numpy().view(np.uint64))
@@ -150,13 +155,17 @@ def train(trusted: DataFrame, order: int = 2, least: int = 2) -> tuple[np.ndarra
         held = held.withColumns({"context": context, "shorter": shorter, "own": F.col("n") - off}).join(contexts, "context")
         held = held.join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("below")), "shorter")
         held = held.withColumn("p", F.col("own") / F.col("total") + F.col("left") * F.col("below"))
-        held = stored(held.select("gram", "n", "p", (F.log("p") - F.log("left") - F.log("below")).alias("gain")), "order")
-        gains.append(held.select("gram", "n", "gain"))
-        lower = held
+        lower = held.select("gram", "n", "p", (F.log("p") - F.log("left") - F.log("below")).alias("gain"))
+        if k < order:
+            lower = stored(lower, "order")
+            gains.append(lower.select("gram", "n", "gain"))
     every = gains[0]
     for part in gains[1:]:
         every = every.unionByName(part)
-    return words, stored(every.groupBy("gram").agg(F.max("n").alias("n"), F.sum("gain").alias("gain")), "gains"), floor
+    every = every.groupBy("gram").agg(F.max("n").alias("n"), F.sum("gain").alias("gain"))
+    # The longest n-grams are nobody's context, so they have one gain each.
+    every = every.unionByName(lower.select("gram", "n", "gain"))
+    return words, stored(every, "gains", outlast=True), floor
 
 
 def _spot(grams: np.ndarray) -> np.ndarray:
@@ -229,9 +238,10 @@ def _judged(rows: DataFrame, labels: DataFrame, quantile: float, slack: float, s
     ids = stored(labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct(), "trusted")
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    scored = log_probabilities(rows, "place", train(rows.join(ids, "doc_id", "left_semi")))
-    trusted = rows.join(ids, "doc_id", "left_semi").select("place", F.lit(True).alias("trusted"))
-    scored = stored(rows.select("place", "lang").join(scored, "place").join(trusted, "place", "left"), "scored")
+    with passing_tables(rows.sparkSession):
+        scored = log_probabilities(rows, "place", train(rows.join(ids, "doc_id", "left_semi")))
+        trusted = rows.join(ids, "doc_id", "left_semi").select("place", F.lit(True).alias("trusted"))
+        scored = stored(rows.select("place", "lang").join(scored, "place").join(trusted, "place", "left"), "scored", outlast=True)
     usual = scored.where("trusted").agg(F.sum("log_p") / F.sum("n_tokens")).first()[0]
     mean = (F.col("log_p") + F.lit(steady * (usual or 0.0))) / (F.col("n_tokens") + steady)
     scored = scored.withColumn("perplexity", F.when(F.col("n_tokens") > 0, F.exp(-mean)))

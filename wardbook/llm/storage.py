@@ -1,12 +1,15 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table is read again instead of being computed again, also after an
-executor is lost. Every call takes a folder of its own.
+executor is lost. Every call takes a folder of its own. Tables that only lead
+to others are removed once those are written.
 """
 
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,13 +18,37 @@ from pyspark.sql import functions as F
 from wardbook.session import checkpoint_dir
 
 
+# The folders made within each open ``passing_tables`` block, the innermost last.
+_PASSING: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
+
+
 def fresh_folder(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus-{kind}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
-    """``df`` written as Parquet to the shared folder and read back."""
+@contextmanager
+def passing_tables(spark: SparkSession):
+    """Removes the tables stored within the block at its end, but for those stored with ``outlast``.
+
+    Nothing that still reads a removed table may leave the block.
+    """
+    made: list[str] = []
+    outer = _PASSING.set((*_PASSING.get(), made))
+    try:
+        yield
+    finally:
+        _PASSING.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, kind: str, outlast: bool = False) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back; ``outlast`` keeps it beyond the innermost ``passing_tables`` block."""
     path = fresh_folder(df.sparkSession, kind)
+    blocks = _PASSING.get()[: -1 if outlast else None]
+    if blocks:
+        blocks[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
