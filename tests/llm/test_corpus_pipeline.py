@@ -5,6 +5,7 @@ import os
 import numpy as np
 
 import corpus_pipeline
+from wardbook.llm import storage
 from wardbook.llm.bpe import decode_texts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -33,3 +34,12 @@ def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], DOCS).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_only_the_found_copies_stay_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "checkpoint_dir", lambda spark: str(tmp_path))
+    prose = [" ".join(f"word{(i * k) % 97}" for k in range(1, 40)) for i in range(1, 9)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(prose + prose[:3])], "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(p.name.split("-")[1] for p in tmp_path.iterdir()) == ["copies", "rows"]
+    assert left.count() == len(prose)
