@@ -2,7 +2,8 @@
 
 A written table is read again instead of being computed again, also after an
 executor is lost. Every call takes a folder of its own. Tables that only lead
-to others are removed once those are written.
+to others are removed once those are written, and so are the shuffle files
+that a table was written from.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from wardbook.session import checkpoint_dir
 
 
+_TIDY_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The folders made within each open ``passing_tables`` block, the innermost last.
 _PASSING: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
 
@@ -43,13 +45,28 @@ def passing_tables(spark: SparkSession):
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def _tidy_shuffles(spark: SparkSession):
+    """Has Spark remove the shuffle files of each query within the block as soon as it ends, not when the driver collects its garbage."""
+    before = spark.conf.get(_TIDY_SHUFFLES, None)
+    spark.conf.set(_TIDY_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_TIDY_SHUFFLES)
+        else:
+            spark.conf.set(_TIDY_SHUFFLES, before)
+
+
 def stored(df: DataFrame, kind: str, outlast: bool = False) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back; ``outlast`` keeps it beyond the innermost ``passing_tables`` block."""
     path = fresh_folder(df.sparkSession, kind)
     blocks = _PASSING.get()[: -1 if outlast else None]
     if blocks:
         blocks[-1].append(path)
-    df.write.option("compression", "zstd").parquet(path)
+    with _tidy_shuffles(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
