@@ -18,7 +18,7 @@ from wardbook.llm.bpe import encode_texts
 from wardbook.llm.jaccard_join import similar_groups
 from wardbook.llm.secrets import mask_credentials
 from wardbook.llm.source_mix import mix_sources
-from wardbook.llm.storage import in_written_order, numbered_rows, passing_tables, stored
+from wardbook.llm.storage import in_written_order, numbered_rows, passing_tables, stored, without_places
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     rows = numbered_rows(docs, "__place")
     with passing_tables(spark):
         groups = similar_groups(rows, "__place", size=5, percent=80)
-        copies = stored(groups.where("__place <> group_id").select("__place"), "copies", outlast=True)
-    return rows.join(copies, "__place", "left_anti").select(*docs.columns)
+        return without_places(rows, groups.where("__place <> group_id").select("__place"), "__place", "copies").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm import wordscan as scan
-from wardbook.llm.storage import numbered_rows, passing_tables, stored
+from wardbook.llm.storage import numbered_rows, passing_tables, stored, without_places
 
 BITS = 20
 VOCABULARY = (1 << BITS) - 4
@@ -271,5 +271,6 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.998, slack: fl
 def keep_fluent(docs: DataFrame, labels: DataFrame, quantile: float = 0.998, slack: float = 1.05, steady: int = 30) -> DataFrame:
     """The rows of ``docs`` whose text ``judge`` keeps, with all their columns."""
     rows = numbered_rows(docs, "__place")
-    found = _judged(rows.select("doc_id", "lang", "text", F.col("__place").alias("place")), labels, quantile, slack, steady)
-    return rows.join(found.where("not kept").select(F.col("place").alias("__place")), "__place", "left_anti").select(*docs.columns)
+    with passing_tables(docs.sparkSession):
+        found = _judged(rows.select("doc_id", "lang", "text", F.col("__place").alias("place")), labels, quantile, slack, steady)
+        return without_places(rows, found.where("not kept").select(F.col("place").alias("__place")), "__place").select(*docs.columns)

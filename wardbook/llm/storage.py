@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from wardbook.session import checkpoint_dir
 
 
+# Most rows of a table that is sent to every task.
+BROADCAST_ROWS = 4_000_000
 _TIDY_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The folders made within each open ``passing_tables`` block, the innermost last.
 _PASSING: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
@@ -90,6 +92,22 @@ def numbered_rows(docs: DataFrame, place: str = "place") -> DataFrame:
     return rows.join(F.broadcast(before), "__file").select(*docs.columns, (F.col("__before") + F.col("__row")).alias(place))
 
 
+def without_places(rows: DataFrame, dropped: DataFrame, place: str = "place", kind: str = "dropped") -> DataFrame:
+    """The numbered ``rows`` but for those whose ``place`` is in ``dropped``, which is stored under the name ``kind``.
+
+    Each row of the table of dropped places marks them among 64 that follow each
+    other. Up to ``BROADCAST_ROWS`` of these go to every task, so that the rows
+    with their texts are not shuffled.
+    """
+    span, bit = F.shiftright(place, 6), F.col(place).bitwiseAND(63)
+    marks = dropped.groupBy(span.alias("__span")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))).alias("__marks"))
+    marks = stored(marks, kind, outlast=True)
+    if marks.count() <= BROADCAST_ROWS:
+        marks = F.broadcast(marks)
+    found = rows.withColumn("__span", span).join(marks, "__span", "left")
+    return found.where(F.coalesce(F.getbit("__marks", bit.cast("int")), F.lit(0)) == 0).select(*rows.columns)
+
+
 def in_written_order(docs: DataFrame, place: str = "place") -> DataFrame:
     """``docs``, just read from Parquet, in the order its rows were written in, with each row's ``place`` in it from 0.
 
