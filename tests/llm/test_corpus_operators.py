@@ -1,12 +1,13 @@
 """Corpus operators on small made-up rows, with nulls, empty texts, repeated rows and extra columns."""
 
 import os
+import zlib
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from wardbook.llm import bpe, jobs, perplexity_filter, quality_rules, secrets, token_store, toxicity, vector_graph
+from wardbook.llm import bpe, jaccard_join, jobs, perplexity_filter, quality_rules, secrets, token_store, toxicity, vector_graph
 from wardbook.llm.jaccard_join import similar_groups
 from wardbook.llm.source_mix import mix_sources
 from wardbook.llm.uniform_shards import matrix_line, shuffle_into_shards
@@ -51,6 +52,24 @@ def test_similar_groups_against_all_pairs(spark):
     assert {r.doc_id: (r.n_ngrams, r.group_id) for r in got.collect()} == {i: (len(g), group[i]) for i, g in enumerate(grams)}
 
 
+def test_counts_are_merged_without_a_job_for_each_partition(spark):
+    ones = np.ones(jaccard_join.PIECE, np.uint16)
+    pieces = spark.createDataFrame([(i % 3, zlib.compress(ones.tobytes())) for i in range(12)], "piece int, counts binary")
+    settings = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setJobGroup("merge", "merge")
+        table = jaccard_join._merged(pieces, 1.0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert table.sum() == 2 * 3 * jaccard_join.PIECE
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("merge")) in (1, 2)
+
+
 def test_quality_measures_and_empty_table(spark, docs):
     got = {r.doc_id: r for r in quality_rules.score_quality(docs).collect()}
     assert (got[1].n_words, got[1].n_repeat_words, got[5].n_words, got[6].n_words) == (60, 0, 0, 0)

@@ -96,7 +96,8 @@ def _profiles(id_column: str, size: int):
 def _merged(pieces: DataFrame, usual: float) -> np.ndarray:
     """The partitions' count tables added up: 0 up to the ``usual`` count, then one step for each doubling.
 
-    There are always ``CELLS`` small numbers, however many texts there are.
+    There are always ``CELLS`` small numbers, however many texts there are, so
+    all pieces are collected at once and not by a job for each partition.
     """
 
     def add(key, frame):
@@ -105,7 +106,7 @@ def _merged(pieces: DataFrame, usual: float) -> np.ndarray:
         return pd.DataFrame({"piece": [key[0]], "counts": [steps.tobytes()]})
 
     out = np.zeros(CELLS, dtype=np.uint8)
-    for row in pieces.groupBy("piece").applyInPandas(add, "piece int, counts binary").toLocalIterator():
+    for row in pieces.groupBy("piece").applyInPandas(add, "piece int, counts binary").collect():
         out[row.piece * PIECE : (row.piece + 1) * PIECE] = np.frombuffer(row.counts, dtype=np.uint8)
     return out
 
@@ -217,6 +218,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", size: int = 5, pe
         .drop("first", "last")
     )
     shared = stored(shared, "postings")
+    rarity.destroy()
 
     near = (
         shared.select(F.col("sig").alias("a"), "n", F.posexplode(F.array("hub", "smaller")).alias("kind", "other"))
@@ -298,6 +300,7 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, size: int,
     wanted = texts.sparkSession.sparkContext.broadcast(_merged(asked.mapInArrow(_cells, "piece int, counts binary"), 0.5) > 0)
     sets = texts.mapInArrow(_wanted_sets(size, wanted), "sig long, n int, grams binary")
     sets = stored(sets.join(asked.distinct(), "sig", "left_semi").dropDuplicates(["sig"]), "sets")
+    wanted.destroy()
     return (
         bounded.join(sets.select(F.col("sig").alias("a"), F.col("grams").alias("grams_a")), "a")
         .join(sets.select(F.col("sig").alias("b"), F.col("grams").alias("grams_b")), "b")
