@@ -23,7 +23,7 @@ from wardbook.llm.storage import numbered_rows, passing_tables, stored, without_
 
 BITS = 20
 VOCABULARY = (1 << BITS) - 4
-COMMON = 500_000
+COMMON = 2_000_000
 MAP_BITS = 26
 LONGEST = 32
 BROADCAST_IDS = 4_000_000
@@ -228,6 +228,7 @@ def log_probabilities(rows: DataFrame, key: str, model: tuple[np.ndarray, DataFr
                 yield pa.RecordBatch.from_arrays(columns, names=[key, "n_tokens", "log_p", "rest"])
 
     begun = stored(rows.select(key, "text").mapInArrow(score, f"{key} long, n_tokens long, log_p double, rest array<long>"), "scores")
+    shared.destroy()
     travelled = begun.select(key, F.explode("rest").alias("gram")).join(longer.select("gram", "gain"), "gram")
     added = travelled.groupBy(key).agg(F.sum("gain").alias("added"))
     return begun.join(added, key, "left").select(key, "n_tokens", (F.col("log_p") + F.coalesce("added", F.lit(0.0))).alias("log_p"))
